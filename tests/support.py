@@ -1,18 +1,32 @@
-"""Helpers for comparing tables."""
+"""Helpers for comparing tables and for interrupting jobs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from wardgate.plans.check_sql import standalone
 
 
+class Crash(Exception):
+    """A failure made up for a test."""
+
+
+@contextmanager
+def failing(owner: object, name: str) -> Iterator[None]:
+    """Make a function crash, and expect the block to stop there."""
+    with mock.patch.object(owner, name, side_effect=Crash), pytest.raises(Crash):
+        yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for every table of a data folder."""
     connection = duckdb.connect()

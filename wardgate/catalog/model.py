@@ -112,8 +112,9 @@ class Catalog:
     def source(self, source_id: str) -> Source:
         return look_up("source", source_id, self.sources)
 
-    def job(self, job_id: str) -> Job:
-        return look_up("job", job_id, self.jobs)
+    def job(self, job_id: str, *kinds: JobKind) -> Job:
+        """The job with this id, which must be of one of the kinds if any are given."""
+        return look_up("job", job_id, {name: job for name, job in self.jobs.items() if job.kind in (kinds or JobKind)})
 
     def regular_jobs(self, *kinds: JobKind) -> list[Job]:
         """The jobs of these kinds that belong to a full run."""

@@ -19,6 +19,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Spark does not cut files into splits smaller than this, yet parsing a sixteenth of it is worth a task.
+_MIN_SPLIT_BYTES = 4 * 2**20
+_MIN_TASK_BYTES = _MIN_SPLIT_BYTES // 16
+
 _shared_folder_lock = threading.Lock()
 
 
@@ -56,6 +60,13 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Share out a file scan that is too small to keep the cores busy. A larger one is left as it is."""
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else scan
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several actions use them."""

@@ -73,8 +73,9 @@ class FullRun:
 
     def _profile(self) -> list[Tally]:
         extracts = read_sources(self.spark, self.data_dir, self.catalog.sources.values())
-        report = {entry["source_id"]: entry for entry in profile_and_synthesize(self.spark, extracts, self.output_root)}
-        return [Tally("profile", name, entry["real_rows"], entry["synthetic_rows"], 0) for name, entry in report.items()]
+        report = profile_and_synthesize(self.spark, extracts, self.output_root)
+        sizes = dict.fromkeys((entry["source_id"], entry["real_rows"], entry["synthetic_rows"]) for entry in report)
+        return [Tally("profile", *size, records_failed=0) for size in sizes]
 
     def _initial_load(self) -> list[Tally]:
         summaries = load_all_sources(self.spark, self.catalog, self.data_dir, self.output_root)

@@ -67,8 +67,7 @@ def as_number(text: str) -> str:
     """A finite decimal number with optional sign, point and exponent."""
     # Whatever else the cast accepts (hexadecimal, type suffixes, words) starts or ends otherwise.
     plain = f"{_starts_between(text, '1', '9')} AND {_ends_between(text, '0', '9')}"
-    matched = f"get(regexp_extract_all({text}, {_padded(_NUMBER)}, 1), 0)"
-    return finite(f"try_cast(IF({plain}, {text}, {matched}) AS double)")
+    return finite(f"try_cast(IF({plain}, {text}, {_unpadded_match(text, _NUMBER)}) AS double)")
 
 
 def is_whole(number: str) -> str:
@@ -89,7 +88,7 @@ def as_bool(text: str) -> str:
 def as_time(text: str) -> str:
     """An ISO date, or date and clock time with optional fraction and zone. No zone means UTC."""
     without_zone = f"substring_index({text}, '+', 1)"
-    matched = f"regexp_extract({text}, {_padded(_TIME)}, 1)"
+    matched = _unpadded_match(text, _TIME)
     return f"try_to_timestamp(IF({text} RLIKE {literal(_PLAIN_UTC_TIME)}, {without_zone}, {matched}))"
 
 
@@ -111,8 +110,14 @@ def cleaned(text: str, field: Field) -> str:
     return f"IF({one_of(normalized, field.bad_tokens)}, NULL, {value})" if field.bad_tokens else value
 
 
-def _padded(pattern: str) -> str:
-    return literal(rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z")
+def _unpadded_match(text: str, pattern: str) -> str:
+    """The text without its padding if it then matches the pattern, else null.
+
+    The lambda also keeps the projection out of whole-stage code generation. That would put the parsers of
+    all columns into one method, too large for the JVM to compile; this way they get a method each.
+    """
+    padded = literal(rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z")
+    return f"transform(array({text}), text -> get(regexp_extract_all(text, {padded}, 1), 0))[0]"
 
 
 def _starts_between(text: str, low: str, high: str) -> str:

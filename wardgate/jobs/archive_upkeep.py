@@ -7,7 +7,7 @@ are dropped, and corrupt lines are set aside with their origin.
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardgate.catalog import Dataset, Source
 from wardgate.execution import cached, concurrently, materialize
@@ -67,18 +67,18 @@ def compact_archive(lines: DataFrame, folders: JobFolders, target_bytes: int = T
         before = materialize(before, "archive-folders")
         file_counts = before.selectExpr(*_FOLDER_COLUMNS, f"least(files_before, ceil(size / {target_bytes})) AS files")
         writes = [
-            lambda: _write_compacted(envelopes, file_counts, folders.accepted),
+            lambda: _write_compacted(envelopes, file_counts, folders.archive),
             lambda: _set_aside(dated.where("corrupt"), folders),
         ]
         concurrently(spark, writes)
-    written = TEXT.read(spark, folders.accepted, "line_text string, dataset string, month string")
-    after = aggregate(
-        written.selectExpr(*_FOLDER_COLUMNS, "_metadata.file_name"),
-        _FOLDER_COLUMNS,
-        envelopes_after="count(*)",
-        files_after="count(DISTINCT file_name)",
-    )
-    return before.join(after, _FOLDER_COLUMNS, "left").drop(*_FOLDER_COLUMNS, "size")
+    return before.join(_folder_contents(spark, folders.archive), _FOLDER_COLUMNS, "left").drop(*_FOLDER_COLUMNS, "size")
+
+
+def _folder_contents(spark: SparkSession, path: str) -> DataFrame:
+    lines = TEXT.read(spark, path, "line_text string", recursiveFileLookup="true")
+    files = aggregate(lines.selectExpr("_metadata.file_path"), ["file_path"], lines="count(*)")
+    folder = [f"regexp_extract(file_path, '.*/{name}=([^/]+)/', 1) AS {name}" for name in _FOLDER_COLUMNS]
+    return aggregate(files, folder, envelopes_after="sum(lines)", files_after="count(*)")
 
 
 def _write_compacted(envelopes: DataFrame, file_counts: DataFrame, path: str) -> None:
@@ -91,7 +91,7 @@ def _write_compacted(envelopes: DataFrame, file_counts: DataFrame, path: str) ->
 
 def retained_archive(folders: JobFolders) -> str:
     """Where `purge_expired` puts its table of lines, in the form that `read_archive` reads."""
-    return f"{folders.table}.parquet"
+    return f"{folders.archive}.parquet"
 
 
 def purge_expired(lines: DataFrame, datasets: Iterable[Dataset], as_of: datetime, folders: JobFolders) -> DataFrame:

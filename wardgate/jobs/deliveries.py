@@ -50,7 +50,7 @@ class UpsertTable:
         self.malformed = BatchOutput(spark, folders.set_aside, MALFORMED_SCHEMA, CSV)
 
     def load(self, raw: DataFrame) -> None:
-        """Start from a full extract. Does nothing once the table has content."""
+        """Start from a full extract. Only the first call has an effect."""
         rows = validate(raw, self._source.contract).cleaned()
         self._table.merge(_INITIAL_BATCH, rows.selectExpr("*", "'unchanged' AS merge_result"))
 

@@ -67,7 +67,7 @@ def profile_and_synthesize(
         ],
     )
     by_column = {(profile.source_id, profile.column_name): profile for profile in profile_table.collect()}
-    profiles = {source_id: [by_column[source_id, name] for name in table.columns] for source_id, table in tables.items()}
+    profiles = {source_id: [by_column[source_id, name] for name in tables[source_id].columns] for source_id in tables}
     blueprints = [
         _blueprint(source, profiles[source.source_id], shapes.get(source.source_id, KeyShape()), multiplier)
         for source, _ in extracts

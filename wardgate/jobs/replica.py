@@ -26,7 +26,7 @@ class Replica:
         self._set_aside = BatchOutput(spark, folders.set_aside, f"{entry_schema(source)}, after_errors string")
 
     def load(self, raw: DataFrame) -> None:
-        """Start from the current rows of a full extract. Does nothing once the replica has content."""
+        """Start from the current rows of a full extract. Only the first call has an effect."""
         states = current_rows(raw, self._source).selectExpr(
             f"string({quoted(self._source.key)}) AS record_id", "bigint(NULL) AS log_offset", "struct(*) AS state"
         )
@@ -34,8 +34,7 @@ class Replica:
 
     def applied_offset(self) -> int:
         """How far `catch_up` has come. It is the id of the last batch, and so is saved with the data."""
-        last = self._table.last_batch_id()
-        return NO_OFFSET if last is None else last
+        return max(self._table.batch_ids(), default=NO_OFFSET)
 
     def catch_up(self, entries: DataFrame) -> None:
         """Merge the entries beyond the applied offset as one batch."""
@@ -57,4 +56,5 @@ class Replica:
         return self._table.read().where("state IS NOT NULL")
 
     def unusable_entries(self) -> DataFrame:
-        return self._set_aside.read()
+        """The entries set aside by the batches that were merged; an interrupted batch does not count."""
+        return self._set_aside.read(sorted({*self._set_aside.batch_ids()} & {*self._table.batch_ids()}))

@@ -15,7 +15,7 @@ from wardgate.sources.formats import PARQUET
 from wardgate.sources.schemas import cleaned_schema
 
 
-def republish(
+def republish_extract(
     old_raw: DataFrame, new_raw: DataFrame, source: Source, output_root: str, start_offset: int = 0
 ) -> DataFrame:
     """Write a DELETE for every current row of the old extract, then a SNAPSHOT for each of the new one.

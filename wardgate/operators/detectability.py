@@ -42,7 +42,7 @@ def detectability(
     columns = [quoted(name) for name in (*numbers, *times)]
     # The split goes by content, so copies of a row never land on both sides of it.
     held_out = f"{random_uniform(seed, 'split', ', '.join(columns))} < {TEST_SHARE} AS held_out"
-    sides = [real.selectExpr(*columns, "0D AS label", held_out), synthetic.selectExpr(*columns, "1D AS label", held_out)]
+    sides = [side.selectExpr(*columns, f"{label}D AS label", held_out) for label, side in enumerate([real, synthetic])]
     rows = materialize(union_all(sides), "two-samples")
     values = {**{name: quoted(name) for name in numbers}, **{name: f"double({quoted(name)})" for name in times}}
     figures = summarize(

@@ -36,6 +36,11 @@ def _credible(name: str) -> str:
     return f"IF({name} >= {low} AND {name} <= {high}, double({name}), NULL)"
 
 
+def _above_typical(name: str) -> str:
+    _, typical, _ = CREDIBLE_VALUES[name]
+    return f"coalesce({_credible(name)} - {typical}, 0D)"
+
+
 def stay_features(encounters: DataFrame, readings: DataFrame) -> DataFrame:
     """One row per encounter with its categories, its age and the means of its vital signs."""
     means = aggregate(readings, ["encounter_id"], **{name: f"avg({_credible(name)})" for name in VITAL_SIGNS})
@@ -44,7 +49,7 @@ def stay_features(encounters: DataFrame, readings: DataFrame) -> DataFrame:
         "admit_datetime",
         "expired_flag",
         *CATEGORIES,
-        *(f"coalesce({_credible(name)} - {typical}, 0D) AS {name}" for name, (_, typical, _) in CREDIBLE_VALUES.items()),
+        *(f"{_above_typical(name)} AS {name}" for name in CREDIBLE_VALUES),
     )
 
 
@@ -63,4 +68,5 @@ def score_later_stays(encounters: DataFrame, readings: DataFrame, split_at: date
     if not 0 < death_share < 1:
         return later.select("encounter_id", "expired_flag", F.lit(death_share).alias("risk"))
     model = LogisticRegression(regParam=_L2_PENALTY, tol=1e-4).fit(earlier)
-    return model.transform(later).select("encounter_id", "expired_flag", vector_to_array("probability")[1].alias("risk"))
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(later).select("encounter_id", "expired_flag", risk)

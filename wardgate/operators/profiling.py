@@ -37,13 +37,13 @@ def _columns(tables: Tables) -> list[tuple[str, str]]:
 
 def _cells(tables: Tables) -> DataFrame:
     """One row per value, as text. Its column goes by number, which is cheaper to shuffle than its name."""
-    numbers = {column: number for number, column in enumerate(_columns(tables))}
-    return union_all(
-        table.selectExpr(
-            f"posexplode(array({', '.join(f'string({quoted(name)})' for name in table.columns)})) AS (place, value_text)"
-        ).selectExpr(f"place + {numbers[source_id, table.columns[0]]} AS column_no", "value_text")
-        for source_id, table in tables.items()
-    )
+    cells, first_no = [], 0
+    for table in tables.values():
+        texts = ", ".join(f"string({quoted(name)})" for name in table.columns)
+        placed = table.selectExpr(f"posexplode(array({texts})) AS (place, value_text)")
+        cells.append(placed.selectExpr(f"{first_no} + place AS column_no", "value_text"))
+        first_no += len(table.columns)
+    return union_all(cells)
 
 
 def _named(rows: DataFrame, tables: Tables) -> DataFrame:

@@ -9,14 +9,14 @@ from wardgate.catalog import Contract, Field, Policy, Source, UnitRule
 from wardgate.execution import materialize
 from wardgate.functions.parsing import as_read, cleaned, is_missing, trimmed
 from wardgate.functions.sql import literal, named_struct, quoted
-from wardgate.operators.rows import aggregate, union_all
+from wardgate.operators.rows import aggregate, union_all, where_parsed
 from wardgate.operators.rules import allowed_units, error_count
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, clean, validate
 
 
 def _tally(rows: DataFrame, lines: Iterable[Mapping[str, str]]) -> DataFrame:
     """One row for each line, whose values are constants or aggregates over all rows."""
-    return rows.selectExpr(f"array({', '.join(map(named_struct, lines))}) AS lines").selectExpr("inline(lines)")
+    return aggregate(rows, [], lines=f"array({', '.join(map(named_struct, lines))})").selectExpr("inline_outer(lines)")
 
 
 def violation_summary(raw: DataFrame, contract: Contract) -> DataFrame:
@@ -32,7 +32,7 @@ def violation_summary(raw: DataFrame, contract: Contract) -> DataFrame:
         }
         for rule in validated.rules
     ]
-    return _tally(validated.rows, lines).where("violation_count > 0")
+    return where_parsed(_tally(validated.rows, lines), "violation_count > 0")
 
 
 def policy_outcomes(raw: DataFrame, contract: Contract) -> DataFrame:

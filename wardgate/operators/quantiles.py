@@ -21,12 +21,15 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, shares: Ma
     ranked by a running sum, which spreads a large group over many tasks.
     """
     group = f"struct({', '.join(map(quoted, keys))}) AS grouping_key"
-    counts = aggregate(rows.where(f"{quoted(value)} IS NOT NULL"), [group, f"{quoted(value)} AS value"], weight="count(*)")
+    values = rows.selectExpr(group, f"{quoted(value)} AS value").where("value IS NOT NULL")
+    counts = aggregate(values, values.columns, weight="count(*)")
     ranked = OrderedRows.of(counts, ["grouping_key"], ["value"]).with_running(
         below=Running("sum", "weight"), above=Running("sum", "weight", over="following")
     )
-    size = "(below + weight + above)"
-    quantiles = {name: f"min(value) FILTER (WHERE below + weight >= {share} * {size})" for name, share in shares.items()}
+    quantiles = {
+        name: f"min(value) FILTER (WHERE below + weight >= {share} * (below + weight + above))"
+        for name, share in shares.items()
+    }
     groups = aggregate(ranked.rows, ["grouping_key"], size="sum(weight)", **quantiles)
     return groups.selectExpr("grouping_key.*", "size", *shares)
 

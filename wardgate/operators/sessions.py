@@ -19,7 +19,8 @@ def activity_spans(rows: DataFrame, key: str, time: str, gap: timedelta, **count
     """Spans that hold no gap, with the given additive aggregates."""
     key, time = quoted(key), quoted(time)
     slot = f"unix_micros({time}) - pmod(unix_micros({time}), {gap // _MICROSECOND}) AS _slot"
-    return aggregate(rows, [key, slot], session_start=f"min({time})", session_end=f"max({time})", **counts).drop("_slot")
+    spans = aggregate(rows, [key, slot], session_start=f"min({time})", session_end=f"max({time})", **counts)
+    return spans.drop("_slot")
 
 
 def join_spans(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:

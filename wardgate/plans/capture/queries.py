@@ -11,7 +11,7 @@ from wardgate.functions.parsing import as_time
 from wardgate.functions.sql import literal
 from wardgate.jobs.capture import Capture
 from wardgate.jobs.capture_scenarios import COMPARISON_SCHEMA, STRATEGIES, capture_for, compare_strategies
-from wardgate.jobs.republish import republish
+from wardgate.jobs.republish import republish_extract
 from wardgate.operators import log_health, watermarks
 from wardgate.operators.batching import ascending_slices
 from wardgate.operators.rows import union_all
@@ -138,7 +138,7 @@ def cdc_all_strategies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_snapshot_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that take a consumer from the stay extract to the next by retracting and republishing."""
-    events = republish(*encounter_extracts(spark, data_dir), ENCOUNTERS, scratch_folder(spark, "republish"))
+    events = republish_extract(*encounter_extracts(spark, data_dir), ENCOUNTERS, scratch_folder(spark, "republish"))
     return events.selectExpr(
         "offset AS event_offset",
         "operation",

@@ -68,7 +68,7 @@ def patient_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of patient ids that corrections to stays have chained together: likely one person each."""
     updates = wal_entries(read_table(spark, data_dir, "wal_entries"), ENCOUNTERS).where("operation = 'UPDATE'")
     patient = ENCOUNTERS.contract.field("patient_id")
-    links = updates.selectExpr(*(f"{cleaned(f'{image}.patient_id', patient)} AS {image}" for image in ("before", "after")))
+    links = updates.selectExpr(cleaned("before.patient_id", patient), cleaned("after.patient_id", patient))
     return link_groups(links).withColumnRenamed("node", "patient_id")
 
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from wardgate import storage
+from wardgate.errors import ConfigurationError
 from wardgate.execution import empty_table
 from wardgate.sources.formats import PARQUET, FileFormat
 
@@ -81,17 +82,20 @@ class MergedTable:
         self._reconcile = reconcile
         self._snapshot_every = snapshot_every
 
-    def last_batch_id(self) -> int | None:
-        return max(self._snapshots.batch_ids() + self._changes.batch_ids(), default=None)
+    def batch_ids(self) -> list[int]:
+        """The batches merged so far, ascending."""
+        return sorted({*self._snapshots.batch_ids(), *self._changes.batch_ids()})
 
     def merge(self, batch_id: int, changes: DataFrame) -> bool:
-        """Merge a batch and tell whether it was new. Ids must ascend; a lower one counts as a repeat."""
-        snapshot, pending = self._live_batches()
-        if any(batch_id <= merged for merged in snapshot + pending):
+        """Merge a batch and tell whether it was new. A new batch needs an id beyond the last snapshot."""
+        if self._changes.has(batch_id):
             return False
+        snapshot, pending = self._live_batches()
+        if snapshot and batch_id <= snapshot[0]:
+            raise ConfigurationError(f"Batch id {batch_id} is not beyond the snapshot at {snapshot[0]}")
         self._changes.append(batch_id, self._reconcile(changes))
         if len(pending) + 1 >= self._snapshot_every:
-            self._snapshots.append(batch_id, self.read())
+            self._snapshots.append(max([batch_id, *pending]), self.read())
         return True
 
     def read(self) -> DataFrame:

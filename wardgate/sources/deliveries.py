@@ -11,6 +11,10 @@ from wardgate.functions.csv_text import csv_fields, csv_header, csv_records
 from wardgate.functions.parsing import as_read
 from wardgate.functions.sql import aliased, literal, literals
 from wardgate.session import use_utc
+from wardgate.sources.formats import FileFormat
+
+WHOLE_CSV_FILES = FileFormat("text", {"wholetext": "true", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"})
+DELIVERY_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS received_at", "content")
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -18,10 +22,7 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     use_utc(spark)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return files.selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_modification_time AS received_at", "value AS content"
-    )
+    return WHOLE_CSV_FILES.read(spark, path, "content string").selectExpr(*DELIVERY_COLUMNS)
 
 
 def delivered_headers(files: DataFrame, contract: Contract) -> DataFrame:

@@ -43,6 +43,10 @@ class JobFolders:
     def events(self) -> str:
         return self.of("change_events")
 
+    @property
+    def archive(self) -> str:
+        return self.of("archives")
+
     @property
     def table(self) -> str:
         return self.of("tables")

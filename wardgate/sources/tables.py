@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardgate import storage
 from wardgate.catalog import Source
 from wardgate.errors import MissingInputError
-from wardgate.execution import concurrently
+from wardgate.execution import concurrently, spread
 from wardgate.functions.sql import aliased, quoted
 from wardgate.session import use_utc
 from wardgate.sources.formats import CSV_DIALECT
@@ -28,7 +28,11 @@ def table_or_folder(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def csv_options(single_line: bool) -> dict[str, str]:
-    """Options for delivered CSV: a file whose header differs from the others fails rather than shifts."""
+    """Options for a CSV table: a file whose header differs from the others fails rather than shifts.
+
+    In a file whose lines end in CRLF, Spark also reads a CRLF inside a quoted value as LF. The reader in
+    `sources.deliveries` keeps it.
+    """
     return {**CSV_DIALECT, "multiLine": str(not single_line), "enforceSchema": "false"}
 
 
@@ -45,7 +49,7 @@ def read_source(spark: SparkSession, data_dir: str, source: Source, name: str |
 
     A declared column that the table lacks stays absent, so that validation can report it.
     """
-    table = read_table(spark, data_dir, name or source.source_id, source.single_line_csv)
+    table = spread(read_table(spark, data_dir, name or source.source_id, source.single_line_csv))
     present = set(table.columns)
     columns = {column: f"string({quoted(column)})" for column in source.contract.columns if column in present}
     return table.selectExpr(*aliased(columns))

@@ -1,6 +1,6 @@
 """Folders of arriving files as streams, and the replay of a stored table as such a folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -11,6 +11,7 @@ from wardgate import storage
 from wardgate.catalog import Scenario, Source
 from wardgate.execution import scratch_folder
 from wardgate.session import use_utc
+from wardgate.sources.deliveries import DELIVERY_COLUMNS, WHOLE_CSV_FILES
 from wardgate.sources.formats import PARQUET, FileFormat
 from wardgate.sources.schemas import text_schema
 from wardgate.sources.tables import csv_options, table_format
@@ -20,13 +21,14 @@ Result = TypeVar("Result")
 
 @dataclass(frozen=True)
 class Feed:
-    """Files of a declared schema that keep arriving at `path`."""
+    """Files of a declared schema that keep arriving at `path`, and the `columns` to take from them."""
 
     spark: SparkSession
     path: str
     schema: str | StructType
     file_format: FileFormat = PARQUET
     files_per_batch: int = 1000
+    columns: Sequence[str] = ("*",)
 
     def stream(self, scenario: Scenario = Scenario.STEADY) -> DataFrame:
         """A steady stream takes a bounded number of files per micro-batch; a burst takes all that wait."""
@@ -34,7 +36,8 @@ class Feed:
         options = {**self.file_format.read_options, "recursiveFileLookup": "true"}
         if scenario is Scenario.STEADY:
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        return self.spark.readStream.load(self.path, self.file_format.name, self.schema, **options)
+        files = self.spark.readStream.load(self.path, self.file_format.name, self.schema, **options)
+        return files.selectExpr(*self.columns)
 
 
 def source_feed(spark: SparkSession, data_dir: str, source: Source) -> Feed:
@@ -45,6 +48,11 @@ def source_feed(spark: SparkSession, data_dir: str, source: Source) -> Feed:
     return Feed(spark, f"{data_dir}/{source.source_id}.{{{name}}}", text_schema(source.contract), file_format)
 
 
+def delivery_feed(spark: SparkSession, folder: str) -> Feed:
+    """The CSV files that land in a folder, one delivery row for each."""
+    return Feed(spark, folder, "content string", WHOLE_CSV_FILES, columns=DELIVERY_COLUMNS)
+
+
 class Replay:
     """Delivers all rows of a table to a feed in several waves, to backfill or rehearse a streaming job.
 
