@@ -37,17 +37,17 @@ def test_shuffled_and_split_pools_draw_the_same_values_as_broadcast_ones(spark,
 
     def drawn():
         counts = value_counts({"t": table(spark, zip(values), "x string")})
-        pool = value_pools.value_pools(counts, {("t", "x"): LogicalType.STR})["t", "x"]
+        pool = value_pools.value_pools(counts, {("t", "x"): LogicalType.STR}, len(values))["t", "x"]
         return tuples(pool.draw(spark.range(9000), "x", 1, "id"))
 
-    in_one_block = drawn()
+    monkeypatch.setattr(value_pools, "ROWS_PER_BUCKET", 100)
+    broadcast = drawn()
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(value_pools, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(value_pools, "MAX_STRETCHES_PER_ROW", 50)
-    assert drawn() == in_one_block
-    shares = Counter(value for _, value in in_one_block)
-    assert [number for number, _ in in_one_block] == list(range(9000))
+    assert drawn() == broadcast
+    shares = Counter(value for _, value in broadcast)
+    assert [number for number, _ in broadcast] == list(range(9000))
     assert set(shares) == set(values) - {None} and shares["hot"] == pytest.approx(6000, abs=200)
 
 

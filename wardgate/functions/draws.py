@@ -5,7 +5,7 @@ partitioning, so a retried task or a cluster of another size draws the same valu
 labels are independent.
 """
 
-from wardgate.functions.sql import literal
+from wardgate.functions.sql import let, literal
 
 
 def random_bits(seed: int, label: str, identity: str) -> str:
@@ -23,6 +23,10 @@ def random_uniform(seed: int, label: str, identity: str) -> str:
 
 
 def random_normal(seed: int, label: str, identity: str) -> str:
-    """A standard normal value, by the Box-Muller transform."""
+    """A standard normal value, by the Box-Muller transform.
+
+    The lambda of `let` keeps many such columns from being generated as one method too large to compile.
+    """
     radius = f"sqrt(-2 * ln({random_uniform(seed, f'{label}/radius', identity)}))"
-    return f"({radius} * cos(2 * pi() * {random_uniform(seed, f'{label}/angle', identity)}))"
+    cosine = let("turn", random_uniform(seed, f"{label}/angle", identity), "cos(2 * pi() * turn)")
+    return f"({radius} * {cosine})"

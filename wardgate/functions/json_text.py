@@ -1,6 +1,6 @@
 """Strict reading of JSON held in a text column."""
 
-from wardgate.functions.sql import literal
+from wardgate.functions.sql import let, literal
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
@@ -12,4 +12,4 @@ def json_object(text: str, schema: str) -> str:
     text is therefore parsed as the first of two array elements, which holds only if it ends with its object.
     """
     elements = f"from_json(concat('[', {text}, ',{{}}]'), {literal(f'array<struct<{schema}>>')}, {_STRICT})"
-    return f"transform(array({elements}), pair -> IF(array_size(pair) = 2, pair[0], NULL))[0]"
+    return let("pair", elements, "IF(array_size(pair) = 2, pair[0], NULL)")

@@ -6,7 +6,7 @@ cost of validation, so each function first lets the everyday form of its input t
 """
 
 from wardgate.catalog import Field, LogicalType
-from wardgate.functions.sql import literal, one_of
+from wardgate.functions.sql import let, literal, one_of
 
 # Texts by which spreadsheets, databases and data frames spell a missing value in their exports.
 MISSING_TOKENS = (
@@ -65,8 +65,9 @@ def finite(number: str) -> str:
 
 def as_number(text: str) -> str:
     """A finite decimal number with optional sign, point and exponent."""
-    # Whatever else the cast accepts (hexadecimal, type suffixes, words) starts or ends otherwise.
-    plain = f"{_starts_between(text, '1', '9')} AND {_ends_between(text, '0', '9')}"
+    # Whatever else the cast accepts (hexadecimal, type suffixes, words) starts or ends otherwise. Dates are
+    # kept from it because it fails by an exception, which is slower than any pattern.
+    plain = f"{_starts_between(text, '1', '9')} AND {_ends_between(text, '0', '9')} AND NOT contains({text}, '-')"
     return finite(f"try_cast(IF({plain}, {text}, {_unpadded_match(text, _NUMBER)}) AS double)")
 
 
@@ -76,8 +77,7 @@ def is_whole(number: str) -> str:
 
 def as_int(text: str) -> str:
     """A whole number in any numeric spelling: '54.0' and '6e1' are, '54.5' is not."""
-    number = as_number(text)
-    return f"IF({is_whole(number)}, bigint({number}), NULL)"
+    return let("number", as_number(text), f"IF({is_whole('number')}, bigint(number), NULL)")
 
 
 def as_bool(text: str) -> str:
@@ -113,11 +113,11 @@ def cleaned(text: str, field: Field) -> str:
 def _unpadded_match(text: str, pattern: str) -> str:
     """The text without its padding if it then matches the pattern, else null.
 
-    The lambda also keeps the projection out of whole-stage code generation. That would put the parsers of
+    The lambda of `let` keeps the projection out of whole-stage code generation. That would put the parsers of
     all columns into one method, too large for the JVM to compile; this way they get a method each.
     """
     padded = literal(rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z")
-    return f"transform(array({text}), text -> get(regexp_extract_all(text, {padded}, 1), 0))[0]"
+    return let("text", text, f"get(regexp_extract_all(text, {padded}, 1), 0)")
 
 
 def _starts_between(text: str, low: str, high: str) -> str:

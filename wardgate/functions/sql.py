@@ -38,6 +38,11 @@ def named_struct(fields: Mapping[str, str]) -> str:
     return f"named_struct({', '.join(f'{literal(name)}, {value}' for name, value in fields.items())})"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """`body`, in which `name` stands for `value`, which is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def aliased(columns: Mapping[str, str]) -> list[str]:
     """The arguments for `selectExpr` that compute the given columns."""
     return [f"{value} AS {quoted(name)}" for name, value in columns.items()]

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardgate import storage
 from wardgate.catalog import Catalog, Job, JobKind, Policy
 from wardgate.errors import MissingColumnError
-from wardgate.execution import concurrently, summarize
+from wardgate.execution import concurrently, spread, summarize
 from wardgate.operators.envelopes import wrap, wrapped_schema
 from wardgate.operators.validation import ERROR_REPORT_SCHEMA, IS_ACCEPTED, IS_FAILED, Validated, validate
 from wardgate.sources.folders import JobFolders
@@ -39,7 +39,7 @@ class InitialLoad:
         """Load the extract and return its summary. If `strict`, a missing required column fails the load."""
         started_at = datetime.now(UTC)
         ingested_at = ingested_at or started_at
-        verdicts = validate(raw, self.job.source.contract)
+        verdicts = validate(spread(raw), self.job.source.contract)
         if strict and verdicts.missing_columns:
             raise MissingColumnError(f"{self.job.source.source_id} lacks {', '.join(verdicts.missing_columns)}")
         with verdicts.cached() as validated:

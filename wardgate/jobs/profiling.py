@@ -22,6 +22,7 @@ from wardgate.operators.synthesis import (
     Blueprint,
     KeyShape,
     detected_type,
+    learn_pools,
     main_key_shapes,
     synthesize,
 )
@@ -75,7 +76,7 @@ def profile_and_synthesize(
     synthetic, _ = concurrently(
         spark,
         [
-            lambda: _write_synthetic_tables(spark, synthesize(counts, blueprints, seed), output_root),
+            lambda: _write_twins(counts, blueprints, seed, output_root),
             lambda: _write_profiles(spark, profiles, top_values(counts, profile_table), output_root),
         ],
     )
@@ -101,11 +102,16 @@ def _blueprint(source: Source, profiles: Sequence[Row], key_shape: KeyShape, mul
     )
 
 
-def _write_synthetic_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_root: str
+def _write_twins(
+    counts: DataFrame, blueprints: Sequence[Blueprint], seed: int, output_root: str
 ) -> dict[str, DataFrame]:
-    writes = [partial(write_synthetic, rows, source_id, output_root) for source_id, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, writes)))
+    spark, pools = counts.sparkSession, learn_pools(counts, blueprints)
+
+    def write(blueprint: Blueprint) -> tuple[str, DataFrame]:
+        twin = synthesize(spark, blueprint, pools, seed)
+        return blueprint.source_id, write_synthetic(twin, blueprint.source_id, output_root)
+
+    return dict(concurrently(spark, [partial(write, blueprint) for blueprint in blueprints]))
 
 
 def _write_profiles(

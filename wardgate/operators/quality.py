@@ -71,14 +71,15 @@ def _coercion_counts(field: Field) -> dict[str, str]:
     text = f"_raw.{quoted(field.name)}"
     filled = f"NOT {is_missing(text)}"
     nulled = f"{quoted(field.name)} IS NULL AND {filled}"
-    return {
-        "column_name": literal(field.name),
-        "missing_count": f"count_if({is_missing(text)})",
-        "trimmed_count": f"count_if({trimmed(text)} != {text} AND {filled})",
-        "recased_count": f"count_if(upper({text}) != {text} AND {filled})" if field.upper else "0L",
-        "nulled_count": f"count_if({nulled})",
-        "silent_loss_count": f"count_if({IS_ACCEPTED} AND {nulled})",
+    conditions = {
+        "missing_count": is_missing(text),
+        "trimmed_count": f"{trimmed(text)} != {text} AND {filled}",
+        "recased_count": f"upper({text}) != {text} AND {filled}" if field.upper else "FALSE",
+        "nulled_count": nulled,
+        "silent_loss_count": f"{IS_ACCEPTED} AND {nulled}",
     }
+    counts = {name: f"count(*) FILTER (WHERE {condition})" for name, condition in conditions.items()}
+    return {"column_name": literal(field.name), **counts}
 
 
 def unit_usage(raw: DataFrame, units: UnitRule) -> DataFrame:

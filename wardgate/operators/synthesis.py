@@ -7,14 +7,14 @@ between them are lost. Text values are copied as they are: this is not anonymiza
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardgate.catalog import LogicalType, Source
 from wardgate.execution import cached, summarize
 from wardgate.functions.draws import random_below, random_normal, random_uniform
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.operators.profiling import key_shapes, value_counts
-from wardgate.operators.value_pools import value_pools
+from wardgate.operators.value_pools import ColumnId, ValuePool, value_pools
 
 DEFAULT_SEED = 42
 DEFAULT_MULTIPLIER = 2
@@ -30,6 +30,8 @@ TIME_NAME_HINTS = ("time", "date", "_at")
 INSERT_SHARE = 0.6
 UPDATE_SHARE = 0.3
 
+_ROWS_PER_TASK = 2_000_000
+
 
 @dataclass(frozen=True)
 class KeyShape:
@@ -68,24 +70,26 @@ def detected_type(profile: Row) -> LogicalType:
     return LogicalType.STR
 
 
-def synthesize(counts: DataFrame, blueprints: Sequence[Blueprint], seed: int = DEFAULT_SEED) -> dict[str, DataFrame]:
-    """A synthetic table for each blueprint. Its rows depend only on the value counts and the seed."""
+def learn_pools(counts: DataFrame, blueprints: Sequence[Blueprint]) -> dict[ColumnId, ValuePool]:
+    """The pools of all columns that the blueprints draw from, laid out together in one job."""
     types = {
         (blueprint.source_id, name): logical_type
         for blueprint in blueprints
         for name, logical_type in blueprint.types.items()
         if name != blueprint.key
     }
-    pools = value_pools(counts, types)
-    tables = {}
-    for blueprint in blueprints:
-        rows = counts.sparkSession.range(1, blueprint.row_count + 1).toDF("_row")
-        for name in blueprint.types:
-            if name != blueprint.key:
-                rows = pools[blueprint.source_id, name].draw(rows, name, seed, "_row")
-        columns = {name: _finished(name, blueprint, seed) for name in blueprint.types}
-        tables[blueprint.source_id] = rows.selectExpr(*aliased(columns))
-    return tables
+    return value_pools(counts, types, max(blueprint.row_count for blueprint in blueprints))
+
+
+def synthesize(spark: SparkSession, blueprint: Blueprint, pools: Mapping[ColumnId, ValuePool], seed: int) -> DataFrame:
+    """A synthetic table. Its rows depend only on the real value counts and the seed."""
+    tasks = max(spark.sparkContext.defaultParallelism, blueprint.row_count // _ROWS_PER_TASK)
+    rows = spark.range(1, blueprint.row_count + 1, numPartitions=tasks).toDF("_row")
+    drawn = {name: pools[blueprint.source_id, name] for name in blueprint.types if name != blueprint.key}
+    # Pools that must be shuffled come first, while the rows are still narrow.
+    for name in sorted(drawn, key=lambda name: drawn[name].is_small):
+        rows = drawn[name].draw(rows, name, seed, "_row")
+    return rows.selectExpr(*aliased({name: _finished(name, blueprint, seed) for name in blueprint.types}))
 
 
 def _finished(name: str, blueprint: Blueprint, seed: int) -> str:
@@ -125,7 +129,7 @@ def synthesize_like(
         row_count = figures["row_count"] * max(multiplier, 1)
         blueprint = Blueprint(source.source_id, row_count, source.key, key_shape, types, deviations)
         counts = value_counts({source.source_id: rows.drop(source.key)})
-        return synthesize(counts, [blueprint], seed)[source.source_id]
+        return synthesize(rows.sparkSession, blueprint, learn_pools(counts, [blueprint]), seed)
 
 
 def synthetic_changes(

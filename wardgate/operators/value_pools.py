@@ -1,88 +1,95 @@
 """Drawing values from columns of any size in proportion to how often they occur.
 
-A column's distinct values are laid out, in ascending order, on a line of slots; each takes as many slots
-as it has rows. A draw is a random slot. To find the value of a slot by an equi-join, the line is cut into
-as many equal stretches as there are values, and every value is listed under the stretches that it covers
-(the guide table of Chen and Asau). A draw then meets two values on average, and since all stretches are
-equally likely, a dominant value does not make a hot join key.
+A column's distinct values are laid out on a line of slots; each takes as many slots as it has rows. A draw
+is a random slot. To find the value of a slot by an equi-join, the line is cut into as many equal stretches
+as there are values, and every value is listed under the stretches that it covers (the guide table of Chen
+and Asau). A draw then meets two values on average, and since all stretches are equally likely, a dominant
+value does not make a hot join key.
+
+The values are laid out by hash bucket and then by value. That order depends on nothing but the values, and
+as they are distinct, the buckets are of about equal size.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardgate.catalog import LogicalType
-from wardgate.execution import cached, materialize, summary_table
+from wardgate.execution import materialize, summary_table
 from wardgate.functions.draws import random_below
 from wardgate.functions.parsing import as_number, as_time
-from wardgate.functions.sql import literal, quoted
-from wardgate.operators.ordering import OrderedRows, Running
+from wardgate.functions.sql import literal, literals, quoted
 from wardgate.operators.profiling import COLUMN
 from wardgate.operators.rows import aggregate, where_parsed
 
 ColumnId = tuple[str, str]
 
-# A column's values are broadcast up to this size and shuffled beyond it.
+# A column's guide table is broadcast up to this size and shuffled beyond it.
 MAX_BROADCAST_BYTES = 16 * 2**20
 _ENTRY_BYTES = 48
 
 # A value that covers more stretches than this is listed by several tasks.
 MAX_STRETCHES_PER_ROW = 100_000
 
+ROWS_PER_BUCKET = 50_000
+_MAX_BUCKETS = 2**14
+
 _HOLDERS = {LogicalType.DATETIME: "time", LogicalType.INT: "number", LogicalType.FLOAT: "number"}
 
 
 @dataclass(frozen=True)
 class ValuePool:
-    """The drawable values of one column: `value`, `first_slot` and `weight`, and their measured `size`."""
+    """The values of one column: those in column `holder` of the laid-out table that `size` describes."""
 
-    values: DataFrame
+    laid_out: DataFrame
+    holder: str
     size: Row | None
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the guide table, which lists at most twice as many rows as there are values, is broadcast."""
+        return self.size is None or 2 * self.size.entries * (_ENTRY_BYTES + self.size.longest) <= MAX_BROADCAST_BYTES
+
     def draw(self, rows: DataFrame, name: str, seed: int, identity: str) -> DataFrame:
         """Add a column with one independent draw for each row, null if the pool is empty."""
         if self.size is None:
-            return rows.withColumn(name, F.lit(None).cast(self.values.schema["value"].dataType))
+            return rows.withColumn(name, F.lit(None).cast(self.laid_out.schema[self.holder].dataType))
         width = -(-self.size.slots // self.size.entries)
-        guide = self._guide(width)
-        if self.size.entries * 2 * (_ENTRY_BYTES + self.size.longest) <= MAX_BROADCAST_BYTES:
-            guide = F.broadcast(guide)
-        slots = rows.selectExpr("*", f"{random_below(self.size.slots, seed, name, identity)} AS _slot")
-        covers = F.expr(f"_slot DIV {width} = _stretch AND _slot >= _first AND _slot <= _last")
-        return slots.join(guide, covers).selectExpr(*map(quoted, rows.columns), f"_value AS {quoted(name)}")
-
-    def _guide(self, width: int) -> DataFrame:
-        spans = self.values.selectExpr("value AS _value", "first_slot AS _first", "first_slot + weight - 1 AS _last")
-        first, last = f"_first DIV {width}", f"_last DIV {width}"
+        guide = self._guide(quoted(name), width).hint("broadcast" if self.is_small else "merge")
+        slot = random_below(self.size.slots, seed, name, identity)
+        covers = F.expr(f"{slot} DIV {width} = _stretch AND {slot} >= _first AND {slot} < _first + _weight")
+        return rows.join(guide, covers).drop("_stretch", "_part", "_first", "_weight")
+
+    def _guide(self, name: str, width: int) -> DataFrame:
+        slots = self.size.slots_by_bucket
+        starts = accumulate((slots.get(bucket, 0) for bucket in range(max(slots))), initial=0)
+        spans = self.laid_out.where(f"pool_no = {self.size.pool_no}").selectExpr(
+            f"{self.holder} AS {name}", f"array({literals(starts)})[bucket] + place AS _first", "weight AS _weight"
+        )
+        first, last = f"_first DIV {width}", f"(_first + _weight - 1) DIV {width}"
         if self.size.heaviest // width > MAX_STRETCHES_PER_ROW:
             parts = spans.selectExpr("*", f"explode(sequence({first}, {last}, {MAX_STRETCHES_PER_ROW})) AS _part")
             spans = parts.repartition(self.size.entries // MAX_STRETCHES_PER_ROW + 1, "_part")
             first, last = "_part", f"least(_part + {MAX_STRETCHES_PER_ROW - 1}, {last})"
-        return spans.selectExpr("_value", "_first", "_last", f"explode(sequence({first}, {last})) AS _stretch")
+        return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS _stretch")
 
 
-def value_pools(counts: DataFrame, types: Mapping[ColumnId, LogicalType]) -> dict[ColumnId, ValuePool]:
-    """A pool for each listed column, of its values that parse as a time or a number, or of its texts."""
+def value_pools(counts: DataFrame, types: Mapping[ColumnId, LogicalType], row_count: int) -> dict[ColumnId, ValuePool]:
+    """A pool for each listed column, of its values that parse as a time or a number, or of its texts.
+
+    `row_count` is that of the largest table, and sets into how many buckets the work is divided.
+    """
     holders = {column: _HOLDERS.get(logical_type, "text") for column, logical_type in types.items()}
-    with cached(_drawable(counts, holders)) as drawable:
-        in_order = OrderedRows.of(drawable, ["pool_no"], ["time", "number", "text"])
-    laid_out = materialize(in_order.with_running(first_slot=Running("sum", "weight")).rows, "value-pools")
-    measured = aggregate(
-        laid_out,
-        ["pool_no"],
-        entries="count(*)",
-        slots="sum(weight)",
-        heaviest="max(weight)",
-        longest="coalesce(max(octet_length(text)), 0)",
-    )
-    sizes = {size.pool_no: size for size in measured.collect()}
+    buckets = min(row_count // ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
+    values = _drawable(counts, holders).selectExpr("*", f"pmod(hash(time, number, text), {buckets}) AS bucket")
+    so_far = "PARTITION BY pool_no, bucket ORDER BY time, number, text ROWS UNBOUNDED PRECEDING"
+    laid_out = materialize(values.selectExpr("*", f"sum(weight) OVER ({so_far}) - weight AS place"), "value-pools")
+    sizes = {size.pool_no: size for size in _sizes(laid_out).collect()}
     return {
-        column: ValuePool(
-            laid_out.where(f"pool_no = {pool_no}").selectExpr(f"{holder} AS value", "first_slot", "weight"),
-            sizes.get(pool_no),
-        )
+        column: ValuePool(laid_out, holder, sizes.get(pool_no))
         for pool_no, (column, holder) in enumerate(holders.items())
     }
 
@@ -101,3 +108,23 @@ def _drawable(counts: DataFrame, holders: Mapping[ColumnId, str]) -> DataFrame:
         "value_count AS weight",
     )
     return where_parsed(values, " OR ".join(f"{holder} IS NOT NULL" for holder in parsed))
+
+
+def _sizes(laid_out: DataFrame) -> DataFrame:
+    buckets = aggregate(
+        laid_out,
+        ["pool_no", "bucket"],
+        entries="count(*)",
+        slots="sum(weight)",
+        heaviest="max(weight)",
+        longest="coalesce(max(octet_length(text)), 0)",
+    )
+    return aggregate(
+        buckets,
+        ["pool_no"],
+        entries="sum(entries)",
+        slots="sum(slots)",
+        heaviest="max(heaviest)",
+        longest="max(longest)",
+        slots_by_bucket="map_from_entries(collect_list((bucket, slots)))",
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardgate.catalog import Source
+from wardgate.execution import spread
 from wardgate.operators.validation import Validated, validate
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.folders import JobFolders
@@ -52,7 +53,7 @@ class ValidatingStreamJob(StreamJob):
         return BatchOutput(self.spark, self.folders.quarantine, failed_schema(self.source.contract), CSV)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with validate(batch, self.source.contract).cached() as validated:
+        with validate(spread(batch), self.source.contract).cached() as validated:
             self._deliver(validated, batch_id)
             self.quarantine.append(batch_id, validated.failed())
 
