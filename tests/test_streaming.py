@@ -89,7 +89,7 @@ def test_hourly_figures_count_late_rows_and_a_repeated_batch_once(spark, out, se
     job = HourlyQuality(spark, READINGS, JobFolders(out, "hours"))
     drain_with_crash(job, send(reading(), reading(source_timestamp="2026-01-01"), reading(source_timestamp="?")))
     job.drain(send(reading(signal_quality="poor"), reading(sbp=None)))
-    assert tuples(job.hours.read().select("window_start", "row_count", "accepted_rows", "poor_signal_rows")) == [
+    assert tuples(job.hours().select("window_start", "row_count", "accepted_rows", "poor_signal_rows")) == [
         (None, 1, 0, 0),
         (at("2025-03-01T10:00:00"), 3, 2, 1),
         (at("2026-01-01"), 1, 1, 0),

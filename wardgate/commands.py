@@ -12,7 +12,7 @@ from wardgate.catalog import Catalog, JobKind, Scenario
 from wardgate.catalog.model import look_up
 from wardgate.execution import summarize
 from wardgate.full_run import PHASES, FullRun
-from wardgate.jobs import archive_upkeep, profiling
+from wardgate.jobs import archive_upkeep, profiling, rehearsal
 from wardgate.jobs.capture_scenarios import STRATEGIES, capture_for, compare_strategies
 from wardgate.jobs.deliveries import UpsertTable
 from wardgate.jobs.initial_load import InitialLoad, load_all_sources
@@ -107,6 +107,19 @@ def profile(site: Site, args: Namespace) -> Any:
     return profiling.profile_and_synthesize(site.spark, site.extracts(), site.output_root, args.multiplier, args.seed)
 
 
+@command(
+    _SOURCE,
+    argument("name", help="name of the new data folder"),
+    argument("--burst", type=int, metavar="ROWS", help="use exactly this many rows instead of the whole table"),
+)
+def rehearsal_data(site: Site, args: Namespace) -> Any:
+    """Make a data folder with synthetic change logs, on which to try the stream and capture jobs."""
+    source, raw = site.catalog.source(args.source), site.raw(args.source)
+    data_dir = site.folders(args.name).of("rehearsals")
+    rehearsal.write_rehearsal_data(rehearsal.burst(raw, source, args.burst) if args.burst else raw, source, data_dir)
+    return {"data": data_dir}
+
+
 @command()
 def propose_contracts(site: Site, args: Namespace) -> Any:
     """Infer a data contract for every source from its data."""

@@ -5,11 +5,14 @@ partitioning, so a retried task or a cluster of another size draws the same valu
 labels are independent.
 """
 
+import hashlib
+
 from wardgate.functions.sql import let, literal
 
 
 def random_bits(seed: int, label: str, identity: str) -> str:
-    return f"xxhash64(xxhash64({literal(seed)}, {literal(label)}, {identity}))"
+    stream = int.from_bytes(hashlib.sha256(f"{seed}/{label}".encode()).digest()[:7])
+    return f"xxhash64({identity}, {literal(stream)})"
 
 
 def random_below(bound: int, seed: int, label: str, identity: str) -> str:

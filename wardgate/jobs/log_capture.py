@@ -5,7 +5,7 @@ from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
-from wardgate.execution import cached, summarize
+from wardgate.execution import materialize, summarize
 from wardgate.functions.sql import fields_of, literal
 from wardgate.jobs.capture import Capture, Run
 from wardgate.operators.change_events import event_schema
@@ -56,24 +56,24 @@ class ChangeLogCapture(Capture):
         return f"log_offset bigint, {failed_schema(self.source.contract)}"
 
     def _capture(self, table: DataFrame, run: Run) -> dict[str, Any]:
-        last_offset = literal(run.checkpoint.last_offset)
-        new = without_copies(self._entries(table).where(f"log_offset > {last_offset}"))
-        checked = check_after_images(new, self.source.contract).drop("state")
-        with cached(checked.selectExpr("*", f"{IS_QUARANTINED} AS quarantined")) as entries:
-            figures = summarize(
-                entries,
-                rows_read="count(*)",
-                inserts="count_if(operation = 'INSERT')",
-                updates="count_if(operation = 'UPDATE')",
-                deletes="count_if(operation = 'DELETE')",
-                events_emitted=f"count_if({IS_VALID})",
-                quarantined="count_if(quarantined)",
-                new_offset=f"coalesce(max(log_offset), {last_offset})",
-                **staleness(f"IF({IS_VALID}, changed_at, NULL)", run.captured_at),
-                **self._further_figures,
-            )
-            if figures["rows_read"]:
-                self._write_entries(run, entries)
+        new = self._entries(table).where(f"log_offset > {literal(run.checkpoint.last_offset)}")
+        if new.isEmpty():
+            return {}
+        checked = check_after_images(without_copies(new), self.source.contract).drop("state")
+        entries = materialize(checked.selectExpr("*", f"{IS_QUARANTINED} AS quarantined"), "new-entries")
+        figures = summarize(
+            entries,
+            rows_read="count(*)",
+            inserts="count_if(operation = 'INSERT')",
+            updates="count_if(operation = 'UPDATE')",
+            deletes="count_if(operation = 'DELETE')",
+            events_emitted=f"count_if({IS_VALID})",
+            quarantined="count_if(quarantined)",
+            new_offset="max(log_offset)",
+            **staleness(f"IF({IS_VALID}, changed_at, NULL)", run.captured_at),
+            **self._further_figures,
+        )
+        self._write_entries(run, entries)
         return figures
 
     def _write_entries(self, run: Run, entries: DataFrame) -> None:

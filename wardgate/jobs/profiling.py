@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from wardgate import storage
 from wardgate.catalog import Contract, Source
 from wardgate.execution import concurrently, materialize
-from wardgate.functions.sql import literal, quoted
+from wardgate.functions.parsing import as_number
+from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.operators.distributions import MIN_SAMPLE, counted_numbers, divergences
 from wardgate.operators.inference import infer_contracts
 from wardgate.operators.profiling import COLUMN, column_profiles, top_values, value_counts
@@ -35,7 +36,7 @@ SIMILARITY_SCHEMA = """
     source_id string, column_name string, kind string, real_rows bigint, synthetic_rows bigint,
     kl_divergence double"""
 
-# An all-null column, whose one value count is the number of rows.
+# An added all-null column, whose values count the rows even of a table without numbers.
 _ROW_COUNTER = "_rows"
 
 
@@ -136,24 +137,35 @@ def _describe(profile: Row, fractions: Mapping[str, float]) -> dict[str, Any]:
     return {**basics, "top_values": fractions}
 
 
+def _numbers_in(rows: DataFrame, source_id: str, columns: Sequence[str]) -> DataFrame:
+    """One row per value. Noisy numbers hardly repeat, so counting them by value would only add a shuffle."""
+    types = dict(rows.dtypes)
+    numbers = {
+        name: as_number(quoted(name)) if types[name] == "string" else f"double({quoted(name)})"
+        for name in columns
+        if types[name] != "timestamp"
+    }
+    wide = rows.selectExpr(*aliased({_ROW_COUNTER: "double(NULL)", **numbers}))
+    cells = wide.unpivot([], None, "column_name", "number")
+    return cells.selectExpr(f"{literal(source_id)} AS source_id", "*", "1L AS weight")
+
+
 def _compare(
     real_counts: DataFrame, synthetic: Mapping[str, DataFrame], profiles: Mapping[str, Sequence[Row]]
 ) -> list[dict[str, Any]]:
     """Count the written tables' rows and numbers in one pass, and set them against the real ones."""
     columns = [profile for of_source in profiles.values() for profile in of_source]
     comparable = [(each.source_id, each.column_name) for each in columns if each.number_count >= MIN_SAMPLE]
-    tables = {
-        source_id: rows.selectExpr(
-            f"NULL AS {_ROW_COUNTER}", *(quoted(name) for owner, name in comparable if owner == source_id)
-        )
+    written = union_all(
+        _numbers_in(rows, source_id, [name for owner, name in comparable if owner == source_id])
         for source_id, rows in synthetic.items()
-    }
-    counts = materialize(value_counts(tables), "value-counts")
-    sizes = dict(counts.where(f"column_name = '{_ROW_COUNTER}'").select("source_id", "value_count").collect())
+    )
+    written = materialize(written, "numbers")
+    sizes = dict(written.where(f"column_name = '{_ROW_COUNTER}'").groupBy("source_id").count().collect())
     numbers = union_all(
         [
             counted_numbers(_of_columns(real_counts, comparable)).selectExpr("*", "TRUE AS is_base"),
-            counted_numbers(counts).selectExpr("*", "FALSE AS is_base"),
+            written.where("number IS NOT NULL").selectExpr("*", "FALSE AS is_base"),
         ]
     )
     scores = {(row.source_id, row.column_name): row.kl_divergence for row in divergences(numbers, COLUMN).collect()}

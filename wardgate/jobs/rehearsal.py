@@ -1,0 +1,79 @@
+"""Inputs for rehearsing the jobs: change logs for a source that has none, and bursts."""
+
+from collections.abc import Mapping
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wardgate.catalog import LogicalType, Source
+from wardgate.execution import concurrently
+from wardgate.functions.parsing import as_time
+from wardgate.functions.sql import literal, named_struct, quoted
+from wardgate.functions.times import iso_text
+from wardgate.operators.batching import first_rows, resample
+from wardgate.operators.ordering import number_rows
+from wardgate.operators.synthesis import DEFAULT_SEED, synthetic_changes
+from wardgate.operators.versions import current_rows
+from wardgate.sources.formats import PARQUET
+
+BURST_SIZE = 5000
+
+# What a synthetic update adds to a reading.
+UPDATE_INCREMENTS = {"heart_rate": 3.0, "respiratory_rate": 1.0}
+
+
+def burst(raw: DataFrame, source: Source, size: int = BURST_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly `size` rows: the first to arrive or, of a smaller table, a sample with replacement."""
+    if raw.count() < size:
+        return resample(raw, size, seed).drop("draw_no")
+    order = [as_time(quoted(source.version_column)), *map(quoted, raw.columns)]
+    return first_rows(raw, [F.expr(column).asc_nulls_last() for column in order], size).drop("row_no")
+
+
+def write_rehearsal_data(
+    raw: DataFrame,
+    source: Source,
+    data_dir: str,
+    increments: Mapping[str, float] = UPDATE_INCREMENTS,
+    seed: int = DEFAULT_SEED,
+) -> None:
+    """Make a new data folder that the stream and capture jobs of a source can run on.
+
+    It holds the rows, and a `trigger_log` and `wal_entries` with the same random change of every record.
+    """
+    applicable = {name: step for name, step in increments.items() if name in source.contract.columns}
+    changes = synthetic_changes(current_rows(raw, source), source.key, applicable, seed)
+    images = [f"{_as_text(image, source)} AS {image}" for image in ("before", "after")]
+    log = number_rows(changes, ["record_id"], "position").selectExpr("position", "record_id", "operation", *images)
+    tables = {
+        source.source_id: raw,
+        "trigger_log": log.selectExpr(
+            "position AS trigger_offset",
+            "record_id",
+            "operation",
+            "now() AS trigger_timestamp",
+            "before AS before_row",
+            "after AS after_row",
+        ),
+        "wal_entries": log.selectExpr(
+            "position AS log_position",
+            "concat('txn_', position) AS txn_id",
+            "operation",
+            f"{literal(source.source_id)} AS table_name",
+            "record_id",
+            "now() AS committed_at",
+            "to_json(before) AS old_row",
+            "to_json(after) AS new_row",
+        ),
+    }
+    writes = [partial(PARQUET.write, rows, f"{data_dir}/{name}.parquet") for name, rows in tables.items()]
+    concurrently(raw.sparkSession, writes)
+
+
+def _as_text(image: str, source: Source) -> str:
+    texts = {}
+    for field in source.contract.fields:
+        value = f"{image}.{quoted(field.name)}"
+        texts[field.name] = iso_text(value) if field.type is LogicalType.DATETIME else f"string({value})"
+    return f"IF({image} IS NULL, NULL, {named_struct(texts)})"

@@ -11,9 +11,9 @@ from itertools import combinations
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardgate.execution import concurrently, materialize, summarize, summary_table
 from wardgate.functions.draws import random_uniform
@@ -55,11 +55,12 @@ def detectability(
     if figures["groups"] < 4:
         return summary_table(spark, [], REPORT_SCHEMA)
     scores = {
-        name: _standard_score(value, mean or 0.0, deviation or 1.0)
+        f"{name} score": _standard_score(value, mean or 0.0, deviation or 1.0)
         for (name, value), mean, deviation in zip(values.items(), figures["means"], figures["deviations"])
     }
-    views = _views(scores, numbers, times)
-    results = concurrently(spark, [partial(_train_and_test, rows, features) for features in views.values()])
+    scored = rows.selectExpr("*", *aliased(scores))
+    views = _views(dict(zip(values, map(quoted, scores))), numbers, times)
+    results = concurrently(spark, [partial(_train_and_test, scored, features) for features in views.values()])
     report = [
         {"feature_view": view, "train_rows": figures["train_rows"], **result} for view, result in zip(views, results)
     ]
@@ -72,7 +73,7 @@ def _standard_score(value: str, mean: float, deviation: float) -> str:
 
 
 def _views(scores: dict[str, str], numbers: Sequence[str], times: Sequence[str]) -> dict[str, dict[str, str]]:
-    single = {**scores, **{f"{name} squared": f"pow({score}, 2)" for name, score in scores.items()}}
+    single = {**scores, **{f"{name} squared": f"{score} * {score}" for name, score in scores.items()}}
     products = {f"{a} with {b}": f"{scores[a]} * {scores[b]}" for a, b in combinations(numbers, 2)}
     gaps = {
         f"{a} to {b}": f"coalesce(log1p(abs({seconds_between(quoted(a), quoted(b))})), 0D)"
@@ -82,9 +83,8 @@ def _views(scores: dict[str, str], numbers: Sequence[str], times: Sequence[str])
 
 
 def _train_and_test(rows: DataFrame, features: dict[str, str]) -> dict[str, Any]:
-    inputs = {f"input_{place}": value for place, value in enumerate(features.values())}
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    examples = assembler.transform(rows.selectExpr("label", "held_out", *aliased(inputs)))
+    vector = array_to_vector(F.expr(f"array({', '.join(features.values())})"))
+    examples = rows.select("label", "held_out", vector.alias("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-3).fit(examples.where("NOT held_out"))
     predicted = model.transform(examples.where("held_out")).withColumn("chance", vector_to_array("probability")[1])
     bands = aggregate(

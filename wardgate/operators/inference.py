@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wardgate.catalog import Contract, Field, LogicalType
-from wardgate.execution import cached
+from wardgate.execution import materialize
 from wardgate.functions.parsing import PARSERS, trimmed
 from wardgate.functions.sql import literal
 from wardgate.operators.profiling import COLUMN, MIN_NUMBERS, NUMERIC_SHARE, Tables, value_counts
@@ -23,11 +23,12 @@ ALLOWED_VALUES_COVERAGE = 0.95
 
 def infer_contracts(tables: Tables) -> dict[str, Contract]:
     """A contract for each table of text as read, by source id."""
-    with cached(value_counts(tables)) as counts, cached(_column_types(counts)) as types:
-        found = {(row.source_id, row.column_name): row for row in types.collect()}
-        allowed = defaultdict(tuple)
-        for row in _allowed_values(counts, types).collect():
-            allowed[row.source_id, row.column_name] = tuple(row.allowed)
+    counts = materialize(value_counts(tables), "value-counts")
+    types = materialize(_column_types(counts), "column-types")
+    found = {(row.source_id, row.column_name): row for row in types.collect()}
+    allowed = defaultdict(tuple)
+    for row in _allowed_values(counts, types).collect():
+        allowed[row.source_id, row.column_name] = tuple(row.allowed)
     return {
         source_id: Contract(
             f"{source_id}_contract",

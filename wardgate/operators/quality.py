@@ -5,10 +5,10 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.catalog import Contract, Field, Policy, Source, UnitRule
+from wardgate.catalog import Contract, Policy, Source, UnitRule
 from wardgate.execution import materialize
 from wardgate.functions.parsing import as_read, cleaned, is_missing, trimmed
-from wardgate.functions.sql import literal, named_struct, quoted
+from wardgate.functions.sql import literal, literals, named_struct, quoted
 from wardgate.operators.rows import aggregate, union_all, where_parsed
 from wardgate.operators.rules import allowed_units, error_count
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, clean, validate
@@ -64,22 +64,24 @@ def policy_outcomes(raw: DataFrame, contract: Contract) -> DataFrame:
 def coercion_effects(raw: DataFrame, contract: Contract) -> DataFrame:
     """What cleaning does to each column, and how many values it drops from rows that pass all the same."""
     validated = validate(raw, contract.under(Policy.AUTO_COERCE))
-    return _tally(validated.rows, map(_coercion_counts, contract.fields))
-
-
-def _coercion_counts(field: Field) -> dict[str, str]:
-    text = f"_raw.{quoted(field.name)}"
-    filled = f"NOT {is_missing(text)}"
-    nulled = f"{quoted(field.name)} IS NULL AND {filled}"
+    values = ", ".join(
+        f"{place}, {literal(field.upper)}, _raw.{quoted(field.name)}, {quoted(field.name)} IS NULL"
+        for place, field in enumerate(contract.fields)
+    )
+    cells = validated.rows.selectExpr(
+        "_error_count", f"stack({len(contract.fields)}, {values}) AS (place, is_recased, text, is_null)"
+    )
+    filled = f"NOT {is_missing('text')}"
     conditions = {
-        "missing_count": is_missing(text),
-        "trimmed_count": f"{trimmed(text)} != {text} AND {filled}",
-        "recased_count": f"upper({text}) != {text} AND {filled}" if field.upper else "FALSE",
-        "nulled_count": nulled,
-        "silent_loss_count": f"{IS_ACCEPTED} AND {nulled}",
+        "missing_count": f"is_null AND {is_missing('text')}",
+        "trimmed_count": f"{trimmed('text')} != text AND {filled}",
+        "recased_count": f"is_recased AND upper(text) != text AND {filled}",
+        "nulled_count": f"is_null AND {filled}",
+        "silent_loss_count": f"is_null AND {IS_ACCEPTED} AND {filled}",
     }
     counts = {name: f"count(*) FILTER (WHERE {condition})" for name, condition in conditions.items()}
-    return {"column_name": literal(field.name), **counts}
+    columns = raw.sparkSession.sql(f"SELECT posexplode(array({literals(contract.columns)})) AS (place, column_name)")
+    return columns.join(aggregate(cells, ["place"], **counts), "place", "left").drop("place").fillna(0)
 
 
 def unit_usage(raw: DataFrame, units: UnitRule) -> DataFrame:

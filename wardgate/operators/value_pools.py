@@ -59,17 +59,18 @@ class ValuePool:
             return rows.withColumn(name, F.lit(None).cast(self.laid_out.schema[self.holder].dataType))
         width = -(-self.size.slots // self.size.entries)
         guide = self._guide(quoted(name), width).hint("broadcast" if self.is_small else "merge")
-        slot = random_below(self.size.slots, seed, name, identity)
-        covers = F.expr(f"{slot} DIV {width} = _stretch AND {slot} >= _first AND {slot} < _first + _weight")
-        return rows.join(guide, covers).drop("_stretch", "_part", "_first", "_weight")
+        slots = rows.selectExpr("*", f"{random_below(self.size.slots, seed, name, identity)} AS _slot")
+        covers = F.expr(f"_slot DIV {width} = _stretch AND _slot >= _first AND _slot <= _last")
+        return slots.join(guide, covers).drop("_slot", "_stretch", "_part", "_first", "_last")
 
     def _guide(self, name: str, width: int) -> DataFrame:
         slots = self.size.slots_by_bucket
         starts = accumulate((slots.get(bucket, 0) for bucket in range(max(slots))), initial=0)
+        start = f"array({literals(starts)})[bucket] + place"
         spans = self.laid_out.where(f"pool_no = {self.size.pool_no}").selectExpr(
-            f"{self.holder} AS {name}", f"array({literals(starts)})[bucket] + place AS _first", "weight AS _weight"
+            f"{self.holder} AS {name}", f"{start} AS _first", f"{start} + weight - 1 AS _last"
         )
-        first, last = f"_first DIV {width}", f"(_first + _weight - 1) DIV {width}"
+        first, last = f"_first DIV {width}", f"_last DIV {width}"
         if self.size.heaviest // width > MAX_STRETCHES_PER_ROW:
             parts = spans.selectExpr("*", f"explode(sequence({first}, {last}, {MAX_STRETCHES_PER_ROW})) AS _part")
             spans = parts.repartition(self.size.entries // MAX_STRETCHES_PER_ROW + 1, "_part")

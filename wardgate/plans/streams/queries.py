@@ -54,7 +54,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly quality figures once all readings have streamed past."""
     job = HourlyQuality(spark, READINGS, scratch_outputs(spark, "hourly_quality"))
     _replayed_readings(spark, data_dir).run_with_restart(job.drain)
-    return job.hours.read()
+    return job.hours()
 
 
 def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

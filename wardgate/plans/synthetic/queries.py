@@ -7,6 +7,7 @@ from wardgate.catalog import LogicalType
 from wardgate.execution import materialize, scratch_folder, summary_table
 from wardgate.functions.parsing import as_time
 from wardgate.jobs.profiling import SIMILARITY_SCHEMA, profile_and_synthesize, write_synthetic
+from wardgate.jobs.rehearsal import BURST_SIZE, UPDATE_INCREMENTS
 from wardgate.operators.batching import assign_batches, first_rows, resample
 from wardgate.operators.clinical import VITAL_SIGNS
 from wardgate.operators.detectability import detectability
@@ -17,12 +18,8 @@ from wardgate.plans.hospital import ENCOUNTERS, READINGS, SOURCES, accepted, cur
 from wardgate.sources.formats import PARQUET
 from wardgate.sources.tables import read_source, read_sources, row_address
 
-# The rows in one batch of a steady producer, and in one burst.
+# The rows in one batch of a steady producer.
 STEADY_BATCH_SIZE = 10
-BURST_SIZE = 5000
-
-# What a synthetic update adds to a reading.
-UPDATE_INCREMENTS = {"heart_rate": 3.0, "respiratory_rate": 1.0}
 
 READING_KEYS = KeyShape("EVT", 11)
 

@@ -64,5 +64,5 @@ def read_sources(spark: SparkSession, data_dir: str, sources: Collection[Source]
 def row_address(table: DataFrame) -> str:
     """Expressions that tell the rows of a table apart; for Parquet, however its files are split."""
     if "row_index" in table.select("_metadata.*").columns:
-        return "_metadata.file_path, _metadata.row_index"
+        return "_metadata.file_name, _metadata.file_size, _metadata.row_index"
     return "monotonically_increasing_id()"

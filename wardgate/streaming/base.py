@@ -22,8 +22,6 @@ class StreamJob(ABC):
     and ignore a batch that they already have, so each row takes effect exactly once.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, source: Source, folders: JobFolders) -> None:
         self.spark = spark
         self.source = source
@@ -31,16 +29,13 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start on any streaming DataFrame, with the arguments of Spark's `trigger`."""
-        writer = self._prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self.process)
         return writer.option("checkpointLocation", self.folders.checkpoint).trigger(**trigger).start()
 
     def drain(self, feed: Feed) -> None:
         """Work off what has arrived, and stop."""
         self.start(feed.stream(), availableNow=True).awaitTermination()
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
-        return stream
-
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None: ...
 

@@ -9,7 +9,7 @@ from wardgate.catalog import Source
 from wardgate.execution import materialize
 from wardgate.functions.times import seconds_between
 from wardgate.operators.clinical import with_stay
-from wardgate.operators.rows import aggregate, greatest_per_key
+from wardgate.operators.rows import aggregate
 from wardgate.operators.sessions import activity_spans, join_spans
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, Validated, validate
 from wardgate.sources.batches import BatchOutput, MergedTable
@@ -19,41 +19,46 @@ from wardgate.streaming.base import StreamJob, ValidatingStreamJob
 
 MONITORING_GAP = timedelta(minutes=30)
 
+_HOURLY_COUNTS = {
+    "row_count": "count(*)",
+    "accepted_rows": f"count_if({IS_ACCEPTED})",
+    "quarantined_rows": f"count_if({IS_FAILED})",
+    "poor_signal_rows": f"count_if({IS_ACCEPTED} AND signal_quality = 'POOR')",
+    "dropped_rows": f"count_if({IS_ACCEPTED} AND device_status = 'DROPPED')",
+}
+
 
 class HourlyQuality(StreamJob):
     """Volume, failures and device trouble by hour of source time.
 
-    The aggregation has no watermark, so late rows still count; its state is one small row per hour. Each
-    micro-batch merges the hours that it changed into the stored table.
+    Late rows must still count in their hour, so no window can ever be closed. The sums of each micro-batch
+    are added to the stored table instead.
     """
 
-    output_mode = "update"
-
-    @property
-    def hours(self) -> MergedTable:
-        schema = """
-            window_start timestamp, row_count bigint, accepted_rows bigint, quarantined_rows bigint,
-            poor_signal_rows bigint, dropped_rows bigint, mean_delay_seconds double"""
-        fullest = partial(greatest_per_key, keys=["window_start"], rank=["row_count"])
-        return MergedTable(self.spark, self.folders.table, schema, fullest)
+    def hours(self) -> DataFrame:
+        mean_delay = "try_divide(delay_seconds, accepted_rows) AS mean_delay_seconds"
+        return self._sums.read().selectExpr("window_start", *_HOURLY_COUNTS, mean_delay)
 
-    def _prepare(self, stream: DataFrame) -> DataFrame:
+    def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = seconds_between("source_timestamp", "last_updated_at")
-        return aggregate(
-            validate(stream, self.source.contract).rows,
+        sums = aggregate(
+            validate(batch, self.source.contract).rows,
             ["date_trunc('hour', source_timestamp) AS window_start"],
-            row_count="count(*)",
-            accepted_rows=f"count_if({IS_ACCEPTED})",
-            quarantined_rows=f"count_if({IS_FAILED})",
-            poor_signal_rows=f"count_if({IS_ACCEPTED} AND signal_quality = 'POOR')",
-            dropped_rows=f"count_if({IS_ACCEPTED} AND device_status = 'DROPPED')",
-            mean_delay_seconds=f"avg(IF({IS_ACCEPTED}, {delay}, NULL))",
+            **_HOURLY_COUNTS,
+            delay_seconds=f"sum(IF({IS_ACCEPTED}, {delay}, NULL))",
         )
+        self._sums.merge(batch_id, sums)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        if not self.hours.merge(batch_id, batch):
-            # Spark only commits the state of a micro-batch that is consumed, even if it is a repeat.
-            batch.write.format("noop").mode("append").save()
+    @property
+    def _sums(self) -> MergedTable:
+        counts = ", ".join(f"{name} bigint" for name in _HOURLY_COUNTS)
+        totals = {name: f"sum({name})" for name in [*_HOURLY_COUNTS, "delay_seconds"]}
+        return MergedTable(
+            self.spark,
+            self.folders.table,
+            f"window_start timestamp, {counts}, delay_seconds double",
+            lambda sums: aggregate(sums, ["window_start"], **totals),
+        )
 
 
 class MonitoringSessions(StreamJob):
