@@ -6,6 +6,7 @@ import pytest
 
 from tests.samples import at, reading, table
 from tests.support import tuples
+from wardgate.errors import ConfigurationError
 from wardgate.jobs import archive_upkeep
 from wardgate.operators import archive_audit
 from wardgate.plans.hospital import CATALOG, READINGS
@@ -73,6 +74,8 @@ def test_purging_twice_removes_nothing_more(spark, out, folders):
     assert purge(lines, folders) == [(1, 3)]
     retained = read_archive(spark, archive_upkeep.retained_archive(folders))
     assert tuples(retained) == tuples(archive(spark, a=kept))
+    with pytest.raises(ConfigurationError, match="its own input"):
+        purge(retained, folders)
     assert purge(retained, JobFolders(out, "again")) == [(0, 3)]
 
 

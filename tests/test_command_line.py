@@ -77,7 +77,7 @@ def test_rehearsal_data_can_be_captured_in_every_way(wardgate, size):
         "monitor simulated_vitals_stream with_stays",
         "upsert-files lab_results {data}/lab_csv_files.parquet 0",
         "capture job_log_cdc --reset --event-format json",
-        "replicate job_trigger_cdc",
+        "replicate job_trigger_cdc --snapshot",
         "republish encounter_master encounter_refresh",
         "query lab_unit_check --format csv",
     ],

@@ -90,11 +90,12 @@ def test_quantiles_are_exact_order_statistics(spark, dice):
 def test_groups_follow_long_chains_cycles_and_hubs(spark, dice):
     chain = [f"c{number:03}" for number in dice.sample(range(200), 200)]
     spokes = [("hub", f"s{number:02}") for number in range(50)]
+    cycle = [("x", "x\0"), ("x\0", "é"), ("é", "x")]
     ignored = [("alone", "alone"), ("half", None)]
-    links = [*zip(chain, chain[1:], strict=False), *spokes, *spokes, ("x", "y"), ("y", "é"), ("é", "x"), *ignored]
+    links = [*zip(chain, chain[1:], strict=False), *spokes, *spokes, *cycle, *ignored]
     expected = [(node, "c000", 200, 1 if node in (chain[0], chain[-1]) else 2) for node in chain]
     expected += [("hub", "hub", 51, 50), *((spoke, "hub", 51, 1) for _, spoke in spokes)]
-    expected += [(node, "x", 3, 2) for node in "xyé"]
+    expected += [(node, "x", 3, 2) for node, _ in cycle]
     assert tuples(link_groups(table(spark, links, "a string, b string"))) == in_order(expected)
 
 

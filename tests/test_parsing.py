@@ -16,6 +16,12 @@ from wardgate.functions.json_text import json_object
 from wardgate.functions.sql import literal, quoted
 from wardgate.functions.times import iso_text
 
+# The characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
 PADDING = st.text(" \t\n\xa0\u3000\x00", max_size=2)
 NUMBER_LIKE = st.tuples(PADDING, st.text("0123456789.+-eEdx,", max_size=6), PADDING).map("".join)
 TIME_LIKE = st.tuples(
@@ -34,13 +40,13 @@ def evaluate(spark, function, texts):
 
 
 def number_of(text):
-    text = text.strip(parsing.WHITE_SPACE)
+    text = text.strip(WHITE_SPACE)
     is_decimal = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
     return float(text) if is_decimal and math.isfinite(float(text)) else None
 
 
 def time_of(text):
-    text = text.strip(parsing.WHITE_SPACE)
+    text = text.strip(WHITE_SPACE)
     if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?", text):
         return None
     try:
@@ -63,9 +69,9 @@ def test_times_are_real_iso_times(spark, texts):
     assert evaluate(spark, parsing.as_time, texts) == [time_of(text) for text in texts]
 
 
-@given(st.lists(st.text(parsing.WHITE_SPACE + "a~é\x1f\u200b📞", max_size=5), min_size=100, max_size=100))
+@given(st.lists(st.text(WHITE_SPACE + "a~é\x1f\u200b📞", max_size=5), min_size=100, max_size=100))
 def test_trimming_removes_unicode_white_space(spark, texts):
-    assert evaluate(spark, parsing.trimmed, texts) == [text.strip(parsing.WHITE_SPACE) for text in texts]
+    assert evaluate(spark, parsing.trimmed, texts) == [text.strip(WHITE_SPACE) for text in texts]
 
 
 def test_ints_are_whole_and_exact(spark):

@@ -99,9 +99,9 @@ def test_hourly_figures_count_late_rows_and_a_repeated_batch_once(spark, out, se
 def test_a_late_reading_joins_stored_sessions(spark, out, send):
     job = MonitoringSessions(spark, READINGS, JobFolders(out, "sessions"))
     drain_with_crash(job, send(reading(), reading(event_timestamp="2025-03-01T11:00:00Z")))
-    assert job.sessions.read().count() == 2
+    assert job.table.read().count() == 2
     job.drain(send(reading(event_timestamp="2025-03-01T10:30:00Z", device_status="DROPPED")))
-    assert tuples(job.sessions.read()) == [("ENC1", at("2025-03-01T10:00:00"), at("2025-03-01T11:00:00"), 3, 1)]
+    assert tuples(job.table.read()) == [("ENC1", at("2025-03-01T10:00:00"), at("2025-03-01T11:00:00"), 3, 1)]
 
 
 def test_every_trace_id_of_the_readings_is_delivered_once(spark, small_data):

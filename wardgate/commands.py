@@ -86,6 +86,7 @@ def utc_time(text: str) -> datetime:
 
 _JOB = argument("job", help="id of a job in the catalog")
 _SOURCE = argument("source", help="id of a source in the catalog")
+_SNAPSHOT = argument("--snapshot", action="store_true", help="then store the whole merged table as plain Parquet")
 _ARCHIVE = argument("archive", help="folder of JSON-lines files, or .parquet table of their lines")
 
 
@@ -168,6 +169,7 @@ def stream(site: Site, args: Namespace) -> Any:
     _SOURCE,
     argument("view", choices=[*LIVE_VIEWS, "with_stays"]),
     argument("--stays", default="encounter_master", help="the source of encounters for with_stays"),
+    _SNAPSHOT,
 )
 def monitor(site: Site, args: Namespace) -> Any:
     """Bring a live view of the readings up to date."""
@@ -178,6 +180,8 @@ def monitor(site: Site, args: Namespace) -> Any:
         stays = current_rows(site.raw(args.stays), site.catalog.source(args.stays), STAY_COLUMNS)
         job = StayEnrichment(site.spark, source, folders, stays)
     job.drain(source_feed(site.spark, site.data_dir, source))
+    if args.snapshot and isinstance(job, HourlyQuality | MonitoringSessions):
+        job.table.snapshot()
     return {"updated": folders.name}
 
 
@@ -193,12 +197,15 @@ def take_in_files(site: Site, args: Namespace) -> Any:
     _SOURCE,
     argument("files", help="folder of CSV files, or .parquet table of them"),
     argument("batch_id", type=int, help="counts up from 0; a repeated batch is ignored"),
+    _SNAPSHOT,
 )
 def upsert_files(site: Site, args: Namespace) -> Any:
     """Merge a batch of CSV files into the table of a source's current rows."""
-    table = UpsertTable(site.spark, site.catalog.source(args.source), site.output_root)
-    table.load(site.raw(args.source))
-    table.merge(args.batch_id, read_deliveries(site.spark, args.files))
+    current = UpsertTable(site.spark, site.catalog.source(args.source), site.output_root)
+    current.load(site.raw(args.source))
+    current.merge(args.batch_id, read_deliveries(site.spark, args.files))
+    if args.snapshot:
+        current.table.snapshot()
     return {"merged": args.batch_id}
 
 
@@ -221,7 +228,7 @@ def compare_capture(site: Site, args: Namespace) -> Any:
     return compare_strategies(site.spark, site.catalog.regular_jobs(*STRATEGIES), site.data_dir, site.output_root)
 
 
-@command(_JOB)
+@command(_JOB, _SNAPSHOT)
 def replicate(site: Site, args: Namespace) -> Any:
     """Bring the replica of a source up to date from the change log of a trigger or log capture job."""
     job = site.catalog.job(args.job, JobKind.TRIGGER_CDC, JobKind.LOG_CDC)
@@ -229,6 +236,8 @@ def replicate(site: Site, args: Namespace) -> Any:
     replica = Replica(site.spark, job.source, site.folders(f"{job.job_id}_replica"))
     replica.load(site.raw(job.source.source_id))
     replica.catch_up(wal_entries(log, job.source) if job.kind is JobKind.LOG_CDC else trigger_entries(log))
+    if args.snapshot:
+        replica.table.snapshot()
     return {"applied_offset": replica.applied_offset()}
 
 

@@ -10,21 +10,14 @@ from wardgate.functions.sql import let, literal, one_of
 
 # Texts by which spreadsheets, databases and data frames spell a missing value in their exports.
 MISSING_TOKENS = (
-    *"NA N/A n/a NULL null NaN nan -NaN -nan None <NA> #N/A #NA 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split(),
-    "#N/A N/A",
-    "",
+    "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
+    "#N/A", "#NA", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 # Spellings of the two truth values, in lower case.
 TRUE_TOKENS = ("true", "t", "yes", "y", "1")
 FALSE_TOKENS = ("false", "f", "no", "n", "0")
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
-
 # Doubles tell whole numbers apart only below this size.
 INT_LIMIT = 2**53
 
@@ -36,11 +29,11 @@ SQL_TYPES = {
     LogicalType.DATETIME: "timestamp",
 }
 
+_SPACE = r"\p{IsWhite_Space}"
+_PADDING = rf"^{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z"
 _NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_CLOCK = r"\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
-_TIME = rf"{_DATE}(?:[T ]{_CLOCK}(?:Z|[+-]\d\d:\d\d)?+)?+"
-_PLAIN_UTC_TIME = rf"^{_DATE}T{_CLOCK}\+00:00\z"
+_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+(?:[+-]\d\d:\d\d|Z)?+)?+"
+_WHOLE_TIME = rf"^{_TIME}\z"
 
 
 def is_missing(text: str) -> str:
@@ -55,7 +48,7 @@ def as_read(text: str) -> str:
 def trimmed(text: str) -> str:
     """Without leading and trailing white space, tabs and no-break spaces included."""
     unpadded = f"{_starts_between(text, '!', 'z')} AND {_ends_between(text, '!', 'z')}"
-    return f"IF({unpadded}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
+    return f"IF({unpadded}, {text}, regexp_replace({text}, {literal(_PADDING)}, ''))"
 
 
 def finite(number: str) -> str:
@@ -87,9 +80,10 @@ def as_bool(text: str) -> str:
 
 def as_time(text: str) -> str:
     """An ISO date, or date and clock time with optional fraction and zone. No zone means UTC."""
-    without_zone = f"substring_index({text}, '+', 1)"
-    matched = _unpadded_match(text, _TIME)
-    return f"try_to_timestamp(IF({text} RLIKE {literal(_PLAIN_UTC_TIME)}, {without_zone}, {matched}))"
+    is_time = f"{text} RLIKE {literal(_WHOLE_TIME)}"
+    # The session is in UTC, and the cast is twice as fast without a zone to look up.
+    without_utc = f"substring_index({text}, '+00:00', 1)"
+    return f"try_to_timestamp(IF({is_time}, {without_utc}, {_unpadded_match(text, _TIME)}))"
 
 
 PARSERS = {
@@ -102,6 +96,16 @@ PARSERS = {
 
 def cleaned(text: str, field: Field) -> str:
     """The value of a contract's column: trimmed, recased, rid of placeholder tokens and typed."""
+    if field.type is LogicalType.STR and (codes := [code for code in field.allowed if _is_clean(code, field)]):
+        return f"IF({one_of(text, codes)}, {text}, {let('text', text, _cleaned_in_full('text', field))})"
+    return _cleaned_in_full(text, field)
+
+
+def _is_clean(code: str, field: Field) -> bool:
+    return code == code.strip().upper() and code not in (*MISSING_TOKENS, *field.bad_tokens)
+
+
+def _cleaned_in_full(text: str, field: Field) -> str:
     normalized = f"upper({trimmed(text)})" if field.upper else trimmed(text)
     if field.type is LogicalType.STR:
         value = f"IF({one_of(text, MISSING_TOKENS)}, NULL, {normalized})"
@@ -116,7 +120,7 @@ def _unpadded_match(text: str, pattern: str) -> str:
     The lambda of `let` keeps the projection out of whole-stage code generation. That would put the parsers of
     all columns into one method, too large for the JVM to compile; this way they get a method each.
     """
-    padded = literal(rf"^\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z")
+    padded = literal(rf"^{_SPACE}*+({pattern}){_SPACE}*+\z")
     return let("text", text, f"get(regexp_extract_all(text, {padded}, 1), 0)")
 
 

@@ -9,7 +9,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardgate import storage
 from wardgate.catalog import Dataset, Source
+from wardgate.errors import ConfigurationError
 from wardgate.execution import cached, concurrently, materialize
 from wardgate.functions.sql import literal
 from wardgate.functions.times import month_start
@@ -99,6 +101,9 @@ def purge_expired(lines: DataFrame, datasets: Iterable[Dataset], as_of: datetime
 
     An envelope without a readable ingestion time or without a policy is kept. Returns counts per dataset.
     """
+    target = retained_archive(folders)
+    if storage.is_read_by(lines, target):
+        raise ConfigurationError(f"Purging would overwrite its own input {target}; choose another output")
     cutoffs = [
         f"IF(dataset_id = {literal(dataset.dataset_id)}, {literal(as_of)} - INTERVAL {dataset.retention}, NULL)"
         for dataset in datasets
@@ -109,7 +114,7 @@ def purge_expired(lines: DataFrame, datasets: Iterable[Dataset], as_of: datetime
     with cached(judged.selectExpr("*", "coalesce(ingested_at < cutoff, FALSE) AS expired")) as judged:
         envelopes = judged.where("NOT corrupt")
         kept = envelopes.where("NOT expired").selectExpr(*ARCHIVE_COLUMNS)
-        PARQUET.write(kept, retained_archive(folders), "overwrite")
+        PARQUET.write(kept, target, "overwrite")
         report = aggregate(
             envelopes,
             ["dataset_id", "cutoff"],

@@ -45,20 +45,20 @@ class UpsertTable:
         self._spark = spark
         self._source = source
         schema = f"{cleaned_schema(source.contract)}, merge_result string"
-        self._table = MergedTable(spark, folders.table, schema, self._reconcile)
+        self.table = MergedTable(spark, folders.table, schema, self._reconcile)
         self.quarantine = BatchOutput(spark, folders.quarantine, failed_record_schema(source.contract), CSV)
         self.malformed = BatchOutput(spark, folders.set_aside, MALFORMED_SCHEMA, CSV)
 
     def load(self, raw: DataFrame) -> None:
         """Start from a full extract. Only the first call has an effect."""
         rows = validate(raw, self._source.contract).cleaned()
-        self._table.merge(_INITIAL_BATCH, rows.selectExpr("*", "'unchanged' AS merge_result"))
+        self.table.merge(_INITIAL_BATCH, rows.selectExpr("*", "'unchanged' AS merge_result"))
 
     def merge(self, batch_id: int, files: DataFrame) -> None:
         """Merge a batch of files; ids count up from 0. Records without a key are quarantined."""
         with check_delivery(files, self._source.contract, self._source.key).cached() as delivery:
             records = delivery.records()
-            self._table.merge(batch_id, records.cleaned().selectExpr("*", "'inserted' AS merge_result"))
+            self.table.merge(batch_id, records.cleaned().selectExpr("*", "'inserted' AS merge_result"))
             concurrently(
                 self._spark,
                 [
@@ -68,7 +68,7 @@ class UpsertTable:
             )
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        return self.table.read()
 
     def _reconcile(self, rows: DataFrame) -> DataFrame:
         columns = self._source.contract.columns

@@ -160,14 +160,11 @@ def _compare(
         _numbers_in(rows, source_id, [name for owner, name in comparable if owner == source_id])
         for source_id, rows in synthetic.items()
     )
-    written = materialize(written, "numbers")
-    sizes = dict(written.where(f"column_name = '{_ROW_COUNTER}'").groupBy("source_id").count().collect())
-    numbers = union_all(
-        [
-            counted_numbers(_of_columns(real_counts, comparable)).selectExpr("*", "TRUE AS is_base"),
-            written.where("number IS NOT NULL").selectExpr("*", "FALSE AS is_base"),
-        ]
-    )
+    real = counted_numbers(_of_columns(real_counts, comparable))
+    sides = [real.selectExpr("*", "TRUE AS is_base"), written.selectExpr("*", "FALSE AS is_base")]
+    numbers = materialize(union_all(sides), "numbers")
+    sizes = dict(numbers.where(f"column_name = '{_ROW_COUNTER}'").groupBy("source_id").count().collect())
+    numbers = numbers.where("number IS NOT NULL")
     scores = {(row.source_id, row.column_name): row.kl_divergence for row in divergences(numbers, COLUMN).collect()}
     return [
         {

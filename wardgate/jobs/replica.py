@@ -22,7 +22,7 @@ class Replica:
     def __init__(self, spark: SparkSession, source: Source, folders: JobFolders) -> None:
         self._source = source
         schema = f"record_id string, log_offset bigint, state struct<{cleaned_schema(source.contract)}>"
-        self._table = MergedTable(spark, folders.table, schema, final_states)
+        self.table = MergedTable(spark, folders.table, schema, final_states)
         self._set_aside = BatchOutput(spark, folders.set_aside, f"{entry_schema(source)}, after_errors string")
 
     def load(self, raw: DataFrame) -> None:
@@ -30,11 +30,11 @@ class Replica:
         states = current_rows(raw, self._source).selectExpr(
             f"string({quoted(self._source.key)}) AS record_id", "bigint(NULL) AS log_offset", "struct(*) AS state"
         )
-        self._table.merge(NO_OFFSET, states)
+        self.table.merge(NO_OFFSET, states)
 
     def applied_offset(self) -> int:
         """How far `catch_up` has come. It is the id of the last batch, and so is saved with the data."""
-        return max(self._table.batch_ids(), default=NO_OFFSET)
+        return max(self.table.batch_ids(), default=NO_OFFSET)
 
     def catch_up(self, entries: DataFrame) -> None:
         """Merge the entries beyond the applied offset as one batch."""
@@ -49,12 +49,12 @@ class Replica:
         unusable = f"IF(usable, NULL, struct({', '.join(ENTRY_COLUMNS)}, after_errors)) AS unusable"
         with cached(checked.selectExpr("record_id", "log_offset", "state", "usable", unusable)) as batch:
             self._set_aside.append(batch_id, batch.where("NOT usable").selectExpr("unusable.*"))
-            self._table.merge(batch_id, batch.where("usable"))
+            self.table.merge(batch_id, batch.where("usable"))
 
     def states(self) -> DataFrame:
         """The records that exist: `record_id`, `state`, and the deciding `log_offset`, null if untouched."""
-        return self._table.read().where("state IS NOT NULL")
+        return self.table.read().where("state IS NOT NULL")
 
     def unusable_entries(self) -> DataFrame:
         """The entries set aside by the batches that were merged; an interrupted batch does not count."""
-        return self._set_aside.read(sorted({*self._set_aside.batch_ids()} & {*self._table.batch_ids()}))
+        return self._set_aside.read(sorted({*self._set_aside.batch_ids()} & {*self.table.batch_ids()}))

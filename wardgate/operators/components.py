@@ -10,7 +10,8 @@ within its own partition.
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardgate.execution import materialize
@@ -61,12 +62,13 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _shortcut_within_partitions(edges: DataFrame) -> DataFrame:
     # Nested, so that it is shipped by value and executors need not have this package installed.
-    def shortcut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ends = [batch.to_numpy().ravel() for batch in batches]
-        if not ends:
+    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = list(batches)
+        if not batches:
             return
-        codes, names = pd.factorize(np.concatenate(ends), sort=True)
-        pairs = codes.reshape(-1, 2)
+        nodes, parents = pa.Table.from_batches(batches).columns
+        names = pa.chunked_array(nodes.chunks + parents.chunks).unique().sort()
+        pairs = np.column_stack([pc.index_in(ends, names).to_numpy() for ends in (nodes, parents)])
         root = np.arange(len(names))
         while len(pairs):
             np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
@@ -74,7 +76,7 @@ def _shortcut_within_partitions(edges: DataFrame) -> DataFrame:
                 root = root[root]
             pairs = root[pairs]
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        has_parent = root != np.arange(len(names))
-        yield pd.DataFrame({"node": names[has_parent], "parent": names[root[has_parent]]})
+        children = np.flatnonzero(root != np.arange(len(names)))
+        yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
 
-    return edges.mapInPandas(shortcut, edges.schema)
+    return edges.mapInArrow(shortcut, edges.schema)

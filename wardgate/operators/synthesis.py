@@ -24,7 +24,7 @@ NOISE_SHARE = 0.05
 JITTER_SECONDS = 3600
 
 # Parts of a column's name that mark it as a time where no contract says so.
-TIME_NAME_HINTS = ("time", "date", "_at")
+TIME_NAME_HINTS = ("time", "timestamp", "datetime", "date", "_at")
 
 # The shares of a synthetic change feed; the rest are deletes.
 INSERT_SHARE = 0.6

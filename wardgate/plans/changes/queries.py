@@ -44,6 +44,7 @@ def cdc_merge_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = wal_entries(read_table(spark, data_dir, "wal_entries"), ENCOUNTERS)
     for batch in ascending_slices(entries, "log_offset", MERGE_BATCHES):
         replica.catch_up(batch)
+    replica.table.snapshot()
     return replica.states().selectExpr(
         "record_id AS encounter_id", *fields_of("state", _STAY_VALUES), "log_offset AS last_position"
     )

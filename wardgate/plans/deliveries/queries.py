@@ -25,9 +25,10 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lab results, merge the lab files into them in order of receipt, and return the table."""
-    table = UpsertTable(spark, LABS, scratch_folder(spark, "lab-upsert"))
-    table.load(read_source(spark, data_dir, LABS))
+    results = UpsertTable(spark, LABS, scratch_folder(spark, "lab-upsert"))
+    results.load(read_source(spark, data_dir, LABS))
     batches = ascending_slices(lab_files(spark, data_dir), "unix_micros(received_at)", MERGE_BATCHES)
     for batch_id, files in enumerate(batches):
-        table.merge(batch_id, files)
-    return table.read()
+        results.merge(batch_id, files)
+    results.table.snapshot()
+    return results.read()

@@ -5,8 +5,10 @@ WITH sizes AS (
         source_id, total AS records_read, passed AS records_written, total - passed AS records_failed
     FROM sizes
     UNION ALL
-    SELECT strategy, 'simulated_vitals_stream', count(*), count(*) FILTER (is_valid), count(*) FILTER (quarantined)
-    FROM reading_logs GROUP BY strategy
+    SELECT strategy, 'simulated_vitals_stream', count(log_offset), count(*) FILTER (is_valid),
+        count(*) FILTER (quarantined)
+    FROM (VALUES ('trigger_cdc'), ('log_cdc')) logs(strategy) LEFT JOIN reading_logs USING (strategy)
+    GROUP BY strategy
 )
 SELECT * FROM jobs
 UNION ALL SELECT 'profile', source_id, total, 2 * total, 0 FROM sizes

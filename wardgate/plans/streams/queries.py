@@ -54,6 +54,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly quality figures once all readings have streamed past."""
     job = HourlyQuality(spark, READINGS, scratch_outputs(spark, "hourly_quality"))
     _replayed_readings(spark, data_dir).run_with_restart(job.drain)
+    job.table.snapshot()
     return job.hours()
 
 
@@ -61,7 +62,8 @@ def stream_monitoring_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stay's spells of continuous monitoring once all readings have streamed past."""
     job = MonitoringSessions(spark, READINGS, scratch_outputs(spark, "monitoring_sessions"))
     _replayed_readings(spark, data_dir).run_with_restart(job.drain)
-    return job.sessions.read()
+    job.table.snapshot()
+    return job.table.read()
 
 
 def stream_encounter_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,7 @@ def stream_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the readings after the trigger log has streamed in out of order, with a restart."""
     job = StreamReplication(spark, READINGS, scratch_outputs(spark, "reading_replica"))
     Replay(read_table(spark, data_dir, "trigger_log")).run_with_restart(job.drain)
+    job.replica.table.snapshot()
     return job.replica.states().selectExpr("record_id", "log_offset AS last_offset", "state.*")
 
 

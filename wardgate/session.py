@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Every run and micro-batch generates the same code again; the default of 100 classes cannot hold it.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the INT96 default, this type has statistics that let readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -65,8 +65,8 @@ class MergedTable:
     latest row of each key. It must give the same result however its input is batched.
 
     A merge stores only the reconciled batch, so that it costs as much as the batch and not as much as the
-    table. Reading reconciles the last snapshot with the batches since, and after `snapshot_every` batches
-    that result is stored as the next snapshot. Older snapshots and batches are no longer read.
+    table. Reading reconciles the last snapshot with the batches since, and after `snapshot_every` batches,
+    or on request, that result is stored as the next snapshot. Older snapshots and batches are no longer read.
     """
 
     def __init__(
@@ -95,9 +95,15 @@ class MergedTable:
             raise ConfigurationError(f"Batch id {batch_id} is not beyond the snapshot at {snapshot[0]}")
         self._changes.append(batch_id, self._reconcile(changes))
         if len(pending) + 1 >= self._snapshot_every:
-            self._snapshots.append(max([batch_id, *pending]), self.read())
+            self.snapshot()
         return True
 
+    def snapshot(self) -> None:
+        """Store the table as it stands, in plain Parquet that needs no reconciling."""
+        _, pending = self._live_batches()
+        if pending:
+            self._snapshots.append(pending[-1], self.read())
+
     def read(self) -> DataFrame:
         snapshot, pending = self._live_batches()
         rows = self._snapshots.read(snapshot).unionByName(self._changes.read(pending)).drop("batch_id")

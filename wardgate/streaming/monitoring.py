@@ -37,7 +37,7 @@ class HourlyQuality(StreamJob):
 
     def hours(self) -> DataFrame:
         mean_delay = "try_divide(delay_seconds, accepted_rows) AS mean_delay_seconds"
-        return self._sums.read().selectExpr("window_start", *_HOURLY_COUNTS, mean_delay)
+        return self.table.read().selectExpr("window_start", *_HOURLY_COUNTS, mean_delay)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         delay = seconds_between("source_timestamp", "last_updated_at")
@@ -47,10 +47,10 @@ class HourlyQuality(StreamJob):
             **_HOURLY_COUNTS,
             delay_seconds=f"sum(IF({IS_ACCEPTED}, {delay}, NULL))",
         )
-        self._sums.merge(batch_id, sums)
+        self.table.merge(batch_id, sums)
 
     @property
-    def _sums(self) -> MergedTable:
+    def table(self) -> MergedTable:
         counts = ", ".join(f"{name} bigint" for name in _HOURLY_COUNTS)
         totals = {name: f"sum({name})" for name in [*_HOURLY_COUNTS, "delay_seconds"]}
         return MergedTable(
@@ -69,7 +69,7 @@ class MonitoringSessions(StreamJob):
     """
 
     @property
-    def sessions(self) -> MergedTable:
+    def table(self) -> MergedTable:
         schema = """
             encounter_id string, session_start timestamp, session_end timestamp, reading_count bigint,
             dropped_count bigint"""
@@ -85,7 +85,7 @@ class MonitoringSessions(StreamJob):
             reading_count="count(*)",
             dropped_count="count_if(device_status = 'DROPPED')",
         )
-        self.sessions.merge(batch_id, spans)
+        self.table.merge(batch_id, spans)
 
 
 class StayEnrichment(ValidatingStreamJob):
