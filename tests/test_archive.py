@@ -61,6 +61,8 @@ def test_compaction_splits_large_folders_and_can_be_repeated(spark, folders):
     assert report[4][2:5] == (4, 130, 60) and 1 < report[4][5] <= 4
     assert tuples(read_archive(spark, folders.archive).select("line_text")) == sorted(zip(many + odd[:4]))
     assert tuples(spark.read.parquet(folders.set_aside)) == [("e", 5, CUT_OFF)]
+    with pytest.raises(ConfigurationError, match="its own input"):
+        archive_upkeep.compact_archive(read_archive(spark, folders.archive), folders)
 
 
 def test_purging_twice_removes_nothing_more(spark, out, folders):

@@ -9,8 +9,10 @@ from wardgate.errors import ConfigurationError, MissingColumnError
 from wardgate.jobs.capture_scenarios import STRATEGIES, capture_for, compare_strategies
 from wardgate.operators.change_events import table_changes
 from wardgate.plans.hospital import CATALOG, ENCOUNTERS, LABS, READINGS
+from wardgate.sources.change_logs import wal_entries
 from wardgate.sources.checkpoints import Checkpoint
 from wardgate.sources.formats import JSON_LINES
+from wardgate.sources.tables import read_table
 
 
 def stays(spark, **days):
@@ -40,6 +42,13 @@ def test_only_rows_strictly_beyond_the_watermark_are_captured(spark, by_time):
     assert (log.previous_watermark, log.new_watermark, log.rows_read) == (at("2025-03-10"), at("2025-03-12"), 3)
 
 
+def test_the_watermark_and_the_saved_position_reach_the_scan(spark, small_data, by_time, capsys):
+    by_time._candidates(by_time.read_input(small_data), at("2025-03-10")).explain("formatted")
+    assert "GreaterThanOrEqual(last_updated_at,2025-03-09)" in capsys.readouterr().out
+    wal_entries(read_table(spark, small_data, "wal_entries"), READINGS).where("log_offset > 7").explain("formatted")
+    assert "GreaterThan(log_position,7)" in capsys.readouterr().out
+
+
 def test_failed_rows_do_not_move_the_watermark(spark, by_time):
     rows = raw(spark, ENCOUNTERS, [stay("good"), stay("bad", age="?", last_updated_at="2025-09-01")])
     first, second = by_time.run(rows), by_time.run(rows)

@@ -1,6 +1,7 @@
 """Every named query that has a DuckDB statement returns what the statement does."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,11 +13,23 @@ QUERIES = named_queries()
 STATEMENTS = check_sql.statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, medium_data):
+    """The selected queries, run side by side since none of them fills the cores at this size."""
+    selected = [item for item in request.session.items if item.function is test_query_matches_its_statement]
+
+    def run(name):
+        return QUERIES[name](spark, medium_data).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in (item.callspec.params["name"] for item in selected)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(spark, medium_data, name):
+def test_query_matches_its_statement(medium_data, results, name):
     expected = duckdb_over(medium_data).sql(STATEMENTS[name]).to_arrow_table()
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, medium_data), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_the_error_report_lists_every_violation(spark, medium_data):

@@ -105,6 +105,7 @@ def test_only_relations_between_columns_give_synthetic_readings_away(spark, medi
     assert views["single_columns"]["test_auc"] == pytest.approx(0.5, abs=0.03)
     assert views["number_pairs"]["test_auc"] > 0.8 and views["time_gaps"]["test_auc"] > 0.99
     assert views["number_pairs"]["strongest_feature"] == "sbp with dbp"
+    assert views["number_pairs"]["max_column_kl"] < 0.05
 
 
 def test_the_change_feed_has_the_set_mix_and_sound_images(spark, medium_data):

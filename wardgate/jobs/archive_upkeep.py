@@ -42,6 +42,15 @@ def _dated_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_to_overwrite(lines: DataFrame, target: str) -> None:
+    if not storage.exists(lines.sparkSession, target):
+        return
+    inside = f"{storage.absolute_path(lines.sparkSession, target)}/"
+    is_the_table = any(inside in file for file in lines.inputFiles())
+    if is_the_table or not lines.where(f"contains(file_path, {literal(inside)})").isEmpty():
+        raise ConfigurationError(f"The job would overwrite its own input {target}; choose another output")
+
+
 def _set_aside(corrupt: DataFrame, folders: JobFolders) -> None:
     PARQUET.write(corrupt.selectExpr(*ARCHIVE_COLUMNS), folders.set_aside, "overwrite")
 
@@ -53,6 +62,7 @@ def compact_archive(lines: DataFrame, folders: JobFolders, target_bytes: int = T
     more than fed it. Returns, per folder, the files and envelopes before and as read back.
     """
     spark = lines.sparkSession
+    _refuse_to_overwrite(lines, folders.archive)
     with cached(_dated_lines(lines)) as dated:
         envelopes = (
             dated.where("NOT corrupt")
@@ -102,8 +112,7 @@ def purge_expired(lines: DataFrame, datasets: Iterable[Dataset], as_of: datetime
     An envelope without a readable ingestion time or without a policy is kept. Returns counts per dataset.
     """
     target = retained_archive(folders)
-    if storage.is_read_by(lines, target):
-        raise ConfigurationError(f"Purging would overwrite its own input {target}; choose another output")
+    _refuse_to_overwrite(lines, target)
     cutoffs = [
         f"IF(dataset_id = {literal(dataset.dataset_id)}, {literal(as_of)} - INTERVAL {dataset.retention}, NULL)"
         for dataset in datasets

@@ -5,7 +5,7 @@ from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
 
-from wardgate.execution import materialize, summarize
+from wardgate.execution import concurrently, materialize, summarize
 from wardgate.functions.sql import fields_of, literal
 from wardgate.jobs.capture import Capture, Run
 from wardgate.operators.change_events import event_schema
@@ -61,7 +61,12 @@ class ChangeLogCapture(Capture):
             return {}
         checked = check_after_images(without_copies(new), self.source.contract).drop("state")
         entries = materialize(checked.selectExpr("*", f"{IS_QUARANTINED} AS quarantined"), "new-entries")
-        figures = summarize(
+        steps = [lambda: self._measure(run, entries), lambda: self._write_entries(run, entries)]
+        figures, _ = concurrently(self.spark, steps)
+        return figures
+
+    def _measure(self, run: Run, entries: DataFrame) -> dict[str, Any]:
+        return summarize(
             entries,
             rows_read="count(*)",
             inserts="count_if(operation = 'INSERT')",
@@ -73,8 +78,6 @@ class ChangeLogCapture(Capture):
             **staleness(f"IF({IS_VALID}, changed_at, NULL)", run.captured_at),
             **self._further_figures,
         )
-        self._write_entries(run, entries)
-        return figures
 
     def _write_entries(self, run: Run, entries: DataFrame) -> None:
         bad_images = entries.where("quarantined").selectExpr(

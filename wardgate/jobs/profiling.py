@@ -132,6 +132,7 @@ def _write_profiles(
 
 def _describe(profile: Row, fractions: Mapping[str, float]) -> dict[str, Any]:
     basics = {name: profile[name] for name in ("null_fraction", "unique_count", "kind")}
+    basics["type"] = detected_type(profile)
     if profile.kind == "numeric":
         return {**basics, **{name: profile[f"{name}_value"] for name in ("mean", "std", "min", "max")}}
     return {**basics, "top_values": fractions}

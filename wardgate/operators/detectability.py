@@ -2,10 +2,11 @@
 
 A logistic model is trained on each of several views of the rows and scored on rows that it has not seen.
 An area under the ROC curve near 0.5 means that the view cannot tell the tables apart. If the view of
-single columns cannot but another can, the synthetic table has lost a relation between columns.
+single columns cannot but another can, the synthetic table has lost a relation between columns, however
+small the divergence of each column is.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import combinations
 from typing import Any
@@ -15,15 +16,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.execution import concurrently, materialize, summarize, summary_table
+from wardgate.execution import concurrently, empty_table, materialize, summarize, summary_table
 from wardgate.functions.draws import random_uniform
 from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.functions.times import seconds_between
+from wardgate.operators.distributions import divergences
 from wardgate.operators.rows import aggregate, union_all
 
 REPORT_SCHEMA = """
     feature_view string, feature_count int, train_rows bigint, test_rows bigint, test_auc double,
-    test_accuracy double, strongest_feature string"""
+    test_accuracy double, strongest_feature string, max_column_kl double"""
 
 TEST_SHARE = 0.25
 
@@ -37,42 +39,48 @@ _BANDS = 1000
 def detectability(
     real: DataFrame, synthetic: DataFrame, numbers: Sequence[str], times: Sequence[str], seed: int
 ) -> DataFrame:
-    """One row per view of the given numeric and time columns; none if either side has too few rows."""
+    """One row per view of the given numeric and time columns; none if either side has too few rows.
+
+    For contrast, every row also has the greatest divergence of any single numeric column.
+    """
     spark = real.sparkSession
-    columns = [quoted(name) for name in (*numbers, *times)]
-    # The split goes by content, so copies of a row never land on both sides of it.
-    held_out = f"{random_uniform(seed, 'split', ', '.join(columns))} < {TEST_SHARE} AS held_out"
-    sides = [side.selectExpr(*columns, f"{label}D AS label", held_out) for label, side in enumerate([real, synthetic])]
-    rows = materialize(union_all(sides), "two-samples")
-    values = {**{name: quoted(name) for name in numbers}, **{name: f"double({quoted(name)})" for name in times}}
-    figures = summarize(
-        rows,
-        groups="size(collect_set(struct(label, held_out)))",
-        train_rows="count_if(NOT held_out)",
-        means=f"array({', '.join(f'avg({value})' for value in values.values())})",
-        deviations=f"array({', '.join(f'stddev_pop({value})' for value in values.values())})",
-    )
-    if figures["groups"] < 4:
-        return summary_table(spark, [], REPORT_SCHEMA)
-    scores = {
-        f"{name} score": _standard_score(value, mean or 0.0, deviation or 1.0)
-        for (name, value), mean, deviation in zip(values.items(), figures["means"], figures["deviations"])
-    }
-    scored = rows.selectExpr("*", *aliased(scores))
-    views = _views(dict(zip(values, map(quoted, scores))), numbers, times)
-    results = concurrently(spark, [partial(_train_and_test, scored, features) for features in views.values()])
-    report = [
-        {"feature_view": view, "train_rows": figures["train_rows"], **result} for view, result in zip(views, results)
-    ]
+    rows = materialize(_labelled(real, synthetic, [*numbers, *times], seed), "two-samples")
+    split = summarize(rows, parts="size(collect_set((label, held_out)))", train_rows="count_if(NOT held_out)")
+    if split["parts"] < 4:
+        return empty_table(spark, REPORT_SCHEMA)
+    scored, views = _with_standard_scores(rows, [*numbers, *times]), _views(numbers, times)
+    trainings = [partial(_train_and_test, scored, features) for features in views.values()]
+    divergence, *results = concurrently(spark, [partial(_max_divergence, rows, numbers), *trainings])
+    shared = {"train_rows": split["train_rows"], "max_column_kl": divergence}
+    report = [{"feature_view": view, **shared, **result} for view, result in zip(views, results, strict=True)]
     return summary_table(spark, report, REPORT_SCHEMA)
 
 
-def _standard_score(value: str, mean: float, deviation: float) -> str:
-    score = f"coalesce(({value} - {literal(mean)}) / {literal(deviation)}, 0D)"
-    return f"greatest(least({score}, {_MAX_SCORE}), -{_MAX_SCORE})"
+def _labelled(real: DataFrame, synthetic: DataFrame, names: Sequence[str], seed: int) -> DataFrame:
+    """Both tables, the synthetic rows with label 1. The split goes by content, so copies stay together."""
+    columns = [quoted(name) for name in names]
+    held_out = f"{random_uniform(seed, 'split', ', '.join(columns))} < {TEST_SHARE} AS held_out"
+    sides = enumerate([real, synthetic])
+    return union_all(side.selectExpr(*columns, f"{label}D AS label", held_out) for label, side in sides)
+
+
+def _score(name: str) -> str:
+    return f"{name} score"
 
 
-def _views(scores: dict[str, str], numbers: Sequence[str], times: Sequence[str]) -> dict[str, dict[str, str]]:
+def _with_standard_scores(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = [f"double({quoted(name)})" for name in names]
+    pairs = ", ".join(f"(avg({value}), stddev_pop({value}))" for value in values)
+    moments = summarize(rows, moments=f"array({pairs})")["moments"]
+    scores = {}
+    for name, value, (mean, deviation) in zip(names, values, moments, strict=True):
+        score = f"coalesce(({value} - {literal(mean or 0.0)}) / {literal(deviation or 1.0)}, 0D)"
+        scores[_score(name)] = f"greatest(least({score}, {_MAX_SCORE}), -{_MAX_SCORE})"
+    return rows.selectExpr("*", *aliased(scores))
+
+
+def _views(numbers: Sequence[str], times: Sequence[str]) -> dict[str, dict[str, str]]:
+    scores = {name: quoted(_score(name)) for name in (*numbers, *times)}
     single = {**scores, **{f"{name} squared": f"{score} * {score}" for name, score in scores.items()}}
     products = {f"{a} with {b}": f"{scores[a]} * {scores[b]}" for a, b in combinations(numbers, 2)}
     gaps = {
@@ -82,27 +90,36 @@ def _views(scores: dict[str, str], numbers: Sequence[str], times: Sequence[str])
     return {"single_columns": single, "number_pairs": {**single, **products}, "time_gaps": {**single, **gaps}}
 
 
-def _train_and_test(rows: DataFrame, features: dict[str, str]) -> dict[str, Any]:
+def _max_divergence(rows: DataFrame, numbers: Sequence[str]) -> float | None:
+    cells = rows.unpivot("label", [quoted(name) for name in numbers], "column_name", "number")
+    sides = cells.where("number IS NOT NULL").selectExpr("*", "label = 0 AS is_base", "1L AS weight")
+    return summarize(divergences(sides, ["column_name"]), greatest="max(kl_divergence)")["greatest"]
+
+
+def _train_and_test(rows: DataFrame, features: Mapping[str, str]) -> dict[str, Any]:
     vector = array_to_vector(F.expr(f"array({', '.join(features.values())})"))
     examples = rows.select("label", "held_out", vector.alias("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-3).fit(examples.where("NOT held_out"))
-    predicted = model.transform(examples.where("held_out")).withColumn("chance", vector_to_array("probability")[1])
+    _, strongest = max(zip(abs(model.coefficients.toArray()), features, strict=True))
+    predicted = model.transform(examples.where("held_out"))
+    return {"feature_count": len(features), "strongest_feature": strongest, **_test_figures(predicted)}
+
+
+def _test_figures(predicted: DataFrame) -> dict[str, Any]:
     bands = aggregate(
-        predicted,
+        predicted.withColumn("chance", vector_to_array("probability")[1]),
         [f"floor(chance * {_BANDS}) AS band"],
         real="count_if(label = 0)",
         synthetic="count_if(label = 1)",
         correct="count_if(label = prediction)",
     ).collect()
-    real_below = ordered_pairs = 0
+    real_rows = synthetic_rows = rightly_ordered_pairs = 0
     for band in sorted(bands):
-        ordered_pairs += band.synthetic * (real_below + band.real / 2)
-        real_below += band.real
-    synthetic_rows = sum(band.synthetic for band in bands)
+        rightly_ordered_pairs += band.synthetic * (real_rows + band.real / 2)
+        real_rows += band.real
+        synthetic_rows += band.synthetic
     return {
-        "feature_count": len(features),
-        "test_rows": real_below + synthetic_rows,
-        "test_auc": ordered_pairs / (real_below * synthetic_rows),
-        "test_accuracy": sum(band.correct for band in bands) / (real_below + synthetic_rows),
-        "strongest_feature": max(zip(abs(model.coefficients.toArray()), features))[1],
+        "test_rows": real_rows + synthetic_rows,
+        "test_auc": rightly_ordered_pairs / (real_rows * synthetic_rows),
+        "test_accuracy": sum(band.correct for band in bands) / (real_rows + synthetic_rows),
     }

@@ -1,6 +1,7 @@
 """The archive of envelopes that earlier runs wrote, as one row per line of its JSON-lines files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardgate import storage
 from wardgate.execution import empty_table, materialize
@@ -49,15 +50,9 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
         "line_text",
     )
     lines = materialize(text, "archive-lines")
-    splits = spark.sql(
-        """
-        SELECT file_path, split,
-               sum(count(*)) OVER (PARTITION BY file_path ORDER BY split) - max(place) AS shift
-        FROM {lines} GROUP BY file_path, split
-        """,
-        lines=lines,
-    )
-    numbered = lines.join(splits, ["file_path", "split"])
+    splits = lines.groupBy("file_path", "split").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    shift = "sum(size) OVER (PARTITION BY file_path ORDER BY split) - last_place AS shift"
+    numbered = lines.join(splits.selectExpr("file_path", "split", shift), ["file_path", "split"])
     return numbered.selectExpr("file_path", "place + shift AS line_no", "line_text")
 
 

@@ -11,7 +11,7 @@ from datetime import date
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -34,12 +34,10 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
-def is_read_by(rows: DataFrame, folder: str) -> bool:
-    file_system, location = _locate(rows.sparkSession, folder)
-    if not file_system.exists(location):
-        return False
-    inside = f"{file_system.makeQualified(location).toUri().getRawPath()}/"
-    return any(inside in file for file in rows.inputFiles())
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path as it appears, after scheme and host, in the URLs of the files below it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getRawPath()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
