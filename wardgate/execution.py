@@ -19,9 +19,8 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Spark does not cut files into splits smaller than this, yet parsing a sixteenth of it is worth a task.
-_MIN_SPLIT_BYTES = 4 * 2**20
-_MIN_TASK_BYTES = _MIN_SPLIT_BYTES // 16
+# Validating and wrapping this much input takes longer than starting a task for it.
+_MIN_TASK_BYTES = 256 * 2**10
 
 _shared_folder_lock = threading.Lock()
 
@@ -61,10 +60,11 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Share out a file scan that is too small to keep the cores busy. A larger one is left as it is."""
-    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    """Share out a scan that would leave most cores idle, as a single file that cannot be split does."""
+    query = scan._jdf.queryExecution()
+    size = int(query.analyzed().stats().sizeInBytes())
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    return scan.repartition(tasks) if tasks > 2 * (size // _MIN_SPLIT_BYTES + 1) else scan
+    return scan.repartition(tasks) if tasks > 2 and tasks > 2 * query.toRdd().getNumPartitions() else scan
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from wardgate.execution import cached
 from wardgate.functions.sql import fields_of, quoted
 from wardgate.operators.ordering import OrderedRows, Running
 from wardgate.operators.rows import union_all
@@ -21,6 +22,7 @@ def join_as_of(rows: DataFrame, timeline: DataFrame, key: str, time: str) -> Dat
     entries = timeline.where(f"{key} IS NOT NULL AND {time} IS NOT NULL").selectExpr(
         key, time, f"struct({time}, {', '.join(map(quoted, values))}) AS _entry", "FALSE AS _asks"
     )
-    merged = OrderedRows.of(union_all([rows.selectExpr("*", "TRUE AS _asks"), entries]), [key], [time, "_asks"])
+    with cached(entries):
+        merged = OrderedRows.of(union_all([rows.selectExpr("*", "TRUE AS _asks"), entries]), [key], [time, "_asks"])
     answered = merged.with_running(_match=Running("max", "_entry")).rows.where("_asks")
     return answered.selectExpr(*map(quoted, rows.columns), *fields_of("_match", values))

@@ -7,7 +7,7 @@ from wardgate.functions.parsing import as_read, cleaned
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.operators.rows import aggregate, greatest_per_key, where_parsed
 from wardgate.operators.rules import checked_value, contract_rules, error_labels
-from wardgate.sources.change_logs import IS_VALID, without_copies
+from wardgate.sources.change_logs import IS_VALID
 
 # Conditions on the result of `check_after_images`.
 IS_USABLE = f"{IS_VALID} AND record_id IS NOT NULL AND (operation = 'DELETE' OR after_errors <=> '')"
@@ -65,14 +65,15 @@ def disagreements(left: DataFrame, right: DataFrame, left_name: str, right_name:
 
 def net_changes(entries: DataFrame) -> DataFrame:
     """At most one change per record, from the state before its first entry to that after its last."""
-    valid = without_copies(entries.where(f"{IS_VALID} AND record_id IS NOT NULL"))
-    spans = aggregate(
+    valid = entries.where(f"{IS_VALID} AND record_id IS NOT NULL")
+    ends = aggregate(
         valid,
         ["record_id"],
         opening="min(struct(log_offset, operation IN ('UPDATE', 'DELETE') AS present, before AS image))",
         closing="max(struct(log_offset, operation != 'DELETE' AS present, after AS image))",
-        entry_count="count(*)",
     )
+    # Only the count minds copies. It is taken apart so that the images are shuffled once, not twice.
+    spans = ends.join(aggregate(valid, ["record_id"], entry_count="count(DISTINCT log_offset)"), "record_id")
     return spans.where("opening.present OR closing.present").selectExpr(
         "record_id",
         """CASE WHEN NOT opening.present THEN 'INSERT' WHEN NOT closing.present THEN 'DELETE'

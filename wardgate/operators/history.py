@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from wardgate.execution import cached
 from wardgate.functions.sql import fields_of, literals, named_struct, quoted
 from wardgate.functions.times import first_cutoff_after
 from wardgate.operators.ordering import OrderedRows, Running
@@ -18,12 +19,14 @@ def _narrowed(columns: Sequence[str]) -> str:
 def version_history(states: DataFrame, tracked: Sequence[str]) -> DataFrame:
     """One row for each span of the log in which a record's tracked columns stay the same.
 
-    A version is closed by the entry that changes a tracked value or deletes the record.
+    A version is closed by the entry that changes a tracked value or deletes the record. The copy of an
+    entry changes nothing, and so needs no removing.
     """
     entries = states.selectExpr("record_id", "log_offset", "changed_at", f"{_narrowed(tracked)} AS state")
+    with cached(entries):
+        in_log_order = OrderedRows.of(entries, ["record_id"], ["log_offset"])
     turning_points = (
-        OrderedRows.of(entries.distinct(), ["record_id"], ["log_offset"])
-        .with_running(previous=Running("max", "struct(log_offset, state)"))
+        in_log_order.with_running(previous=Running("max", "struct(log_offset, state)"))
         .where("NOT state <=> previous.state")
         .with_running(
             earlier_versions=Running("sum", "int(state IS NOT NULL)"),

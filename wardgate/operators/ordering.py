@@ -2,10 +2,10 @@
 
 A plain window sends all rows of a key to one task. Here the rows are range-partitioned by key and order
 into blocks of about equal size, so that a hot key spans many blocks. Every block is processed on its own
-and then corrected by the totals of its neighbours, of which there are at most two per block.
+and then corrected by the other blocks' totals, of which there are at most two per block.
 
 The blocks are written to a scratch table first: their bounds are sampled, and must not change between
-the two uses or when an executor is lost.
+the two uses or when an executor is lost. Sampling reads the input an extra time, so cache a costly one.
 """
 
 from collections.abc import Sequence

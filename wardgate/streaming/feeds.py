@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wardgate import storage
 from wardgate.catalog import Scenario, Source
-from wardgate.execution import scratch_folder
+from wardgate.execution import scratch_folder, spread
 from wardgate.session import use_utc
 from wardgate.sources.deliveries import DELIVERY_COLUMNS, WHOLE_CSV_FILES
 from wardgate.sources.formats import PARQUET, FileFormat
@@ -62,7 +62,7 @@ class Replay:
     def __init__(self, rows: DataFrame, waves: int = 3) -> None:
         self._spark = rows.sparkSession
         folder = scratch_folder(self._spark, "replay")
-        dealt = rows.selectExpr("*", f"pmod(monotonically_increasing_id(), {waves}) AS wave")
+        dealt = spread(rows).selectExpr("*", f"pmod(monotonically_increasing_id(), {waves}) AS wave")
         PARQUET.write(dealt, f"{folder}/waiting", partition_by=["wave"])
         self._waiting = storage.glob(self._spark, f"{folder}/waiting/wave=*")
         files = storage.count_matches(self._spark, f"{folder}/waiting/wave=*/*.parquet")
