@@ -28,7 +28,7 @@ MIN_NUMBERS = 5
 SKETCH_BITS = 14
 
 # A key of the usual shape is a prefix of letters or underscores, followed by digits.
-_KEY_SHAPE = literal(r"^([A-Za-z_]+)([0-9]+)\z")
+_KEY_SHAPE = literal(r"^([A-Za-z_]+)[0-9]+\z")
 
 
 def _columns(tables: Tables) -> list[tuple[str, str]]:
@@ -133,24 +133,28 @@ def _first_per_column(rows: DataFrame, order: str, limit: int) -> DataFrame:
 
 
 def key_shapes(key_counts: DataFrame) -> DataFrame:
-    """From the value counts of key columns, each source's prefixes and digit widths and its main shape."""
-    shaped = f"value_text RLIKE {_KEY_SHAPE}"
-    shapes = aggregate(
-        key_counts.where("value_text IS NOT NULL"),
-        [
-            "source_id",
-            f"IF({shaped}, regexp_extract(value_text, {_KEY_SHAPE}, 1), NULL) AS prefix",
-            f"IF({shaped}, length(regexp_extract(value_text, {_KEY_SHAPE}, 2)), NULL) AS digit_width",
-        ],
+    """From the value counts of key columns, each source's prefixes and digit widths; null for other keys."""
+    prefix = f"nullif(regexp_extract(value_text, {_KEY_SHAPE}, 1), '') AS prefix"
+    return aggregate(
+        key_counts.where("value_text IS NOT NULL").selectExpr("*", prefix),
+        ["source_id", "prefix", "length(value_text) - length(prefix) AS digit_width"],
         row_count="sum(value_count)",
         key_count="count(*)",
         min_key="min(value_text)",
         max_key="max(value_text)",
     )
-    shapes = materialize(shapes, "key-shapes").selectExpr("*", "struct(-row_count, prefix, digit_width) AS rank")
-    main = aggregate(shapes.where("prefix IS NOT NULL"), ["source_id"], best="min(rank)")
-    ranked = shapes.join(F.broadcast(main), "source_id", "left")
-    return ranked.selectExpr("*", "rank <=> best AS is_main").drop("rank", "best")
+
+
+def main_shapes(shapes: DataFrame) -> DataFrame:
+    """One row per source, with the `prefix` and `digit_width` of most rows in `main`, if it has any shape."""
+    commonest = "min(struct(-row_count, prefix, digit_width)) FILTER (WHERE prefix IS NOT NULL)"
+    return aggregate(shapes, ["source_id"], main=commonest)
+
+
+def with_main_flag(shapes: DataFrame) -> DataFrame:
+    shapes = materialize(shapes, "key-shapes")
+    is_main = "coalesce(prefix = main.prefix AND digit_width = main.digit_width, FALSE) AS is_main"
+    return shapes.join(F.broadcast(main_shapes(shapes)), "source_id").selectExpr(*shapes.columns, is_main)
 
 
 def distinct_estimates(tables: Tables) -> DataFrame:

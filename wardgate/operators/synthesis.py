@@ -13,7 +13,7 @@ from wardgate.catalog import LogicalType, Source
 from wardgate.execution import cached, summarize
 from wardgate.functions.draws import random_below, random_normal, random_uniform
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
-from wardgate.operators.profiling import key_shapes, value_counts
+from wardgate.operators.profiling import key_shapes, main_shapes, value_counts
 from wardgate.operators.value_pools import ColumnId, ValuePool, value_pools
 
 DEFAULT_SEED = 42
@@ -57,8 +57,8 @@ class Blueprint:
 
 def main_key_shapes(key_counts: DataFrame) -> dict[str, KeyShape]:
     """The commonest shape of each source's keys, for the sources that have any."""
-    main = key_shapes(key_counts).where("is_main").collect()
-    return {shape.source_id: KeyShape(shape.prefix, shape.digit_width) for shape in main}
+    found = main_shapes(key_shapes(key_counts)).collect()
+    return {source_id: KeyShape(main.prefix, main.digit_width) for source_id, main in found if main}
 
 
 def detected_type(profile: Row) -> LogicalType:

@@ -34,7 +34,7 @@ def profile_key_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of each source's keys, by prefix and number of digits, and which is the main one."""
     tables = _as_read(spark, data_dir)
     keys = {source.source_id: tables[source.source_id].select(source.key) for source in SOURCES}
-    return profiling.key_shapes(profiling.value_counts(keys))
+    return profiling.with_main_flag(profiling.key_shapes(profiling.value_counts(keys)))
 
 
 def profile_distinct_approx(spark: SparkSession, data_dir: str) -> DataFrame:
