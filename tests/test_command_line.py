@@ -40,9 +40,14 @@ def test_a_stopped_run_is_completed_without_doubling(spark, small_data, out, war
     assert {tally["records_written"] for tally in wardgate("run", "--run-id", "next", "--phase", "capture")} == {0}
 
 
-def test_an_absent_input_is_a_clear_error(spark, tmp_path, out, capsys):
-    assert main(["run", "--data", str(tmp_path), "--output", out]) == 1
-    assert "Input encounter_master is absent" in capsys.readouterr().err
+@pytest.mark.parametrize(
+    "arguments",
+    ["run", "compact-archive {absent}", "take-in-files lab_results {absent}", "upsert-files lab_results {absent} 0"],
+)
+def test_an_absent_input_is_a_clear_error(spark, tmp_path, out, capsys, arguments):
+    command = arguments.format(absent=tmp_path / "absent").split()
+    assert main([*command, "--data", str(tmp_path), "--output", out]) == 1
+    assert "is absent" in capsys.readouterr().err
     assert not Path(out).exists()
 
 

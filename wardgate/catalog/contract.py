@@ -9,6 +9,8 @@ from wardgate.errors import ConfigurationError
 
 
 class LogicalType(StrEnum):
+    """What the text of a column stands for."""
+
     STR = "str"
     INT = "int"
     FLOAT = "float"
@@ -58,6 +60,8 @@ class UnitRule:
 
 @dataclass(frozen=True)
 class Contract:
+    """The columns of a source in table order, and what happens to the rows that break their rules."""
+
     contract_id: str
     fields: tuple[Field, ...]
     policy: Policy = Policy.AUTO_COERCE
@@ -87,6 +91,14 @@ class Contract:
             raise ConfigurationError(f"Contract {self.contract_id} has no column {name!r}")
         return self.fields[self.columns.index(name)]
 
+    def accepted_type(self, field: Field) -> LogicalType:
+        """The type of a column in accepted rows.
+
+        Without coercion, times are not checked and so stay text, and an int column may hold fractions.
+        """
+        unchecked = {LogicalType.DATETIME: LogicalType.STR, LogicalType.INT: LogicalType.FLOAT}
+        return field.type if self.coerces else unchecked.get(field.type, field.type)
+
     def columns_of_type(self, logical_type: LogicalType) -> list[str]:
         return [field.name for field in self.fields if field.type is logical_type]
 

@@ -19,6 +19,8 @@ _RETENTION = re.compile(r"[0-9]+ (day|month|year)s?")
 
 
 class JobKind(StrEnum):
+    """How a job reads its source. The last three are the capture strategies."""
+
     INITIAL_LOAD = "initial_load"
     STREAM = "stream"
     TIMESTAMP_CDC = "timestamp_cdc"
@@ -105,6 +107,8 @@ class Job:
 
 @dataclass(frozen=True)
 class Catalog:
+    """Everything that one site ingests, by id."""
+
     datasets: Mapping[str, Dataset]
     sources: Mapping[str, Source]
     jobs: Mapping[str, Job]
@@ -122,6 +126,7 @@ class Catalog:
 
 
 def look_up(what: str, name: str, entries: Mapping[str, Entry]) -> Entry:
+    """The named entry, or an error that lists the choices."""
     _check_choice(what, name, tuple(entries))
     return entries[name]
 

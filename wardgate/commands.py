@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardgate import storage
 from wardgate.catalog import Catalog, JobKind, Scenario
 from wardgate.catalog.model import look_up
 from wardgate.execution import summarize
@@ -60,6 +61,10 @@ class Site:
     def raw(self, source_id: str, table: str | None = None) -> DataFrame:
         return read_source(self.spark, self.data_dir, self.catalog.source(source_id), table)
 
+    def archive(self, path: str) -> DataFrame:
+        """A mistyped path must fail: taken for an empty archive, it would replace good outputs by nothing."""
+        return read_archive(self.spark, storage.existing(self.spark, path))
+
 
 Handler = Callable[[Site, Namespace], Any]
 Argument = tuple[str, dict[str, Any]]
@@ -68,10 +73,12 @@ COMMANDS: dict[str, tuple[Handler, tuple[Argument, ...]]] = {}
 
 
 def argument(name: str, **settings: Any) -> Argument:
+    """An argument of a command, in the terms of `ArgumentParser.add_argument`."""
     return name, settings
 
 
 def command(*arguments: Argument) -> Callable[[Handler], Handler]:
+    """Register a handler as the command of its name; its docstring is the help text."""
     def register(handler: Handler) -> Handler:
         COMMANDS[handler.__name__.replace("_", "-")] = handler, arguments
         return handler
@@ -201,9 +208,10 @@ def take_in_files(site: Site, args: Namespace) -> Any:
 )
 def upsert_files(site: Site, args: Namespace) -> Any:
     """Merge a batch of CSV files into the table of a source's current rows."""
+    files = read_deliveries(site.spark, args.files)
     current = UpsertTable(site.spark, site.catalog.source(args.source), site.output_root)
     current.load(site.raw(args.source))
-    current.merge(args.batch_id, read_deliveries(site.spark, args.files))
+    current.merge(args.batch_id, files)
     if args.snapshot:
         current.table.snapshot()
     return {"merged": args.batch_id}
@@ -256,7 +264,7 @@ def republish(site: Site, args: Namespace) -> Any:
 @command(_ARCHIVE)
 def compact_archive(site: Site, args: Namespace) -> Any:
     """Rewrite an archive into few files per dataset and month."""
-    report = archive_upkeep.compact_archive(read_archive(site.spark, args.archive), site.folders("compacted_archive"))
+    report = archive_upkeep.compact_archive(site.archive(args.archive), site.folders("compacted_archive"))
     return summarize(report, before="sum(envelopes_before)", after="sum(envelopes_after)", files="sum(files_after)")
 
 
@@ -265,7 +273,7 @@ def purge_archive(site: Site, args: Namespace) -> Any:
     """Write a copy of an archive without the envelopes that have outlived their retention."""
     as_of = args.as_of or datetime.now(UTC)
     folders = site.folders(f"retained_archive_{as_of:%Y%m%dT%H%M%S}")
-    lines = read_archive(site.spark, args.archive)
+    lines = site.archive(args.archive)
     report = archive_upkeep.purge_expired(lines, site.catalog.datasets.values(), as_of, folders)
     counts = summarize(report, purged="sum(purged_count)", kept="sum(kept_count)")
     return {"archive": archive_upkeep.retained_archive(folders), **counts}
@@ -274,7 +282,7 @@ def purge_archive(site: Site, args: Namespace) -> Any:
 @command(_ARCHIVE, _SOURCE)
 def rebuild_table(site: Site, args: Namespace) -> Any:
     """Rebuild a source's typed table from archived envelopes."""
-    lines, folders = read_archive(site.spark, args.archive), site.folders(f"{args.source}_rebuilt")
+    lines, folders = site.archive(args.archive), site.folders(f"{args.source}_rebuilt")
     return {"rows": archive_upkeep.rebuild_table(lines, site.catalog.source(args.source), folders).count()}
 
 

@@ -11,6 +11,7 @@ from wardgate.functions.sql import let, literal
 
 
 def random_bits(seed: int, label: str, identity: str) -> str:
+    """A random bigint. `identity` is one or more expressions, joined by commas, that tell the rows apart."""
     stream = int.from_bytes(hashlib.sha256(f"{seed}/{label}".encode()).digest()[:7])
     return f"xxhash64({identity}, {literal(stream)})"
 

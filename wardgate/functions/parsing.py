@@ -74,6 +74,7 @@ def as_int(text: str) -> str:
 
 
 def as_bool(text: str) -> str:
+    """One of the spellings of a truth value, in any case."""
     truths = [f"{literal(token)}, {literal(token in TRUE_TOKENS)}" for token in TRUE_TOKENS + FALSE_TOKENS]
     return f"try_element_at(map({', '.join(truths)}), lower({trimmed(text)}))"
 
@@ -94,6 +95,11 @@ PARSERS = {
 }
 
 
+def parsed(text: str, logical_type: LogicalType) -> str:
+    """The value in its logical type; text stays as it is."""
+    return text if logical_type is LogicalType.STR else PARSERS[logical_type](text)
+
+
 def cleaned(text: str, field: Field) -> str:
     """The value of a contract's column: trimmed, recased, rid of placeholder tokens and typed."""
     if field.type is LogicalType.STR and (codes := [code for code in field.allowed if _is_clean(code, field)]):
@@ -110,7 +116,7 @@ def _cleaned_in_full(text: str, field: Field) -> str:
     if field.type is LogicalType.STR:
         value = f"IF({one_of(text, MISSING_TOKENS)}, NULL, {normalized})"
     else:
-        value = PARSERS[field.type](text)
+        value = parsed(text, field.type)
     return f"IF({one_of(normalized, field.bad_tokens)}, NULL, {value})" if field.bad_tokens else value
 
 

@@ -5,10 +5,12 @@ from datetime import datetime
 
 
 def quoted(name: str) -> str:
+    """A name as an identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
 def literal(value: str | int | float | datetime | None) -> str:
+    """A Python value as a SQL constant; ints become bigint and floats double."""
     match value:
         case None:
             return "NULL"

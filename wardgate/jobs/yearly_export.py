@@ -14,7 +14,11 @@ from wardgate.sources.schemas import cleaned_schema
 
 
 class YearlyExport:
-    """Appends the accepted rows by year of update. An export that fails resumes at the year it was in."""
+    """Appends the accepted rows of one extract by year of update.
+
+    An export that fails resumes at the year it was in. A year that is stored is never written again, so a
+    later extract needs an output root of its own.
+    """
 
     def __init__(self, spark: SparkSession, source: Source, output_root: str) -> None:
         self._spark = spark

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from wardgate.catalog import Source
 from wardgate.execution import materialize
 from wardgate.functions.lineage import RECORD_ID_COLUMNS, trace_id
-from wardgate.functions.parsing import PARSERS, as_time
+from wardgate.functions.parsing import as_time, parsed
 from wardgate.functions.sql import aliased, fields_of, literal, named_struct, quoted
 from wardgate.functions.times import seconds_between
 from wardgate.operators.rows import aggregate, where_parsed
@@ -107,8 +107,5 @@ def latest_payloads(lines: DataFrame, source: Source) -> DataFrame:
         f"struct({INGESTION_TIME} AS ingested_at, file_path, line_no, {named_struct(texts)} AS texts) AS copy",
     )
     latest = aggregate(copies, ["record_id"], latest="max(copy)", envelope_count="count(*)")
-    values = {
-        field.name: PARSERS.get(field.type, str)(f"latest.texts.{quoted(field.name)}")
-        for field in source.contract.fields
-    }
+    values = {field.name: parsed(f"latest.texts.{quoted(field.name)}", field.type) for field in source.contract.fields}
     return latest.selectExpr(*aliased(values), "latest.ingested_at AS ingestion_timestamp", "envelope_count")

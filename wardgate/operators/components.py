@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from wardgate.execution import materialize
-from wardgate.operators.rows import aggregate, where_parsed
+from wardgate.operators.rows import aggregate, join_lookup, where_parsed
 
 
 def link_groups(links: DataFrame) -> DataFrame:
@@ -29,7 +29,7 @@ def link_groups(links: DataFrame) -> DataFrame:
     stars = _stars(edges)
     sizes = aggregate(stars, ["parent AS group_id"], group_size="count(*) + 1")
     members = degrees.join(stars, "node", "left").selectExpr("*", "coalesce(parent, node) AS group_id")
-    return members.join(sizes, "group_id").selectExpr("node", "group_id", "group_size", "link_count")
+    return join_lookup(members, sizes, ["group_id"]).selectExpr("node", "group_id", "group_size", "link_count")
 
 
 def _stars(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _stars(edges: DataFrame) -> DataFrame:
         edges = materialize(_shortcut_within_partitions(edges), "components")
         if _are_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(materialize(_large_star(edges), "components"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -50,14 +50,15 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each edge at its parent's lowest parent."""
     lowest = aggregate(edges, ["node"], lowest="min(parent)").toDF("parent", "lowest")
-    return edges.join(lowest, "parent", "left").selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
+    rewired = join_lookup(edges, lowest, ["parent"], "left")
+    return rewired.selectExpr("node", "coalesce(lowest, parent) AS parent").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Leave each node only its lowest parent, and point its other parents at that one."""
     lowest = aggregate(edges, ["node"], lowest="min(parent)")
-    rewired = edges.join(lowest, "node").selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent")
-    return rewired.distinct()
+    rewired = join_lookup(edges, lowest, ["node"])
+    return rewired.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
 def _shortcut_within_partitions(edges: DataFrame) -> DataFrame:

@@ -152,6 +152,7 @@ def main_shapes(shapes: DataFrame) -> DataFrame:
 
 
 def with_main_flag(shapes: DataFrame) -> DataFrame:
+    """Add `is_main`, which is true for each source's commonest shape."""
     shapes = materialize(shapes, "key-shapes")
     is_main = "coalesce(prefix = main.prefix AND digit_width = main.digit_width, FALSE) AS is_main"
     return shapes.join(F.broadcast(main_shapes(shapes)), "source_id").selectExpr(*shapes.columns, is_main)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wardgate.execution import materialize
 from wardgate.functions.sql import literals, quoted
 from wardgate.operators.ordering import OrderedRows, Running
-from wardgate.operators.rows import aggregate
+from wardgate.operators.rows import aggregate, join_lookup
 
 # Tukey's outer fences lie this many interquartile ranges beyond the quartiles.
 FENCE_RANGES = 3
@@ -46,7 +46,7 @@ def far_outliers(rows: DataFrame, keys: Sequence[str], value: str, min_group_siz
     side = f"""
         CASE WHEN {quoted(value)} < low_fence - {_FENCE_TOLERANCE} THEN 'low'
              WHEN {quoted(value)} > high_fence + {_FENCE_TOLERANCE} THEN 'high' END"""
-    fenced = rows.join(materialize(fences, "fences"), list(keys))
+    fenced = join_lookup(rows, fences, keys)
     return fenced.selectExpr(*map(quoted, rows.columns), "low_fence", "high_fence", f"{side} AS side").where(
         "side IS NOT NULL"
     )

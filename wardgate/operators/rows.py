@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardgate.execution import materialize
 from wardgate.functions.parsing import as_read
 from wardgate.functions.sql import aliased, fields_of, quoted
 
@@ -42,6 +43,15 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], rank: Sequence[str])
     return winners.selectExpr(*map(quoted, keys), *values).selectExpr(*map(quoted, columns))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, with a table of one row per key.
+
+    The table is stored first. Spark then broadcasts it if its measured size allows, and otherwise splits the
+    hot keys' partitions, which it cannot do when one side comes straight from an aggregate on the key.
+    """
+    return rows.join(materialize(lookup, "lookup"), list(keys), how)
+
+
 def with_missing_as_null(raw: DataFrame) -> DataFrame:
     """A table of raw text as read: missing tokens become null and all other text stays."""
     return raw.selectExpr(*aliased({name: as_read(quoted(name)) for name in raw.columns}))

@@ -23,6 +23,7 @@ class Rule:
 
 
 def checked_value(text: str, field: Field, contract: Contract) -> str:
+    """The value to which the rules apply under the contract's policy."""
     return cleaned(text, field) if contract.coerces else as_read(text)
 
 
@@ -68,6 +69,7 @@ def allowed_units(units: UnitRule, measurement: str) -> str:
 
 
 def error_count(rules: Sequence[Rule]) -> str:
+    """The number of rules that a row breaks."""
     return f"({' + '.join(f'IF({rule.broken}, 1, 0)' for rule in rules) or 0})"
 
 

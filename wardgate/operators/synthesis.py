@@ -35,6 +35,8 @@ _ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class KeyShape:
+    """Fresh keys are the prefix and a number padded with zeros; a longer number is not cut."""
+
     prefix: str = "ID"
     digit_width: int = 7
 

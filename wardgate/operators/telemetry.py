@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from wardgate.functions.times import seconds_between
-from wardgate.operators.rows import aggregate
+from wardgate.operators.rows import aggregate, join_lookup
 
 _IS_TIMED = "ended_at > started_at"
 _SECONDS = seconds_between("started_at", "ended_at")
@@ -121,9 +121,13 @@ def duration_models(runs: DataFrame, min_runs: int = 10) -> DataFrame:
     )
     lines = lines.where(f"run_count >= {min_runs} AND varies").drop("varies")
     residual = "(seconds - overhead_seconds - seconds_per_record * records)"
-    fits = aggregate(points.join(lines, "job_id"), lines.columns, rmse_seconds=f"sqrt(avg(pow({residual}, 2)))")
-    return aggregate(
-        points.join(fits, "job_id"),
-        fits.columns,
-        slow_runs=f"count_if({residual} > {SLOW_RUN_ERRORS} * rmse_seconds + {_CLOCK_TICK_SECONDS})",
-    )
+    fits = _add_figures(points, lines, rmse_seconds=f"sqrt(avg(pow({residual}, 2)))")
+    is_slow = f"{residual} > {SLOW_RUN_ERRORS} * rmse_seconds + {_CLOCK_TICK_SECONDS}"
+    return _add_figures(points, fits, slow_runs=f"count_if({is_slow})")
+
+
+def _add_figures(points: DataFrame, models: DataFrame, **figures: str) -> DataFrame:
+    """Add to each job's model some aggregates over the model and the job's runs."""
+    # Grouped by job_id itself, the aggregate would rely on the join's partitions and forbid splitting them.
+    model = f"struct({', '.join(models.columns)}) AS model"
+    return aggregate(join_lookup(points, models, ["job_id"]), [model], **figures).selectExpr("model.*", *figures)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wardgate.catalog import Contract, LogicalType
 from wardgate.execution import cached, summary_table
-from wardgate.functions.parsing import as_bool, as_number, as_read, as_time, cleaned
+from wardgate.functions.parsing import as_read, as_time, cleaned, parsed
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.operators.rows import where_parsed
 from wardgate.operators.rules import Rule, checked_value, contract_rules, error_count, error_labels
@@ -20,8 +20,6 @@ IS_FAILED = "_error_count > 0"
 
 ERROR_REPORT_SCHEMA = "row_key string, column_name string, error_type string, bad_value string, message string"
 
-_UNCOERCED_PARSERS = {LogicalType.INT: as_number, LogicalType.FLOAT: as_number, LogicalType.BOOL: as_bool}
-
 
 @dataclass(frozen=True)
 class Validated:
@@ -45,10 +43,11 @@ class Validated:
 
     def accepted(self) -> DataFrame:
         """The rows without violations. Without coercion, only numbers and truth values are typed."""
-        passed = where_parsed(self.rows, IS_ACCEPTED)
-        parsers = {} if self.contract.coerces else _UNCOERCED_PARSERS
-        values = {field.name: parsers.get(field.type, str)(quoted(field.name)) for field in self.contract.fields}
-        return passed.selectExpr(*self.carried, *aliased(values))
+        contract = self.contract
+        if contract.coerces:
+            return self.cleaned()
+        values = {field.name: parsed(quoted(field.name), contract.accepted_type(field)) for field in contract.fields}
+        return where_parsed(self.rows, IS_ACCEPTED).selectExpr(*self.carried, *aliased(values))
 
     def cleaned(self) -> DataFrame:
         """The rows without violations, with cleaned values whatever the policy."""
@@ -61,16 +60,11 @@ class Validated:
         failed = where_parsed(self.rows, IS_FAILED)
         return failed.selectExpr(*self.carried, *aliased({**values, "errors": error_labels(self.rules)}))
 
-    def violations(self, *columns: str) -> DataFrame:
-        """One row per violation: the given expressions, column_name, error_type, bad_value and message."""
-        candidates = [f"IF({rule.broken}, {_violation(rule)}, NULL)" for rule in self.rules]
-        struct_type = "struct<column_name string, error_type string, bad_value string, message string>"
-        found = f"inline(array_compact(CAST(array({', '.join(candidates)}) AS array<{struct_type}>)))"
-        return where_parsed(self.rows, IS_FAILED).selectExpr(*columns, found)
-
     def error_report(self, key: str) -> DataFrame:
-        """All violations by the key of their row, and one keyless error for each missing column."""
-        report = self.violations(f"string({quoted(key)}) AS row_key")
+        """One row per violation, with the key of its row, and one keyless error for each missing column."""
+        candidates = ", ".join(f"IF({rule.broken}, {_violation(rule, key)}, NULL)" for rule in self.rules)
+        violations = f"array_compact(CAST(array({candidates}) AS array<struct<{ERROR_REPORT_SCHEMA}>>))"
+        report = where_parsed(self.rows, IS_FAILED).selectExpr(f"inline({violations})")
         if not self.missing_columns:
             return report
         errors = [
@@ -89,9 +83,7 @@ class Validated:
         return quoted(column) if is_typed else as_time(f"string({quoted(column)})")
 
 
-def validate(
-    raw: DataFrame, contract: Contract, carry: Sequence[str] = (), missing: str | None = None
-) -> Validated:
+def validate(raw: DataFrame, contract: Contract, carry: Sequence[str] = (), missing: str | None = None) -> Validated:
     """Check rows of raw text under the contract's policy, keeping the further columns named in `carry`.
 
     A required column that `raw` lacks is an error of the input and fails no row. Where that differs from
@@ -120,9 +112,10 @@ def _texts(raw: DataFrame, contract: Contract) -> dict[str, str]:
     return {name: quoted(name) if name in present else "string(NULL)" for name in contract.columns}
 
 
-def _violation(rule: Rule) -> str:
+def _violation(rule: Rule, key: str) -> str:
     return named_struct(
         {
+            "row_key": f"string({quoted(key)})",
             "column_name": literal(rule.column),
             "error_type": literal(rule.error_type),
             "bad_value": f"string({quoted(rule.column)})",

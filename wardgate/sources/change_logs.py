@@ -31,6 +31,7 @@ def entry_schema(source: Source) -> str:
 
 
 def trigger_entries(trigger_log: DataFrame) -> DataFrame:
+    """The entries of a trigger log, whose images are structs already."""
     return trigger_log.selectExpr(
         "trigger_offset AS log_offset",
         "operation AS stored_operation",

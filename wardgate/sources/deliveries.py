@@ -6,6 +6,7 @@ maps the fields of all files by position; here each file's fields are mapped by
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardgate import storage
 from wardgate.catalog import Contract
 from wardgate.functions.csv_text import csv_fields, csv_header, csv_records
 from wardgate.functions.parsing import as_read
@@ -20,7 +21,7 @@ DELIVERY_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_modifica
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     """A `.parquet` delivery table, or one made of the `.csv` files in a folder and its subfolders."""
     use_utc(spark)
-    if path.endswith(".parquet"):
+    if storage.existing(spark, path).endswith(".parquet"):
         return spark.read.parquet(path)
     return WHOLE_CSV_FILES.read(spark, path, "content string").selectExpr(*DELIVERY_COLUMNS)
 

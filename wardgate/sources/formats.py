@@ -13,6 +13,8 @@ from wardgate.functions.times import ISO_PATTERN
 
 @dataclass(frozen=True)
 class FileFormat:
+    """A Spark data source with the options that this library uses it with."""
+
     name: str
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)

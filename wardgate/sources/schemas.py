@@ -1,13 +1,9 @@
 """Spark schemas, as DDL text, that follow from a data contract."""
 
-from wardgate.catalog import Contract, LogicalType
+from wardgate.catalog import Contract
 from wardgate.functions.parsing import SQL_TYPES
 from wardgate.functions.sql import quoted
 
-# Without coercion only numbers and truth values are checked, so only they can be given a type; and an
-# int column may then hold fractions.
-_UNCOERCED_TYPES = {**SQL_TYPES, LogicalType.INT: "double", LogicalType.DATETIME: "string"}
-
 
 def text_schema(contract: Contract) -> str:
     """Rows as they are delivered: every column is text."""
@@ -20,13 +16,10 @@ def failed_schema(contract: Contract) -> str:
 
 
 def cleaned_schema(contract: Contract) -> str:
-    return _schema(contract, SQL_TYPES)
+    """Cleaned rows: every column has its logical type."""
+    return ", ".join(f"{quoted(field.name)} {SQL_TYPES[field.type]}" for field in contract.fields)
 
 
 def accepted_schema(contract: Contract) -> str:
     """Rows as the contract's own policy accepts them."""
-    return _schema(contract, SQL_TYPES if contract.coerces else _UNCOERCED_TYPES)
-
-
-def _schema(contract: Contract, types: dict[LogicalType, str]) -> str:
-    return ", ".join(f"{quoted(field.name)} {types[field.type]}" for field in contract.fields)
+    return ", ".join(f"{quoted(field.name)} {SQL_TYPES[contract.accepted_type(field)]}" for field in contract.fields)

@@ -15,6 +15,7 @@ from wardgate.sources.formats import CSV_DIALECT
 
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
+    """'parquet' or 'csv', whichever form of the table exists; an error if neither does."""
     for file_format in ("parquet", "csv"):
         if storage.exists(spark, f"{data_dir}/{name}.{file_format}"):
             return file_format

@@ -40,6 +40,8 @@ _TABLE_SCHEMA = f"telemetry_file string, {_DOCUMENT_SCHEMA}"
 
 @dataclass(frozen=True)
 class RunMetrics:
+    """What a job itself measures of a run. `staleness` defines latency and lag."""
+
     records_read: int
     records_ingested: int
     records_failed: int

@@ -13,6 +13,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+from wardgate.errors import MissingInputError
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """The path of an input that must be there."""
+    if not exists(spark, path):
+        raise MissingInputError(f"Input {path} is absent")
+    return path
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = _locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or [])

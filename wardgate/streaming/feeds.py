@@ -50,7 +50,7 @@ def source_feed(spark: SparkSession, data_dir: str, source: Source) -> Feed:
 
 def delivery_feed(spark: SparkSession, folder: str) -> Feed:
     """The CSV files that land in a folder, one delivery row for each."""
-    return Feed(spark, folder, "content string", WHOLE_CSV_FILES, columns=DELIVERY_COLUMNS)
+    return Feed(spark, storage.existing(spark, folder), "content string", WHOLE_CSV_FILES, columns=DELIVERY_COLUMNS)
 
 
 class Replay:
