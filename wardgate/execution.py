@@ -5,6 +5,7 @@ import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
 from typing import Any, TypeVar
 
@@ -23,6 +24,7 @@ MAX_CONCURRENT_ACTIONS = 8
 _MIN_TASK_BYTES = 256 * 2**10
 
 _shared_folder_lock = threading.Lock()
+_short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,19 +44,40 @@ def shared_folder(spark: SparkSession) -> str:
         return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), label)
+def scratch_folder(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """A new, empty folder in the shared folder.
+
+    It goes at the end of the enclosing `short_lived_scratch` block. Without one, or if it is `lasting`, it goes
+    when the application ends.
+    """
+    folder = storage.make_temporary_folder(spark, shared_folder(spark), label)
+    short_lived = _short_lived_folders.get()
+    if short_lived is not None and not lasting:
+        short_lived.append(folder)
+    return folder
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables that are made inside the block when it ends."""
+    folders: list[str] = []
+    outer = _short_lived_folders.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived_folders.reset(outer)
+        for folder in folders:
+            storage.remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead.
 
     This cuts the lineage, so the result survives the loss of executors unchanged, and it gives the
     planner a measured size on which to choose a join.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    path = f"{scratch_folder(spark, label, lasting)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -80,7 +103,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions side by side, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -4,10 +4,11 @@ Edges always point from a `node` to a smaller `parent`. Passes of the large-star
 Kiveris et al., "Connected Components in MapReduce and Beyond", rewire them until every node points at
 the smallest of its component. They never add edges, and need only aggregates and equi-joins, so a node
 with very many neighbours is never gathered. Before each pass, every task shortcuts the paths that lie
-within its own partition.
+within a bounded stretch of its own edges.
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame
 from wardgate.execution import materialize
 from wardgate.operators.rows import aggregate, join_lookup, where_parsed
 
+# A million edges, at the default size of an Arrow batch.
+_BATCHES_AT_ONCE = 100
+
 
 def link_groups(links: DataFrame) -> DataFrame:
     """For undirected links in two columns: each linked `node`, its `group_id`, `group_size` and `link_count`.
 
     A group's id is its smallest node. Repeated links, links of a node to itself and to null are ignored.
     """
-    oriented = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    edges = materialize(where_parsed(oriented, "node != parent").distinct(), "links")
+    edges = materialize(_edges(links), "links")
     degrees = aggregate(edges.selectExpr("explode(array(node, parent)) AS node"), ["node"], link_count="count(*)")
     stars = _stars(edges)
     sizes = aggregate(stars, ["parent AS group_id"], group_size="count(*) + 1")
@@ -32,9 +35,19 @@ def link_groups(links: DataFrame) -> DataFrame:
     return join_lookup(members, sizes, ["group_id"]).selectExpr("node", "group_id", "group_size", "link_count")
 
 
+def component_roots(links: DataFrame) -> DataFrame:
+    """For undirected links in two columns: each `node` that can reach a smaller one, and the smallest as `root`."""
+    return _stars(_edges(links)).toDF("node", "root")
+
+
+def _edges(links: DataFrame) -> DataFrame:
+    oriented = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
+    return where_parsed(oriented, "node != parent").distinct()
+
+
 def _stars(edges: DataFrame) -> DataFrame:
     while True:
-        edges = materialize(_shortcut_within_partitions(edges), "components")
+        edges = materialize(edges.mapInArrow(_shortcut_paths, edges.schema), "components")
         if _are_stars(edges):
             return edges
         edges = _small_star(materialize(_large_star(edges), "components"))
@@ -61,23 +74,23 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return rewired.selectExpr("IF(parent = lowest, node, parent) AS node", "lowest AS parent").distinct()
 
 
-def _shortcut_within_partitions(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def shortcut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        nodes, parents = pa.Table.from_batches(batches).columns
+def smallest_reachable(node_count: int, pairs: np.ndarray) -> np.ndarray:
+    """For a graph that fits in a task, with nodes 0 to `node_count` - 1: the smallest node of each one's component."""
+    root = np.arange(node_count)
+    while len(pairs):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    return root
+
+
+def _shortcut_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        nodes, parents = pa.Table.from_batches(held).columns
         names = pa.chunked_array(nodes.chunks + parents.chunks).unique().sort()
         pairs = np.column_stack([pc.index_in(ends, names).to_numpy() for ends in (nodes, parents)])
-        root = np.arange(len(names))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        root = smallest_reachable(len(names), pairs)
         children = np.flatnonzero(root != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(children), "parent": names.take(root[children])})
-
-    return edges.mapInArrow(shortcut, edges.schema)
