@@ -164,7 +164,8 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
     promising = similarity.reached("least(a.remaining, b.remaining)", "a.size", "b.size")
     meeting = f"a.shingle = b.shingle AND (a.class = a.main OR a.class < b.class) AND {promising}"
     met = hopeful.alias("a").join(hopeful.where("class != main").alias("b"), F.expr(meeting))
-    group_pairs = met.selectExpr("a.group_key AS group_a", "b.group_key AS group_b").distinct()
+    both = "a.group_key, b.group_key"
+    group_pairs = met.selectExpr(f"least({both}) AS group_a", f"greatest({both}) AS group_b").distinct()
     sets_of_group = members.select("group_key", "set_key")
     expanded = group_pairs.join(sets_of_group.toDF("group_a", "a"), "group_a")
     return expanded.join(sets_of_group.toDF("group_b", "b"), "group_b").select("a", "b")
