@@ -24,7 +24,7 @@ from wardgate.llm.words import WHITE_SPACE_AND_PUNCTUATION, Words
 from wardgate.operators.rows import aggregate
 
 _SENTENCE_MARKS = b".!?\n"
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 _TEXT_BYTES_PER_COUNT = 4 * 2**20
 _SENTENCES_TYPE = "array<struct<start: bigint, end: bigint, score: double>>"
 
@@ -34,13 +34,16 @@ class Training:
     """The bounds of the labelled sample, which is drawn by a hash of the ids, and the settings of the fit.
 
     Spark counts the sample's words and picks at most `max_features` that lean towards toxic documents. Only where
-    those occur is collected for the fit. `sparsity` is the price of a unit of weight in log-likelihood.
+    those occur is collected for the fit. `sparsity` is the price of a unit of weight in log-likelihood. Each step
+    hides the share `dropout` of their sentences; otherwise one known insult explains a label, and its rarer
+    companions are never learned.
     """
 
     max_documents: int = 20_000
     max_text_bytes: int = 96 * 2**20
     max_features: int = 5000
-    sparsity: float = 0.3
+    sparsity: float = 0.1
+    dropout: float = 0.5
     steps: int = 400
     seed: int = 0
 
@@ -95,8 +98,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: fl
             sentences, features = text.find(index)
             log_odds = model.bias + np.bincount(sentences, weights[features], len(text.owners))
             hazards = np.bincount(text.owners, _hazard(log_odds), len(batch)) + _hazard(model.leak_log_odds)
-            offending = text.spans(_probability(log_odds), sentence_threshold)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "score": -np.expm1(-hazards), "toxic_sentences": offending})
+            spans = text.spans(_probability(log_odds), sentence_threshold)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "score": -np.expm1(-hazards), "toxic_sentences": spans})
 
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(score, f"doc_id bigint, score double, toxic_sentences {_SENTENCES_TYPE}")
@@ -163,8 +166,8 @@ def _leaning_features(sample: DataFrame, limit: int) -> tuple[np.ndarray, np.nda
         f"toxic * ln(toxic / (toxic + clean) / {share}D) "
         f"+ coalesce(clean * ln(clean / (toxic + clean) / {1 - share}D), 0) AS evidence"
     )
-    leaning = counts.where(f"toxic >= 2 AND toxic / (toxic + clean) > {(1 + share) / 2}D").selectExpr("feature", evidence)
-    best = leaning.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
+    leaning = counts.where(f"toxic >= 2 AND toxic / (toxic + clean) > {(1 + share) / 2}D")
+    best = leaning.selectExpr("feature", evidence).orderBy(F.desc("evidence"), "feature").limit(limit).toArrow()
     features = best["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
     return features[order], best["evidence"].to_numpy()[order]
@@ -213,12 +216,14 @@ def _fit(bags: pa.Table, features: np.ndarray, evidence: np.ndarray, training: T
     opens_sentence = run_starts(hit_bags) | run_starts(pc.list_flatten(bags["hit_sentences"]).to_numpy())
     hit_sentences, sentence_bags = np.cumsum(opens_sentence) - 1, hit_bags[opens_sentence]
     plain_counts = sentence_counts - np.bincount(sentence_bags, minlength=len(bags))
+    draw = np.random.default_rng(training.seed)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, (bias, leak) = parameters[:-2], parameters[-2:]
         log_odds = bias + np.bincount(hit_sentences, weights[hit_features], len(sentence_bags))
-        hazards = np.bincount(sentence_bags, _hazard(log_odds), len(bags)) + plain_counts * _hazard(bias) + _hazard(leak)
-        by_bag = 1 + toxic / np.expm1(-hazards)
+        log_odds[draw.random(len(log_odds)) < training.dropout] = -np.inf
+        hazards = np.bincount(sentence_bags, _hazard(log_odds), len(bags)) + plain_counts * _hazard(bias)
+        by_bag = 1 + toxic / np.expm1(-hazards - _hazard(leak))
         by_sentence = by_bag[sentence_bags] * _probability(log_odds)
         by_weight = np.bincount(hit_features, by_sentence[hit_sentences], len(weights)) + training.sparsity
         by_bias = by_sentence.sum() + by_bag @ plain_counts * _probability(bias)
