@@ -63,16 +63,6 @@ def test_a_load_can_be_reprocessed_archived_and_rebuilt(out, wardgate):
     assert wardgate("telemetry")["total_records_ingested"] == summary["records_ingested"]
 
 
-@pytest.mark.parametrize("size", [300, 5000], ids=["first rows", "resampled"])
-def test_rehearsal_data_can_be_captured_in_every_way(wardgate, size):
-    data = wardgate("rehearsal-data", "simulated_vitals_stream", "trial", "--burst", str(size))["data"]
-    jobs = ("job_timestamp_cdc_vitals", "job_trigger_cdc", "job_log_cdc")
-    by_time, by_trigger, by_log = (wardgate("capture", job, data=data) for job in jobs)
-    assert by_time["rows_read"] == size
-    assert by_trigger["inserts"] > by_trigger["updates"] > by_trigger["deletes"] > by_trigger["quarantined"] == 0
-    assert all(by_log[count] == by_trigger[count] for count in ("inserts", "updates", "deletes", "quarantined"))
-
-
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -126,5 +126,11 @@ def test_batches_are_full_but_for_the_last(spark):
     assert tuples(sizes) == [(0, 10), (1, 10), (2, 5)]
 
 
-def test_first_rows_are_numbered_in_order(spark):
-    assert tuples(first_rows(spark.range(1000), [F.desc("id")], 2)) == [(998, 1), (999, 0)]
+@pytest.mark.parametrize("count", [0, 2, 40, 950, 2000])
+def test_first_rows_keep_ties_and_nulls_below_and_above_the_table_size(spark, many_partitions, count):
+    def lead(number):
+        return None if number % 10 == 0 else max(number // 3, 111)
+
+    first = first_rows(spark.range(1000), "IF(id % 10 = 0, NULL, greatest(id DIV 3, 111))", [F.desc("id")], count)
+    expected = sorted(range(1000), key=lambda number: (lead(number) is None, lead(number), -number))[:count]
+    assert tuples(first.select("row_no", "id")) == list(enumerate(expected))

@@ -4,6 +4,7 @@ import json
 
 import pytest
 
+from tests.samples import wal
 from tests.support import tuples
 from wardgate.catalog import load_catalog
 from wardgate.cli import main
@@ -55,8 +56,8 @@ def site(tmp_path):
 
 @pytest.fixture
 def wardgate(spark, site, out, capsys):
-    def call(*arguments, data=site):
-        assert main([*arguments, "--catalog", site, "--data", data, "--output", out]) == 0
+    def call(*arguments):
+        assert main([*arguments, "--catalog", site, "--data", site, "--output", out]) == 0
         return json.loads(capsys.readouterr().out)
 
     return call
@@ -78,8 +79,10 @@ def test_a_full_run(spark, site, out, wardgate):
     assert tuples(capture_for(spark, catalog.job("by_time"), out).events().select("after.*")) == payloads
 
 
-def test_capture_and_replication_from_a_rehearsal_log(wardgate):
-    data = wardgate("rehearsal-data", "scales", "trial")["data"]
-    log = wardgate("capture", "by_log", data=data)
-    assert (log["events_emitted"], log["quarantined"]) == (3, 0)
-    assert wardgate("replicate", "by_log", data=data) == {"applied_offset": 2}
+def test_capture_and_replication_from_a_write_ahead_log(spark, site, wardgate):
+    image = {"weighing no": "1", "weight.kg": "71", "saved at": "2025-03-05"}
+    entries = [(0, "UPDATE", "1", image), (1, "UPDATE", "1", {**image, "order": "SOFA"}), (2, "DELETE", "3", None)]
+    wal(spark, load_catalog(site).source("scales"), entries).write.parquet(f"{site}/wal_entries.parquet")
+    log = wardgate("capture", "by_log")
+    assert (log["events_emitted"], log["quarantined"]) == (3, 1)
+    assert wardgate("replicate", "by_log") == {"applied_offset": 2}

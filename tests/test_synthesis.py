@@ -9,10 +9,12 @@ import pytest
 from tests.samples import at, raw, stay, table
 from tests.support import by_sql, records, tuples
 from wardgate.catalog import LogicalType
+from wardgate.errors import WardgateError
 from wardgate.jobs.profiling import profile_and_synthesize
 from wardgate.operators import value_pools
 from wardgate.operators.batching import resample
 from wardgate.operators.clinical import VITAL_SIGNS
+from wardgate.operators.detectability import area_under_curve
 from wardgate.operators.profiling import value_counts
 from wardgate.operators.synthesis import synthesize_like
 from wardgate.operators.validation import clean, validate
@@ -136,3 +138,15 @@ def test_a_sample_of_readings_does_not_depend_on_splits(spark, medium_data, sett
 
 def test_an_empty_table_gives_no_sample(spark):
     assert resample(spark.range(0), 10, 5).count() == 0
+
+
+def test_a_sample_that_falls_short_is_an_error(spark):
+    with pytest.raises(WardgateError, match="too few rows"):
+        resample(spark.range(100_000), 10, 5, identity="0")
+
+
+def test_the_area_under_the_curve_is_exact_where_scores_crowd(spark, many_partitions):
+    scores = spark.range(200).selectExpr("0.5D + (id DIV 2) / 1e9 AS score", "int(id % 3 = 0 OR id > 150) AS label")
+    zeros, ones = ([score for score, label in tuples(scores) if label == wanted] for wanted in (0, 1))
+    wins = sum((one > zero) + (one == zero) / 2 for one in ones for zero in zeros)
+    assert area_under_curve(scores) == pytest.approx(wins / len(ones) / len(zeros))

@@ -4,17 +4,15 @@ import math
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.errors import ConfigurationError
-from wardgate.execution import summarize
+from wardgate.errors import ConfigurationError, WardgateError
+from wardgate.execution import materialize, summarize
 from wardgate.functions.draws import random_below, random_uniform
 from wardgate.functions.sql import literal, literals, quoted
 from wardgate.operators.ordering import number_rows
-
-# Every task hands its own first rows to one final merge, so their number must stay bounded.
-_MAX_TOP_ROW_TASKS = 4096
+from wardgate.operators.rows import aggregate
 
 
 def assign_batches(rows: DataFrame, order: Sequence[Column], batch_size: int) -> DataFrame:
@@ -24,10 +22,17 @@ def assign_batches(rows: DataFrame, order: Sequence[Column], batch_size: int) ->
     return number_rows(rows, order, "row_no").selectExpr("*", f"row_no DIV {batch_size} AS batch_no")
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first `count` rows in the given order, with `row_no` from 0, found without sorting the table."""
-    first = rows.coalesce(_MAX_TOP_ROW_TASKS).orderBy(*order).limit(count)
-    return first.withColumn("row_no", F.row_number().over(Window.orderBy(*order)).cast("bigint") - 1)
+def first_rows(rows: DataFrame, lead: str, ties: Sequence[Column], count: int) -> DataFrame:
+    """The first `count` rows by the bigint expression `lead`, nulls last, and then by `ties`; `row_no` counts from 0.
+
+    Only rows up to a bound are sorted. The values of `lead` are hashed into a fixed number of buckets, and the
+    bound is the `count`-th smallest of the buckets' minima, at or below which at least that many rows must lie.
+    """
+    leads = rows.selectExpr(f"{lead} AS lead")
+    minima = aggregate(leads, [f"pmod(xxhash64(lead), {4 * count + 1})"], lowest="min(lead)")
+    bound = summarize(minima, bound=f"get(sort_array(collect_list(lowest)), {count - 1})")["bound"]
+    early = materialize(rows.where(f"{literal(bound)} IS NULL OR {lead} <= {literal(bound)}"), "first-rows")
+    return number_rows(early, [F.expr(lead).asc_nulls_last(), *ties], "row_no").where(f"row_no < {count}")
 
 
 def resample(rows: DataFrame, size: int, seed: int, identity: str = "monotonically_increasing_id()") -> DataFrame:
@@ -42,11 +47,13 @@ def resample(rows: DataFrame, size: int, seed: int, identity: str = "monotonical
     # Ten standard deviations of slack: fewer than `size` rows pass with a chance below 1e-20.
     share = (size + 10 * math.sqrt(size) + 100) / max(total, 1)
     lots = rows.selectExpr("*", f"{random_uniform(seed, 'order', identity)} AS _lot")
-    start_of_order = number_rows(lots.where(f"_lot < {literal(share)}"), ["_lot"], "_place")
+    start_of_order = number_rows(materialize(lots.where(f"_lot < {literal(share)}"), "lots"), ["_lot"], "_place")
+    if start_of_order.count() < min(size, total):
+        raise WardgateError(f"Seed {seed} drew too few rows; `identity` may not tell the rows apart")
     index = random_below(max(total, 1), seed, "index", "id")
-    place = index if total <= size else f"min(id) OVER (PARTITION BY {index})"
-    draws = rows.sparkSession.range(size).selectExpr("id AS draw_no", f"{place} AS _place")
-    return draws.join(start_of_order, "_place").selectExpr("draw_no", *map(quoted, rows.columns))
+    draws = rows.sparkSession.range(size).selectExpr("id AS draw_no", f"{index} AS _index")
+    places = number_rows(draws.select("_index").distinct(), ["_index"], "_place")
+    return draws.join(places, "_index").join(start_of_order, "_place").selectExpr("draw_no", *map(quoted, rows.columns))
 
 
 def ascending_slices(rows: DataFrame, value: str, count: int) -> list[DataFrame]:

@@ -21,6 +21,7 @@ from wardgate.functions.draws import random_uniform
 from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.functions.times import seconds_between
 from wardgate.operators.distributions import divergences
+from wardgate.operators.ordering import OrderedRows, Running
 from wardgate.operators.rows import aggregate, union_all
 
 REPORT_SCHEMA = """
@@ -32,9 +33,6 @@ TEST_SHARE = 0.25
 # Standard scores are clipped here, so that a few absurd values do not decide the fit.
 _MAX_SCORE = 4
 
-# Predictions are counted in this many bands, from which the ROC curve is drawn.
-_BANDS = 1000
-
 
 def detectability(
     real: DataFrame, synthetic: DataFrame, numbers: Sequence[str], times: Sequence[str], seed: int
@@ -106,20 +104,15 @@ def _train_and_test(rows: DataFrame, features: Mapping[str, str]) -> dict[str, A
 
 
 def _test_figures(predicted: DataFrame) -> dict[str, Any]:
-    bands = aggregate(
-        predicted.withColumn("chance", vector_to_array("probability")[1]),
-        [f"floor(chance * {_BANDS}) AS band"],
-        real="count_if(label = 0)",
-        synthetic="count_if(label = 1)",
-        correct="count_if(label = prediction)",
-    ).collect()
-    real_rows = synthetic_rows = rightly_ordered_pairs = 0
-    for band in sorted(bands):
-        rightly_ordered_pairs += band.synthetic * (real_rows + band.real / 2)
-        real_rows += band.real
-        synthetic_rows += band.synthetic
-    return {
-        "test_rows": real_rows + synthetic_rows,
-        "test_auc": rightly_ordered_pairs / (real_rows * synthetic_rows),
-        "test_accuracy": sum(band.correct for band in bands) / (real_rows + synthetic_rows),
-    }
+    scores = predicted.select("label", "prediction", vector_to_array("probability")[1].alias("score"))
+    scores = materialize(scores, "scores")
+    figures = summarize(scores, test_rows="count(*)", test_accuracy="avg(int(label = prediction))")
+    return {**figures, "test_auc": area_under_curve(scores)}
+
+
+def area_under_curve(scores: DataFrame) -> float | None:
+    """Exactly how often a row with `label` 1 has a higher `score` than one with 0; ties count half."""
+    counts = aggregate(scores, ["score"], zeros="count_if(label = 0)", ones="count_if(label = 1)")
+    ranked = OrderedRows.of(counts, [], ["score"]).with_running(zeros_below=Running("sum", "zeros")).rows
+    area = "try_divide(sum(ones * (zeros_below + zeros / 2)), double(sum(ones)) * sum(zeros))"
+    return summarize(ranked, area=area)["area"]

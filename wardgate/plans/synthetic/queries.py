@@ -7,7 +7,6 @@ from wardgate.catalog import LogicalType
 from wardgate.execution import materialize, scratch_folder, summary_table
 from wardgate.functions.parsing import as_time
 from wardgate.jobs.profiling import SIMILARITY_SCHEMA, profile_and_synthesize, write_synthetic
-from wardgate.jobs.rehearsal import BURST_SIZE, UPDATE_INCREMENTS
 from wardgate.operators.batching import assign_batches, first_rows, resample
 from wardgate.operators.clinical import VITAL_SIGNS
 from wardgate.operators.detectability import detectability
@@ -18,8 +17,12 @@ from wardgate.plans.hospital import ENCOUNTERS, READINGS, SOURCES, accepted, cur
 from wardgate.sources.formats import PARQUET
 from wardgate.sources.tables import read_source, read_sources, row_address
 
-# The rows in one batch of a steady producer.
+# The rows in one batch of a steady producer, and in one burst.
 STEADY_BATCH_SIZE = 10
+BURST_SIZE = 5000
+
+# What a synthetic update adds to a reading.
+UPDATE_INCREMENTS = {"heart_rate": 3.0, "respiratory_rate": 1.0}
 
 READING_KEYS = KeyShape("EVT", 11)
 
@@ -74,8 +77,8 @@ def microbatch_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_n_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One burst made of the readings that arrived first, as read."""
     readings = with_missing_as_null(read_source(spark, data_dir, READINGS))
-    timed = readings.selectExpr(f"{as_time('last_updated_at')} AS arrived_at", "*")
-    first = first_rows(timed, [F.asc_nulls_last(name) for name in timed.columns], BURST_SIZE)
+    arrival = f"unix_micros({as_time('last_updated_at')})"
+    first = first_rows(readings, arrival, [F.asc_nulls_last(name) for name in readings.columns], BURST_SIZE)
     return first.select("row_no", *readings.columns)
 
 
