@@ -45,6 +45,13 @@ def test_lines_of_a_folder_keep_their_numbers_across_splits(spark, tmp_path, set
     assert tuples(index.select("corrupt", "line_no", "event_id")) == [*numbers, (True, 1, None)]
 
 
+def test_nothing_may_follow_an_envelope_on_its_line(spark):
+    # Damaged lines, made up for the test.
+    tails = ["", " ", ",{}] junk", "]", ",{}", ',{"_end_of_text":"0"}]', " junk"]
+    index = archive_audit.line_index(parse_lines(archive(spark, a=[line(event_id="e") + tail for tail in tails])))
+    assert [corrupt for _, corrupt in tuples(index.select("line_no", "corrupt"))] == [False] * 2 + [True] * 5
+
+
 def test_compaction_splits_large_folders_and_can_be_repeated(spark, folders):
     many = [line(event_id=str(number)) for number in range(60)]
     odd = [line(None), line(""), line("../Up"), line(ingested="?"), CUT_OFF, " ", None]
