@@ -1,15 +1,18 @@
 """A catalog and a CSV source that have nothing to do with the built-in ones. The rows are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from tests.samples import wal
+from tests.samples import raw, wal
 from tests.support import tuples
 from wardgate.catalog import load_catalog
 from wardgate.cli import main
 from wardgate.jobs.capture_scenarios import capture_for
+from wardgate.jobs.deliveries import UpsertTable
 from wardgate.jobs.initial_load import InitialLoad
+from wardgate.operators.versions import extract_states
 
 FILES = {
     "contracts.toml": """
@@ -86,3 +89,20 @@ def test_capture_and_replication_from_a_write_ahead_log(spark, site, wardgate):
     log = wardgate("capture", "by_log")
     assert (log["events_emitted"], log["quarantined"]) == (3, 1)
     assert wardgate("replicate", "by_log") == {"applied_offset": 2}
+
+
+def test_a_key_may_have_several_columns(spark, site, out, wardgate):
+    sources = Path(site, "sources.toml")
+    sources.write_text(sources.read_text().replace('"weighing no"', '["weighing no", "weight.kg"]'))
+    scales = load_catalog(site).source("scales")
+    table = UpsertTable(spark, scales, out)
+    rows = [("1", "70", "bed", "2025-03-02"), ("1.0", " 70.0", None, "2025-03-01"), ("1", "71", None, "2025-03-01")]
+    for batch_id in (0, 1, 2, 1):
+        table.merge_rows(batch_id, raw(spark, scales, [rows[batch_id], (None, "70", None, "2025-03-01")]))
+    assert [row[:3] for row in tuples(table.read())] == [(1, 70.0, "BED"), (1, 71.0, None)]
+    assert table.quarantine.read().count() == 3
+    assert tuples(extract_states(raw(spark, scales, rows), scales).select("record_id")) == [
+        ('["1","70.0"]',),
+        ('["1","71.0"]',),
+    ]
+    assert wardgate("load", "load")["records_ingested"] == 3

@@ -30,7 +30,8 @@ def load_catalog(folder: str | Traversable) -> Catalog:
 
     def build_source(source_id: str, entry: dict[str, Any]) -> Source:
         contract = look_up("contract", entry.pop("contract"), contracts)
-        return Source(source_id, contract, look_up("dataset", entry.pop("dataset"), datasets), **entry)
+        dataset, key = look_up("dataset", entry.pop("dataset"), datasets), entry.pop("key")
+        return Source(source_id, contract, dataset, (key,) if isinstance(key, str) else tuple(key), **entry)
 
     sources = _load(folder, "sources", build_source)
 

@@ -52,7 +52,7 @@ class Dataset:
 
 @dataclass(frozen=True)
 class Source:
-    """A feed of rows that `key` identifies and `watermark_column` dates.
+    """A feed of rows that the `key_columns` identify and `watermark_column` dates.
 
     Of several rows with one key, the one with the latest `version_column` is current. Set
     `single_line_csv` if no value ever holds a line break: a large CSV file can then be read in parallel.
@@ -61,7 +61,7 @@ class Source:
     source_id: str
     contract: Contract
     dataset: Dataset
-    key: str
+    key_columns: tuple[str, ...]
     watermark_column: str = "last_updated_at"
     version_column: str = "last_updated_at"
     source_type: str = "file"
@@ -71,11 +71,20 @@ class Source:
     single_line_csv: bool = False
 
     def __post_init__(self) -> None:
-        for column in (self.key, self.watermark_column, self.version_column):
+        if not self.key_columns:
+            raise ConfigurationError(f"Source {self.source_id} needs a key")
+        for column in (*self.key_columns, self.watermark_column, self.version_column):
             self.contract.field(column)
         _check_choice("source type", self.source_type, SOURCE_TYPES)
         _check_choice("extraction mode", self.extraction_mode, EXTRACTION_MODES)
 
+    @property
+    def key(self) -> str:
+        """The only key column, for the jobs that make up keys and cannot do so for several."""
+        if len(self.key_columns) > 1:
+            raise ConfigurationError(f"This job needs a key of one column, which {self.source_id} does not have")
+        return self.key_columns[0]
+
     def under(self, policy: Policy) -> Self:
         """The same source with its contract under another policy."""
         return replace(self, contract=self.contract.under(policy))

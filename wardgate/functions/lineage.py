@@ -1,6 +1,6 @@
 """Reproducible identities of records."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 # The columns that may identify a record and date it, best first.
 RECORD_ID_COLUMNS = ("event_id", "lab_result_id", "diagnosis_id", "death_record_id", "encounter_id")
@@ -19,6 +19,14 @@ def first_present(values: Mapping[str, str], preference: tuple[str, ...], sql_ty
     return f"CAST(coalesce({', '.join([*present, 'NULL'])}) AS {sql_type})"
 
 
+def key_text(parts: Iterable[str]) -> str:
+    """A key as one text: its only part, or a JSON array of its parts. Null if any part is."""
+    texts = [f"string({part})" for part in parts]
+    if len(texts) == 1:
+        return texts[0]
+    return f"IF({' OR '.join(f'{text} IS NULL' for text in texts)}, NULL, to_json(array({', '.join(texts)})))"
+
+
 def trace_id(source_id: str, record_id: str, time_text: str) -> str:
     """Hexadecimal SHA-256 of the three texts joined by '|'; null if any of them is."""
     return f"sha2(concat({source_id}, '|', {record_id}, '|', {time_text}), 256)"

@@ -7,7 +7,7 @@ from wardgate.execution import concurrently
 from wardgate.functions.sql import fields_of, quoted
 from wardgate.operators.delivery_checks import MALFORMED_SCHEMA, check_delivery, failed_record_schema
 from wardgate.operators.rows import aggregate
-from wardgate.operators.validation import validate
+from wardgate.operators.validation import require_columns, validate
 from wardgate.sources.batches import BatchOutput, MergedTable
 from wardgate.sources.deliveries import delivered_records
 from wardgate.sources.folders import JobFolders
@@ -34,7 +34,7 @@ def unpack_files(files: DataFrame, source: Source, output_root: str) -> tuple[Da
 
 
 class UpsertTable:
-    """The current row of every key, over a stored table and all files merged into it since.
+    """The current row of every key, over a stored table and all files or rows merged into it since.
 
     The latest version wins whenever it is delivered. `merge_result` tells whether a row is still the one
     first loaded ('unchanged'), has replaced it ('updated') or is of a new key ('inserted').
@@ -56,7 +56,7 @@ class UpsertTable:
 
     def merge(self, batch_id: int, files: DataFrame) -> None:
         """Merge a batch of files; ids count up from 0. Records without a key are quarantined."""
-        with check_delivery(files, self._source.contract, self._source.key).cached() as delivery:
+        with check_delivery(files, self._source.contract, self._source.key_columns).cached() as delivery:
             records = delivery.records()
             self.table.merge(batch_id, records.cleaned().selectExpr("*", "'inserted' AS merge_result"))
             concurrently(
@@ -67,6 +67,14 @@ class UpsertTable:
                 ],
             )
 
+    def merge_rows(self, batch_id: int, raw: DataFrame) -> None:
+        """Merge a batch of raw rows; ids count up from 0, together with those of files."""
+        require_columns(raw, self._source, self._source.key_columns)
+        with validate(raw, self._source.contract).cached() as validated:
+            self.table.merge(batch_id, validated.cleaned().selectExpr("*", "'inserted' AS merge_result"))
+            without_file = validated.failed().selectExpr("string(NULL) AS file_name", "int(NULL) AS record_no", "*")
+            self.quarantine.append(batch_id, without_file)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
@@ -75,7 +83,7 @@ class UpsertTable:
         rank = ", ".join(map(quoted, dict.fromkeys([self._source.version_column, *columns])))
         winners = aggregate(
             rows,
-            [quoted(self._source.key)],
+            list(map(quoted, self._source.key_columns)),
             winner=f"max(struct({rank}, merge_result = 'unchanged' AS is_first_loaded))",
             was_loaded="bool_or(merge_result != 'inserted')",
         )

@@ -85,7 +85,7 @@ class InitialLoad:
             (JSON_LINES, wrap(validated.accepted(), source, "SNAPSHOT", ingested_at), folders.accepted),
             (CSV, failed.limit(0) if self._rejects else failed, folders.quarantine),
             (CSV, failed if self._rejects else failed.limit(0), folders.rejected),
-            (CSV, validated.error_report(source.key), folders.error_report),
+            (CSV, validated.error_report(*source.key_columns), folders.error_report),
         ]
         concurrently(self.spark, [partial(form.write, rows, path, "overwrite") for form, rows, path in outputs])
 

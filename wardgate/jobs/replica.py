@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardgate.catalog import Source
 from wardgate.execution import cached, summarize
+from wardgate.functions.lineage import key_text
 from wardgate.functions.sql import literal, quoted
 from wardgate.operators.changes import IS_USABLE, check_after_images, final_states
 from wardgate.operators.versions import current_rows
@@ -28,7 +29,9 @@ class Replica:
     def load(self, raw: DataFrame) -> None:
         """Start from the current rows of a full extract. Only the first call has an effect."""
         states = current_rows(raw, self._source).selectExpr(
-            f"string({quoted(self._source.key)}) AS record_id", "bigint(NULL) AS log_offset", "struct(*) AS state"
+            f"{key_text(map(quoted, self._source.key_columns))} AS record_id",
+            "bigint(NULL) AS log_offset",
+            "struct(*) AS state",
         )
         self.table.merge(NO_OFFSET, states)
 

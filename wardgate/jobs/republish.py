@@ -22,10 +22,10 @@ def republish_extract(
 
     Offsets are consecutive and ascend by key within each part. Returns the written events.
     """
-    key = quoted(source.key)
+    key = ", ".join(f"coalesce(before.{name}, after.{name})" for name in map(quoted, source.key_columns))
     changes = union_all(
         table_changes(current_rows(raw, source), operation).selectExpr(
-            "*", f"{part} AS part", f"coalesce(before.{key}, after.{key}) AS record_id"
+            "*", f"{part} AS part", f"struct({key}) AS record_id"
         )
         for part, (raw, operation) in enumerate([(old_raw, "DELETE"), (new_raw, "SNAPSHOT")])
     )

@@ -47,7 +47,7 @@ class YearlyExport:
             self.output.read(),
             ["int(batch_id) AS batch_id"],
             row_count="count(*)",
-            key_count=f"count(DISTINCT {quoted(self._source.key)})",
+            key_count=f"count(DISTINCT {', '.join(map(quoted, self._source.key_columns))})",
             first_updated_at=f"min({updated})",
             last_updated_at=f"max({updated})",
         )

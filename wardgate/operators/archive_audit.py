@@ -101,9 +101,10 @@ def run_timings(lines: DataFrame) -> DataFrame:
 def latest_payloads(lines: DataFrame, source: Source) -> DataFrame:
     """A source's records, typed, each from its latest envelope and with the number of its envelopes."""
     texts = {name: f"envelope.payload[{literal(name)}]" for name in source.contract.columns}
-    wanted = f"envelope.source_id = {literal(source.source_id)} AND {texts[source.key]} IS NOT NULL"
+    record_id = key_text(texts[name] for name in source.key_columns)
+    wanted = f"envelope.source_id = {literal(source.source_id)} AND {record_id} IS NOT NULL"
     copies = where_parsed(lines, wanted).selectExpr(
-        f"{texts[source.key]} AS record_id",
+        f"{record_id} AS record_id",
         f"struct({INGESTION_TIME} AS ingested_at, file_path, line_no, {named_struct(texts)} AS texts) AS copy",
     )
     latest = aggregate(copies, ["record_id"], latest="max(copy)", envelope_count="count(*)")

@@ -1,6 +1,6 @@
 """Validating the records of delivered CSV files."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
@@ -57,10 +57,10 @@ class CheckedDelivery:
         return held.selectExpr("file_name", *(f"coalesce({name}, 0) AS {name}" for name in counts), "missing_columns")
 
 
-def check_delivery(files: DataFrame, contract: Contract, indispensable: str | None = None) -> CheckedDelivery:
+def check_delivery(files: DataFrame, contract: Contract, indispensable: Sequence[str] = ()) -> CheckedDelivery:
     """Validate all records. A column that their file lacks fails them only if it is `indispensable`."""
     records = delivered_records(files, contract)
-    if indispensable:
-        records = records.withColumn("missing_columns", F.array_remove("missing_columns", indispensable))
+    for name in indispensable:
+        records = records.withColumn("missing_columns", F.array_remove("missing_columns", name))
     carry = [*ORIGIN_COLUMNS, "malformed", "record_text"]
     return CheckedDelivery(files, validate(records, contract, carry, missing="missing_columns"))

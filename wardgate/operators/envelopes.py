@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from wardgate.catalog import Source
-from wardgate.functions.lineage import RECORD_ID_COLUMNS, SOURCE_TIME_COLUMNS, first_present, trace_id
+from wardgate.functions.lineage import RECORD_ID_COLUMNS, SOURCE_TIME_COLUMNS, first_present, key_text, trace_id
 from wardgate.functions.parsing import as_time
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.functions.times import iso_text
@@ -23,7 +23,8 @@ def with_lineage(records: DataFrame, source: Source, ingested_at: datetime) -> D
     types = dict(records.dtypes)
     identifiers = {name: f"string({quoted(name)})" for name in types}
     times = {name: quoted(name) if kind == "timestamp" else as_time(quoted(name)) for name, kind in types.items()}
-    record_id = first_present(identifiers, (source.key, *RECORD_ID_COLUMNS), "string")
+    key = key_text(identifiers.get(name, "NULL") for name in source.key_columns)
+    record_id = f"coalesce({key}, {first_present(identifiers, RECORD_ID_COLUMNS, 'string')})"
     source_time = first_present(times, (source.watermark_column, *SOURCE_TIME_COLUMNS), "timestamp")
     traced_time = f"coalesce(_source_timestamp, {iso_text(literal(ingested_at))})"
     dated = records.selectExpr("*", f"{record_id} AS _record_id", f"{iso_text(source_time)} AS _source_timestamp")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardgate.catalog import Contract, Policy, Source, UnitRule
 from wardgate.execution import materialize
+from wardgate.functions.lineage import key_text
 from wardgate.functions.parsing import as_read, cleaned, is_missing, trimmed
 from wardgate.functions.sql import literal, literals, named_struct, quoted
 from wardgate.operators.rows import aggregate, union_all, where_parsed
@@ -152,7 +153,7 @@ def repeated_keys(extracts: Sequence[tuple[Source, DataFrame]]) -> DataFrame:
 
 
 def _key(source: Source) -> str:
-    return f"string({cleaned(quoted(source.key), source.contract.field(source.key))})"
+    return key_text(cleaned(quoted(name), source.contract.field(name)) for name in source.key_columns)
 
 
 def _versions(source: Source, raw: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def _versions(source: Source, raw: DataFrame, repeated: DataFrame) -> DataFrame:
     rows = clean(raw.join(wanted, F.expr(f"{_key(source)} = _wanted"), "left_semi"), source.contract)
     return aggregate(rows, list(map(quoted, rows.columns)), _copies="count(*)").selectExpr(
         f"{source_id} AS source_id",
-        f"string({quoted(source.key)}) AS row_key",
+        f"{key_text(map(quoted, source.key_columns))} AS row_key",
         f"{quoted(source.version_column)} AS updated_at",
         "_copies AS copies",
     )

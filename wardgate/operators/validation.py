@@ -5,11 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgate.catalog import Contract, LogicalType
+from wardgate.catalog import Contract, LogicalType, Source
+from wardgate.errors import MissingColumnError
 from wardgate.execution import cached, summary_table
+from wardgate.functions.lineage import key_text
 from wardgate.functions.parsing import as_read, as_time, cleaned, parsed
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.operators.rows import where_parsed
@@ -60,18 +62,15 @@ class Validated:
         failed = where_parsed(self.rows, IS_FAILED)
         return failed.selectExpr(*self.carried, *aliased({**values, "errors": error_labels(self.rules)}))
 
-    def error_report(self, key: str) -> DataFrame:
+    def error_report(self, *key_columns: str) -> DataFrame:
         """One row per violation, with the key of its row, and one keyless error for each missing column."""
+        key = key_text(map(quoted, key_columns))
         candidates = ", ".join(f"IF({rule.broken}, {_violation(rule, key)}, NULL)" for rule in self.rules)
         violations = f"array_compact(CAST(array({candidates}) AS array<struct<{ERROR_REPORT_SCHEMA}>>))"
         report = where_parsed(self.rows, IS_FAILED).selectExpr(f"inline({violations})")
         if not self.missing_columns:
             return report
-        errors = [
-            {"column_name": name, "error_type": "missing_column", "message": f"The input lacks column {name}."}
-            for name in self.missing_columns
-        ]
-        return report.unionByName(summary_table(self.rows.sparkSession, errors, ERROR_REPORT_SCHEMA))
+        return report.unionByName(missing_column_errors(self.rows.sparkSession, self.missing_columns))
 
     def cleaned_value(self, column: str) -> str:
         """An expression over `rows` for the cleaned value of a column."""
@@ -101,6 +100,21 @@ def validate(raw: DataFrame, contract: Contract, carry: Sequence[str] = (), miss
     return Validated(rows, contract, rules, carried, absent)
 
 
+def require_columns(raw: DataFrame, source: Source, names: Sequence[str]) -> None:
+    """Fail unless the input has the columns without which a job cannot work at all."""
+    if absent := [name for name in names if name not in raw.columns]:
+        raise MissingColumnError(f"{source.source_id} lacks {', '.join(absent)}, which this job needs")
+
+
+def missing_column_errors(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The rows of an error report for required columns that an input lacks."""
+    errors = [
+        {"column_name": name, "error_type": "missing_column", "message": f"The input lacks column {name}."}
+        for name in names
+    ]
+    return summary_table(spark, errors, ERROR_REPORT_SCHEMA)
+
+
 def clean(raw: DataFrame, contract: Contract) -> DataFrame:
     """All rows with cleaned values, whether or not they would be accepted."""
     texts = _texts(raw, contract)
@@ -115,7 +129,7 @@ def _texts(raw: DataFrame, contract: Contract) -> dict[str, str]:
 def _violation(rule: Rule, key: str) -> str:
     return named_struct(
         {
-            "row_key": f"string({quoted(key)})",
+            "row_key": key,
             "column_name": literal(rule.column),
             "error_type": literal(rule.error_type),
             "bad_value": f"string({quoted(rule.column)})",

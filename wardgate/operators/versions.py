@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from wardgate.catalog import Source
 from wardgate.execution import summarize
+from wardgate.functions.lineage import key_text
 from wardgate.functions.sql import labels_where, literal, named_struct, quoted
 from wardgate.operators.rows import aggregate, greatest_per_key, where_parsed
 from wardgate.operators.validation import IS_ACCEPTED, validate
@@ -18,10 +19,10 @@ def current_rows(raw: DataFrame, source: Source, columns: Sequence[str] | None =
     they are not shuffled.
     """
     declared = source.contract.columns
-    wanted = declared if columns is None else list(dict.fromkeys([source.key, *columns]))
+    wanted = declared if columns is None else list(dict.fromkeys([*source.key_columns, *columns]))
     deciding = dict.fromkeys([*declared[: max(map(declared.index, wanted)) + 1], source.version_column])
     versions = validate(raw, source.contract).cleaned().selectExpr(*map(quoted, deciding))
-    return greatest_per_key(versions, [source.key], [source.version_column]).selectExpr(*map(quoted, wanted))
+    return greatest_per_key(versions, source.key_columns, [source.version_column]).selectExpr(*map(quoted, wanted))
 
 
 def extract_states(raw: DataFrame, source: Source) -> DataFrame:
@@ -33,7 +34,7 @@ def extract_states(raw: DataFrame, source: Source) -> DataFrame:
     columns = source.contract.columns
     version = named_struct({name: validated.cleaned_value(name) for name in [source.version_column, *columns]})
     versions = validated.rows.selectExpr(
-        f"string({validated.cleaned_value(source.key)}) AS record_id",
+        f"{key_text(map(validated.cleaned_value, source.key_columns))} AS record_id",
         f"IF({IS_ACCEPTED}, {version}, NULL) AS version",
     )
     latest = aggregate(versions, ["record_id"], version="max(version)").where("record_id IS NOT NULL")
@@ -73,14 +74,15 @@ def diff_extracts(old_raw: DataFrame, new_raw: DataFrame, source: Source) -> Dat
 def changes_missed_by_watermark(old_raw: DataFrame, new_raw: DataFrame, source: Source) -> DataFrame:
     """The changes between two extracts that capture by high-water mark cannot see, each with its reason."""
     column = quoted(source.watermark_column)
-    watermark = summarize(validate(old_raw, source.contract).cleaned(), latest=f"max({column})")["latest"]
+    watermark = summarize(validate(old_raw, source.contract).cleaned(), latest=f"unix_micros(max({column}))")
     reason = f"""
         CASE WHEN operation = 'DELETE' THEN 'deleted'
              WHEN operation = 'INSERT' THEN 'backdated_insert'
              WHEN before.{column} <=> after.{column} THEN 'silent_update'
              ELSE 'backdated_update' END"""
     changes = diff_extracts(old_raw, new_raw, source)
-    return changes.where(f"operation = 'DELETE' OR after.{column} <= {literal(watermark)}").selectExpr(
+    unseen = f"operation = 'DELETE' OR unix_micros(after.{column}) <= {literal(watermark['latest'])}"
+    return changes.where(unseen).selectExpr(
         "record_id",
         f"{reason} AS reason",
         f"before.{column} AS old_updated_at",
@@ -90,7 +92,7 @@ def changes_missed_by_watermark(old_raw: DataFrame, new_raw: DataFrame, source:
 
 def replica_findings(replica: DataFrame, raw: DataFrame, source: Source) -> DataFrame:
     """The records on which a replica, given as `record_id` and `state`, and a fresh extract disagree."""
-    values = [name for name in source.contract.columns if name != source.key]
+    values = [name for name in source.contract.columns if name not in source.key_columns]
     finding = """
         CASE WHEN before IS NULL AND after IS NOT NULL THEN 'not_in_replica'
              WHEN changed_columns IS NOT NULL THEN 'values_differ'

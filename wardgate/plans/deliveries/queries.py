@@ -1,16 +1,21 @@
-"""Reading, checking and merging the CSV files that the labs deliver."""
+"""Reading, checking and merging deliveries, above all the CSV files of the labs."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardgate.execution import scratch_folder
+from wardgate.functions.parsing import as_time
 from wardgate.jobs.deliveries import UpsertTable, unpack_files
 from wardgate.operators.batching import ascending_slices
-from wardgate.plans.hospital import LABS, lab_files
+from wardgate.plans.hospital import DIAGNOSES, LABS, lab_files
 from wardgate.sources.deliveries import header_findings
 from wardgate.sources.tables import read_source
 
 MERGE_BATCHES = 3
 
+DIAGNOSES_BY_RANK = replace(DIAGNOSES, key_columns=("encounter_id", "diag_sequence"))
+
 
 def csv_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all lab files as one table, whatever their column order; malformed ones are set aside."""
@@ -32,3 +37,13 @@ def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
         results.merge(batch_id, files)
     results.table.snapshot()
     return results.read()
+
+
+def composite_key_merge_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the diagnoses, in order of arrival, into a table of one per stay and rank, and return it."""
+    ranked = UpsertTable(spark, DIAGNOSES_BY_RANK, scratch_folder(spark, "ranked-diagnoses"))
+    arrival = f"unix_micros({as_time('last_updated_at')})"
+    for batch_id, rows in enumerate(ascending_slices(read_source(spark, data_dir, DIAGNOSES), arrival, MERGE_BATCHES)):
+        ranked.merge_rows(batch_id, rows)
+    ranked.table.snapshot()
+    return ranked.read().select(*dict.fromkeys([*DIAGNOSES_BY_RANK.key_columns, *DIAGNOSES.contract.columns]))

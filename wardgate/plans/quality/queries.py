@@ -30,7 +30,7 @@ def contract_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def written_report(raw: DataFrame, source: Source) -> DataFrame:
         path = JobFolders(output_root, source.source_id).error_report
-        CSV.write(validate(raw, source.contract).error_report(source.key), path)
+        CSV.write(validate(raw, source.contract).error_report(*source.key_columns), path)
         return CSV.read(spark, path, ERROR_REPORT_SCHEMA)
 
     return for_each_source(spark, data_dir, written_report)
