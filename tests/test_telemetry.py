@@ -38,6 +38,23 @@ def test_documents_are_gathered_with_their_file_names(spark, tmp_path, out):
         assert [Path(file).name for (file,) in tuples(detail.select("telemetry_file"))] == list(runs)
 
 
+def test_incomplete_documents_count_and_unreadable_ones_are_named(spark, tmp_path, out):
+    # Damaged documents, made up for the test.
+    documents = {
+        "sound.json": '{"job_id": "a", "records_ingested": 5}',
+        "no job.json": '{"records_ingested": 7, "throughput_rps": "fast"}',
+        "torn.json": '{"job_id": "b", "records_ingested": 100, "recor',
+        "empty.json": "",
+    }
+    (tmp_path / "runs").mkdir()
+    for name, content in documents.items():
+        (tmp_path / "runs" / name).write_text(content)
+    summary = consolidate_telemetry(read_telemetry(spark, str(tmp_path / "runs")), out)
+    assert [summary[name] for name in ("job_count", "total_records_ingested", "unreadable_documents")] == [2, 12, 2]
+    set_aside = tuples(spark.read.csv(f"{out}/set_aside/fleet_telemetry", header=True))
+    assert [Path(file).name for (file,) in set_aside] == ["empty.json", "torn.json"]
+
+
 def test_a_perfect_line_has_no_slow_runs_and_a_constant_load_no_model(spark):
     start = at("2025-03-01")
     runs = [("linear", 1000 * size, 0, start, start + timedelta(seconds=2 + size)) for size in range(12)]

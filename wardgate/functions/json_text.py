@@ -4,20 +4,21 @@ from pyspark.sql.types import StructType
 
 from wardgate.functions.sql import let, literal, named_struct, quoted
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 _MARK = "_end_of_text"
 
 
-def json_object(text: str, schema: str) -> str:
+def json_object(text: str, schema: str, non_numeric_numbers: bool = False) -> str:
     """The fields that `schema` declares, or null unless the text is exactly one complete JSON object.
 
     On its own, `from_json` returns what it could read of a cut-off object and ignores trailing text. The text is
     therefore parsed as the first of two array elements. The second holds a hash of the text, which the text itself
-    cannot supply, and is reached only if the text ends with its object.
+    cannot supply, and is reached only if the text ends with its object. NaN and Infinity, which are not JSON, pass
+    only with `non_numeric_numbers`.
     """
     mark = f"string(xxhash64({text}))"
     pair = f"""concat('[', {text}, ',{{"{_MARK}":"', {mark}, '"}}]')"""
-    elements = f"from_json({pair}, {literal(f'array<struct<{schema}, {_MARK} string>>')}, {_STRICT})"
+    options = f"map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', '{non_numeric_numbers}')"
+    elements = f"from_json({pair}, {literal(f'array<struct<{schema}, {_MARK} string>>')}, {options})"
     fields = named_struct({name: f"pair[0].{quoted(name)}" for name in StructType.fromDDL(schema).names})
     is_whole = f"array_size(pair) = 2 AND get(pair, 1).{_MARK} = {mark} AND get(pair, 0) IS NOT NULL"
     return let("pair", elements, f"IF({is_whole}, {fields}, NULL)")

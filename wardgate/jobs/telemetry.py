@@ -10,6 +10,7 @@ from wardgate.execution import cached, concurrently
 from wardgate.operators.telemetry import fleet_summary
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV, JSON_LINES
+from wardgate.sources.telemetry import unreadable_documents
 
 FLEET_SUMMARY_SCHEMA = """
     job_count bigint, total_records_ingested bigint, total_records_failed bigint,
@@ -18,15 +19,21 @@ FLEET_SUMMARY_SCHEMA = """
 
 
 def consolidate_telemetry(runs: DataFrame, output_root: str) -> dict[str, Any]:
-    """Write all runs as one table, in CSV and in JSON, and write and return the summary of the fleet."""
+    """Write all runs as one table, in CSV and in JSON, and write and return the summary of the fleet.
+
+    Documents that could not be read are set aside by name and counted.
+    """
     spark = runs.sparkSession
     folders = JobFolders(output_root, "fleet_telemetry")
+    unreadable = unreadable_documents(runs)
     with cached(runs):
         summary = {"generated_at": datetime.now(UTC), **fleet_summary(runs).first().asDict()}
-        writes = [
+        steps = [
             lambda: CSV.write(runs, f"{folders.table}.csv", "overwrite"),
             lambda: JSON_LINES.write(runs, f"{folders.table}.json", "overwrite"),
+            lambda: CSV.write(unreadable, folders.set_aside, "overwrite"),
+            unreadable.count,
         ]
-        concurrently(spark, writes)
+        summary["unreadable_documents"] = concurrently(spark, steps)[-1]
     storage.write_document(spark, folders.summary, summary)
     return summary

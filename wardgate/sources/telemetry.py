@@ -3,17 +3,20 @@
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Job
 from wardgate.execution import empty_table
+from wardgate.functions.json_text import json_object
 from wardgate.functions.parsing import finite
 from wardgate.functions.sql import aliased, literal
 from wardgate.functions.times import seconds_between
+from wardgate.operators.rows import where_parsed
 from wardgate.session import use_utc
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import JSON_DOCUMENTS, PARQUET
+from wardgate.sources.formats import PARQUET, FileFormat
 
 # The fields of a telemetry document.
 TELEMETRY_FIELDS = {
@@ -36,6 +39,7 @@ TELEMETRY_FIELDS = {
 
 _DOCUMENT_SCHEMA = ", ".join(f"{name} {sql_type}" for name, sql_type in TELEMETRY_FIELDS.items())
 _TABLE_SCHEMA = f"telemetry_file string, {_DOCUMENT_SCHEMA}"
+_WHOLE_DOCUMENTS = FileFormat("text", {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"})
 
 
 @dataclass(frozen=True)
@@ -96,7 +100,8 @@ def write_telemetry(
 def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     """The runs in a `.parquet` table or a folder of documents, each with its `telemetry_file`.
 
-    An absent path gives no rows. NaN and infinite metrics become null; unreadable documents are skipped.
+    An absent path gives no rows. NaN and infinite metrics become null. Every file that holds one JSON object is a
+    run, whatever fields it lacks; `unreadable_documents` names the others.
     """
     use_utc(spark)
     if not storage.exists(spark, path):
@@ -104,7 +109,18 @@ def read_telemetry(spark: SparkSession, path: str) -> DataFrame:
     if path.endswith(".parquet"):
         runs = PARQUET.read(spark, path, _TABLE_SCHEMA)
     else:
-        documents = JSON_DOCUMENTS.read(spark, path, _DOCUMENT_SCHEMA, pathGlobFilter="*.json")
-        runs = documents.selectExpr("_metadata.file_path AS telemetry_file", "*").where("job_id IS NOT NULL")
+        run = f"{json_object('content', _DOCUMENT_SCHEMA, non_numeric_numbers=True)} AS run"
+        documents = _WHOLE_DOCUMENTS.read(spark, path, "content string")
+        parsed = documents.selectExpr("_metadata.file_path AS telemetry_file", run)
+        runs = where_parsed(parsed, "run IS NOT NULL").selectExpr("telemetry_file", "run.*")
     values = {name: finite(name) if kind == "double" else name for name, kind in TELEMETRY_FIELDS.items()}
     return runs.selectExpr("telemetry_file", *aliased(values))
+
+
+def unreadable_documents(runs: DataFrame) -> DataFrame:
+    """The `telemetry_file` of each torn or empty document that `read_telemetry` found beside these runs."""
+    # Spark lists empty files but gives no row for them. Its list and its rows spell local paths differently.
+    names = [name.replace(":///", ":/", 1) for name in runs.inputFiles() if name.endswith(".json")]
+    listed = runs.sparkSession.createDataFrame(pa.table({"telemetry_file": pa.array(names, pa.string())}))
+    read = runs.selectExpr("replace(telemetry_file, ':///', ':/') AS telemetry_file")
+    return listed.join(read, "telemetry_file", "left_anti")
