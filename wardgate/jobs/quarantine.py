@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from wardgate import storage
 from wardgate.catalog import Job, Policy
 from wardgate.functions.sql import fields_of, quoted
-from wardgate.operators.envelopes import wrap, wrapped_schema
+from wardgate.operators.envelopes import wrap
 from wardgate.operators.rules import error_labels
 from wardgate.operators.validation import IS_ACCEPTED, validate
+from wardgate.sources.archive import envelope_schema
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV, JSON_LINES
@@ -28,9 +29,8 @@ class Quarantine:
             cleaned struct<{cleaned_schema(contract)}>, raw struct<{text_schema(contract)}>,
             first_errors string, remaining_errors string, outcome string"""
         self._outcomes = BatchOutput(spark, self._folders.of("reprocessing"), outcome_schema)
-        self._released = BatchOutput(
-            spark, f"{self._folders.accepted}/released", wrapped_schema(job.source), JSON_LINES
-        )
+        released_schema = envelope_schema(f"struct<{cleaned_schema(contract)}>")
+        self._released = BatchOutput(spark, f"{self._folders.accepted}/released", released_schema, JSON_LINES)
 
     def export(self, raw: DataFrame) -> None:
         """Replace the quarantine by the failed rows of an extract, without loading the others."""
@@ -43,12 +43,14 @@ class Quarantine:
         """Validate the rows again under AUTO_COERCE, and move those that pass to the accepted output.
 
         Returns each row's `cleaned` values, its errors then and now, and its `outcome`. The outcomes are
-        stored before anything else changes, so an interrupted attempt is completed from them.
+        stored before anything else changes, so an interrupted attempt is completed from them. A row that is
+        back in the quarantine after a new export is not released again, while repeats within one export all are.
         """
         attempt = self._open_attempt()
         self._outcomes.append(attempt, self._second_verdicts())
         outcomes = self._outcomes.read([attempt]).drop("batch_id")
-        released = outcomes.where("outcome = 'released'").selectExpr("cleaned.*")
+        earlier = self._released.read([batch_id for batch_id in self._released.batch_ids() if batch_id < attempt])
+        released = outcomes.where("outcome = 'released'").select("cleaned.*").exceptAll(earlier.select("payload.*"))
         self._released.append(attempt, wrap(released, self._source, "SNAPSHOT", ingested_at or datetime.now(UTC)))
         held = outcomes.where("outcome = 'held'")
         columns = fields_of("raw", self._source.contract.columns)
