@@ -15,6 +15,10 @@ Entry = TypeVar("Entry")
 SOURCE_TYPES = ("api", "db", "file", "stream")
 EXTRACTION_MODES = ("pull", "push", "query_based")
 
+# The seconds between deliveries by frequency. What 'real-time' allows is up to whoever asks.
+REAL_TIME = "real-time"
+DELIVERY_SECONDS = {"hourly": 3600, "daily": 86_400, "weekly": 604_800}
+
 _RETENTION = re.compile(r"[0-9]+ (day|month|year)s?")
 
 
@@ -85,6 +89,10 @@ class Source:
             raise ConfigurationError(f"This job needs a key of one column, which {self.source_id} does not have")
         return self.key_columns[0]
 
+    def allowed_gap_seconds(self, real_time_seconds: int) -> int | None:
+        """How long the source may go without a delivery; None if its frequency does not say."""
+        return {**DELIVERY_SECONDS, REAL_TIME: real_time_seconds}.get(self.frequency)
+
     def under(self, policy: Policy) -> Self:
         """The same source with its contract under another policy."""
         return replace(self, contract=self.contract.under(policy))

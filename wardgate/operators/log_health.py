@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from wardgate.catalog import JobKind
+from wardgate.catalog import Contract, JobKind
 from wardgate.execution import summarize
-from wardgate.functions.parsing import as_time
-from wardgate.functions.sql import each_label_where, literal, one_of
+from wardgate.functions.parsing import as_time, cleaned
+from wardgate.functions.sql import each_label_where, labels_where, literal, one_of, quoted
 from wardgate.operators.ordering import OrderedRows, Running
-from wardgate.operators.rows import aggregate, union_all
+from wardgate.operators.rows import aggregate, union_all, where_parsed
 from wardgate.sources.change_logs import IS_VALID, NO_OFFSET
 
 
@@ -38,6 +38,36 @@ def offset_findings(entries: DataFrame) -> DataFrame:
     return findings.where("affected_count > 0")
 
 
+def chain_breaks(entries: DataFrame, contract: Contract) -> DataFrame:
+    """The valid entries that cannot follow the previous one of their record, each with its `finding`.
+
+    Where an UPDATE's before image is not the previous after image, `differing_columns` names the cleaned values
+    that differ. Equal texts clean alike, so only those that differ are cleaned.
+    """
+    valid = entries.where(f"{IS_VALID} AND record_id IS NOT NULL").selectExpr(
+        "record_id", "log_offset", "operation", "IF(operation = 'UPDATE', before, NULL) AS before", "after"
+    )
+    previous = Running("max", "struct(log_offset, operation, after)")
+    chained = OrderedRows.of(valid, ["record_id"], ["log_offset"]).with_running(previous=previous).rows
+    differs = {}
+    for field in contract.fields:
+        old, new = f"previous.after.{quoted(field.name)}", f"before.{quoted(field.name)}"
+        differs[field.name] = f"NOT {old} <=> {new} AND NOT {cleaned(old, field)} <=> {cleaned(new, field)}"
+    comparable = "before IS NOT NULL AND previous.after IS NOT NULL AND previous.operation != 'DELETE'"
+    # Of the copies of an entry, only the first follows a lower offset.
+    compared = chained.where("previous.log_offset < log_offset").selectExpr(
+        "*", f"IF({comparable}, nullif({labels_where(differs)}, ''), NULL) AS differing_columns"
+    )
+    finding = """
+        CASE WHEN previous.operation = 'DELETE' THEN IF(operation IN ('UPDATE', 'DELETE'), 'change_after_delete', NULL)
+             WHEN operation = 'INSERT' THEN 'insert_over_live'
+             WHEN differing_columns IS NOT NULL THEN 'image_mismatch' END AS finding"""
+    findings = compared.selectExpr(
+        "log_offset", "record_id", "operation", "previous.log_offset AS previous_offset", finding, "differing_columns"
+    )
+    return where_parsed(findings, "finding IS NOT NULL")
+
+
 def resume_points(checkpoints: DataFrame) -> DataFrame:
     """Where each job and strategy resumes, by its latest save. A torn save means nothing was processed."""
     latest = aggregate(

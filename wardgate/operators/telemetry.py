@@ -1,8 +1,13 @@
 """Reports on job runs. Each takes the table of `sources.telemetry.read_telemetry`."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
+from wardgate.functions.sql import literal
 from wardgate.functions.times import seconds_between
+from wardgate.operators.ordering import OrderedRows, Running
 from wardgate.operators.rows import aggregate, join_lookup
 
 _IS_TIMED = "ended_at > started_at"
@@ -131,3 +136,28 @@ def _add_figures(points: DataFrame, models: DataFrame, **figures: str) -> DataFr
     # Grouped by job_id itself, the aggregate would rely on the join's partitions and forbid splitting them.
     model = f"struct({', '.join(models.columns)}) AS model"
     return aggregate(join_lookup(points, models, ["job_id"]), [model], **figures).selectExpr("model.*", *figures)
+
+
+def freshness(runs: DataFrame, allowed_seconds: Mapping[str, int | None], as_of: datetime) -> DataFrame:
+    """Per source: the gaps between its deliveries, how many were longer than allowed, and whether it is stale.
+
+    A delivery is a time, up to `as_of`, at which a timed run ended. The last gap runs until `as_of`.
+    """
+    now = literal(as_of)
+    deliveries = runs.selectExpr("source_id", f"IF({_IS_TIMED} AND ended_at <= {now}, ended_at, NULL) AS delivered_at")
+    in_order = OrderedRows.of(deliveries.distinct(), ["source_id"], ["delivered_at"])
+    allowances = " ".join(f"WHEN {literal(name)} THEN {literal(seconds)}" for name, seconds in allowed_seconds.items())
+    gaps = in_order.with_running(next_at=Running("min", "delivered_at", "following")).rows.selectExpr(
+        "*",
+        f"bigint(CASE source_id {allowances} WHEN NULL THEN NULL END) AS allowed_seconds",
+        f"{seconds_between('delivered_at', f'coalesce(next_at, {now})')} AS gap",
+    )
+    return aggregate(
+        gaps,
+        ["source_id", "allowed_seconds"],
+        delivery_count="count(delivered_at)",
+        last_delivery_at="max(delivered_at)",
+        longest_gap_seconds="max(gap)",
+        late_gaps="count_if(gap > allowed_seconds)",
+        stale="count(delivered_at) = 0 OR count_if(next_at IS NULL AND gap > allowed_seconds) > 0",
+    )

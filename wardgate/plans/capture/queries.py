@@ -1,13 +1,12 @@
 """Successive runs of the capture jobs, and reports on how far they have come and what they miss."""
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardgate.catalog import Source
 from wardgate.execution import concurrently, scratch_folder, summarize, summary_table
-from wardgate.functions.parsing import as_time
 from wardgate.functions.sql import literal
 from wardgate.jobs.capture import Capture
 from wardgate.jobs.capture_scenarios import COMPARISON_SCHEMA, STRATEGIES, capture_for, compare_strategies
@@ -17,23 +16,21 @@ from wardgate.operators.batching import ascending_slices
 from wardgate.operators.rows import union_all
 from wardgate.operators.versions import changes_missed_by_watermark
 from wardgate.plans.hospital import (
+    ARRIVED_EARLY,
     CATALOG,
     ENCOUNTERS,
-    MIDYEAR,
+    NEW_YEAR,
     READINGS,
     accepted,
     encounter_extracts,
     image_columns,
     month_starts,
 )
-from wardgate.sources.change_logs import trigger_entries, wal_entries_of_all_tables
+from wardgate.sources.change_logs import trigger_entries, wal_entries, wal_entries_of_all_tables
 from wardgate.sources.tables import read_source, read_table
 
-NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 BACKFILL_MONTHS = 25
 
-_ARRIVED_EARLY = f"{as_time('last_updated_at')} < {literal(MIDYEAR)}"
-
 
 def _after_runs(spark: SparkSession, job_id: str, inputs: Iterable[DataFrame]) -> Capture:
     """A job that started from an empty checkpoint and has run once on each input."""
@@ -56,7 +53,7 @@ def timestamp_cdc_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_cdc_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of capturing readings by source time: once at midyear, then twice on the whole table."""
     readings = read_source(spark, data_dir, READINGS)
-    inputs = [readings.where(_ARRIVED_EARLY), readings, readings]
+    inputs = [readings.where(ARRIVED_EARLY), readings, readings]
     return _captured_rows(_after_runs(spark, "job_timestamp_cdc_vitals", inputs))
 
 
@@ -65,7 +62,7 @@ def timestamp_cdc_clinical_sources(spark: SparkSession, data_dir: str) -> DataFr
 
     def logs(job_id: str) -> DataFrame:
         rows = read_source(spark, data_dir, CATALOG.job(job_id).source)
-        return _after_runs(spark, job_id, [rows.where(f"({_ARRIVED_EARLY}) IS NOT FALSE"), rows, rows]).logs()
+        return _after_runs(spark, job_id, [rows.where(f"({ARRIVED_EARLY}) IS NOT FALSE"), rows, rows]).logs()
 
     jobs = ("job_timestamp_cdc_diagnosis", "job_timestamp_cdc_labs", "job_timestamp_cdc_mortality")
     return union_all(concurrently(spark, [partial(logs, job_id) for job_id in jobs])).selectExpr(
@@ -203,3 +200,21 @@ def change_feed_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets at which the trigger log has lost entries or delivered them again."""
     return log_health.offset_findings(trigger_entries(read_table(spark, data_dir, "trigger_log")))
+
+
+def cdc_image_chain_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The write-ahead log entries that do not continue from their record's previous one, which shows lost changes."""
+    log = read_table(spark, data_dir, "wal_entries")
+
+    def breaks(source: Source) -> DataFrame:
+        return log_health.chain_breaks(wal_entries(log, source), source.contract).selectExpr(
+            "log_offset AS log_position",
+            f"{literal(source.source_id)} AS table_name",
+            "record_id",
+            "operation",
+            "previous_offset AS previous_position",
+            "finding",
+            "differing_columns",
+        )
+
+    return union_all(concurrently(spark, [partial(breaks, source) for source in (ENCOUNTERS, READINGS)]))

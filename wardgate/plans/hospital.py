@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardgate.catalog import Source, hospital_catalog
 from wardgate.execution import concurrently, scratch_folder
+from wardgate.functions.parsing import as_time
 from wardgate.functions.sql import fields_of, literal
 from wardgate.operators.changes import logged_states
 from wardgate.operators.rows import union_all
@@ -31,7 +32,9 @@ READINGS = CATALOG.source("simulated_vitals_stream")
 AS_OF = datetime(2026, 2, 1, tzinfo=UTC)
 
 # Where queries divide the data into an earlier and a later part.
+NEW_YEAR = datetime(2026, 1, 1, tzinfo=UTC)
 MIDYEAR = datetime(2025, 7, 1, tzinfo=UTC)
+ARRIVED_EARLY = f"{as_time('last_updated_at')} < {literal(MIDYEAR)}"
 
 
 def month_starts(count: int) -> list[datetime]:

@@ -7,10 +7,12 @@ from wardgate.functions.times import month_start, seconds_between
 from wardgate.jobs.telemetry import FLEET_SUMMARY_SCHEMA, consolidate_telemetry
 from wardgate.operators import telemetry
 from wardgate.operators.quantiles import delay_quantiles
-from wardgate.plans.hospital import READINGS, accepted
+from wardgate.plans.hospital import NEW_YEAR, READINGS, SOURCES, accepted
 from wardgate.sources.tables import table_or_folder
 from wardgate.sources.telemetry import read_telemetry
 
+REAL_TIME_SECONDS = 60
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_telemetry(spark, table_or_folder(spark, data_dir, "job_telemetry"))
@@ -37,6 +39,12 @@ def telemetry_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.daily_trend(_runs(spark, data_dir))
 
 
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each source fell behind its declared frequency, and whether it was stale at New Year."""
+    allowed = {source.source_id: source.allowed_gap_seconds(REAL_TIME_SECONDS) for source in SOURCES}
+    return telemetry.freshness(_runs(spark, data_dir), allowed, NEW_YEAR)
+
+
 def run_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each job's fixed overhead and cost per record, fitted to its runs, for planning capacity."""
     return telemetry.duration_models(_runs(spark, data_dir))
