@@ -2,14 +2,18 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.samples import at, lab, raw, reading, stay, trigger_log, wal
 from tests.support import failing, tuples
 from wardgate.errors import ConfigurationError, MissingColumnError
+from wardgate.execution import shared_folder
+from wardgate.jobs import capture as capture_protocol
+from wardgate.jobs import log_capture
 from wardgate.jobs.capture_scenarios import STRATEGIES, capture_for, compare_strategies
 from wardgate.operators.change_events import table_changes
 from wardgate.plans.hospital import CATALOG, ENCOUNTERS, LABS, READINGS
-from wardgate.sources.change_logs import wal_entries
+from wardgate.sources.change_logs import trigger_entries, wal_entries
 from wardgate.sources.checkpoints import Checkpoint
 from wardgate.sources.formats import JSON_LINES
 from wardgate.sources.tables import read_table
@@ -39,11 +43,11 @@ def test_only_rows_strictly_beyond_the_watermark_are_captured(spark, by_time):
     ]
     log = by_time.run(raw(spark, ENCOUNTERS, later))
     assert emitted(by_time) == [(0, "a"), (1, "west"), (2, "padded"), (3, "no-break")]
-    assert (log.previous_watermark, log.new_watermark, log.rows_read) == (at("2025-03-10"), at("2025-03-12"), 3)
+    assert (at(log.previous_watermark), at(log.new_watermark), log.rows_read) == (at("2025-03-10"), at("2025-03-12"), 3)
 
 
 def test_the_watermark_and_the_saved_position_reach_the_scan(spark, small_data, by_time, capsys):
-    by_time._candidates(by_time.read_input(small_data), at("2025-03-10")).explain("formatted")
+    by_time._candidates(by_time.read_input(small_data).rows, "2025-03-10T00:00:00+00:00").explain("formatted")
     assert "GreaterThanOrEqual(last_updated_at,2025-03-09)" in capsys.readouterr().out
     wal_entries(read_table(spark, small_data, "wal_entries"), READINGS).where("log_offset > 7").explain("formatted")
     assert "GreaterThan(log_position,7)" in capsys.readouterr().out
@@ -66,6 +70,7 @@ def test_an_unreadable_time_fails_a_row_even_without_coercion(spark, out):
 def test_the_watermark_column_is_indispensable(spark, by_time):
     with pytest.raises(MissingColumnError, match="last_updated_at"):
         by_time.run(stays(spark, a=1).drop("last_updated_at"))
+    assert not Path(by_time.folders.root).exists()
 
 
 def test_a_run_that_stops_before_its_checkpoint_loses_and_doubles_nothing(spark, by_time):
@@ -78,14 +83,68 @@ def test_a_run_that_stops_before_its_checkpoint_loses_and_doubles_nothing(spark,
     assert tuples(by_time.logs().select("run_no", "events_emitted")) == [(1, 1), (2, 2)]
 
 
-def test_an_unreadable_checkpoint_means_nothing_was_processed(spark, by_time):
-    by_time.run(stays(spark, a=1))
-    by_time.run(stays(spark, b=2))
+def one_reading(spark, job_id, number):
+    """An input of any strategy that holds only the reading with this number."""
+    row = reading(str(number), source_timestamp=f"2025-03-0{number + 1}")
+    if job_id == "job_trigger_cdc":
+        return trigger_log(spark, [(number, "INSERT", str(number), None, row)])
+    if job_id == "job_log_cdc":
+        return wal(spark, READINGS, [(number, "INSERT", str(number), row)])
+    return raw(spark, READINGS, [row])
+
+
+@pytest.mark.parametrize("job_id", ["job_timestamp_cdc_vitals", "job_trigger_cdc", "job_log_cdc"])
+def test_an_unreadable_checkpoint_resets_the_position_and_loses_no_event(spark, out, job_id):
+    capture = capture_for(spark, CATALOG.job(job_id), out)
+    capture.run(one_reading(spark, job_id, 0))
+    capture.run(one_reading(spark, job_id, 1))
     # A torn save, made up for the test.
-    Path(f"{by_time.folders.checkpoint}.json").write_text('{"run_no": 2, "bat')
-    assert by_time.checkpoint() == Checkpoint()
+    Path(f"{capture.folders.checkpoint}.json").write_text('{"run_no": 2, "bat')
+    assert capture.checkpoint() == Checkpoint(run_no=2, batch_no=2, next_event_offset=2)
+    capture.run(one_reading(spark, job_id, 2))
+    events = capture.events().select("offset", "run_no", "after.event_id")
+    assert tuples(events) == [(0, 1, "0"), (1, 2, "1"), (2, 3, "2")]
+
+
+def test_a_first_run_that_stops_leaves_nothing_published_or_stale(spark, by_time):
+    with failing(capture_protocol, "write_telemetry"):
+        by_time.run(raw(spark, ENCOUNTERS, [stay("a"), stay("bad", age="?")]))
+    assert emitted(by_time) == []
+    by_time.run(stays(spark, a=1))
+    assert emitted(by_time) == [(0, "a")]
+    assert by_time.quarantined().isEmpty()
+
+
+def test_a_run_frees_its_scratch_tables(spark, by_time):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     by_time.run(stays(spark, a=1, b=2))
-    assert emitted(by_time) == [(0, "a"), (1, "b")]
+    assert set(shared.iterdir()) == before
+
+
+def test_trigger_events_are_numbered_across_blocks_gaps_and_floods(spark, out, monkeypatch, many_partitions):
+    monkeypatch.setattr(log_capture, "_BLOCK_OFFSETS", 8)
+    offsets = [number for number in range(60) if number % 7] + [10**15]
+    entries = [(offset, "TRUNCATE" if offset in (8, 9, 47) else "DELETE", "a", None, None) for offset in offsets]
+    capture = capture_for(spark, CATALOG.job("job_trigger_cdc"), out)
+    assert capture.run(trigger_log(spark, entries + entries[::5] + entries[20:21] * 50)).rows_read == len(entries)
+    valid = [offset for offset, operation, *_ in entries if operation == "DELETE"]
+    assert tuples(capture.events().select("offset", "trigger_offset")) == list(enumerate(valid))
+
+
+def test_trigger_images_are_shuffled_once(spark, small_data, out):
+    capture = capture_for(spark, CATALOG.job("job_trigger_cdc"), out)
+    numbered = capture._numbered(trigger_entries(capture.read_input(small_data).rows), 0)
+    assert numbered._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_a_column_that_all_images_lack_is_reported_once_and_fails_no_entry(spark, out):
+    entries = [(0, "INSERT", "a", None, reading("a")), (1, "INSERT", "b", None, reading("b", dbp=None))]
+    log = trigger_log(spark, entries).withColumn("after_row", F.col("after_row").dropFields("spo2"))
+    capture = capture_for(spark, CATALOG.job("job_trigger_cdc"), out)
+    assert [capture.run(log.where(f"trigger_offset <= {seen}")).quarantined for seen in (0, 1)] == [0, 1]
+    assert tuples(capture.quarantined().select("event_id", "errors")) == [("b", "dbp:null_required")]
+    assert tuples(capture.error_report.read().select("column_name", "error_type")) == [("spo2", "missing_column")]
 
 
 def test_after_a_reset_everything_is_emitted_again(spark, by_time):

@@ -16,8 +16,8 @@ from wardgate.streaming.ingest import StreamIngestion
 
 @pytest.fixture
 def wardgate(spark, small_data, out, capsys):
-    def call(*arguments, data=small_data):
-        assert main([*arguments, "--data", data, "--output", out]) == 0
+    def call(*arguments):
+        assert main([*arguments, "--data", small_data, "--output", out]) == 0
         return json.loads(capsys.readouterr().out)
 
     return call
@@ -71,6 +71,7 @@ def test_a_load_can_be_reprocessed_archived_and_rebuilt(out, wardgate):
         "stream job_stream_vitals --scenario burst",
         "monitor simulated_vitals_stream with_stays",
         "upsert-files lab_results {data}/lab_csv_files.parquet 0",
+        "load-files job_load_lab_files {data}/lab_csv_files.parquet",
         "capture job_log_cdc --reset --event-format json",
         "replicate job_trigger_cdc --snapshot",
         "republish encounter_master encounter_refresh",

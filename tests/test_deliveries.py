@@ -14,9 +14,10 @@ from tests.samples import lab, raw, table
 from tests.support import assert_same_rows, duckdb_over, in_order, records, tuples
 from wardgate.functions.parsing import MISSING_TOKENS
 from wardgate.jobs.deliveries import UpsertTable, unpack_files
+from wardgate.jobs.delivery_load import DeliveryLoad
 from wardgate.plans.check_sql import standalone
 from wardgate.plans.deliveries import queries
-from wardgate.plans.hospital import LABS
+from wardgate.plans.hospital import CATALOG, LABS
 from wardgate.plans.streams.queries import stream_lab_files
 from wardgate.sources.deliveries import delivered_records, header_findings
 from wardgate.sources.folders import JobFolders
@@ -40,7 +41,7 @@ def file_of(*rows, without=None):
     return content_of([names, *([row[name] for name in names] for row in rows)])
 
 
-def parse(content):
+def parse(content, columns=COLUMNS):
     """The header, and each record by column as read; None stands for a malformed record."""
     header, *rows = [row for row in csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline="")) if row] or [[]]
 
@@ -48,7 +49,7 @@ def parse(content):
         text = row[header.index(name)] if name in header[: len(row)] else None
         return None if text in MISSING_TOKENS else text
 
-    return header, [None if len(row) > len(header) else {name: value(row, name) for name in COLUMNS} for row in rows]
+    return header, [None if len(row) > len(header) else {name: value(row, name) for name in columns} for row in rows]
 
 
 def deliveries(spark, **contents):
@@ -183,6 +184,43 @@ def test_the_ledger_accounts_for_every_lab_file(spark, medium_data, parsed, chec
     assert tuples(stream_lab_files(spark, medium_data)) == in_order(expected)
 
 
+def test_a_strict_load_refuses_whole_files_and_carries_undeclared_columns(spark, out):
+    header = [*COLUMNS, "Unit", 'a"b', "Unit", "unit"]
+    rows = [[*lab("a").values(), "first", "NA", "second", "ignored"], [*lab("bad", unit="?").values()], ["x"] * 15]
+    refused = {"short": file_of(lab(), without="unit"), "empty": ""}
+    files = deliveries(spark, drifted=content_of([header, *rows]), plain=file_of(lab("b")), **refused)
+    load = DeliveryLoad(spark, CATALOG.job("job_load_lab_files"), out)
+    load.run(files)
+    summary = load.run(files)
+    assert tuples(load.envelopes().select("file_name", "payload.unit", "operation_type", "undeclared")) == [
+        ("drifted", "mmol/L", "SNAPSHOT", [("Unit", "first"), ('a"b', None)]),
+        ("plain", "mmol/L", "SNAPSHOT", []),
+    ]
+    assert tuples(load.refused_files()) == [("empty",), ("short",)]
+    assert Counter(tuples(load.error_report().select("file_name", "error_type"))) == {
+        ("empty", "missing_column"): len(REQUIRED),
+        ("short", "missing_column"): 1,
+        ("drifted", "invalid_unit"): 1,
+    }
+    assert [rows.first().record_no for rows in (load.quarantined(), load.malformed())] == [2, 3]
+    assert [summary[name] for name in ("refused_files", "malformed_records")] == [2, 1]
+    assert summary["undeclared_columns"] == ["Unit", 'a"b']
+
+
+def test_the_strict_load_of_all_lab_files(spark, medium_data, parsed, checked):
+    sent = Counter()
+    for file in pq.read_table(f"{medium_data}/lab_csv_files.parquet").to_pylist():
+        others = sorted(set(parsed[file["file_name"]][0]) - set(COLUMNS))
+        for row in filter(None, parse(file["content"], [*COLUMNS, *others])[1]):
+            fields = "|".join(f"{name}={row[name] or ''}" for name in others) or None
+            sent[file["file_name"], *(row[name] for name in COLUMNS if name != "result_value"), fields] += 1
+    loaded = tuples(queries.strict_load_lab_files(spark, medium_data).drop("result_value"))
+    passed = [name for (name,) in checked.sql("SELECT file_name FROM sent WHERE passes").fetchall()]
+    assert [row[0] for row in loaded] == sorted(name for name in passed if REQUIRED <= set(parsed[name][0]))
+    assert Counter(loaded) <= sent
+    assert any(row[-1] for row in loaded)
+
+
 def test_upserting_all_lab_files(spark, medium_data, checked):
     statement = """
         WITH versions AS (

@@ -1,12 +1,15 @@
 import csv
+import gzip
+import io
 import json
+import random
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tests.samples import at, lab, raw, stay
-from tests.support import failing, tuples
+from tests.support import failing, in_order, tuples
 from wardgate import storage
 from wardgate.catalog import Policy
 from wardgate.errors import MissingColumnError, MissingInputError
@@ -14,8 +17,9 @@ from wardgate.jobs.initial_load import InitialLoad, load_all_sources
 from wardgate.jobs.quarantine import Quarantine
 from wardgate.jobs.yearly_export import YearlyExport
 from wardgate.plans.hospital import CATALOG, ENCOUNTERS, LABS
+from wardgate.sources.csv_tables import CsvTable
 from wardgate.sources.folders import telemetry_folder
-from wardgate.sources.tables import read_source
+from wardgate.sources.tables import read_extract, read_source
 from wardgate.sources.telemetry import read_telemetry
 
 STAY_JOB = CATALOG.job("job_initial_load_encounter")
@@ -62,16 +66,52 @@ def test_an_absent_source_stops_all_loads_before_they_write(spark, tmp_path, out
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
-def test_csv_extracts_are_read_by_header_with_their_line_ends_as_lf(spark, tmp_path, line_end):
+def test_csv_extracts_are_read_by_header_with_their_quoted_line_ends(spark, tmp_path, line_end):
     rows = [lab("a", result_comment='rack B\\12, "urgent"\nsigned\r\nagain '), lab(" b", test_name="Na")]
     with open(tmp_path / "lab_results.csv", "w", newline="", encoding="utf-8-sig") as file:
         writer = csv.DictWriter(file, [*reversed(LABS.contract.columns), "analyser"], lineterminator=line_end)
         writer.writeheader()
         writer.writerows(rows)
-    rows[0]["result_comment"] = rows[0]["result_comment"].replace(line_end, "\n")
     assert tuples(read_source(spark, str(tmp_path), LABS)) == tuples(raw(spark, LABS, rows))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_any_text_survives_in_any_field_and_long_records_are_kept_apart(spark, tmp_path, line_end):
+    draw = random.Random(0)
+    pieces = ["a", "é", " ", ",", '"', "\\", "\n", "\r\n", "#", "x" * 300]
+    records = [
+        ["".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(draw.choice([2, 3, 3, 3, 4]))]
+        for _ in range(8000)
+    ]
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([["a", "b", "c"], *records])
+    table = CsvTable(spark, [str(tmp_path / "t.csv")])
+    assert tuples(table.rows("abc")) == in_order((*record, None)[:3] for record in records if len(record) <= 3)
+    kept_apart = [next(csv.reader(io.StringIO(text, newline=""))) for _, text in tuples(table.malformed())]
+    assert sorted(kept_apart) == sorted(record for record in records if len(record) > 3)
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_a_load_accounts_for_reordered_headers_long_records_and_undeclared_columns(spark, tmp_path, out, single_line):
+    folder, columns = tmp_path / "lab_results.csv", LABS.contract.columns
+    folder.mkdir()
+    # An unquoted comma, made up for the test.
+    lines = [columns, lab("a").values(), lab("long", result_comment="hemolysed, repeat").values()]
+    (folder / "first [1].csv").write_text("".join(",".join(value or "" for value in line) + "\n" for line in lines))
+    lines = [["analyser", *reversed(columns)], ["X1", *(value or "" for value in reversed(lab("b").values()))]]
+    (folder / "second.csv.gz").write_bytes(gzip.compress("\r\n".join(map(",".join, lines)).encode()))
+    (folder / "empty.csv").touch()
+    extract = read_extract(spark, str(tmp_path), replace(LABS, single_line_csv=single_line))
+    assert extract.rows.count() == 2
+    assert tuples(extract.rows) == tuples(raw(spark, LABS, [lab("a"), lab("b")]))
+    load = InitialLoad(spark, LAB_JOB, out)
+    summary = load.run(extract)
+    assert (summary["records_ingested"], summary["malformed_records"]) == (2, 1)
+    assert summary["undeclared_columns"] == ["analyser"]
+    assert "hemolysed, repeat,2025-03-01T11:00:00+00:00" in load.malformed().first().record_text
+    assert load.run(extract.rows.limit(0))["records_total_input"] == load.malformed().count() == 0
+
+
 @pytest.fixture
 def lab_load(spark, out):
     rows = [lab("fine"), lab("curable", unit=" mmol/L"), lab("worse", unit=" mmol/L", result_timestamp="?")]
@@ -96,6 +136,16 @@ def test_reprocessing_releases_a_row_once(spark, out, lab_load):
     assert_only_the_curable_row_was_released(lab_load)
 
 
+def test_exporting_and_reprocessing_again_releases_only_what_is_new(spark, out):
+    rows = [lab("twice", unit=" mmol/L")] * 2
+    for extract in (rows, rows, [*rows, lab("new", unit=" mmol/L")]):
+        quarantine = Quarantine(spark, LAB_JOB, out)
+        quarantine.export(raw(spark, LABS, extract))
+        assert quarantine.reprocess().count() == len(extract)
+    released = InitialLoad(spark, LAB_JOB, out).envelopes().select("payload.lab_result_id")
+    assert tuples(released) == [("new",), ("twice",), ("twice",)]
+
+
 def test_interrupted_reprocessing_is_completed(spark, out, lab_load):
     with failing(storage, "write_document"):
         Quarantine(spark, LAB_JOB, out).reprocess()

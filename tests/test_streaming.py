@@ -1,10 +1,15 @@
+from dataclasses import replace
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from tests.samples import at, raw, reading
 from tests.support import by_sql, tuples
 from wardgate.errors import ConfigurationError
+from wardgate.execution import shared_folder
+from wardgate.jobs.capture_scenarios import capture_for
+from wardgate.jobs.every_mode import ingest_in_every_mode
 from wardgate.plans.hospital import CATALOG, READINGS
 from wardgate.plans.streams import queries
 from wardgate.sources.folders import JobFolders, telemetry_folder
@@ -12,7 +17,7 @@ from wardgate.sources.formats import CSV
 from wardgate.sources.telemetry import read_telemetry
 from wardgate.streaming.deduplication import FirstArrivals
 from wardgate.streaming.feeds import Replay, source_feed
-from wardgate.streaming.ingest import StreamIngestion
+from wardgate.streaming.ingest import StreamIngestion, run_scenarios
 from wardgate.streaming.monitoring import HourlyQuality, MonitoringSessions
 
 JOB = CATALOG.job("job_stream_vitals")
@@ -45,35 +50,89 @@ def drain_with_crash(job, feed):
 
 
 def test_ingestion_survives_a_crash_and_an_idle_restart(spark, out, send):
-    job = StreamIngestion(spark, JOB, out, at("2025-03-01T10:01:00"))
+    job = StreamIngestion(spark, JOB, out, ingested_at=at("2025-03-01T10:01:00"))
     drain_with_crash(job, send(reading("a"), reading("a"), reading("bad", spo2="?")))
     feed = send(reading("late", source_timestamp="2025-03-01T09:59:30Z"))
-    job.run(feed, "steady")
-    summary = job.run(feed, "burst")
+    summary, idle = job.run(feed), job.run(feed)
     assert tuples(job.envelopes.read().select("payload.event_id")) == [("a",), ("a",), ("late",)]
     assert tuples(job.quarantine.read().select("event_id", "errors")) == [("bad", "spo2:null_required")]
     assert tuples(job.progress().select("batch_id", "records_ingested", "records_failed")) == [(0, 2, 1), (1, 1, 0)]
     figures = ("records_total_input", "ingestion_latency_seconds", "processing_lag_seconds")
-    assert [summary[name] for name in figures] == [4, 70, 60]
-    assert tuples(read_telemetry(spark, telemetry_folder(out)).select("records_ingested")) == [(3,)]
+    assert [[run[name] for name in figures] for run in (summary, idle)] == [[4, 70, 60], [0, 0, 0]]
+    assert tuples(read_telemetry(spark, telemetry_folder(out)).select("records_ingested")) == [(0,), (3,)]
+
+
+def test_steady_and_burst_are_separate_jobs(spark, out, send):
+    send(reading("a"))
+    feed = replace(send(reading("b")), batch_bytes=1)
+    runs = [(job.envelopes.batch_ids(), run["records_ingested"]) for job, run in run_scenarios(spark, JOB, feed, out)]
+    assert runs == [([0, 1], 2), ([0], 2)]
+    assert tuples(read_telemetry(spark, telemetry_folder(out)).select("job_id", "records_ingested")) == [
+        ("job_stream_vitals_burst", 2),
+        ("job_stream_vitals_steady", 2),
+    ]
 
 
-def test_unknown_scenarios_are_refused(spark, out, send):
+def test_unknown_scenarios_are_refused(spark, out):
     with pytest.raises(ConfigurationError, match="steady, burst"):
-        StreamIngestion(spark, JOB, out).run(send(reading()), "trickle")
+        StreamIngestion(spark, JOB, out, "trickle")
     assert not Path(out).exists()
 
 
-def test_a_csv_table_can_be_streamed(spark, tmp_path, out):
-    CSV.write(raw(spark, READINGS, [reading("a"), reading("b", dbp="NULL")]), f"{tmp_path}/{READINGS.source_id}.csv")
-    summary = StreamIngestion(spark, JOB, out).run(source_feed(spark, str(tmp_path), READINGS), "burst")
-    assert (summary["records_ingested"], summary["records_quarantined"]) == (1, 1)
-
-
-def test_a_replay_makes_several_micro_batches(spark, out):
+def test_a_csv_table_is_streamed_and_captured_with_its_long_records_set_aside(spark, tmp_path, out):
+    folder = tmp_path / f"{READINGS.source_id}.csv"
+    CSV.write(raw(spark, READINGS, [reading("a"), reading("b", dbp="NULL")]), str(folder))
+    # A record with a field too many, made up for the test.
+    lines = [["bed", *reading()], ["7", *reading("c").values()], ["7", "8", *reading("d").values()]]
+    (folder / "more.csv").write_text("\n".join(map(",".join, lines)))
+    summary = StreamIngestion(spark, JOB, out, "burst").run(source_feed(spark, str(tmp_path), READINGS))
+    assert [summary[name] for name in ("records_ingested", "records_quarantined", "malformed_records")] == [2, 1, 1]
+    assert summary["undeclared_columns"] == ["bed"]
+    log = capture_for(spark, CATALOG.job("job_timestamp_cdc_vitals"), out).run_on(str(tmp_path))
+    assert (log.events_emitted, log.quarantined, log.malformed_records) == (2, 1, 1)
+
+
+def test_a_replay_makes_bounded_micro_batches_without_copying_the_table(spark, out, send):
+    for first in (0, 100, 200):
+        feed = send(*(reading(str(number)) for number in range(first, first + 100)))
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
     job = StreamIngestion(spark, JOB, out)
-    Replay(raw(spark, READINGS, [reading(str(number)) for number in range(30)]).coalesce(1)).run_with_restart(job.drain)
-    assert tuples(job.progress().select("batch_id", "records_ingested")) == [(0, 10), (1, 10), (2, 10)]
+    Replay(replace(feed, batch_bytes=sum(size for _, size in feed.files()) // 4 + 1)).run_with_restart(job.drain)
+    assert [45 < count < 105 for (count,) in tuples(job.progress().select("records_ingested"))] == [True] * 4
+    assert tuples(job.envelopes.read().selectExpr("int(payload.event_id)")) == [(number,) for number in range(300)]
+    assert not any(file for folder in set(shared.iterdir()) - before for file in folder.rglob("*.parquet"))
+
+
+def test_every_mode_takes_the_same_rows_of_an_input_without_a_required_column(spark, out):
+    rows = raw(spark, READINGS, [reading(str(number)) for number in range(20)] + [reading(dbp="?")]).drop("spo2")
+    outcomes = ingest_in_every_mode(rows, READINGS, out)
+    assert [list(outcome.values())[1:] for outcome in outcomes] == [["completed", 20, 1, 1]] * 3
+
+
+@pytest.mark.parametrize("time", ["9999-12-31T23:59:59-05:00", "0001-01-01T00:00:00Z", "0001-01-01T00:00:00+05:00"])
+def test_every_mode_survives_an_extreme_time(spark, out, time):
+    rows = raw(spark, READINGS, [reading(source_timestamp=time)])
+    assert [outcome["records_ingested"] for outcome in ingest_in_every_mode(rows, READINGS, out)] == [1, 1, 1]
+    capture = capture_for(spark, CATALOG.job("job_timestamp_cdc_vitals"), out, f"{READINGS.source_id}_timestamp_cdc")
+    assert capture.run(rows).rows_read == 0
+    assert capture.logs().where(f"new_watermark = TIMESTAMP '{time}'").count() == 2
+
+
+def test_a_one_day_batch_opens_only_that_days_few_index_files(spark, out, send):
+    job = FirstArrivals(spark, READINGS, JobFolders(out, "once"), compact_after=2)
+    for number in range(4):
+        feed = send(reading(str(number)), reading("elsewhere", source_timestamp=f"2024-01-0{number + 1}"))
+    job.drain(replace(feed, batch_bytes=1))
+    day = (at("2025-03-01") - at("1970-01-01")).days
+    (needed,) = [Path(urlparse(file).path) for file in job.index.read([day]).inputFiles()]
+    # Damage, made up for the test, on which opening any other index file would fail.
+    for file in set(Path(job.folders.table).rglob("*.parquet")) - {needed}:
+        file.write_text("unreadable")
+    job.drain(send(reading("0"), reading("3"), reading("new")))
+    assert tuples(job.delivered.read([4]).select("event_id")) == [("new",)]
+    with pytest.raises(ConfigurationError, match="another length"):
+        FirstArrivals(spark, READINGS, job.folders, period_days=7)
 
 
 def test_delivered_trace_ids_are_remembered_across_a_crash(spark, out, send):

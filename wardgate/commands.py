@@ -16,6 +16,7 @@ from wardgate.full_run import PHASES, FullRun
 from wardgate.jobs import archive_upkeep, profiling
 from wardgate.jobs.capture_scenarios import STRATEGIES, capture_for, compare_strategies
 from wardgate.jobs.deliveries import UpsertTable
+from wardgate.jobs.delivery_load import DeliveryLoad
 from wardgate.jobs.initial_load import InitialLoad, load_all_sources
 from wardgate.jobs.quarantine import Quarantine
 from wardgate.jobs.replica import Replica
@@ -31,12 +32,12 @@ from wardgate.sources.change_logs import trigger_entries, wal_entries
 from wardgate.sources.deliveries import read_deliveries
 from wardgate.sources.folders import JobFolders, telemetry_folder
 from wardgate.sources.formats import CSV, JSON_LINES, PARQUET
-from wardgate.sources.tables import read_source, read_sources, read_table
+from wardgate.sources.tables import read_extract, read_source, read_sources, read_table
 from wardgate.sources.telemetry import read_telemetry
 from wardgate.streaming.deduplication import FirstArrivals
 from wardgate.streaming.feeds import delivery_feed, source_feed
 from wardgate.streaming.file_intake import FileIntake
-from wardgate.streaming.ingest import StreamIngestion
+from wardgate.streaming.ingest import run_scenarios
 from wardgate.streaming.monitoring import HourlyQuality, MonitoringSessions, StayEnrichment
 
 FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": CSV}
@@ -94,6 +95,7 @@ def utc_time(text: str) -> datetime:
 _JOB = argument("job", help="id of a job in the catalog")
 _SOURCE = argument("source", help="id of a source in the catalog")
 _SNAPSHOT = argument("--snapshot", action="store_true", help="then store the whole merged table as plain Parquet")
+_FILES = argument("files", help="folder of CSV files, or .parquet table of them")
 _ARCHIVE = argument("archive", help="folder of JSON-lines files, or .parquet table of their lines")
 
 
@@ -133,7 +135,15 @@ def load(site: Site, args: Namespace) -> Any:
     if args.job is None:
         return load_all_sources(site.spark, site.catalog, site.data_dir, site.output_root, **options)
     job = site.catalog.job(args.job, JobKind.INITIAL_LOAD)
-    return InitialLoad(site.spark, job, site.output_root).run(site.raw(job.input_table), **options)
+    extract = read_extract(site.spark, site.data_dir, job.source)
+    return InitialLoad(site.spark, job, site.output_root).run(extract, **options)
+
+
+@command(_JOB, _FILES)
+def load_files(site: Site, args: Namespace) -> Any:
+    """Load CSV files with all their columns, and refuse those that lack a required one."""
+    job = site.catalog.job(args.job, JobKind.INITIAL_LOAD)
+    return DeliveryLoad(site.spark, job, site.output_root).run(read_deliveries(site.spark, args.files))
 
 
 @command(_JOB)
@@ -151,12 +161,15 @@ def export(site: Site, args: Namespace) -> Any:
     return {"years": job.output.batch_ids()}
 
 
-@command(_JOB, argument("--scenario", choices=[scenario.value for scenario in Scenario], default="steady"))
+@command(
+    _JOB,
+    argument("--scenario", nargs="+", choices=list(map(str, Scenario)), default=["steady"], help="each is its own job"),
+)
 def stream(site: Site, args: Namespace) -> Any:
     """Ingest the files that have arrived in a source's table since the last call."""
     job = site.catalog.job(args.job, JobKind.STREAM)
     feed = source_feed(site.spark, site.data_dir, job.source)
-    return StreamIngestion(site.spark, job, site.output_root).run(feed, args.scenario)
+    return [summary for _, summary in run_scenarios(site.spark, job, feed, site.output_root, args.scenario)]
 
 
 @command(
@@ -189,7 +202,7 @@ def take_in_files(site: Site, args: Namespace) -> Any:
 
 @command(
     _SOURCE,
-    argument("files", help="folder of CSV files, or .parquet table of them"),
+    _FILES,
     argument("batch_id", type=int, help="counts up from 0; a repeated batch is ignored"),
     _SNAPSHOT,
 )
@@ -214,7 +227,7 @@ def capture(site: Site, args: Namespace) -> Any:
     job = capture_for(site.spark, site.catalog.job(args.job), site.output_root, event_format=FORMATS[args.event_format])
     if args.reset:
         job.reset()
-    return asdict(job.run(job.read_input(site.data_dir)))
+    return asdict(job.run_on(site.data_dir))
 
 
 @command()

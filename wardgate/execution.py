@@ -10,7 +10,7 @@ from datetime import UTC, datetime
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate import storage
@@ -108,7 +108,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 
 
 def summarize(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
-    """Evaluate SQL aggregates over all rows in one pass. Times come back in UTC."""
+    """Evaluate SQL aggregates over all rows in one pass.
+
+    Times come back in UTC. Take times from the data as numbers or text, since Python lacks the years 0 and 10000.
+    """
     (summary,) = rows.selectExpr(*(f"{sql} AS {name}" for name, sql in aggregates.items())).collect()
     return {
         name: value.astimezone(UTC) if isinstance(value, datetime) else value
@@ -116,6 +119,12 @@ def summarize(rows: DataFrame, **aggregates: str) -> dict[str, Any]:
     }
 
 
+def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """The same rows, and SQL aggregates over them that the first action on them evaluates on its way."""
+    observation = Observation()
+    return rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), observation
+
+
 def summary_table(spark: SparkSession, summaries: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A table of a few job summaries; fields that `schema` does not name are left out."""
     document = F.lit(storage.to_json(list(summaries)))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from wardgate import storage
-from wardgate.catalog import Catalog, Job, JobKind, Scenario
+from wardgate.catalog import Catalog, Job, JobKind
 from wardgate.catalog.model import look_up
 from wardgate.execution import concurrently
 from wardgate.jobs.capture_scenarios import STRATEGIES, capture_for
@@ -85,7 +85,7 @@ class FullRun:
         tallies = []
         for job in self.catalog.regular_jobs(JobKind.STREAM):
             feed = source_feed(self.spark, self.data_dir, job.source)
-            summary = StreamIngestion(self.spark, job, self.output_root).run(feed, Scenario.STEADY)
+            summary = StreamIngestion(self.spark, job, self.output_root).run(feed)
             tallies.append(_tally("stream", summary))
         return tallies
 
@@ -95,7 +95,7 @@ class FullRun:
 
     def _capture_with(self, job: Job) -> Tally:
         capture = capture_for(self.spark, job, self.output_root)
-        log = capture.run(capture.read_input(self.data_dir), delivery_id=self.run_id)
+        log = capture.run_on(self.data_dir, delivery_id=self.run_id)
         return Tally(job.kind.value, job.source.source_id, log.rows_read, log.events_emitted, log.quarantined)
 
     def _telemetry(self) -> list[Tally]:

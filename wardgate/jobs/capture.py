@@ -1,5 +1,6 @@
 """The run protocol that all change capture strategies share."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
@@ -10,15 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Job
-from wardgate.execution import concurrently
+from wardgate.execution import short_lived_scratch, summarize
 from wardgate.operators.change_events import change_events
+from wardgate.operators.validation import require_columns
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.change_logs import NO_OFFSET
 from wardgate.sources.checkpoints import Checkpoint
+from wardgate.sources.error_reports import MissingColumnReport
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV, JSON_DOCUMENTS, PARQUET, FileFormat
+from wardgate.sources.tables import Extract
 from wardgate.sources.telemetry import RunMetrics, job_identity, write_telemetry
 
+logger = logging.getLogger(__name__)
+
 CAPTURE_LOG_SCHEMA = """
     job_id string, strategy string, source_id string, run_no int, previous_offset bigint, new_offset bigint,
     previous_watermark timestamp, new_watermark timestamp, rows_read bigint, inserts bigint, updates bigint,
@@ -27,29 +33,27 @@ CAPTURE_LOG_SCHEMA = """
 
 @dataclass(frozen=True)
 class CaptureLog:
-    """What one run found. The defaults describe a run without new input."""
+    """What one run found. The defaults describe a run without new input. Watermarks are ISO text."""
 
     run_no: int
     previous_offset: int
     new_offset: int
-    previous_watermark: datetime | None
-    new_watermark: datetime | None
+    previous_watermark: str | None
+    new_watermark: str | None
     rows_read: int = 0
     inserts: int = 0
     updates: int = 0
     deletes: int = 0
     events_emitted: int = 0
     quarantined: int = 0
+    malformed_records: int = 0
     last_txn_id: str | None = None
     ingestion_latency_seconds: float = 0.0
     processing_lag_seconds: float = 0.0
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> Self:
-        values = {name: document[name] for name in cls.__dataclass_fields__}
-        for name in ("previous_watermark", "new_watermark"):
-            values[name] = values[name] and datetime.fromisoformat(values[name])
-        return cls(**values)
+        return cls(**{name: value for name, value in document.items() if name in cls.__dataclass_fields__})
 
     @property
     def metrics(self) -> RunMetrics:
@@ -84,6 +88,8 @@ class Capture(ABC):
     A run writes its events and failed rows as the batch after the checkpoint's, then its log, and saves
     the checkpoint last. That save publishes the batch. A run that stops earlier has published nothing,
     and the next one writes the same batch again.
+
+    If the checkpoint is lost, all input is read again, but no event is: numbering goes on from the stored batches.
     """
 
     def __init__(
@@ -102,6 +108,7 @@ class Capture(ABC):
         self._checkpoint_path = f"{self.folders.checkpoint}.json"
         self._events = BatchOutput(spark, self.folders.events, f"{self._event_schema}, run_no int", event_format)
         self._quarantine = BatchOutput(spark, self.folders.quarantine, self._quarantine_schema, CSV)
+        self.error_report = MissingColumnReport(spark, self.source.contract, self.folders)
 
     @property
     @abstractmethod
@@ -109,9 +116,13 @@ class Capture(ABC):
         """A bigint expression over the input that ascends in the order in which this strategy consumes it."""
 
     @abstractmethod
-    def read_input(self, data_dir: str) -> DataFrame:
+    def read_input(self, data_dir: str) -> Extract:
         """The job's input table in a data folder."""
 
+    @property
+    @abstractmethod
+    def _order_column(self) -> str: ...
+
     @property
     @abstractmethod
     def _event_schema(self) -> str: ...
@@ -121,21 +132,26 @@ class Capture(ABC):
     def _quarantine_schema(self) -> str: ...
 
     @abstractmethod
-    def _capture(self, table: DataFrame, run: Run) -> dict[str, Any]:
+    def _capture(self, extract: Extract, run: Run) -> dict[str, Any]:
         """Write the run's batch if there is new input, and return the fields of its log that changed."""
 
-    def run(self, table: DataFrame, delivery_id: str | None = None) -> CaptureLog:
+    def run(self, table: DataFrame | Extract, delivery_id: str | None = None) -> CaptureLog:
         """Capture what is new in `table`.
 
         If the last run had the same `delivery_id`, nothing is done and that run's log is returned.
         """
-        checkpoint = self.checkpoint()
+        extract, checkpoint = Extract.of(table), self.checkpoint()
         if delivery_id is not None and delivery_id == checkpoint.delivery_id:
             return CaptureLog.from_document(storage.read_document(self.spark, self._log_path(checkpoint.run_no)))
+        require_columns(extract.rows, self.source, [self._order_column])
+        if Checkpoint.load(self.spark, self._checkpoint_path) is None:
+            # Otherwise the batch of a run that stops could later be taken for a published one.
+            checkpoint.save(self.spark, self._checkpoint_path)
         run = Run(checkpoint, datetime.now(UTC))
         offset, watermark = checkpoint.last_offset, checkpoint.last_watermark
-        log = replace(CaptureLog(run.run_no, offset, offset, watermark, watermark), **self._capture(table, run))
-        self._report(log, run.captured_at)
+        with short_lived_scratch(self.spark):
+            log = replace(CaptureLog(run.run_no, offset, offset, watermark, watermark), **self._capture(extract, run))
+        self._report(log, extract, run.captured_at)
         Checkpoint(
             run_no=run.run_no,
             batch_no=run.batch_no if log.rows_read else checkpoint.batch_no,
@@ -146,8 +162,11 @@ class Capture(ABC):
         ).save(self.spark, self._checkpoint_path)
         return log
 
+    def run_on(self, data_dir: str, delivery_id: str | None = None) -> CaptureLog:
+        return self.run(self.read_input(data_dir), delivery_id)
+
     def checkpoint(self) -> Checkpoint:
-        return Checkpoint.load(self.spark, self._checkpoint_path)
+        return Checkpoint.load(self.spark, self._checkpoint_path) or self._recovered_checkpoint()
 
     def reset(self) -> None:
         """Have the next run read all input again. Its events are appended to those already published."""
@@ -164,35 +183,38 @@ class Capture(ABC):
         logs = JSON_DOCUMENTS.read_if_present(self.spark, self.folders.run_log, CAPTURE_LOG_SCHEMA)
         return logs.where(f"run_no <= {self.checkpoint().run_no}")
 
-    def _published(self, output: BatchOutput) -> DataFrame:
-        return output.read(list(range(1, self.checkpoint().batch_no + 1))).drop("batch_id")
+    def _recovered_checkpoint(self) -> Checkpoint:
+        """Nothing counts as read, and every committed batch of events as published."""
+        batch_no = max(self._events.batch_ids(), default=0)
+        logged_runs = storage.count_matches(self.spark, f"{self.folders.run_log}/run-*.json")
+        if not batch_no:
+            return Checkpoint(run_no=logged_runs)
+        logger.warning("Checkpoint %s is absent or unreadable; all input will be read again", self._checkpoint_path)
+        stored = summarize(self._events.read(), events="count(*)", run_no="coalesce(max(run_no), 0)")
+        return Checkpoint(max(logged_runs, stored["run_no"]), batch_no, stored["events"])
 
-    def _write_batch(
-        self,
-        run: Run,
-        changes: Callable[[], DataFrame],
-        quarantined: DataFrame,
-        *further_writes: Callable[[], None],
-    ) -> None:
-        """Write a run's outputs side by side. `changes` is deferred because numbering them is an action."""
-
-        def write_events() -> None:
-            events = change_events(changes(), self.source, run.captured_at)
-            self._events.replace(run.batch_no, events.selectExpr("*", f"{run.run_no} AS run_no"))
+    def _published(self, output: BatchOutput) -> DataFrame:
+        last = self.checkpoint().batch_no
+        return output.read([batch_id for batch_id in output.batch_ids() if batch_id <= last]).drop("batch_id")
 
-        def write_quarantine() -> None:
-            self._quarantine.replace(run.batch_no, quarantined)
+    def _write_events(self, run: Run, changes: DataFrame) -> None:
+        events = change_events(changes, self.source, run.captured_at)
+        self._events.replace(run.batch_no, events.selectExpr("*", f"{run.run_no} AS run_no"))
 
-        concurrently(self.spark, [write_events, write_quarantine, *further_writes])
+    def _write_if_any(self, output: BatchOutput, run: Run, count: int, rows: Callable[[], DataFrame]) -> None:
+        """Spare a side output an empty batch, unless that has to replace what a stopped run left."""
+        if count or output.has(run.batch_no):
+            output.replace(run.batch_no, rows())
 
     def _log_path(self, run_no: int) -> str:
         return f"{self.folders.run_log}/run-{run_no:09d}.json"
 
-    def _report(self, log: CaptureLog, started_at: datetime) -> None:
+    def _report(self, log: CaptureLog, extract: Extract, started_at: datetime) -> None:
         document = {
             **job_identity(self.job),
             "strategy": self.job.kind,
             **asdict(log),
+            "undeclared_columns": list(extract.undeclared_columns),
             "finished_at": datetime.now(UTC),
         }
         storage.write_document(self.spark, self._log_path(log.run_no), document)

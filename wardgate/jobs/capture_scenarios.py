@@ -48,7 +48,7 @@ def compare_strategies(
     """
     trials = []
     for job in jobs:
-        table = capture_for(spark, job, output_root).read_input(data_dir)
+        table = capture_for(spark, job, output_root).read_input(data_dir).rows
         for scenario, slices in ((Scenario.STEADY, steady_slices), (Scenario.BURST, 1)):
             capture = capture_for(spark, job, output_root, f"{job.job_id}_{scenario}")
             trials.append(partial(_run_scenario, capture, table, scenario, slices))

@@ -1,6 +1,6 @@
 """The initial load of a full extract."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any
@@ -9,20 +9,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Catalog, Job, JobKind, Policy
-from wardgate.errors import MissingColumnError
-from wardgate.execution import concurrently, spread, summarize
+from wardgate.execution import cached, concurrently, empty_table, observed, spread
 from wardgate.operators.envelopes import wrap, wrapped_schema
-from wardgate.operators.validation import ERROR_REPORT_SCHEMA, IS_ACCEPTED, IS_FAILED, Validated, validate
+from wardgate.operators.rows import where_parsed
+from wardgate.operators.validation import (
+    ERROR_REPORT_SCHEMA,
+    IS_ACCEPTED,
+    IS_FAILED,
+    Validated,
+    require_columns,
+    validate,
+)
+from wardgate.sources.csv_tables import MALFORMED_RECORD_SCHEMA
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV, JSON_LINES
 from wardgate.sources.schemas import failed_schema
-from wardgate.sources.tables import read_source
+from wardgate.sources.tables import Extract, read_extract
 from wardgate.sources.telemetry import RunMetrics, job_identity, staleness, write_telemetry
 
 
 @dataclass(frozen=True)
 class InitialLoad:
-    """Validates an extract once and writes envelopes, failed rows, an error report and the run's figures.
+    """Validates an extract and writes envelopes, failed rows, an error report and the run's figures.
 
     A rerun replaces all of these.
     """
@@ -35,27 +43,36 @@ class InitialLoad:
     def folders(self) -> JobFolders:
         return JobFolders(self.output_root, self.job.job_id)
 
-    def run(self, raw: DataFrame, ingested_at: datetime | None = None, strict: bool = False) -> dict[str, Any]:
+    def run(
+        self, given: DataFrame | Extract, ingested_at: datetime | None = None, strict: bool = False
+    ) -> dict[str, Any]:
         """Load the extract and return its summary. If `strict`, a missing required column fails the load."""
         started_at = datetime.now(UTC)
-        ingested_at = ingested_at or started_at
-        verdicts = validate(spread(raw), self.job.source.contract)
-        if strict and verdicts.missing_columns:
-            raise MissingColumnError(f"{self.job.source.source_id} lacks {', '.join(verdicts.missing_columns)}")
-        with verdicts.cached() as validated:
-            figures = self._measure(validated, ingested_at)
-            self._write_outputs(validated, ingested_at)
-        return self._report(figures, started_at)
+        extract, source = Extract.of(given), self.job.source
+        if strict:
+            require_columns(extract.rows, source, source.contract.required_columns)
+        validated = validate(spread(extract.rows), source.contract)
+        writes = [
+            partial(self._write_envelopes, validated, ingested_at or started_at),
+            partial(self._write_failures, validated),
+            partial(self._write_malformed, extract.malformed),
+        ]
+        figures, _, malformed = concurrently(self.spark, writes)
+        left_out = {"malformed_records": malformed, "undeclared_columns": list(extract.undeclared_columns)}
+        return report_load(self.spark, self.job, self.folders, {**figures, **left_out}, started_at)
 
     def envelopes(self) -> DataFrame:
         schema = wrapped_schema(self.job.source)
         return JSON_LINES.read(self.spark, self.folders.accepted, schema, recursiveFileLookup="true")
 
     def quarantined(self) -> DataFrame:
-        return CSV.read(self.spark, self.folders.quarantine, failed_schema(self.job.source.contract))
+        return CSV.read_if_present(self.spark, self.folders.quarantine, failed_schema(self.job.source.contract))
 
     def rejected(self) -> DataFrame:
-        return CSV.read(self.spark, self.folders.rejected, failed_schema(self.job.source.contract))
+        return CSV.read_if_present(self.spark, self.folders.rejected, failed_schema(self.job.source.contract))
+
+    def malformed(self) -> DataFrame:
+        return CSV.read_if_present(self.spark, self.folders.set_aside, MALFORMED_RECORD_SCHEMA)
 
     def error_report(self) -> DataFrame:
         return CSV.read(self.spark, self.folders.error_report, ERROR_REPORT_SCHEMA)
@@ -64,49 +81,72 @@ class InitialLoad:
     def _rejects(self) -> bool:
         return self.job.source.contract.policy is Policy.REJECT
 
-    def _measure(self, validated: Validated, ingested_at: datetime) -> dict[str, Any]:
-        source_time = f"IF({IS_ACCEPTED}, {validated.time_value(self.job.source.watermark_column)}, NULL)"
-        failed = f"count_if({IS_FAILED})"
-        return summarize(
-            validated.rows.selectExpr("_error_count", f"{source_time} AS source_time"),
+    def _write_envelopes(self, validated: Validated, ingested_at: datetime) -> dict[str, Any]:
+        """Write the accepted rows, and count all rows on their way there."""
+        source, failed = self.job.source, f"count_if({IS_FAILED})"
+        source_time = f"IF({IS_ACCEPTED}, {validated.time_value(source.watermark_column)}, NULL)"
+        rows, figures = observed(
+            validated.rows.selectExpr("* EXCEPT (_raw)", f"{source_time} AS _source_time"),
             records_total_input="count(*)",
             records_ingested=f"count_if({IS_ACCEPTED})",
             records_quarantined="0" if self._rejects else failed,
             records_rejected=failed if self._rejects else "0",
             records_failed=failed,
             error_count=f"coalesce(sum(_error_count), 0) + {len(validated.missing_columns)}",
-            **staleness("source_time", ingested_at),
-        )
-
-    def _write_outputs(self, validated: Validated, ingested_at: datetime) -> None:
-        source, folders = self.job.source, self.folders
-        failed = validated.failed()
-        outputs = [
-            (JSON_LINES, wrap(validated.accepted(), source, "SNAPSHOT", ingested_at), folders.accepted),
-            (CSV, failed.limit(0) if self._rejects else failed, folders.quarantine),
-            (CSV, failed if self._rejects else failed.limit(0), folders.rejected),
-            (CSV, validated.error_report(*source.key_columns), folders.error_report),
-        ]
-        concurrently(self.spark, [partial(form.write, rows, path, "overwrite") for form, rows, path in outputs])
-
-    def _report(self, figures: dict[str, Any], started_at: datetime) -> dict[str, Any]:
-        metrics = RunMetrics(
-            figures["records_total_input"],
-            figures["records_ingested"],
-            figures["records_failed"],
-            figures["ingestion_latency_seconds"],
-            figures["processing_lag_seconds"],
+            **staleness("_source_time", ingested_at),
         )
-        write_telemetry(self.spark, self.job, self.folders, metrics, started_at)
-        summary = {
-            **job_identity(self.job),
-            "source_type": self.job.source.source_type,
-            "change_capture_mode": self.job.source.change_capture_mode,
-            **figures,
-            "finished_at": datetime.now(UTC),
-        }
-        storage.write_document(self.spark, self.folders.summary, summary)
-        return summary
+        envelopes = wrap(replace(validated, rows=rows).accepted(), source, "SNAPSHOT", ingested_at)
+        JSON_LINES.write(envelopes, self.folders.accepted, "overwrite")
+        return figures.get
+
+    def _write_failures(self, validated: Validated) -> None:
+        """Only the failed rows are cached, for the two outputs that they make."""
+        used, unused = self.folders.quarantine, self.folders.rejected
+        if self._rejects:
+            used, unused = unused, used
+        self._empty_if_present(unused, failed_schema(self.job.source.contract))
+        with cached(where_parsed(validated.rows, IS_FAILED)) as rows:
+            failures, key = replace(validated, rows=rows), self.job.source.key_columns
+            writes = [
+                lambda: CSV.write(failures.failed(), used, "overwrite"),
+                lambda: CSV.write(failures.error_report(*key), self.folders.error_report, "overwrite"),
+            ]
+            concurrently(self.spark, writes)
+
+    def _write_malformed(self, records: DataFrame | None) -> int:
+        if records is None:
+            self._empty_if_present(self.folders.set_aside, MALFORMED_RECORD_SCHEMA)
+            return 0
+        CSV.write(records, self.folders.set_aside, "overwrite")
+        return self.malformed().count()
+
+    def _empty_if_present(self, path: str, schema: str) -> None:
+        """Leave nothing stale in an output that an earlier run had and this one has not."""
+        if storage.exists(self.spark, path):
+            CSV.write(empty_table(self.spark, schema), path, "overwrite")
+
+
+def report_load(
+    spark: SparkSession, job: Job, folders: JobFolders, figures: dict[str, Any], started_at: datetime
+) -> dict[str, Any]:
+    """Write a load's telemetry, then write and return its summary."""
+    metrics = RunMetrics(
+        figures["records_total_input"],
+        figures["records_ingested"],
+        figures["records_failed"],
+        figures["ingestion_latency_seconds"],
+        figures["processing_lag_seconds"],
+    )
+    write_telemetry(spark, job, folders, metrics, started_at)
+    summary = {
+        **job_identity(job),
+        "source_type": job.source.source_type,
+        "change_capture_mode": job.source.change_capture_mode,
+        **figures,
+        "finished_at": datetime.now(UTC),
+    }
+    storage.write_document(spark, folders.summary, summary)
+    return summary
 
 
 def load_all_sources(
@@ -118,8 +158,8 @@ def load_all_sources(
     strict: bool = False,
 ) -> list[dict[str, Any]]:
     """Run the catalog's initial loads side by side. An absent input fails before anything is written."""
-    loads = [
-        partial(InitialLoad(spark, job, output_root).run, read_source(spark, data_dir, job.source), ingested_at, strict)
-        for job in catalog.regular_jobs(JobKind.INITIAL_LOAD)
-    ]
+    loads = []
+    for job in catalog.regular_jobs(JobKind.INITIAL_LOAD):
+        extract = read_extract(spark, data_dir, job.source)
+        loads.append(partial(InitialLoad(spark, job, output_root).run, extract, ingested_at, strict))
     return concurrently(spark, loads)

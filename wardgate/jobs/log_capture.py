@@ -1,16 +1,19 @@
 """Change capture from a trigger log or a write-ahead log."""
 
+import json
 from abc import abstractmethod
+from functools import partial
+from itertools import accumulate
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from wardgate.execution import concurrently, materialize, summarize
-from wardgate.functions.sql import fields_of, literal
+from wardgate.execution import concurrently, observed
+from wardgate.functions.sql import fields_of, literal, named_struct, one_of, quoted
 from wardgate.jobs.capture import Capture, Run
 from wardgate.operators.change_events import event_schema
 from wardgate.operators.changes import IS_QUARANTINED, check_after_images
-from wardgate.operators.ordering import number_rows
+from wardgate.operators.rows import aggregate
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.change_logs import (
     ENTRY_COLUMNS,
@@ -21,9 +24,12 @@ from wardgate.sources.change_logs import (
     without_copies,
 )
 from wardgate.sources.schemas import failed_schema, text_schema
-from wardgate.sources.tables import read_table
+from wardgate.sources.tables import Extract, read_table
 from wardgate.sources.telemetry import staleness
 
+# A trigger log is numbered in blocks of this many consecutive offsets, each by one task.
+_BLOCK_OFFSETS = 2**20
+
 
 class ChangeLogCapture(Capture):
     """Emits one event, with raw before and after images, for every valid entry beyond the saved offset.
@@ -31,12 +37,14 @@ class ChangeLogCapture(Capture):
     An entry whose after image breaks the data contract is still emitted, since consumers must see every
     change. Its event is marked `quarantined` and the image is copied to the quarantine. An entry with an
     unknown operation is set aside.
+
+    The images are shuffled once and written once, as the events, and are counted on their way there.
     """
 
     _further_figures: ClassVar[dict[str, str]] = {}
 
-    def read_input(self, data_dir: str) -> DataFrame:
-        return read_table(self.spark, data_dir, self.job.input_table)
+    def read_input(self, data_dir: str) -> Extract:
+        return Extract(read_table(self.spark, data_dir, self.job.input_table))
 
     def invalid_entries(self) -> DataFrame:
         return self._published(self._set_aside)
@@ -45,7 +53,15 @@ class ChangeLogCapture(Capture):
     def _entries(self, table: DataFrame) -> DataFrame: ...
 
     @abstractmethod
-    def _changes(self, entries: DataFrame, first_offset: int) -> DataFrame: ...
+    def _numbered(self, entries: DataFrame, first_offset: int) -> DataFrame | None:
+        """Each entry once, with the `offset` of its event; None if there are no entries."""
+
+    @abstractmethod
+    def _changes(self, entries: DataFrame) -> DataFrame: ...
+
+    @property
+    def _order_column(self) -> str:
+        return self.delivery_order
 
     @property
     def _set_aside(self) -> BatchOutput:
@@ -55,18 +71,29 @@ class ChangeLogCapture(Capture):
     def _quarantine_schema(self) -> str:
         return f"log_offset bigint, {failed_schema(self.source.contract)}"
 
-    def _capture(self, table: DataFrame, run: Run) -> dict[str, Any]:
-        new = self._entries(table).where(f"log_offset > {literal(run.checkpoint.last_offset)}")
-        if new.isEmpty():
+    def _capture(self, extract: Extract, run: Run) -> dict[str, Any]:
+        contract = self.source.contract
+        new = self._entries(extract.rows).where(f"log_offset > {literal(run.checkpoint.last_offset)}")
+        in_images = new.schema["after"].dataType.names
+        self.error_report.record(name for name in contract.required_columns if name not in in_images)
+        numbered = self._numbered(new, run.checkpoint.next_event_offset)
+        if numbered is None:
             return {}
-        checked = check_after_images(without_copies(new), self.source.contract).drop("state")
-        entries = materialize(checked.selectExpr("*", f"{IS_QUARANTINED} AS quarantined"), "new-entries")
-        steps = [lambda: self._measure(run, entries), lambda: self._write_entries(run, entries)]
-        figures, _ = concurrently(self.spark, steps)
+        checked = check_after_images(numbered, contract).drop("state")
+        entries, observation = self._counted(run, checked.selectExpr("*", f"{IS_QUARANTINED} AS quarantined"))
+        self._write_events(run, self._changes(entries.where(IS_VALID)))
+        figures = observation.get
+        invalid_count = figures["rows_read"] - figures["events_emitted"]
+        bad_images = partial(self._bad_images, run, in_images)
+        writes = [
+            lambda: self._write_if_any(self._quarantine, run, figures["quarantined"], bad_images),
+            lambda: self._write_if_any(self._set_aside, run, invalid_count, lambda: _invalid_entries(new)),
+        ]
+        concurrently(self.spark, writes)
         return figures
 
-    def _measure(self, run: Run, entries: DataFrame) -> dict[str, Any]:
-        return summarize(
+    def _counted(self, run: Run, entries: DataFrame) -> tuple[DataFrame, Observation]:
+        return observed(
             entries,
             rows_read="count(*)",
             inserts="count_if(operation = 'INSERT')",
@@ -79,17 +106,20 @@ class ChangeLogCapture(Capture):
             **self._further_figures,
         )
 
-    def _write_entries(self, run: Run, entries: DataFrame) -> None:
-        bad_images = entries.where("quarantined").selectExpr(
-            "log_offset", *fields_of("after", self.source.contract.columns), "after_errors AS errors"
-        )
-        invalid = entries.where(f"NOT {IS_VALID}").selectExpr(*ENTRY_COLUMNS)
-        self._write_batch(
-            run,
-            lambda: self._changes(entries.where(IS_VALID), run.checkpoint.next_event_offset),
-            bad_images,
-            lambda: self._set_aside.replace(run.batch_no, invalid),
+    def _bad_images(self, run: Run, in_images: list[str]) -> DataFrame:
+        """The after images of the run's marked events, with their violations."""
+        contract = self.source.contract
+        as_logged = named_struct({name: f"after.{quoted(name)}" for name in contract.columns if name in in_images})
+        marked = self._events.read([run.batch_no]).where("quarantined")
+        images = marked.selectExpr(
+            f"{self._order_column} AS log_offset", "operation", "after AS stored", f"{as_logged} AS after"
         )
+        values = fields_of("stored", contract.columns)
+        return check_after_images(images, contract).selectExpr("log_offset", *values, "after_errors AS errors")
+
+
+def _invalid_entries(entries: DataFrame) -> DataFrame:
+    return without_copies(entries.where(f"NOT {IS_VALID}")).selectExpr(*ENTRY_COLUMNS)
 
 
 class TriggerCapture(ChangeLogCapture):
@@ -105,9 +135,30 @@ class TriggerCapture(ChangeLogCapture):
     def _entries(self, table: DataFrame) -> DataFrame:
         return trigger_entries(table)
 
-    def _changes(self, entries: DataFrame, first_offset: int) -> DataFrame:
-        changes = entries.selectExpr(
+    def _numbered(self, entries: DataFrame, first_offset: int) -> DataFrame | None:
+        """The offsets alone tell how many events each block has, so one shuffle both drops copies and numbers."""
+        placed = entries.selectExpr("*", f"log_offset DIV {_BLOCK_OFFSETS} AS block")
+        events = f"count(DISTINCT IF({IS_VALID}, log_offset, NULL))"
+        blocks = sorted(aggregate(placed, ["block"], rows="count(*)", events=events).collect())
+        if not blocks:
+            return None
+        starts = accumulate((block.events for block in blocks[:-1]), initial=first_offset)
+        start_of = json.dumps({block.block: start for block, start in zip(blocks, starts, strict=True)})
+        # A flood of copies would make a block too large for one task, and is thinned out before.
+        flooded = one_of("block", [block.block for block in blocks if block.rows > 2 * _BLOCK_OFFSETS])
+        placed = placed.where(f"NOT {flooded}").unionByName(without_copies(placed.where(flooded)))
+        in_order = "PARTITION BY block ORDER BY log_offset"
+        distinct = placed.selectExpr("*", f"lag(log_offset) OVER ({in_order}) AS previous").where(
+            "NOT previous <=> log_offset"
+        )
+        start = f"IF(previous IS NULL, from_json({literal(start_of)}, 'map<string, bigint>')[string(block)], 0)"
+        offset = f"sum({start} + int({IS_VALID})) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - 1"
+        return distinct.selectExpr(*entries.columns, f"{offset} AS offset")
+
+    def _changes(self, entries: DataFrame) -> DataFrame:
+        return entries.selectExpr(
             "operation",
+            "offset",
             "before",
             "after",
             "log_offset AS trigger_offset",
@@ -115,7 +166,6 @@ class TriggerCapture(ChangeLogCapture):
             "changed_at AS trigger_timestamp",
             "quarantined",
         )
-        return number_rows(changes, ["trigger_offset"], "offset", first_offset)
 
 
 class WalCapture(ChangeLogCapture):
@@ -135,10 +185,13 @@ class WalCapture(ChangeLogCapture):
     def _entries(self, table: DataFrame) -> DataFrame:
         return wal_entries(table, self.source)
 
-    def _changes(self, entries: DataFrame, first_offset: int) -> DataFrame:
+    def _numbered(self, entries: DataFrame, first_offset: int) -> DataFrame | None:
+        return None if entries.isEmpty() else without_copies(entries).selectExpr("*", "log_offset AS offset")
+
+    def _changes(self, entries: DataFrame) -> DataFrame:
         return entries.selectExpr(
             "operation",
-            "log_offset AS offset",
+            "offset",
             "before",
             "after",
             "log_offset AS log_position",

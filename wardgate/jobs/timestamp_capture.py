@@ -1,21 +1,23 @@
 """Change capture by a high-water mark."""
 
-from datetime import datetime, timedelta
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.errors import MissingColumnError
-from wardgate.execution import summarize
+from wardgate.execution import concurrently, summarize
 from wardgate.functions.parsing import as_time
 from wardgate.functions.sql import literal, quoted
+from wardgate.functions.times import iso_text
 from wardgate.jobs.capture import Capture, Run
 from wardgate.operators.change_events import event_schema, table_changes
 from wardgate.operators.ordering import number_rows
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, Validated, validate
+from wardgate.sources.csv_tables import MALFORMED_RECORD_SCHEMA
+from wardgate.sources.formats import CSV
 from wardgate.sources.schemas import accepted_schema, failed_schema
-from wardgate.sources.tables import read_source
+from wardgate.sources.tables import Extract, read_extract
 from wardgate.sources.telemetry import staleness
 
 
@@ -31,8 +33,16 @@ class TimestampCapture(Capture):
     def delivery_order(self) -> str:
         return f"unix_micros({as_time(quoted(self.source.watermark_column))})"
 
-    def read_input(self, data_dir: str) -> DataFrame:
-        return read_source(self.spark, data_dir, self.source)
+    def read_input(self, data_dir: str) -> Extract:
+        return read_extract(self.spark, data_dir, self.source)
+
+    def malformed(self) -> DataFrame:
+        """The CSV records with too many fields that the last run met. They have no time, so every run meets them."""
+        return CSV.read_if_present(self.spark, self.folders.set_aside, MALFORMED_RECORD_SCHEMA)
+
+    @property
+    def _order_column(self) -> str:
+        return self.source.watermark_column
 
     @property
     def _event_schema(self) -> str:
@@ -42,9 +52,10 @@ class TimestampCapture(Capture):
     def _quarantine_schema(self) -> str:
         return failed_schema(self.source.contract)
 
-    def _capture(self, table: DataFrame, run: Run) -> dict[str, Any]:
+    def _capture(self, extract: Extract, run: Run) -> dict[str, Any]:
         watermark, first_offset = run.checkpoint.last_watermark, run.checkpoint.next_event_offset
-        with validate(self._candidates(table, watermark), self.source.contract).cached() as validated:
+        with validate(self._candidates(extract.rows, watermark), self.source.contract).cached() as validated:
+            self.error_report.record(validated.missing_columns)
             emitted_time = f"IF({IS_ACCEPTED}, {validated.time_value(self.source.watermark_column)}, NULL)"
             emitted = f"count_if({IS_ACCEPTED})"
             figures = summarize(
@@ -54,21 +65,26 @@ class TimestampCapture(Capture):
                 events_emitted=emitted,
                 quarantined=f"count_if({IS_FAILED})",
                 new_offset=f"{first_offset} + {emitted} - 1",
-                new_watermark=f"coalesce(max(emitted_time), {literal(watermark)})",
+                new_watermark=f"coalesce({iso_text('max(emitted_time)')}, {literal(watermark)})",
                 **staleness("emitted_time", run.captured_at),
             )
             if figures["rows_read"]:
-                has_events = figures["events_emitted"] > 0
-                self._write_batch(run, lambda: self._changes(validated, first_offset, has_events), validated.failed())
+                changes = partial(self._changes, validated, first_offset, figures["events_emitted"] > 0)
+                writes = [
+                    lambda: self._write_events(run, changes()),
+                    lambda: self._write_if_any(self._quarantine, run, figures["quarantined"], validated.failed),
+                ]
+                concurrently(self.spark, writes)
+        if extract.malformed is not None:
+            CSV.write(extract.malformed, self.folders.set_aside, "overwrite")
+            figures["malformed_records"] = self.malformed().count()
         return figures
 
-    def _candidates(self, table: DataFrame, watermark: datetime | None) -> DataFrame:
+    def _candidates(self, table: DataFrame, watermark: str | None) -> DataFrame:
         name = self.source.watermark_column
-        if name not in table.columns:
-            raise MissingColumnError(f"{self.source.source_id} lacks its watermark column {name}")
-        text = quoted(name)
+        text, time = quoted(name), f"timestamp({literal(watermark)})"
         if watermark is not None:
-            table = table.where(f"({_may_be_after(text, watermark)}) AND {as_time(text)} > {literal(watermark)}")
+            table = table.where(f"({_may_be_after(text, time)}) AND {as_time(text)} > {time}")
         if self.source.contract.coerces:
             return table
         # A row without a readable time has no place among the events, even where its policy would pass it.
@@ -84,11 +100,10 @@ class TimestampCapture(Capture):
         return table_changes(numbered, "UPDATE", carry=["_offset"]).withColumnRenamed("_offset", "offset")
 
 
-def _may_be_after(text: str, watermark: datetime) -> str:
+def _may_be_after(text: str, watermark: str) -> str:
     """A test on the unparsed text, which reaches the scan and spares old rows the parsing.
 
     In no zone is a later time written with a date before the eve of the watermark. Padded text sorts
     below the digits or above them, and passes.
     """
-    eve = (watermark - timedelta(days=1)).date().isoformat()
-    return f"{text} >= {literal(eve)} OR {text} < '0'"
+    return f"{text} >= date_format({watermark} - INTERVAL 1 DAY, 'yyyy-MM-dd') OR {text} < '0'"

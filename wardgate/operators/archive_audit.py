@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from wardgate.catalog import Source
 from wardgate.execution import materialize
-from wardgate.functions.lineage import RECORD_ID_COLUMNS, trace_id
+from wardgate.functions.lineage import RECORD_ID_COLUMNS, key_text, trace_id
 from wardgate.functions.parsing import as_time, parsed
 from wardgate.functions.sql import aliased, fields_of, literal, named_struct, quoted
 from wardgate.functions.times import seconds_between

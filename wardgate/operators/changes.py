@@ -19,19 +19,20 @@ def check_after_images(entries: DataFrame, contract: Contract) -> DataFrame:
 
     `after_errors` lists the violations of the after image: it is empty if the contract accepts the image
     and null if there is none. `state` is the record after the entry: the cleaned image, null for a DELETE.
+    A column that the images lack altogether is null, and fails no entry.
     """
+    present = entries.schema["after"].dataType.names
     names = {name: f"_after_{place}" for place, name in enumerate(contract.columns)}
-    values = {
-        names[field.name]: checked_value(f"after.{quoted(field.name)}", field, contract)
-        for field in contract.fields
-    }
+    texts = {name: f"after.{quoted(name)}" if name in present else "string(NULL)" for name in names}
+    values = {names[field.name]: checked_value(texts[field.name], field, contract) for field in contract.fields}
+    rules = contract_rules(contract, {name: value for name, value in names.items() if name in present})
     state = {
         field.name: names[field.name] if contract.coerces else cleaned(names[field.name], field)
         for field in contract.fields
     }
     return entries.selectExpr("*", *aliased(values)).selectExpr(
         *entries.columns,
-        f"IF(after IS NULL, NULL, {error_labels(contract_rules(contract, names))}) AS after_errors",
+        f"IF(after IS NULL, NULL, {error_labels(rules)}) AS after_errors",
         f"IF(operation = 'DELETE', NULL, {named_struct(state)}) AS state",
     )
 

@@ -14,7 +14,7 @@ from wardgate.execution import cached, summary_table
 from wardgate.functions.lineage import key_text
 from wardgate.functions.parsing import as_read, as_time, cleaned, parsed
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
-from wardgate.operators.rows import where_parsed
+from wardgate.operators.rows import union_all, where_parsed
 from wardgate.operators.rules import Rule, checked_value, contract_rules, error_count, error_labels
 
 IS_ACCEPTED = "_error_count = 0"
@@ -67,10 +67,10 @@ class Validated:
         key = key_text(map(quoted, key_columns))
         candidates = ", ".join(f"IF({rule.broken}, {_violation(rule, key)}, NULL)" for rule in self.rules)
         violations = f"array_compact(CAST(array({candidates}) AS array<struct<{ERROR_REPORT_SCHEMA}>>))"
-        report = where_parsed(self.rows, IS_FAILED).selectExpr(f"inline({violations})")
+        report = where_parsed(self.rows, IS_FAILED).selectExpr(*self.carried, f"inline({violations})")
         if not self.missing_columns:
             return report
-        return report.unionByName(missing_column_errors(self.rows.sparkSession, self.missing_columns))
+        return union_all([report, missing_column_errors(self.rows.sparkSession, self.missing_columns)])
 
     def cleaned_value(self, column: str) -> str:
         """An expression over `rows` for the cleaned value of a column."""

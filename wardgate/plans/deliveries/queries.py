@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wardgate.execution import scratch_folder
 from wardgate.functions.parsing import as_time
 from wardgate.jobs.deliveries import UpsertTable, unpack_files
+from wardgate.jobs.delivery_load import DeliveryLoad
 from wardgate.operators.batching import ascending_slices
-from wardgate.plans.hospital import DIAGNOSES, LABS, lab_files
+from wardgate.plans.hospital import AS_OF, CATALOG, DIAGNOSES, LABS, lab_files
 from wardgate.sources.deliveries import header_findings
 from wardgate.sources.tables import read_source
 
@@ -28,6 +29,16 @@ def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_findings(lab_files(spark, data_dir), LABS.contract)
 
 
+def strict_load_lab_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lab files that have all required columns, and return the payloads with their undeclared fields."""
+    load = DeliveryLoad(spark, CATALOG.job("job_load_lab_files"), scratch_folder(spark, "lab-file-load"))
+    load.run(lab_files(spark, data_dir), AS_OF)
+    fields = "transform(array_sort(map_keys(undeclared)), name -> concat(name, '=', coalesce(undeclared[name], '')))"
+    return load.envelopes().selectExpr(
+        "file_name", "payload.*", f"nullif(array_join({fields}, '|'), '') AS undeclared_fields"
+    )
+
+
 def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the lab results, merge the lab files into them in order of receipt, and return the table."""
     results = UpsertTable(spark, LABS, scratch_folder(spark, "lab-upsert"))

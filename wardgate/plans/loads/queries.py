@@ -12,12 +12,12 @@ from wardgate.jobs.initial_load import InitialLoad, load_all_sources
 from wardgate.jobs.quarantine import Quarantine
 from wardgate.operators.envelopes import payload_json
 from wardgate.plans.hospital import AS_OF, CATALOG, ENCOUNTERS, LABS, accepted
-from wardgate.sources.tables import read_source
+from wardgate.sources.tables import read_extract, read_source
 
 
 def _load(spark: SparkSession, data_dir: str, job: Job) -> InitialLoad:
     load = InitialLoad(spark, job, scratch_folder(spark, job.job_id))
-    load.run(read_source(spark, data_dir, job.source), AS_OF)
+    load.run(read_extract(spark, data_dir, job.source), AS_OF)
     return load
 
 

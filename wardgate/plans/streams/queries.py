@@ -1,34 +1,37 @@
 """The streaming jobs, each run on a replay of a whole stored table."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from wardgate.catalog import Scenario
 from wardgate.execution import scratch_folder, summary_table
 from wardgate.operators.clinical import STAY_COLUMNS
-from wardgate.plans.hospital import AS_OF, CATALOG, ENCOUNTERS, LABS, READINGS, current, lab_files, scratch_outputs
-from wardgate.sources.tables import read_source, read_table
+from wardgate.plans.hospital import ARRIVED_EARLY, AS_OF, CATALOG, ENCOUNTERS, LABS, READINGS, current, scratch_outputs
+from wardgate.sources.tables import table_or_folder
 from wardgate.streaming.deduplication import FirstArrivals
-from wardgate.streaming.feeds import Replay, source_feed
+from wardgate.streaming.feeds import Replay, delivery_feed, parquet_feed, source_feed
 from wardgate.streaming.file_intake import FileIntake
-from wardgate.streaming.ingest import StreamIngestion
+from wardgate.streaming.ingest import StreamIngestion, run_scenarios
 from wardgate.streaming.monitoring import HourlyQuality, MonitoringSessions, StayEnrichment
 from wardgate.streaming.replication import StreamReplication
 
+READINGS_JOB = CATALOG.job("job_stream_vitals")
+
+# Every slice of a replay may span all the table's years, for which a folder per day would be too fine.
+REPLAY_INDEX_DAYS = 32
+
 
 def _replayed_readings(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(read_source(spark, data_dir, READINGS))
+    return Replay(source_feed(spark, data_dir, READINGS))
 
 
-def _ingestion(spark: SparkSession) -> StreamIngestion:
-    return StreamIngestion(spark, CATALOG.job("job_stream_vitals"), scratch_folder(spark, "stream"), AS_OF)
+def _ingestion(spark: SparkSession, scenario: Scenario) -> StreamIngestion:
+    return StreamIngestion(spark, READINGS_JOB, scratch_folder(spark, "stream"), scenario, AS_OF)
 
 
 def stream_vitals_steady(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the readings as a steady stream that is restarted on the way, and return the envelopes."""
-    ingestion = _ingestion(spark)
-    _replayed_readings(spark, data_dir).run_with_restart(partial(ingestion.run, scenario=Scenario.STEADY))
+    ingestion = _ingestion(spark, Scenario.STEADY)
+    _replayed_readings(spark, data_dir).run_with_restart(ingestion.run)
     return ingestion.envelopes.read().selectExpr(
         "trace_id", "source_id", "dataset_id", "schema_version", "operation_type", "payload.*"
     )
@@ -36,18 +39,34 @@ def stream_vitals_steady(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_vitals_burst(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all readings as one burst, and return what was ingested, what failed and how stale it was."""
-    summary = _ingestion(spark).run(source_feed(spark, data_dir, READINGS), Scenario.BURST)
+    summary = _ingestion(spark, Scenario.BURST).run(source_feed(spark, data_dir, READINGS))
     schema = """
         scenario string, records_total_input bigint, records_ingested bigint, records_quarantined bigint,
         records_failed bigint, ingestion_latency_seconds double, processing_lag_seconds double"""
     return summary_table(spark, [summary], schema)
 
 
+def stream_all_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four runs of two separate jobs: steady at midyear, then burst, steady and burst again on all readings."""
+    readings, output_root = _replayed_readings(spark, data_dir), scratch_folder(spark, "scenarios")
+    later = f"({ARRIVED_EARLY}) IS NOT TRUE"
+    runs = []
+    for arriving, scenarios in ((ARRIVED_EARLY, [Scenario.STEADY]), (later, [Scenario.BURST, *Scenario])):
+        readings.land(condition=arriving)
+        for job, summary in run_scenarios(spark, READINGS_JOB, readings, output_root, scenarios, AS_OF):
+            stored = {"stored_envelopes": job.envelopes, "stored_quarantined": job.quarantine}
+            runs.append(summary | {name: output.read().count() for name, output in stored.items()})
+    schema = """
+        run_no int, scenario string, job_id string, records_total_input bigint, records_ingested bigint,
+        records_failed bigint, stored_envelopes bigint, stored_quarantined bigint"""
+    return summary_table(spark, ({"run_no": number, **run} for number, run in enumerate(runs, 1)), schema)
+
+
 def stream_dedup_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings as delivered once per trace id, across resends and a restart."""
-    job = FirstArrivals(spark, READINGS, scratch_outputs(spark, "first_arrivals"))
+    job = FirstArrivals(spark, READINGS, scratch_outputs(spark, "first_arrivals"), REPLAY_INDEX_DAYS)
     _replayed_readings(spark, data_dir).run_with_restart(job.drain)
-    return job.delivered.read().drop("source_day", "batch_id")
+    return job.delivered.read().drop("batch_id")
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +98,7 @@ def stream_encounter_enrichment(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the readings after the trigger log has streamed in out of order, with a restart."""
     job = StreamReplication(spark, READINGS, scratch_outputs(spark, "reading_replica"))
-    Replay(read_table(spark, data_dir, "trigger_log")).run_with_restart(job.drain)
+    Replay(parquet_feed(spark, f"{data_dir}/trigger_log.parquet")).run_with_restart(job.drain)
     job.replica.table.snapshot()
     return job.replica.states().selectExpr("record_id", "log_offset AS last_offset", "state.*")
 
@@ -87,7 +106,7 @@ def stream_cdc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_lab_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of all lab files after they have been taken in as they landed, with a restart."""
     job = FileIntake(spark, LABS, scratch_outputs(spark, "lab_file_intake"))
-    Replay(lab_files(spark, data_dir)).run_with_restart(job.drain)
+    Replay(delivery_feed(spark, table_or_folder(spark, data_dir, "lab_csv_files"))).run_with_restart(job.drain)
     return job.ledger.read().selectExpr(
         "* EXCEPT (missing_columns, batch_id)", "size(missing_columns) AS missing_columns"
     )

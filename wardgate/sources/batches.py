@@ -11,7 +11,7 @@ from wardgate.errors import ConfigurationError
 from wardgate.execution import empty_table
 from wardgate.sources.formats import PARQUET, FileFormat
 
-_WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+WRITE_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _MARKER_PATH = re.compile(r"/batch_id=(-?\d+)/_SUCCESS$")
 
 
@@ -37,7 +37,7 @@ class BatchOutput:
 
     def replace(self, batch_id: int, rows: DataFrame) -> None:
         """Store a batch in place of any earlier attempt at it."""
-        self.file_format.write(rows, self._folder(batch_id), "overwrite", **_WRITE_MARKER)
+        self.file_format.write(rows, self._folder(batch_id), "overwrite", **WRITE_MARKER)
 
     def has(self, batch_id: int) -> bool:
         return storage.exists(self.spark, f"{self._folder(batch_id)}/_SUCCESS")

@@ -1,6 +1,6 @@
 """The saved state of a capture job."""
 
-import logging
+import re
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from typing import Self
@@ -10,25 +10,27 @@ from pyspark.sql import SparkSession
 from wardgate import storage
 from wardgate.sources.change_logs import NO_OFFSET
 
-logger = logging.getLogger(__name__)
+_ISO_TIME = re.compile(r"\+?\d{4,5}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{6})?\+00:00")
 
 
 @dataclass(frozen=True)
 class Checkpoint:
     """How far a job has read and what it has published. The defaults mean that nothing was processed.
 
-    `run_no` counts all runs, and `batch_no` those that had something to write.
+    `run_no` counts all runs, and `batch_no` those that had something to write. The watermark is ISO text
+    that only Spark reads, since a valid time may lie in the year 0 or 10000 in UTC, which Python lacks.
     """
 
     run_no: int = 0
     batch_no: int = 0
     next_event_offset: int = 0
     last_offset: int = NO_OFFSET
-    last_watermark: datetime | None = None
+    last_watermark: str | None = None
     delivery_id: str | None = None
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
+    def load(cls, spark: SparkSession, path: str) -> Self | None:
+        """The saved checkpoint, or None if it is absent or unreadable."""
         document = storage.read_document(spark, path)
         try:
             watermark = document["last_watermark"]
@@ -37,13 +39,11 @@ class Checkpoint:
                 batch_no=int(document["batch_no"]),
                 next_event_offset=int(document["next_event_offset"]),
                 last_offset=int(document["last_offset"]),
-                last_watermark=None if watermark is None else datetime.fromisoformat(watermark),
+                last_watermark=None if watermark is None else _ISO_TIME.fullmatch(watermark)[0],
                 delivery_id=document["delivery_id"],
             )
         except (KeyError, TypeError, ValueError):
-            if storage.exists(spark, path):
-                logger.warning("Checkpoint %s is unreadable; starting from the beginning", path)
-            return cls()
+            return None
 
     def save(self, spark: SparkSession, path: str) -> None:
         storage.replace_document(spark, path, {**asdict(self), "saved_at": datetime.now(UTC)})

@@ -33,25 +33,39 @@ def delivered_headers(files: DataFrame, contract: Contract) -> DataFrame:
     return headers.selectExpr("*", f"array_except({required}, header) AS missing_columns")
 
 
-def delivered_records(files: DataFrame, contract: Contract) -> DataFrame:
+def undeclared_names(contract: Contract) -> str:
+    """An expression for the distinct names in a `header` that are not columns of the contract."""
+    return f"array_except(header, array({literals(contract.columns)}))"
+
+
+def delivered_records(files: DataFrame, contract: Contract, with_undeclared: bool = False) -> DataFrame:
     """One row per record, with the contract's columns as read and the file's `missing_columns`.
 
     Columns that a file lacks and fields that a record lacks are null. A record with more fields than its
-    header is `malformed`, and keeps its `record_text`. `record_no` counts a file's records from 1.
+    header is `malformed`, and keeps its `record_text`. `record_no` counts a file's records from 1. If wanted,
+    the file's other columns come as the map `undeclared`.
     """
     places = ", ".join(f"int(array_position(header, {literal(name)})) - 1" for name in contract.columns)
     layouts = delivered_headers(files, contract).selectExpr(
-        "file_name", "content", "missing_columns", "size(header) AS width", f"array({places}) AS places"
+        "file_name",
+        "content",
+        "missing_columns",
+        "size(header) AS width",
+        f"array({places}) AS places",
+        f"transform({undeclared_names(contract)}, name -> (name, int(array_position(header, name)) - 1)) AS others",
     )
     records = layouts.selectExpr(
         "file_name",
         "missing_columns",
         "width",
         "places",
+        "map_from_entries(others) AS other_places",
         f"posexplode({csv_records('content')}) AS (record_no, record_text)",
     )
     split = records.where("record_no > 0").selectExpr("*", f"{csv_fields('record_text')} AS fields")
     values = {name: as_read(f"get(fields, places[{place}])") for place, name in enumerate(contract.columns)}
+    if with_undeclared:
+        values["undeclared"] = f"transform_values(other_places, (name, place) -> {as_read('get(fields, place)')})"
     return split.selectExpr(
         "file_name",
         "record_no",
@@ -68,7 +82,7 @@ def header_findings(files: DataFrame, contract: Contract) -> DataFrame:
     names_by_finding = {
         "missing_column": "missing_columns",
         "missing_optional": f"array_except(CAST(array({literals(optional)}) AS array<string>), header)",
-        "unknown_column": f"array_except(header, array({literals(contract.columns)}))",
+        "unknown_column": undeclared_names(contract),
     }
     findings = ", ".join(
         f"transform({names}, name -> named_struct('column_name', name, 'finding', '{finding}'))"

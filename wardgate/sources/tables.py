@@ -1,7 +1,9 @@
 """The input tables of a data folder: `<name>.parquet` or `<name>.csv`, each a file or a folder."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,23 @@ from wardgate.errors import MissingInputError
 from wardgate.execution import concurrently
 from wardgate.functions.sql import aliased, quoted
 from wardgate.session import use_utc
-from wardgate.sources.formats import CSV_DIALECT
+from wardgate.sources.csv_tables import CsvTable
+
+
+@dataclass(frozen=True)
+class Extract:
+    """The raw `rows` of an input, with what reading them left out.
+
+    That is the columns which the contract does not declare and, of CSV, the records with too many fields.
+    """
+
+    rows: DataFrame
+    undeclared_columns: Sequence[str] = ()
+    malformed: DataFrame | None = None
+
+    @classmethod
+    def of(cls, given: "DataFrame | Extract") -> "Extract":
+        return given if isinstance(given, Extract) else cls(given)
 
 
 def table_format(spark: SparkSession, data_dir: str, name: str) -> str:
@@ -28,32 +46,23 @@ def table_or_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     return table if storage.exists(spark, table) else f"{data_dir}/{name}"
 
 
-def csv_options(single_line: bool) -> dict[str, str]:
-    """Options for a CSV table: a file whose header differs from the others fails rather than shifts.
-
-    In a file whose lines end in CRLF, Spark also reads a CRLF inside a quoted value as LF. The reader in
-    `sources.deliveries` keeps it.
-    """
-    return {**CSV_DIALECT, "multiLine": str(not single_line), "enforceSchema": "false"}
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str, single_line_csv: bool = False) -> DataFrame:
-    """A table with the columns that it has. CSV columns are named by the header and are all text."""
-    use_utc(spark)
-    file_format = table_format(spark, data_dir, name)
-    options = csv_options(single_line_csv) if file_format == "csv" else {}
-    return spark.read.load(f"{data_dir}/{name}.{file_format}", file_format, **options)
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that it has. CSV columns are named by the headers and are all text."""
+    table = _open(spark, data_dir, name)
+    return table.rows(table.columns) if isinstance(table, CsvTable) else table
 
 
-def read_source(spark: SparkSession, data_dir: str, source: Source, name: str | None = None) -> DataFrame:
+def read_extract(spark: SparkSession, data_dir: str, source: Source, name: str | None = None) -> Extract:
     """The declared columns of a source as raw text, from its own table or from table `name`.
 
     A declared column that the table lacks stays absent, so that validation can report it.
     """
-    table = read_table(spark, data_dir, name or source.source_id, source.single_line_csv)
-    present = set(table.columns)
-    columns = {column: f"string({quoted(column)})" for column in source.contract.columns if column in present}
-    return table.selectExpr(*aliased(columns))
+    return as_extract(_open(spark, data_dir, name or source.source_id, source.single_line_csv), source)
+
+
+def read_source(spark: SparkSession, data_dir: str, source: Source, name: str | None = None) -> DataFrame:
+    """Only the rows of `read_extract`, for reports. The jobs that ingest a source account for the rest."""
+    return read_extract(spark, data_dir, source, name).rows
 
 
 def read_sources(spark: SparkSession, data_dir: str, sources: Collection[Source]) -> list[tuple[Source, DataFrame]]:
@@ -62,8 +71,26 @@ def read_sources(spark: SparkSession, data_dir: str, sources: Collection[Source]
     return list(zip(sources, tables, strict=True))
 
 
+def as_extract(table: DataFrame | CsvTable, source: Source) -> Extract:
+    present = table.columns
+    declared = [name for name in source.contract.columns if name in present]
+    undeclared = sorted(set(present) - set(declared))
+    if isinstance(table, CsvTable):
+        return Extract(table.rows(declared), undeclared, table.malformed())
+    return Extract(table.selectExpr(*aliased({name: f"string({quoted(name)})" for name in declared})), undeclared)
+
+
 def row_address(table: DataFrame) -> str:
     """Expressions that tell the rows of a table apart; for Parquet, however its files are split."""
-    if "row_index" in table.select("_metadata.*").columns:
+    files = table.inputFiles()
+    if files and all(file.endswith(".parquet") for file in files):
         return "_metadata.file_name, _metadata.file_size, _metadata.row_index"
     return "monotonically_increasing_id()"
+
+
+def _open(spark: SparkSession, data_dir: str, name: str, single_line_csv: bool = False) -> DataFrame | CsvTable:
+    use_utc(spark)
+    if table_format(spark, data_dir, name) == "parquet":
+        return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    listing = spark.read.load(f"{data_dir}/{name}.csv", "binaryFile", recursiveFileLookup="true")
+    return CsvTable(spark, sorted(map(unquote, listing.inputFiles())), single_line_csv)

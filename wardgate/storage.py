@@ -1,10 +1,11 @@
 """Listing and small JSON documents on any file system that Spark can reach.
 
 Tables are read and written by Spark. This module only serves control data whose size does not depend on
-the tables: checkpoints, summaries and commit markers.
+the tables: checkpoints, summaries, commit markers and headers.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Mapping
 from datetime import date
@@ -43,6 +44,23 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or [])
 
 
+def exact_pattern(path: str) -> str:
+    """A glob that matches only this path. Spark's readers take every path for a glob."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def read_start(spark: SparkSession, path: str, size: int) -> bytes:
+    """Up to `size` bytes from the start of a file, decompressed if its name calls for that."""
+    file_system, location = _locate(spark, path)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(file_system.getConf()).getCodec(location)
+    stream = file_system.open(location)
+    try:
+        stream = codec.createInputStream(stream) if codec else stream
+        return bytes(stream.readNBytes(size))
+    finally:
+        stream.close()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path as it appears, after scheme and host, in the URLs of the files below it."""
     file_system, location = _locate(spark, path)
@@ -55,11 +73,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-
-
 def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new, uniquely named folder in `parent`, which is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
@@ -76,12 +89,6 @@ def remove_temporary_folder(spark: SparkSession, path: str) -> None:
         file_system.delete(location, True)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def to_json(value: Any, indent: int | None = None) -> str:
     """JSON text in which dates and times are ISO strings."""
     return json.dumps(value, indent=indent, ensure_ascii=False, default=_iso_format)

@@ -1,18 +1,23 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from wardgate.catalog import Source
-from wardgate.execution import spread
+from wardgate.catalog import Scenario, Source
+from wardgate.execution import concurrently, short_lived_scratch, spread
 from wardgate.operators.validation import Validated, validate
 from wardgate.sources.batches import BatchOutput
+from wardgate.sources.csv_tables import MALFORMED_RECORD_SCHEMA
+from wardgate.sources.error_reports import MissingColumnReport
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV
 from wardgate.sources.schemas import failed_schema
-from wardgate.streaming.feeds import Feed
+from wardgate.sources.tables import Extract
+from wardgate.streaming.feeds import Feed, Replay
 
 
 class StreamJob(ABC):
@@ -22,35 +27,69 @@ class StreamJob(ABC):
     and ignore a batch that they already have, so each row takes effect exactly once.
     """
 
+    scenario = Scenario.STEADY
+
     def __init__(self, spark: SparkSession, source: Source, folders: JobFolders) -> None:
         self.spark = spark
         self.source = source
         self.folders = folders
+        self.malformed = BatchOutput(spark, folders.set_aside, MALFORMED_RECORD_SCHEMA, CSV)
+
+    def start(self, stream: DataFrame | Feed | Replay, **trigger: str | bool) -> StreamingQuery:
+        """Start on a feed or on any streaming DataFrame of rows, with the arguments of Spark's `trigger`."""
+
+        def fetch_and_take(batch: DataFrame, batch_id: int) -> None:
+            if notices := batch.collect():
+                with short_lived_scratch(self.spark):
+                    self._take(stream.fetch(notices), batch_id)
 
-    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
-        """Start on any streaming DataFrame, with the arguments of Spark's `trigger`."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        if isinstance(stream, DataFrame):
+            writer = stream.writeStream.foreachBatch(self.process)
+        else:
+            writer = stream.notices(self.scenario).writeStream.foreachBatch(fetch_and_take)
         return writer.option("checkpointLocation", self.folders.checkpoint).trigger(**trigger).start()
 
-    def drain(self, feed: Feed) -> None:
+    def drain(self, feed: Feed | Replay) -> None:
         """Work off what has arrived, and stop."""
-        self.start(feed.stream(), availableNow=True).awaitTermination()
+        self.start(feed, availableNow=True).awaitTermination()
 
     @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None: ...
 
+    def _take(self, arrived: Extract, batch_id: int) -> None:
+        if arrived.malformed is not None:
+            self.malformed.append(batch_id, arrived.malformed)
+        self.process(arrived.rows, batch_id)
+
 
 class ValidatingStreamJob(StreamJob):
-    """Validates each micro-batch once, hands the verdicts to `_deliver` and quarantines the failed rows."""
+    """Validates each micro-batch once, hands the verdicts to `_deliver` and quarantines the failed rows.
+
+    A required column that the input lacks fails no row, and is reported once.
+    """
+
+    # The names and types of further columns that the rows keep.
+    _carried: ClassVar[Mapping[str, str]] = {}
 
     @property
     def quarantine(self) -> BatchOutput:
-        return BatchOutput(self.spark, self.folders.quarantine, failed_schema(self.source.contract), CSV)
+        columns = [*(f"{name} {kind}" for name, kind in self._carried.items()), failed_schema(self.source.contract)]
+        return BatchOutput(self.spark, self.folders.quarantine, ", ".join(columns), CSV)
+
+    @property
+    def error_report(self) -> MissingColumnReport:
+        return MissingColumnReport(self.spark, self.source.contract, self.folders)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with validate(spread(batch), self.source.contract).cached() as validated:
-            self._deliver(validated, batch_id)
-            self.quarantine.append(batch_id, validated.failed())
+        with validate(spread(batch), self.source.contract, list(self._carried)).cached() as validated:
+            self.error_report.record(validated.missing_columns)
+            concurrently(
+                self.spark,
+                [
+                    lambda: self._deliver(validated, batch_id),
+                    lambda: self.quarantine.append(batch_id, validated.failed()),
+                ],
+            )
 
     @abstractmethod
     def _deliver(self, validated: Validated, batch_id: int) -> None: ...

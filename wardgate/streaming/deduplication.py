@@ -1,43 +1,108 @@
 """Delivering each version of a record once, however often and however late it is sent."""
 
-from pyspark.sql import DataFrame
+import re
+from collections.abc import Sequence
+from functools import partial
 
-from wardgate.execution import summarize
-from wardgate.functions.lineage import trace_id
-from wardgate.functions.sql import literal, quoted
+from pyspark.sql import DataFrame, SparkSession
+
+from wardgate import storage
+from wardgate.catalog import Source
+from wardgate.errors import ConfigurationError
+from wardgate.execution import concurrently, empty_table, summarize
+from wardgate.functions.lineage import key_text, trace_id
+from wardgate.functions.sql import literal, literals, quoted
 from wardgate.functions.times import iso_text
-from wardgate.operators.rows import greatest_per_key
-from wardgate.operators.validation import Validated
-from wardgate.sources.batches import BatchOutput
+from wardgate.operators.rows import aggregate, greatest_per_key
+from wardgate.operators.validation import Validated, require_columns
+from wardgate.sources.batches import WRITE_MARKER, BatchOutput
+from wardgate.sources.folders import JobFolders
+from wardgate.sources.formats import PARQUET
 from wardgate.sources.schemas import cleaned_schema
 from wardgate.streaming.base import ValidatingStreamJob
 
+_INDEX_SCHEMA = "trace_id string, batch_id bigint"
+_GENERATION = re.compile(r"/generation=(\d+)/_SUCCESS$")
+
 
 class FirstArrivals(ValidatingStreamJob):
     """Appends the accepted rows whose trace id has not been delivered before.
 
-    A repeat may come years late, so no watermark could bound a state store. The output itself is the
-    memory instead. A trace id fixes its row's source time, so a micro-batch is only compared with the
-    delivered rows of its own source days, and the scan skips the row groups of all other days.
+    A repeat may come years late, so no watermark could bound a state store; a stored index is the memory instead.
+    A trace id fixes its row's source time, so a micro-batch is only compared with the ids of its own source days.
     """
 
-    @property
-    def delivered(self) -> BatchOutput:
-        schema = f"trace_id string, {cleaned_schema(self.source.contract)}, source_day int"
-        return BatchOutput(self.spark, self.folders.accepted, schema)
+    def __init__(
+        self, spark: SparkSession, source: Source, folders: JobFolders, period_days: int = 1, compact_after: int = 32
+    ) -> None:
+        """The index has a folder for every `period_days`. Choose more than one where each batch spans years."""
+        super().__init__(spark, source, folders)
+        self.delivered = BatchOutput(spark, folders.accepted, f"trace_id string, {cleaned_schema(source.contract)}")
+        self.index = TraceIndex(spark, folders.table, period_days, compact_after)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        require_columns(batch, self.source, [*self.source.key_columns, self.source.watermark_column])
+        super().process(batch, batch_id)
 
     def _deliver(self, validated: Validated, batch_id: int) -> None:
         source_time = quoted(self.source.watermark_column)
-        record_id = f"string({quoted(self.source.key)})"
-        traced = validated.cleaned().selectExpr(
-            f"{trace_id(literal(self.source.source_id), record_id, iso_text(source_time))} AS trace_id",
-            "*",
-            f"unix_date(to_date({source_time})) AS source_day",
-        )
+        record_id = key_text(map(quoted, self.source.key_columns))
+        trace = trace_id(literal(self.source.source_id), record_id, iso_text(source_time))
+        traced = validated.cleaned().selectExpr(f"{trace} AS trace_id", "*")
+        period = self.index.period_of(source_time)
+        periods = summarize(traced, periods=f"collect_set({period})")["periods"]
         distinct = greatest_per_key(traced, ["trace_id"], [self.source.version_column])
-        new = distinct.join(self._delivered_on_days_of(traced), "trace_id", "left_anti")
-        self.delivered.append(batch_id, new.sortWithinPartitions("source_day"))
+        known = self.index.read(periods).where(f"batch_id < {batch_id}")
+        self.delivered.append(batch_id, distinct.join(known, "trace_id", "left_anti"))
+        new = self.delivered.read([batch_id]).selectExpr("trace_id", "batch_id", f"{period} AS period")
+        self.index.add(new, periods)
+
+
+class TraceIndex:
+    """Trace ids with the batch that delivered them, partitioned by period of source time.
+
+    Batches append to a period's current generation. Once that has many, it is rewritten as the next, which counts
+    from its commit marker on. An interrupted append can leave only ids that were delivered, and so does no harm.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, period_days: int, compact_after: int) -> None:
+        self._spark = spark
+        self._path = f"{folder}/period_days={period_days}"
+        self._period_days = period_days
+        self._compact_after = compact_after
+        if storage.count_matches(spark, f"{folder}/period_days=*") and not storage.exists(spark, self._path):
+            raise ConfigurationError(f"The index in {folder} has periods of another length")
+
+    def period_of(self, time: str) -> str:
+        return f"coalesce(floor(unix_date(to_date({time})) / {self._period_days}), 0)"
+
+    def read(self, periods: Sequence[int]) -> DataFrame:
+        """The entries of some periods. No file of another is listed or opened."""
+        current = (self._folder(period, self._generation(period)) for period in periods)
+        folders = [folder for folder in current if storage.exists(self._spark, folder)]
+        if not folders:
+            return empty_table(self._spark, _INDEX_SCHEMA)
+        return PARQUET.read(self._spark, folders, _INDEX_SCHEMA, recursiveFileLookup="true")
+
+    def add(self, entries: DataFrame, periods: Sequence[int]) -> None:
+        """Append one batch's entries, each with its `period`, and compact the periods that have become scattered."""
+        if not periods:
+            return
+        generations = {period: self._generation(period) for period in periods}
+        generation = f"map_from_arrays(array({literals(generations)}), array({literals(generations.values())}))[period]"
+        placed = entries.selectExpr("*", f"{generation} AS generation", "batch_id AS appended_by")
+        PARQUET.write(placed.hint("rebalance", "period"), self._path, "append", ["period", "generation", "appended_by"])
+        concurrently(self._spark, [partial(self._compact_if_scattered, *current) for current in generations.items()])
+
+    def _compact_if_scattered(self, period: int, generation: int) -> None:
+        appends = storage.count_matches(self._spark, f"{self._folder(period, generation)}/appended_by=*")
+        if appends >= self._compact_after:
+            entries = aggregate(self.read([period]), ["trace_id"], batch_id="min(batch_id)")
+            PARQUET.write(entries, self._folder(period, generation + 1), "overwrite", **WRITE_MARKER)
+
+    def _generation(self, period: int) -> int:
+        markers = storage.glob(self._spark, f"{self._folder(period, '*')}/_SUCCESS")
+        return max((int(_GENERATION.search(marker)[1]) for marker in markers), default=0)
 
-    def _delivered_on_days_of(self, traced: DataFrame) -> DataFrame:
-        days = summarize(traced, days="collect_set(source_day)")["days"]
-        return self.delivered.read().where(f"source_day IN ({', '.join(map(str, days)) or 'NULL'})").select("trace_id")
+    def _folder(self, period: int, generation: int | str) -> str:
+        return f"{self._path}/period={period}/generation={generation}"

@@ -1,83 +1,175 @@
-"""Folders of arriving files as streams, and the replay of a stored table as such a folder."""
+"""Folders of arriving files as streams, and the replay of a stored table.
 
-from collections.abc import Callable, Sequence
+What streams is only notices of which files have arrived. Each micro-batch then reads its files where they lie,
+with the readers of the batch jobs, and so sees the columns and headers that they really have.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import Self, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Scenario, Source
-from wardgate.execution import scratch_folder, spread
+from wardgate.execution import scratch_folder
+from wardgate.operators.rows import union_all
 from wardgate.session import use_utc
+from wardgate.sources.csv_tables import CsvTable
 from wardgate.sources.deliveries import DELIVERY_COLUMNS, WHOLE_CSV_FILES
-from wardgate.sources.formats import PARQUET, FileFormat
-from wardgate.sources.schemas import text_schema
-from wardgate.sources.tables import csv_options, table_format
+from wardgate.sources.formats import JSON_DOCUMENTS, PARQUET
+from wardgate.sources.tables import Extract, as_extract, table_format
 
 Result = TypeVar("Result")
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_SLICE_SCHEMA = "parts array<struct<path: string, condition: string, is_first: boolean>>"
+
+# The rows of a file that two slices share are hashed into this many lots.
+_LOTS = 2**20
+
 
 @dataclass(frozen=True)
 class Feed:
-    """Files of a declared schema that keep arriving at `path`, and the `columns` to take from them."""
+    """Files that keep arriving at `path`, and how to `read` some of them."""
 
     spark: SparkSession
     path: str
-    schema: str | StructType
-    file_format: FileFormat = PARQUET
-    files_per_batch: int = 1000
-    columns: Sequence[str] = ("*",)
+    read: Callable[[Sequence[str]], Extract]
+    file_names: str = "*"
+    batch_bytes: int = 32 * 2**30
 
-    def stream(self, scenario: Scenario = Scenario.STEADY) -> DataFrame:
-        """A steady stream takes a bounded number of files per micro-batch; a burst takes all that wait."""
+    def notices(self, scenario: Scenario) -> DataFrame:
+        """A steady stream takes files of up to `batch_bytes` per micro-batch; a burst takes all that wait."""
         use_utc(self.spark)
-        options = {**self.file_format.read_options, "recursiveFileLookup": "true"}
-        if scenario is Scenario.STEADY:
-            options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        files = self.spark.readStream.load(self.path, self.file_format.name, self.schema, **options)
-        return files.selectExpr(*self.columns)
+        bound = {"maxBytesPerTrigger": str(self.batch_bytes)} if scenario is Scenario.STEADY else {}
+        files = self.spark.readStream.load(self.path, "binaryFile", _FILE_SCHEMA, **self._listing, **bound)
+        return files.select("path")
+
+    def fetch(self, notices: Sequence[Row]) -> Extract:
+        return self.read([notice.path for notice in notices])
+
+    def files(self) -> list[tuple[str, int]]:
+        """The path and size of every file that is there now and is not empty."""
+        listed = self.spark.read.load(self.path, "binaryFile", **self._listing).select("path", "length")
+        return sorted(listed.where("length > 0").collect())
+
+    @property
+    def _listing(self) -> dict[str, str]:
+        return {"recursiveFileLookup": "true", "pathGlobFilter": self.file_names}
 
 
 def source_feed(spark: SparkSession, data_dir: str, source: Source) -> Feed:
-    """The files of a source's table in a data folder, where they lie, including those added later."""
-    name = table_format(spark, data_dir, source.source_id)
-    file_format = FileFormat(name, csv_options(source.single_line_csv) if name == "csv" else {})
-    # A stream needs a folder or a glob. This glob matches the table, be it a folder or a single file.
-    return Feed(spark, f"{data_dir}/{source.source_id}.{{{name}}}", text_schema(source.contract), file_format)
+    """The files of a source's table in a data folder, including those added later, by the declared columns."""
+    file_format = table_format(spark, data_dir, source.source_id)
+
+    def read(files: Sequence[str]) -> Extract:
+        table = CsvTable(spark, files, source.single_line_csv) if file_format == "csv" else _parquet(spark, files)
+        return as_extract(table, source)
+
+    return Feed(spark, _as_glob(f"{data_dir}/{source.source_id}.{file_format}"), read)
 
 
-def delivery_feed(spark: SparkSession, folder: str) -> Feed:
-    """The CSV files that land in a folder, one delivery row for each."""
-    return Feed(spark, storage.existing(spark, folder), "content string", WHOLE_CSV_FILES, columns=DELIVERY_COLUMNS)
+def parquet_feed(spark: SparkSession, path: str) -> Feed:
+    """The files of a Parquet table, with all their columns."""
+    return Feed(spark, _as_glob(storage.existing(spark, path)), lambda files: Extract(_parquet(spark, files)))
+
+
+def delivery_feed(spark: SparkSession, path: str) -> Feed:
+    """A `.parquet` delivery table, or the CSV files that land in a folder, one delivery row for each."""
+
+    def read(files: Sequence[str]) -> Extract:
+        contents = WHOLE_CSV_FILES.read(spark, list(map(storage.exact_pattern, files)), "content string")
+        return Extract(contents.selectExpr(*DELIVERY_COLUMNS))
+
+    if path.endswith(".parquet"):
+        return parquet_feed(spark, path)
+    return Feed(spark, storage.existing(spark, path), read, "*.csv")
+
+
+def _parquet(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    return spark.read.parquet(*map(storage.exact_pattern, files), mergeSchema=True)
+
+
+def _as_glob(table: str) -> str:
+    """A stream needs a folder or a glob. This glob matches the table, be it a folder or a single file."""
+    return f"{table[:-1]}[{table[-1]}]"
 
 
 class Replay:
-    """Delivers all rows of a table to a feed in several waves, to backfill or rehearse a streaming job.
+    """Streams what a feed holds now in slices of equal size, to backfill a streaming job. No data is copied.
 
-    Rows are dealt out in turn, so every wave spans the whole table and all but the first arrive late.
+    The files are laid end to end and cut into slices of at most the feed's `batch_bytes`, and at least `min_slices`.
+    A file that is cut gives each of its slices a share of its rows, by a hash.
     """
 
-    def __init__(self, rows: DataFrame, waves: int = 3) -> None:
-        self._spark = rows.sparkSession
-        folder = scratch_folder(self._spark, "replay")
-        dealt = spread(rows).selectExpr("*", f"pmod(monotonically_increasing_id(), {waves}) AS wave")
-        PARQUET.write(dealt, f"{folder}/waiting", partition_by=["wave"])
-        self._waiting = storage.glob(self._spark, f"{folder}/waiting/wave=*")
-        files = storage.count_matches(self._spark, f"{folder}/waiting/wave=*/*.parquet")
-        self.feed = Feed(self._spark, f"{folder}/landed", rows.schema, files_per_batch=max(files // waves, 1))
-        storage.make_folder(self._spark, self.feed.path)
-
-    def land(self, hold_back: int = 0) -> None:
-        """Deliver the waiting waves, except for the last `hold_back`."""
-        while len(self._waiting) > hold_back:
-            storage.move(self._spark, self._waiting[0], f"{self.feed.path}/wave-{len(self._waiting)}")
-            del self._waiting[0]
-
-    def run_with_restart(self, drain: Callable[[Feed], Result]) -> Result:
-        """Have a job drain all waves but the last and stop, then start it again for the last."""
-        self.land(hold_back=1)
-        drain(self.feed)
-        self.land()
-        return drain(self.feed)
+    def __init__(self, feed: Feed, min_slices: int = 3) -> None:
+        self._feed = feed
+        self._files = feed.files()
+        self._total = sum(size for _, size in self._files)
+        self._slice_count = max(min_slices, -(-self._total // feed.batch_bytes))
+        self._folder = scratch_folder(feed.spark, "replay")
+        self._landed = 0
+        self._announced: set[str] = set()
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """A replay of rows that are not stored yet, which are written once."""
+        path = f"{scratch_folder(rows.sparkSession, 'replayed')}/rows"
+        PARQUET.write(rows, path)
+        return cls(parquet_feed(rows.sparkSession, path))
+
+    def land(self, slices: slice = slice(None), condition: str = "TRUE") -> None:
+        """Let some of the slices arrive, or of all only the rows that meet a condition."""
+        parts_of_slice = defaultdict(list)
+        for number, path, lots in self._parts():
+            if number in range(self._slice_count)[slices]:
+                share = "TRUE" if len(lots) == _LOTS else f"pmod(xxhash64(*), {_LOTS}) BETWEEN {lots[0]} AND {lots[-1]}"
+                part = {"path": path, "condition": f"({condition}) AND {share}"}
+                parts_of_slice[number].append({**part, "is_first": path not in self._announced})
+                self._announced.add(path)
+        for parts in parts_of_slice.values():
+            storage.replace_document(self._feed.spark, f"{self._folder}/{self._landed:09d}.json", {"parts": parts})
+            self._landed += 1
+
+    def run_with_restart(self, drain: Callable[[Self], Result]) -> Result:
+        """Have a job drain all slices but the last and stop, then start it again for the last."""
+        self.land(slice(-1))
+        drain(self)
+        self.land(slice(-1, None))
+        return drain(self)
+
+    def notices(self, scenario: Scenario) -> DataFrame:
+        """A steady stream takes one slice per micro-batch; a burst takes all that wait."""
+        use_utc(self._feed.spark)
+        options = {**JSON_DOCUMENTS.read_options, "pathGlobFilter": "*.json"}
+        if scenario is Scenario.STEADY:
+            options["maxFilesPerTrigger"] = "1"
+        slices = self._feed.spark.readStream.load(self._folder, "json", _SLICE_SCHEMA, **options)
+        return slices.selectExpr("inline(parts)")
+
+    def fetch(self, notices: Sequence[Row]) -> Extract:
+        """The rows of some parts of files. A file's malformed records come with the first of its parts."""
+        alike = defaultdict(list)
+        for part in notices:
+            alike[part.condition, part.is_first].append(part.path)
+        rows, undeclared, malformed = [], set(), []
+        for (condition, is_first), files in alike.items():
+            extract = self._feed.read(files)
+            rows.append(extract.rows.where(condition))
+            undeclared.update(extract.undeclared_columns)
+            if is_first and extract.malformed is not None:
+                malformed.append(extract.malformed)
+        return Extract(union_all(rows), sorted(undeclared), union_all(malformed) if malformed else None)
+
+    def _parts(self) -> Iterator[tuple[int, str, range]]:
+        """Each slice's number with each of its files and the lots that it takes. Bytes count `_slice_count` times."""
+        start = 0
+        for path, size in self._files:
+            length = size * self._slice_count
+            for number in range(start // self._total, (start + length - 1) // self._total + 1):
+                low, high = ((bound * self._total - start) * _LOTS // length for bound in (number, number + 1))
+                if lots := range(max(low, 0), min(high, _LOTS)):
+                    yield number, path, lots
+            start += length
