@@ -86,5 +86,6 @@ def test_held_out_documents_are_told_apart(spark, large_data):
 def test_held_out_labels_do_not_reach_the_scores(spark, small_data, out):
     spark.read.parquet(f"{small_data}/documents.parquet").write.parquet(f"{out}/documents.parquet")
     flipped = "IF(crc32(string(doc_id)) % 3 = 1, 1 - toxic, toxic) AS toxic"
-    spark.read.parquet(f"{small_data}/labels.parquet").selectExpr("doc_id", flipped).write.parquet(f"{out}/labels.parquet")
+    labels = spark.read.parquet(f"{small_data}/labels.parquet").selectExpr("doc_id", flipped)
+    labels.write.parquet(f"{out}/labels.parquet")
     assert by_id(toxicity_scores(spark, out)) == by_id(toxicity_scores(spark, small_data))

@@ -36,7 +36,8 @@ class Training:
     Spark counts the sample's words and picks at most `max_features` that lean towards toxic documents. Only where
     those occur is collected for the fit. `sparsity` is the price of a unit of weight in log-likelihood. Each step
     hides the share `dropout` of their sentences; otherwise one known insult explains a label, and its rarer
-    companions are never learned.
+    companions are never learned. The fit also counts `harmless_sentences` imagined ones, so that length alone
+    makes no document toxic.
     """
 
     max_documents: int = 20_000
@@ -44,6 +45,7 @@ class Training:
     max_features: int = 5000
     sparsity: float = 0.1
     dropout: float = 0.5
+    harmless_sentences: int = 100_000
     steps: int = 400
     seed: int = 0
 
@@ -226,7 +228,7 @@ def _fit(bags: pa.Table, features: np.ndarray, evidence: np.ndarray, training: T
         by_bag = 1 + toxic / np.expm1(-hazards - _hazard(leak))
         by_sentence = by_bag[sentence_bags] * _probability(log_odds)
         by_weight = np.bincount(hit_features, by_sentence[hit_sentences], len(weights)) + training.sparsity
-        by_bias = by_sentence.sum() + by_bag @ plain_counts * _probability(bias)
+        by_bias = by_sentence.sum() + (by_bag @ plain_counts + training.harmless_sentences) * _probability(bias)
         return np.append(by_weight, [by_bias, by_bag.sum() * _probability(leak)])
 
     parameters = np.append(np.minimum(evidence, 8) / 4, [-8.0, -4.0])
