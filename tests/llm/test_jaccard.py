@@ -73,7 +73,12 @@ def test_the_corpus_classes_equal_their_sql(spark, medium_data):
 
 def test_a_large_family_is_settled_without_comparing_all_its_pairs(spark, monkeypatch):
     compared, verify = [], jaccard._verified
-    monkeypatch.setattr(jaccard, "_verified", lambda pairs, *rest: compared.append(pairs.count()) or verify(pairs, *rest))
+
+    def count_and_verify(pairs, *rest):
+        compared.append(pairs.count())
+        return verify(pairs, *rest)
+
+    monkeypatch.setattr(jaccard, "_verified", count_and_verify)
     texts = [f"{edited(prose(0, 200), n, 2)} page{n}" for n in range(1500)]
     assert {row.component_id for row in near_duplicate_classes(documents(spark, texts)).collect()} == {0}
     assert sum(compared) < 20 * len(texts)

@@ -14,7 +14,8 @@ NOTICES = [(name, notice) for name, notices in LICENSE_NOTICES.items() for notic
 
 
 def shingles_of(text: str | None) -> list[tuple]:
-    words = re.findall(f"[^{re.escape(string.whitespace + string.punctuation)}]+".encode(), (text or "").encode().lower())
+    word = f"[^{re.escape(string.whitespace + string.punctuation)}]+"
+    words = re.findall(word.encode(), (text or "").encode().lower())
     return list(zip(words, words[1:], words[2:], strict=False))
 
 
@@ -67,7 +68,8 @@ def test_the_corpus_declares_what_a_plain_search_finds(spark, medium_data):
 
 
 def test_repeated_rows_null_ids_and_empty_tables(spark):
-    rows = [(1, "All rights reserved.", None)] * 2 + [(None, "all rights reserved " * 500, None), (2, "All rights", None)]
+    rows = [(1, "All rights reserved.", None)] * 2
+    rows += [(None, "all rights reserved " * 500, None), (2, "All rights", None)]
     scanned = scan_licenses(with_clashing_columns(table(spark, rows), "matches")).select("doc_id", "has_license")
     assert in_order(map(tuple, scanned.collect())) == [(None, True), (1, True), (1, True), (2, False)]
     assert scan_licenses(table(spark, [])).isEmpty()

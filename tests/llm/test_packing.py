@@ -95,7 +95,8 @@ def test_odd_and_very_long_texts_come_back_from_the_sequences(spark, id_bytes):
 
 def test_a_sequence_holds_the_fixed_count_of_one_class(spark):
     texts = [" a" * (tokens - 1) for _ in range(12) for tokens in (60, 30, 19, 15)]
-    sequences = pack_sequences(documents(spark, texts).coalesce(1), Vocabulary.load(VOCABULARY_FILE), SequenceFormat(60))
+    docs = documents(spark, texts).coalesce(1)
+    sequences = pack_sequences(docs, Vocabulary.load(VOCABULARY_FILE), SequenceFormat(60))
     contents = Counter(tuple(piece["length"] for piece in row["pieces"]) for row in records(sequences))
     assert contents == {(60,): 12, (30, 30): 6, (19, 19, 19): 4, (15, 15, 15, 15): 3}
 

@@ -60,7 +60,8 @@ def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     assessed = by_id(assess_quality(documents(spark, texts)))
     assert assessed[0]["removed_lines"] == [{"line": n, "rule": rule} for n, rule in enumerate(JUNK, 3)]
     assert assessed[0]["clean_text"] == f"{body}\n\nShe said “stop.”"
-    assert [(assessed[n]["n_lost_words"], assessed[n]["kept"]) for n in range(3)] == [(25, True), (30, True), (31, False)]
+    verdicts = [(assessed[n]["n_lost_words"], assessed[n]["kept"]) for n in range(3)]
+    assert verdicts == [(25, True), (30, True), (31, False)]
 
 
 def test_cleaning_keeps_other_columns_and_repeated_rows(spark):
