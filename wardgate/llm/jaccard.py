@@ -5,7 +5,7 @@ With all shingles ordered rarest first, two sets can be similar only if short pr
 1. Documents with equal sets become one set. A set with too many shingles of its own has a prefix that nothing
    else can share, and drops out; that is most of a corpus.
 2. Sets with the same size and prefix collapse into a group. Pairs of groups that share a prefix shingle are
-   filtered by their sizes and by the shingle's positions.
+   filtered by their sizes, by the shingle's positions and by small bitmaps of their members.
 3. Pairs of groups are expanded to their members, which are verified on their whole sets.
 
 A family of n near copies has about n squared links, of which n settle its class. So for classes, each group is
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from wardgate.errors import ConfigurationError
 from wardgate.execution import materialize, summarize
 from wardgate.llm.frames import DOCUMENT_KEY, unwrapped, workspace, wrapped
-from wardgate.llm.shingle_sets import shared_shingle_counts, shingle_sets
+from wardgate.llm.shingle_sets import PARITY_WORDS, shared_shingle_counts, shingle_sets
 from wardgate.operators.components import component_roots
 from wardgate.operators.rows import aggregate, join_lookup, where_parsed
 
@@ -70,7 +70,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     with workspace(docs.sparkSession):
         catalog = materialize(_catalog(docs, similarity), "catalog", lasting=True)
         sets = _linkable_sets(docs, catalog, similarity)
-        candidates = _pairs_across_classes(_grouped(sets, similarity).selectExpr("*", "set_key AS class"), similarity)
+        members = _grouped(sets, similarity).selectExpr("*", "set_key AS class")
+        candidates = _pairs_across_classes(members, sets, similarity)
         links = materialize(_verified(candidates, sets, similarity), "links", lasting=True)
     ids = materialize(aggregate(catalog, ["set_key"], representative_id="min(doc_id)"), "representatives")
     named = links.join(ids.toDF("a", "id_a"), "a").join(ids.toDF("b", "id_b"), "b")
@@ -87,7 +88,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         sets = _linkable_sets(docs, catalog, similarity)
         members = _grouped(sets, similarity)
         roots = component_roots(_verified(_pairs_with_centres(members, similarity), sets, similarity).drop("jaccard"))
-        further = _verified(_pairs_across_classes(_with_class(members, roots), similarity), sets, similarity)
+        further = _verified(_pairs_across_classes(_with_class(members, roots), sets, similarity), sets, similarity)
         classed = _with_class(catalog, component_roots(roots.union(further.drop("jaccard"))))
         keeper = "min(struct(doc_id IS NULL, doc_id, document_key)).document_key"
         classes = aggregate(classed, ["class"], component_id="min(doc_id)", keeper=keeper)
@@ -149,8 +150,8 @@ def _pairs_with_centres(members: DataFrame, similarity: Similarity) -> DataFrame
     return followers.union(near.select("leader", "centre.leader")).where("a != b").distinct()
 
 
-def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of sets of different classes that pass the prefix, size and position filters.
+def _pairs_across_classes(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs of sets of different classes that pass the prefix, size, position and bitmap filters.
 
     The groups of a shingle's main class are joined only with the others, so a settled family costs nothing.
     """
@@ -161,7 +162,12 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
         by_class, ["shingle"], classes="count(*)", main="max(struct(groups, class)).class", least_size="min(least_size)"
     ).where("classes > 1")
     hopeful = join_lookup(postings, contested, ["shingle"]).where(similarity.reached("remaining", "size", "least_size"))
-    promising = similarity.reached("least(a.remaining, b.remaining)", "a.size", "b.size")
+    hopeful = materialize(hopeful.join(_common_parities(members, sets), "group_key"), "contested")
+    differences = " + ".join(
+        f"bit_count(a.odd[{word}] & b.even[{word}] | a.even[{word}] & b.odd[{word}])" for word in range(PARITY_WORDS)
+    )
+    most_overlap = f"least(a.remaining, b.remaining, (a.size + b.size - ({differences})) DIV 2)"
+    promising = similarity.reached(most_overlap, "a.size", "b.size")
     meeting = f"a.shingle = b.shingle AND (a.class = a.main OR a.class < b.class) AND {promising}"
     met = hopeful.alias("a").join(hopeful.where("class != main").alias("b"), F.expr(meeting))
     both = "a.group_key, b.group_key"
@@ -171,10 +177,21 @@ def _pairs_across_classes(members: DataFrame, similarity: Similarity) -> DataFra
     return expanded.join(sets_of_group.toDF("group_b", "b"), "group_b").select("a", "b")
 
 
+def _common_parities(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per group, the bits that are `odd` in all its members' bitmaps, and those that are `even` in all."""
+    words = [f"parities[{word}]" for word in range(PARITY_WORDS)]
+    return aggregate(
+        members.select("set_key", "group_key").join(sets.select("set_key", "parities"), "set_key"),
+        ["group_key"],
+        odd=f"array({', '.join(f'bit_and({word})' for word in words)})",
+        even=f"array({', '.join(f'bit_and(~{word})' for word in words)})",
+    )
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `a`, `b` that link, with their `jaccard` similarity."""
     for side in "ab":
-        pairs = pairs.join(sets.toDF(side, f"size_{side}", f"shingles_{side}"), side)
+        pairs = pairs.join(sets.drop("parities").toDF(side, f"size_{side}", f"shingles_{side}"), side)
     overlaps = pairs.selectExpr("*", "size(array_intersect(shingles_a, shingles_b)) AS overlap")
     linked = where_parsed(overlaps, similarity.reached("overlap", "size_a", "size_b"))
     return linked.selectExpr("a", "b", "overlap / (size_a + size_b - overlap) AS jaccard")

@@ -10,17 +10,24 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wardgate.llm.arrays import bounds_of, list_array, run_starts, scrambled, text_slices
+from wardgate.llm.arrays import bounds_of, list_array, owners_of, run_starts, scrambled, text_slices
 from wardgate.llm.words import Words
 from wardgate.operators.rows import aggregate
 
+# The length of a set's parity bitmap, in 64-bit words.
+PARITY_WORDS = 8
+
 _SHINGLES_PER_BUCKET = 2**21
 _MIN_BUCKETS = 64
 _TEXT_BYTES_PER_SALT = 16 * 2**20
 
 
 def shingle_sets(texts: DataFrame, width: int, with_shingles: bool = True) -> DataFrame:
-    """Replace `text` by its set's hash `set_key`, its `size` and, if wanted, its sorted distinct `shingles`."""
+    """Replace `text` by its set's hash `set_key`, its `size` and, if wanted, its sorted distinct `shingles`.
+
+    With the shingles comes a bitmap, `parities`, in which each of them has flipped one bit. Two sets differ in at
+    least as many shingles as their bitmaps differ in bits.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -29,10 +36,13 @@ def shingle_sets(texts: DataFrame, width: int, with_shingles: bool = True) -> Da
             batch = batch.append_column("size", pa.array(sizes))
             if with_shingles:
                 batch = batch.append_column("shingles", list_array(bounds_of(sizes), shingles.view(np.int64)))
+                batch = batch.append_column("parities", _parities(sizes, shingles))
             yield batch
 
     columns = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes] + ["set_key bigint", "size bigint"]
-    return texts.mapInArrow(describe, ", ".join(columns + ["shingles array<bigint>"] * with_shingles))
+    if with_shingles:
+        columns += ["shingles array<bigint>", "parities array<bigint>"]
+    return texts.mapInArrow(describe, ", ".join(columns))
 
 
 def shared_shingle_counts(texts: DataFrame, width: int, shingle_total: int) -> DataFrame:
@@ -68,6 +78,13 @@ def _sets_of(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.diff(bounds_of(shingles.view(np.int64))[bounds]), np.diff(bounds), shingles
 
 
+def _parities(sizes: np.ndarray, shingles: np.ndarray) -> pa.ListArray:
+    width = 64 * PARITY_WORDS
+    flipped = owners_of(bounds_of(sizes)) * width + shingles.view(np.int64) % width
+    bits = np.packbits(np.bincount(flipped, minlength=len(sizes) * width) & 1)
+    return list_array(np.arange(len(sizes) + 1) * PARITY_WORDS, bits.view(np.int64))
+
+
 def _salt_hot_shingles(shingles: np.ndarray) -> np.ndarray:
     """Rename all but two occurrences of each shingle that occurs four times or more here.
 
