@@ -12,7 +12,7 @@ from itertools import combinations
 from typing import Any
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from wardgate.functions.draws import random_uniform
 from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.functions.times import seconds_between
 from wardgate.operators.distributions import divergences
+from wardgate.operators.logistic import probability
 from wardgate.operators.ordering import OrderedRows, Running
 from wardgate.operators.rows import aggregate, union_all
 
@@ -99,15 +100,13 @@ def _train_and_test(rows: DataFrame, features: Mapping[str, str]) -> dict[str, A
     examples = rows.select("label", "held_out", vector.alias("features"))
     model = LogisticRegression(regParam=0.001, tol=1e-3).fit(examples.where("NOT held_out"))
     _, strongest = max(zip(abs(model.coefficients.toArray()), features, strict=True))
-    predicted = model.transform(examples.where("held_out"))
-    return {"feature_count": len(features), "strongest_feature": strongest, **_test_figures(predicted)}
-
-
-def _test_figures(predicted: DataFrame) -> dict[str, Any]:
-    scores = predicted.select("label", "prediction", vector_to_array("probability")[1].alias("score"))
-    scores = materialize(scores, "scores")
-    figures = summarize(scores, test_rows="count(*)", test_accuracy="avg(int(label = prediction))")
-    return {**figures, "test_auc": area_under_curve(scores)}
+    scores = materialize(examples.where("held_out").select("label", probability(model).alias("score")), "scores")
+    return {
+        "feature_count": len(features),
+        "strongest_feature": strongest,
+        "test_auc": area_under_curve(scores),
+        **summarize(scores, test_rows="count(*)", test_accuracy="avg(int((score > 0.5) = (label = 1)))"),
+    }
 
 
 def area_under_curve(scores: DataFrame) -> float | None:

@@ -4,13 +4,13 @@ from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardgate.execution import materialize, summarize
 from wardgate.functions.sql import literal
 from wardgate.operators.clinical import VITAL_SIGNS
+from wardgate.operators.logistic import probability
 from wardgate.operators.rows import aggregate
 
 CATEGORIES = ("gender", "admission_type", "admission_service")
@@ -68,5 +68,4 @@ def score_later_stays(encounters: DataFrame, readings: DataFrame, split_at: date
     if not 0 < death_share < 1:
         return later.select("encounter_id", "expired_flag", F.lit(death_share).alias("risk"))
     model = LogisticRegression(regParam=_L2_PENALTY, tol=1e-4).fit(earlier)
-    risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(later).select("encounter_id", "expired_flag", risk)
+    return later.select("encounter_id", "expired_flag", probability(model).alias("risk"))
