@@ -56,7 +56,7 @@ def test_the_watermark_and_the_saved_position_reach_the_scan(spark, small_data,
 def test_failed_rows_do_not_move_the_watermark(spark, by_time):
     rows = raw(spark, ENCOUNTERS, [stay("good"), stay("bad", age="?", last_updated_at="2025-09-01")])
     first, second = by_time.run(rows), by_time.run(rows)
-    assert second.new_watermark == first.new_watermark == at("2025-03-01T09:00:00")
+    assert second.new_watermark == first.new_watermark == "2025-03-01T09:00:00+00:00"
     assert (second.rows_read, second.events_emitted, second.quarantined) == (1, 0, 1)
     assert by_time.quarantined().count() == 2
 

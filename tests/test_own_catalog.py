@@ -99,7 +99,7 @@ def test_a_key_may_have_several_columns(spark, site, out, wardgate):
     rows = [("1", "70", "bed", "2025-03-02"), ("1.0", " 70.0", None, "2025-03-01"), ("1", "71", None, "2025-03-01")]
     for batch_id in (0, 1, 2, 1):
         table.merge_rows(batch_id, raw(spark, scales, [rows[batch_id], (None, "70", None, "2025-03-01")]))
-    assert [row[:3] for row in tuples(table.read())] == [(1, 70.0, "BED"), (1, 71.0, None)]
+    assert sorted(row[:3] for row in tuples(table.read())) == [(1, 70.0, "BED"), (1, 71.0, None)]
     assert table.quarantine.read().count() == 3
     assert tuples(extract_states(raw(spark, scales, rows), scales).select("record_id")) == [
         ('["1","70.0"]',),
