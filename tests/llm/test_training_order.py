@@ -27,26 +27,27 @@ def shard_bytes(folder: str) -> bytes:
     return b"".join(file.read_bytes() for file in sorted(Path(folder).glob("shard-*.bin")))
 
 
+def slots_of(spark, count: int, size: int, key: str) -> list[int]:
+    return [row.slot for row in spark.range(count).selectExpr(f"{permuted('id', size, key)} AS slot").collect()]
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 5, 16, 17, 1000, 4097])
-def test_the_permutation_gives_every_position_its_own_slot(size):
-    assert sorted(permuted(np.arange(size), size, "key")) == list(range(size))
+def test_the_permutation_gives_every_position_its_own_slot(spark, size):
+    assert sorted(slots_of(spark, size, size, "key")) == list(range(size))
 
 
-def test_the_permutation_scatters_depends_on_its_key_and_needs_no_table():
-    positions = np.arange(10_000)
-    one, other = permuted(positions, 10_000, "one"), permuted(positions, 10_000, "other")
-    assert max(abs(np.corrcoef(a, b)[0, 1]) for a, b in [(positions, one), (one, other), (one[1:], one[:-1])]) < 0.05
-    assert (permuted(positions[::-7], 10_000, "one") == one[::-7]).all()
-    assert len(set(permuted(positions, 10**13, "one"))) == len(positions)
-    with pytest.raises(ValueError):
-        permuted(positions, 10, "one")
+def test_the_permutation_scatters_depends_on_its_key_and_needs_no_table(spark):
+    one, other = (slots_of(spark, 9900, 9900, key) for key in ("one", "other"))
+    assert max(abs(np.corrcoef(a, b)[0, 1]) for a, b in [(range(9900), one), (one, other), (one[1:], one[:-1])]) < 0.05
+    vast = slots_of(spark, 1000, 10**13, "one")
+    assert len(set(vast)) == 1000 and 0.99 * 10**13 < max(vast) < 10**13
 
 
 def test_the_files_hold_every_sequence_at_its_slot_and_resume_anywhere(spark, sequences, tmp_path):
     folder = str(tmp_path / "with space")
     manifest = write_training_shards(sequences, LAYOUT, folder, "key", sequences_per_shard=50)
     packed = sorted(records(sequences), key=lambda row: row["sequence_id"])
-    in_order = [packed[position] for position in np.argsort(permuted(np.arange(len(packed)), len(packed), "key"))]
+    in_order = [packed[position] for position in np.argsort(slots_of(spark, len(packed), len(packed), "key"))]
     rows = [(row["ids"] + b"\x09\x00" * 32)[:64] for row in in_order]
     assert manifest.shard_count > 2
     assert shard_bytes(folder) == b"".join(rows)

@@ -105,7 +105,8 @@ def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     sequences = pack_sequences(read_table(spark, sf_dir, "documents"), Vocabulary.load(VOCABULARY_RANK_FILE), layout)
     write_training_shards(sequences, layout, folder, order_key="epoch-0")
     stored = read_training_shards(spark, folder).withColumn("stored_crc32", F.crc32("ids")).drop("ids")
-    return stored.join(read_index(spark, folder), "slot").selectExpr(
+    # Spark cannot see how large the shard files are, and would broadcast their rows.
+    return stored.join(read_index(spark, folder).hint("merge"), "slot").selectExpr(
         "slot",
         "shard",
         "byte_offset",

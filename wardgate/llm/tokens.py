@@ -9,12 +9,12 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardgate.errors import ConfigurationError
 from wardgate.llm.arrays import bounds_of, list_array, utf8_of
@@ -29,6 +29,7 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _BETWEEN_WORDS = "~ ~"
 
 _WORDS_AT_ONCE = 1000
+_REMEMBERED_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -70,7 +71,7 @@ def _json_encoder(content: str) -> Encoder:
     id_of = tokenizer.get_vocab()
     token_bytes = np.zeros(max(id_of.values()) + 1, np.int32)
     token_bytes[list(id_of.values())] = [len(token) for token in id_of]
-    return partial(_encode_by_word, encode_words, token_bytes)
+    return _WordEncoder(encode_words, token_bytes)
 
 
 def _splits_by_pattern(definition: dict) -> bool:
@@ -101,25 +102,45 @@ def _rank_encoder(content: str) -> Encoder:
 
     token_bytes = np.zeros(divider, np.int32)
     token_bytes[list(id_of.values())] = [len(token) for token in id_of]
-    return partial(_encode_by_word, encode_words, token_bytes)
-
-
-def _encode_by_word(
-    encode_words: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray, texts: pa.Array
-) -> tuple[np.ndarray, np.ndarray]:
-    utf8, text_bounds = utf8_of(texts)
-    if not len(utf8):
-        return np.zeros(0, np.uint32), text_bounds
-    word_bounds = _word_bounds(utf8, text_bounds)
-    words = pa.LargeStringArray.from_buffers(len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(utf8))
-    words = words.dictionary_encode()
-    distinct = words.dictionary
-    groups = (distinct[start : start + _WORDS_AT_ONCE] for start in range(0, len(distinct), _WORDS_AT_ONCE))
-    ids = np.concatenate([encode_words(group.to_numpy(zero_copy_only=False).tolist()) for group in groups])
-    # The tokens spell out the words, so their lengths in bytes tell which word each belongs to.
-    ids_of_distinct = list_array(np.searchsorted(bounds_of(token_bytes[ids]), utf8_of(distinct)[1]), ids)
-    ids_of_words = ids_of_distinct.take(words.indices)
-    return ids_of_words.values.to_numpy(), ids_of_words.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+    return _WordEncoder(encode_words, token_bytes)
+
+
+class _WordEncoder:
+    """Encodes each distinct word of a batch once, and remembers a bounded number of words for the later batches."""
+
+    def __init__(self, encode_words: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray) -> None:
+        self._encode_words = encode_words
+        self._token_bytes = token_bytes
+        self._known_words = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        utf8, text_bounds = utf8_of(texts)
+        if not len(utf8):
+            return np.zeros(0, np.uint32), text_bounds
+        word_bounds = _word_bounds(utf8, text_bounds)
+        words = pa.LargeStringArray.from_buffers(len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(utf8))
+        words = words.dictionary_encode()
+        ids = self._ids_of(words.dictionary).take(words.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        if not is_new.any():
+            return self._known_ids.take(places)
+        new = distinct.filter(is_new)
+        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
+        places = np.where(is_new, len(self._known_ids) + np.cumsum(is_new) - 1, places)
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.ListArray:
+        groups = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        ids = np.concatenate([self._encode_words(group.to_numpy(zero_copy_only=False).tolist()) for group in groups])
+        # The tokens spell out the words, so their lengths in bytes tell which word each belongs to.
+        return list_array(np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_of(words)[1]), ids)
 
 
 def _word_bounds(utf8: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

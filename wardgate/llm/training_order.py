@@ -8,6 +8,7 @@ A folder of shards holds `shard-NNNNNNNN.bin`, the Parquet table `index`, and, w
 """
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -24,11 +25,15 @@ from pyspark.sql import functions as F
 
 from wardgate import storage
 from wardgate.errors import ConfigurationError, MissingInputError, WardgateError
-from wardgate.llm.arrays import scrambled
+from wardgate.functions.sql import literals
 from wardgate.llm.packing import PIECES_TYPE, SEQUENCE_BITS, SequenceFormat
 from wardgate.operators.rows import aggregate
 
 _FEISTEL_STEPS = 8
+
+# Where a walk could be longer than this, the chance that it is lies below 2 ** -250.
+_MAX_PASSES = 64
+
 _ROWS_AT_ONCE = 2048
 _INDEX_SCHEMA = f"slot bigint, sequence_id bigint, pieces {PIECES_TYPE}, n_tokens bigint, row_crc32 bigint"
 
@@ -57,25 +62,23 @@ class Manifest:
         return range(first, min(first + self.sequences_per_shard, self.sequence_count))
 
 
-def permuted(positions: np.ndarray, size: int, key: str) -> np.ndarray:
-    """Where the permutation of 0 to `size` - 1 that `key` selects takes each position.
+def permuted(position: str, size: int, key: str) -> str:
+    """An expression for where the permutation of 0 to `size` - 1 that `key` selects takes a position.
 
-    The Feistel network permutes the next power of four. A value that lands outside goes through it again until it
-    lands inside, which takes at most four passes on average.
+    The Feistel network permutes the next square number, as two digits (Black and Rogaway, CT-RSA 2002). A value that
+    lands outside goes through it again until it lands inside. Only about 2 in sqrt(`size`) need that at all.
     """
-    if len(positions) and not 0 <= positions.min() <= positions.max() < size:
-        raise ValueError(f"Positions must lie between 0 and {size - 1}")
-    half_bits = max(1, ((size - 1).bit_length() + 1) // 2)
-    half = np.uint64(2**half_bits - 1)
-    step_keys = np.frombuffer(hashlib.shake_256(key.encode()).digest(8 * _FEISTEL_STEPS), "<u8")
-    values, outside = positions.astype(np.uint64), np.arange(len(positions))
-    while len(outside):
-        left, right = values[outside] >> half_bits, values[outside] & half
-        for step_key in step_keys:
-            left, right = right, left ^ (scrambled(right + step_key) & half)
-        values[outside] = left << half_bits | right
-        outside = outside[values[outside] >= size]
-    return values.astype(np.int64)
+    side = math.isqrt(max(size - 1, 0)) + 1
+    step_keys = np.frombuffer(hashlib.shake_256(key.encode()).digest(8 * _FEISTEL_STEPS), "<i8").tolist()
+    high, low = f"(digits DIV {side})", f"(digits % {side})"
+    step = f"{low} * {side} + ({high} + pmod(xxhash64(step_key, {low}), {side})) % {side}"
+    network = f"aggregate(array({literals(step_keys)}), value, (digits, step_key) -> {step})"
+    passes = min(side**2 - size + 1, _MAX_PASSES)
+    return (
+        f"aggregate(sequence(1, {passes}), bigint({position}), "
+        f"(value, pass) -> IF(pass > 1 AND value < {size}, value, {network}), "
+        f"value -> IF(value < {size}, value, raise_error('The permutation found no slot')))"
+    )
 
 
 def write_training_shards(
@@ -93,14 +96,10 @@ def write_training_shards(
     if storage.exists(spark, f"{folder}/manifest.json"):
         raise ConfigurationError(f"{folder} already holds finished shards")
     firsts = _first_positions(sequences)
-    manifest = Manifest(int(firsts[-1]), sequences_per_shard, layout.capacity, layout.id_bytes, layout.end_id, order_key)
-
-    @F.arrow_udf("bigint")
-    def slot_of(sequence_ids: pa.Array) -> pa.Array:
-        task, number = np.divmod(sequence_ids.to_numpy(), 2**SEQUENCE_BITS)
-        return pa.array(permuted(firsts[task] + number, manifest.sequence_count, order_key))
-
-    slotted = sequences.select(slot_of("sequence_id").alias("slot"), "sequence_id", "pieces", "ids")
+    manifest = Manifest(firsts[-1], sequences_per_shard, layout.capacity, layout.id_bytes, layout.end_id, order_key)
+    first = f"from_json('{firsts}', 'array<bigint>')[int(shiftright(sequence_id, {SEQUENCE_BITS}))]"
+    slot = permuted(f"{first} + sequence_id % {2**SEQUENCE_BITS}", manifest.sequence_count, order_key)
+    slotted = sequences.selectExpr(f"{slot} AS slot", "sequence_id", "pieces", "ids")
     by_shard = slotted.repartitionById(max(1, manifest.shard_count), F.expr(f"int(slot DIV {sequences_per_shard})"))
     index = by_shard.sortWithinPartitions("slot").mapInArrow(
         lambda batches: _write_shard(batches, folder, manifest), _INDEX_SCHEMA
@@ -143,10 +142,10 @@ def read_training_shards(spark: SparkSession, folder: str, from_slot: int = 0) -
     )
 
 
-def _first_positions(sequences: DataFrame) -> np.ndarray:
+def _first_positions(sequences: DataFrame) -> list[int]:
     """How many sequences the tasks before each packing task made; last, how many all made."""
     counts = dict(aggregate(sequences, [f"shiftright(sequence_id, {SEQUENCE_BITS})"], count="count(*)").collect())
-    return np.array(list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0)))
+    return list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0))
 
 
 def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
