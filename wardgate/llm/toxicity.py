@@ -223,10 +223,10 @@ def _fit(bags: pa.Table, features: np.ndarray, evidence: np.ndarray, training: T
     def gradient(parameters: np.ndarray) -> np.ndarray:
         weights, (bias, leak) = parameters[:-2], parameters[-2:]
         log_odds = bias + np.bincount(hit_sentences, weights[hit_features], len(sentence_bags))
-        log_odds[draw.random(len(log_odds)) < training.dropout] = -np.inf
-        hazards = np.bincount(sentence_bags, _hazard(log_odds), len(bags)) + plain_counts * _hazard(bias)
+        shown = (draw.random(len(log_odds)) >= training.dropout) / (1 - training.dropout)
+        hazards = np.bincount(sentence_bags, shown * _hazard(log_odds), len(bags)) + plain_counts * _hazard(bias)
         by_bag = 1 + toxic / np.expm1(-hazards - _hazard(leak))
-        by_sentence = by_bag[sentence_bags] * _probability(log_odds)
+        by_sentence = by_bag[sentence_bags] * shown * _probability(log_odds)
         by_weight = np.bincount(hit_features, by_sentence[hit_sentences], len(weights)) + training.sparsity
         by_bias = by_sentence.sum() + (by_bag @ plain_counts + training.harmless_sentences) * _probability(bias)
         return np.append(by_weight, [by_bias, by_bag.sum() * _probability(leak)])
