@@ -15,7 +15,7 @@ ODD_TEXTS = (
     "",
     " \t\r\n\x0b\x0c ",
     "one",
-    "Two words, NUL\x00inside and  wide space",
+    "Two\u00a0words, NUL\x00inside and \u2003wide space",
     "İstanbul ǅ ẞ 日本語のテキスト。 😀😀",
     "x" * 5000,
     "\n\n\nlines\r\n\r\nand gaps\n",

@@ -16,7 +16,7 @@ from wardgate.llm.packing import SequenceFormat, pack_sequences, piece_lengths,
 from wardgate.llm.queries import VOCABULARY_FILE, VOCABULARY_RANK_FILE, packed_pieces
 from wardgate.llm.tokens import Vocabulary
 
-FRAGMENTS = [*"aZ1 ~\n\t\r.,'é \u0085 語😀\x00\x1c", "  ", "\n\n", "'s", "'ll", " the", "~ ~"]
+FRAGMENTS = [*"aZ1 ~\n\t\r.,'é\u00a0\u0085\u2003語😀\x00\x1c", "  ", "\n\n", "'s", "'ll", " the", "~ ~"]
 
 
 @cache

@@ -50,3 +50,13 @@ def test_the_corpus_runs_through(spark, small_data):
 def test_an_empty_corpus_runs_through(spark, out):
     table(spark, [], SCHEMA).write.parquet(f"{out}/documents.parquet")
     assert corpus_pipeline.run(spark, out).isEmpty()
+
+
+def test_broken_utf8_stops_no_stage(spark, out):
+    # Stray bytes, made up for the test.
+    rows = [(n, b"\xe9 \xff " + f"{prose(n, 90)}\n{prose('line', 25)}".encode(), "en", "web", 0) for n in range(2)]
+    docs = table(spark, rows, SCHEMA.replace("text string", "text binary"))
+    docs.withColumn("text", docs["text"].cast("string")).write.parquet(f"{out}/documents.parquet")
+    tokens = {piece["doc_id"]: piece["doc_tokens"] for piece in records(corpus_pipeline.run(spark, out))}
+    expected = [rows[0][1].decode(errors="replace"), f"\ufffd \ufffd {prose(1, 90)}\n"]
+    assert tokens == {doc_id: len(ids_of(text)) + 1 for doc_id, text in enumerate(expected)}

@@ -10,6 +10,8 @@ With all shingles ordered rarest first, two sets can be similar only if short pr
 
 A family of n near copies has about n squared links, of which n settle its class. So for classes, each group is
 first compared only with one central group per shingle. The full join then runs between different classes alone.
+
+The documents are read three times, so store a computed table first.
 """
 
 from dataclasses import dataclass

@@ -63,9 +63,9 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, layout: SequenceForm
     """One row per sequence: `sequence_id`, its unpadded `ids` as binary, and its `pieces`.
 
     A piece has its `doc_id`, its `start` and `length` among the `doc_tokens` ids of that document, and its `offset`
-    in the sequence. A null or empty text is just the end id, a null id is carried along, and each repeated row is
-    packed. The packing follows the input's partitions and order, which for a stored table are the same in every
-    attempt of a task; store any other input first.
+    in the sequence. A null or empty text is just the end id, broken UTF-8 becomes U+FFFD, a null id is carried
+    along, and each repeated row is packed. The packing follows the input's partitions and order, which for a stored
+    table are the same in every attempt of a task; store any other input first.
     """
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.suffix, vocabulary.content))
 
@@ -75,7 +75,7 @@ def pack_sequences(docs: DataFrame, vocabulary: Vocabulary, layout: SequenceForm
         while some := list(islice(sequences, _SEQUENCES_AT_ONCE)):
             yield _as_batch(some, sequence_ids)
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     return texts.mapInArrow(pack, f"sequence_id bigint, ids binary, pieces {PIECES_TYPE}")
 
 

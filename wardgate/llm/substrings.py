@@ -58,6 +58,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     are ordered by a hash; rows equal in rank, id and text are one document and get the same result. A span has a
     `start` and an `end`, in UTF-8 bytes of the original text from 0; spans are in order and do not touch. The white
     space after a span goes with it, unless it ends a line that keeps words. Null and empty texts stay as they are.
+    The documents are read twice, so store a computed table first.
     """
     ranked = [f"coalesce(bigint({rank}), {_LAST_RANK}) AS rank", f"xxhash64({rank}, doc_id, text) AS document_key"]
     with workspace(docs.sparkSession):
@@ -86,7 +87,7 @@ def _find_units(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.
 
 def _units_of(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     words = Words.of(batch["text"])
-    hashes = Words.of(pc.utf8_lower(batch["text"])).hashes()
+    hashes = Words.of(_lower_case(batch["text"])).hashes()
     blocks = _paragraph_bounds(words) if units.kind == "paragraph" else words.split_at(b"\n")
     long_enough = np.flatnonzero(np.diff(blocks) >= units.min_words)
     windows = _winnowed_windows(words, hashes, units)
@@ -104,6 +105,15 @@ def _units_of(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     )
 
 
+def _lower_case(texts: pa.Array) -> pa.Array:
+    """Broken UTF-8 becomes U+FFFD first, which keeps every word a word."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        texts = pa.array([text.decode(errors="replace") for text in texts.fill_null("").cast(pa.binary()).to_pylist()])
+    return pc.utf8_lower(texts)
+
+
 def _paragraph_bounds(words: Words) -> np.ndarray:
     """A paragraph begins at a word that has two line feeds or more before it."""
     next_word = np.searchsorted(words.starts, np.flatnonzero(np.frombuffer(words.content, np.uint8) == ord("\n")))
