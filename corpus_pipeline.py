@@ -6,7 +6,7 @@ Each stage takes all that the one before kept. All but the last return the colum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgate.execution import materialize, spread
+from wardgate.execution import materialize, short_lived_scratch, spread
 from wardgate.llm.frames import WORD, unwrapped, wrapped
 from wardgate.llm.jaccard import drop_near_duplicates
 from wardgate.llm.mixing import cyclic_weights, mix_sources
@@ -56,10 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table `documents`, storing each result as Parquet in the shared folder."""
+    """Apply the stages to the table `documents`. Each result is stored in the shared folder; only the last stays."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    with short_lived_scratch(spark):
+        for number, (name, stage) in enumerate(STAGES, 1):
+            docs = materialize(stage(spark, docs, sf_dir), name, lasting=number == len(STAGES))
     return docs
 
 
