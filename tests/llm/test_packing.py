@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_cla
 from tests.support import records
 from wardgate.errors import ConfigurationError
 from wardgate.llm.packing import SequenceFormat, pack_sequences, piece_lengths, sequence_pieces
-from wardgate.llm.queries import VOCABULARY_FILE, VOCABULARY_RANK_FILE, packed_pieces
+from wardgate.llm.queries import VOCABULARY_FILE, packed_pieces
 from wardgate.llm.tokens import Vocabulary
 
 FRAGMENTS = [*"aZ1 ~\n\t\r.,'é\u00a0\u0085\u2003語😀\x00\x1c", "  ", "\n\n", "'s", "'ll", " the", "~ ~"]
@@ -46,7 +46,7 @@ def assert_gapless(pieces: list[dict], capacity: int) -> int:
     ("name", "plain", "special"),
     [
         (VOCABULARY_FILE, VOCABULARY_FILE, ["<|endoftext|>"]),
-        (VOCABULARY_RANK_FILE, VOCABULARY_FILE, []),
+        ("byte_bpe_50k.tiktoken", VOCABULARY_FILE, []),
         ("word_bpe_49k.json", "word_bpe_49k.json", []),
     ],
 )
@@ -59,6 +59,12 @@ def test_encoding_by_distinct_words_gives_the_ids_of_whole_texts(name, plain, sp
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == [ids_of(text, plain) for text in texts]
 
 
+@pytest.mark.parametrize("length", [512, 513, 514, 515, 1025, 1026, 1_100_000])
+def test_long_white_space_is_encoded_like_any_other(length):
+    for text in ("\n" * length, "a" + "\n" * length + "b"):
+        assert encoder(VOCABULARY_FILE)(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @pytest.mark.parametrize("layout", [SequenceFormat(), SequenceFormat(capacity=100, max_padding=0)])
 def test_every_piece_nearly_fills_its_place(layout):
     for tokens in range(1, 2200):

@@ -8,7 +8,7 @@ from tests.support import failing, records
 from wardgate import storage
 from wardgate.errors import ConfigurationError, MissingInputError
 from wardgate.llm.packing import SequenceFormat, pack_sequences
-from wardgate.llm.queries import VOCABULARY_RANK_FILE, packed_pieces, training_shards
+from wardgate.llm.queries import VOCABULARY_FILE, packed_pieces, training_shards
 from wardgate.llm.tokens import Vocabulary
 from wardgate.llm.training_order import permuted, read_index, read_training_shards, write_training_shards
 
@@ -20,7 +20,7 @@ def sequences(spark):
     docs = documents(spark, [*ODD_TEXTS, *(prose(n, n) for n in range(40))])
     odd_rows = table(spark, [(None, "no id", None), (3, "one", "web")])
     docs = with_clashing_columns(docs.union(odd_rows), "slot")
-    return pack_sequences(docs, Vocabulary.load(VOCABULARY_RANK_FILE), LAYOUT)
+    return pack_sequences(docs, Vocabulary.load(VOCABULARY_FILE), LAYOUT)
 
 
 def shard_bytes(folder: str) -> bytes:
@@ -73,7 +73,7 @@ def test_a_stopped_run_is_unreadable_until_it_is_repeated(spark, sequences, out)
 
 
 def test_no_documents_give_no_shards(spark, out):
-    sequences = pack_sequences(table(spark, []), Vocabulary.load(VOCABULARY_RANK_FILE), LAYOUT)
+    sequences = pack_sequences(table(spark, []), Vocabulary.load(VOCABULARY_FILE), LAYOUT)
     assert write_training_shards(sequences, LAYOUT, out, "key").shard_count == 0
     assert read_training_shards(spark, out).isEmpty()
 

@@ -25,7 +25,7 @@ SEQUENCE_BITS = 32
 _PIECE_FIELDS = ("doc_id", "start", "length", "doc_tokens", "offset")
 PIECES_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in _PIECE_FIELDS)}>>"
 
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
 _SEQUENCES_AT_ONCE = 1024
 
 

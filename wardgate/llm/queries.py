@@ -21,10 +21,7 @@ from wardgate.sources.tables import read_table
 SHARD_COUNT = 24
 SOURCE_WEIGHT_CYCLE = (1.0, 2.0, 3.0)
 TOXIC_SCORE = 0.7
-
-# The same vocabulary in two forms, of which the second is faster to apply.
 VOCABULARY_FILE = "byte_bpe_50k.json"
-VOCABULARY_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 _HELD_OUT = "crc32(string(doc_id)) % 3 = 1"
 
@@ -102,7 +99,7 @@ def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the corpus as shuffled 16-bit shards, and return every slot with its documents as it reads back."""
     layout, folder = SequenceFormat(id_bytes=2), scratch_folder(spark, "training-shards")
-    sequences = pack_sequences(read_table(spark, sf_dir, "documents"), Vocabulary.load(VOCABULARY_RANK_FILE), layout)
+    sequences = pack_sequences(read_table(spark, sf_dir, "documents"), Vocabulary.load(VOCABULARY_FILE), layout)
     write_training_shards(sequences, layout, folder, order_key="epoch-0")
     stored = read_training_shards(spark, folder).withColumn("stored_crc32", F.crc32("ids")).drop("ids")
     # Spark cannot see how large the shard files are, and would broadcast their rows.

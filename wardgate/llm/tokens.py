@@ -1,7 +1,7 @@
 """Turning batches of texts into token ids with a public tokenizer's vocabulary file.
 
-Byte-level tokenizers split a text into words by a fixed pattern and encode each on its own. Most words of a batch
-are repeats, so each distinct one is encoded once. The ids are those that the library gives for the whole text.
+Byte-level tokenizers split a text into words by a fixed pattern and encode each on its own. Most words are repeats,
+so their ids are remembered. The result is what the file's own library gives for the whole text.
 """
 
 import base64
@@ -14,21 +14,22 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from wardgate.errors import ConfigurationError
 from wardgate.llm.arrays import bounds_of, list_array, utf8_of
+from wardgate.llm.words import byte_hashes
 
 # From texts to all their ids and the bounds between the texts.
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
-# How byte-level tokenizers split a text. Rank files do not hold the pattern.
-_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level tokenizers split a text; rank files do not hold the pattern. Long white space is passed in strides,
+# which matches the same and keeps a run of millions within the matcher's stack.
+_SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{512}(?=\s\s))*\s+(?!\S)|\s+"
 
 # No word holds this, since `_word_bounds` cuts between a visible character and a space.
 _BETWEEN_WORDS = "~ ~"
 
-_WORDS_AT_ONCE = 1000
+_TABLE_BITS = 22
 _REMEMBERED_BYTES = 16 * 2**20
 
 
@@ -53,94 +54,96 @@ class Vocabulary:
 
 
 def _json_encoder(content: str) -> Encoder:
-    from tokenizers import Tokenizer
-
-    tokenizer, definition = Tokenizer.from_str(content), json.loads(content)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.uint32(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts.to_pylist()]
-        return np.concatenate(ids), bounds_of([len(each) for each in ids])
-
-    def encode_words(words: list[str]) -> np.ndarray:
-        return np.uint32(tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False).ids)
-
-    if not _splits_by_pattern(definition):
-        return encode_texts
-    id_of = tokenizer.get_vocab()
-    token_bytes = np.zeros(max(id_of.values()) + 1, np.int32)
-    token_bytes[list(id_of.values())] = [len(token) for token in id_of]
-    return _WordEncoder(encode_words, token_bytes)
-
-
-def _splits_by_pattern(definition: dict) -> bool:
-    """Whether nothing but `_SPLIT_PATTERN` decides where a tokenizer's words begin and end."""
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    """A plain byte-level vocabulary is a rank file in another notation, and is several times faster as one."""
+    definition = json.loads(content)
+    if not _is_plain_byte_level(definition):
+        return _whole_text_encoder(content)
+    special = {token["content"]: token["id"] for token in definition["added_tokens"]}
+    # The notation writes the bytes that Latin-1 shows as they are, and the others, in order, from U+0100 on.
+    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+    to_latin1 = dict(enumerate(hidden, 0x100))
+    ordinary = {token: rank for token, rank in definition["model"]["vocab"].items() if token not in special}
+    ranks = {token.translate(to_latin1).encode("latin-1"): rank for token, rank in ordinary.items()}
+    return _WordEncoder(ranks, special)
+
+
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether only `_SPLIT_PATTERN` divides a text, and the ids after the 256 bytes are the merges in order."""
+    splitter, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     names = [token["content"] for token in added]
+    merged = [model["vocab"].get("".join(merge).replace(" ", "")) for merge in model.get("merges", [])]
     return (
-        definition["normalizer"] is None
+        (definition["normalizer"], model["type"], model.get("dropout")) == (None, "BPE", None)
         and [splitter.get(key) for key in ("type", "use_regex", "add_prefix_space")] == ["ByteLevel", True, False]
+        and merged == list(range(256, len(model["vocab"].keys() - names)))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and "".join(names).isascii()
         and len(_word_bounds(*utf8_of(pa.array(names, pa.string())))) == len(names) + 1
     )
 
 
-def _rank_encoder(content: str) -> Encoder:
-    import tiktoken
+def _whole_text_encoder(content: str) -> Encoder:
+    from tokenizers import Tokenizer
 
-    id_of = {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
-    divider = max(id_of.values()) + 1
-    encoding = tiktoken.Encoding(
-        "ranks", pat_str=_SPLIT_PATTERN, mergeable_ranks=id_of, special_tokens={_BETWEEN_WORDS: divider}
-    )
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
 
-    def encode_words(words: list[str]) -> np.ndarray:
-        ids = encoding.encode_to_numpy(_BETWEEN_WORDS.join(words), allowed_special="all")
-        return ids[ids != divider]
+    def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids = [np.uint32(tokenizer.encode(text or "", add_special_tokens=False).ids) for text in texts.to_pylist()]
+        return np.concatenate(ids), bounds_of([len(each) for each in ids])
+
+    return encode
 
-    token_bytes = np.zeros(divider, np.int32)
-    token_bytes[list(id_of.values())] = [len(token) for token in id_of]
-    return _WordEncoder(encode_words, token_bytes)
+
+def _rank_encoder(content: str) -> Encoder:
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(str.split, content.splitlines())}
+    return _WordEncoder(ranks, {})
 
 
 class _WordEncoder:
-    """Encodes each distinct word of a batch once, and remembers a bounded number of words for the later batches."""
+    """Encodes word by word, and finds the words that it has met by their 64-bit hashes in a table of fixed size."""
+
+    def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
+        import tiktoken
 
-    def __init__(self, encode_words: Callable[[list[str]], np.ndarray], token_bytes: np.ndarray) -> None:
-        self._encode_words = encode_words
-        self._token_bytes = token_bytes
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._divider = max(*ranks.values(), *special.values()) + 1
+        special = {**special, _BETWEEN_WORDS: self._divider}
+        self._encoding = tiktoken.Encoding("own", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._forget()
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         utf8, text_bounds = utf8_of(texts)
-        if not len(utf8):
-            return np.zeros(0, np.uint32), text_bounds
         word_bounds = _word_bounds(utf8, text_bounds)
-        words = pa.LargeStringArray.from_buffers(len(word_bounds) - 1, pa.py_buffer(word_bounds), pa.py_buffer(utf8))
-        words = words.dictionary_encode()
-        ids = self._ids_of(words.dictionary).take(words.indices)
+        entries = self._entries(utf8, word_bounds)
+        ids = self._ids.take(entries)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(word_bounds, text_bounds)]
 
-    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
-        places = pc.index_in(distinct, self._known_words).fill_null(-1).to_numpy()
-        is_new = places < 0
-        if not is_new.any():
-            return self._known_ids.take(places)
-        new = distinct.filter(is_new)
-        ids = pa.concat_arrays([self._known_ids, self._encode(new)])
-        places = np.where(is_new, len(self._known_ids) + np.cumsum(is_new) - 1, places)
-        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
-        return ids.take(places)
+    def _forget(self) -> None:
+        """Entry i has `_hashes[i]` and `_ids[i]`. Entry 0 is no word's, and fills the table at first."""
+        self._table = np.zeros(2**_TABLE_BITS, np.int32)
+        self._hashes = np.zeros(1, np.uint64)
+        self._ids = pa.array([[]], pa.list_(pa.uint32()))
+
+    def _entries(self, utf8: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Each word's entry, which is made if it is not found."""
+        hashes = byte_hashes(utf8.tobytes() + bytes(8), bounds[:-1], bounds[1:])
+        slots = (hashes >> (64 - _TABLE_BITS)).view(np.int64)
+        entries = self._table[slots]
+        missed = np.flatnonzero(self._hashes[entries] != hashes)
+        new_hashes, firsts, numbers = np.unique(hashes[missed], return_index=True, return_inverse=True)
+        entries[missed] = self._table[slots[missed]] = len(self._hashes) + numbers
+        words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(utf8))
+        self._hashes = np.concatenate([self._hashes, new_hashes])
+        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(missed[firsts]))])
+        return entries
 
     def _encode(self, words: pa.Array) -> pa.ListArray:
-        groups = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
-        ids = np.concatenate([self._encode_words(group.to_numpy(zero_copy_only=False).tolist()) for group in groups])
-        # The tokens spell out the words, so their lengths in bytes tell which word each belongs to.
-        return list_array(np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_of(words)[1]), ids)
+        divided = _BETWEEN_WORDS.join([*words.to_numpy(zero_copy_only=False), ""])
+        ids = self._encoding.encode_to_numpy(divided, allowed_special="all")
+        dividers = np.flatnonzero(ids == self._divider)
+        return list_array(np.append(0, dividers - np.arange(len(dividers))), np.delete(ids, dividers))
 
 
 def _word_bounds(utf8: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:

@@ -46,20 +46,11 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of every whole word."""
-        lengths = self.ends - self.starts
-        hashes = scrambled(self._read(self.starts, lengths) + lengths.view(np.uint64) * GOLDEN)
-        long = np.flatnonzero(lengths > 8)
-        if len(long):
-            blocks = (lengths[long] - 1) // 8
-            word, skipped = np.repeat(long, blocks), 8 * ranges(np.ones_like(long), blocks)
-            further = self._read(self.starts[word] + skipped, lengths[word] - skipped)
-            further = scrambled(further ^ scrambled(skipped.view(np.uint64)))
-            hashes[long] += np.add.reduceat(further, bounds_of(blocks)[:-1])
-        return hashes
+        return byte_hashes(self.content, self.starts, self.ends)
 
     def stem_hashes(self, length: int) -> np.ndarray:
         """A hash of the first `length` bytes, at most eight, of every word."""
-        stems = self._read(self.starts, np.minimum(self.ends - self.starts, length))
+        stems = _read(self.content, self.starts, np.minimum(self.ends - self.starts, length))
         return scrambled(scrambled(stems) + np.uint64(length))
 
     def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +72,25 @@ class Words:
         is_mark = np.frombuffer(self.content.translate(bytes(byte in marks for byte in range(256))), bool)
         return np.union1d(np.searchsorted(self.starts, np.flatnonzero(is_mark)), self.bounds)
 
-    def _read(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Up to eight bytes from each position, as one number."""
-        from_every_byte = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=1)
-        return from_every_byte[positions] & _FIRST_BYTES[np.minimum(lengths, 8)]
+
+def byte_hashes(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each `content[start:end]`. Eight spare bytes must end the content."""
+    lengths = ends - starts
+    hashes = scrambled(_read(content, starts, lengths) + lengths.view(np.uint64) * GOLDEN)
+    long = np.flatnonzero(lengths > 8)
+    if len(long):
+        blocks = (lengths[long] - 1) // 8
+        owner, skipped = np.repeat(long, blocks), 8 * ranges(np.ones_like(long), blocks)
+        further = _read(content, starts[owner] + skipped, lengths[owner] - skipped)
+        further = scrambled(further ^ scrambled(skipped.view(np.uint64)))
+        hashes[long] += np.add.reduceat(further, bounds_of(blocks)[:-1])
+    return hashes
+
+
+def _read(content: bytes, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each position, as one number."""
+    from_every_byte = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+    return from_every_byte[positions] & _FIRST_BYTES[np.minimum(lengths, 8)]
 
 
 def span_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
