@@ -64,6 +64,11 @@ def test_failed_lines_go_and_a_document_that_loses_too_much_is_rejected(spark):
     assert verdicts == [(25, True), (30, True), (31, False)]
 
 
+def test_breadcrumbs_are_navigation_but_a_sentence_with_slashes_is_not(spark):
+    assessed = assess_quality(documents(spark, ["Home › News › What now?\nAnswer yes / no / maybe."])).first()
+    assert (assessed.clean_text, assessed.removed_lines[0].rule) == ("Answer yes / no / maybe.", "navigation")
+
+
 def test_cleaning_keeps_other_columns_and_repeated_rows(spark):
     body = prose(0, 60)
     rows = [(1, f"Menu\n{body}", "web")] * 2 + [(None, body, None), (2, None, "web"), (3, "Too short.", "web")]
@@ -73,8 +78,8 @@ def test_cleaning_keeps_other_columns_and_repeated_rows(spark):
     assert keep_clean(table(spark, [])).isEmpty()
 
 
-def test_the_plan_has_no_python_and_no_shuffle_and_splits_each_text_once(spark, small_data):
+def test_the_plan_has_no_python_and_no_shuffle_and_splits_each_text_and_line_once(spark, small_data):
     cleaned = keep_clean(spark.read.parquet(f"{small_data}/documents.parquet"))
     plan = cleaned._jdf.queryExecution().executedPlan().toString()
     assert not re.search("Python|Pandas|Arrow|Exchange", plan)
-    assert plan.count("split(") == 1
+    assert sorted(re.findall(r"split\((\w+)", plan)) == ["replace", "text"]

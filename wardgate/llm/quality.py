@@ -5,12 +5,13 @@ rejected. All of it happens within the document's row: nothing is shuffled, and
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wardgate.functions.sql import let, literal, named_struct
-from wardgate.llm.frames import WORD, unwrapped, wrapped
+from wardgate.llm.frames import unwrapped, wrapped
 from wardgate.operators.rows import where_parsed
 
 # Phrases of cookie banners, footers and placeholders. License notices are left in for the license scan.
@@ -33,10 +34,12 @@ BOILERPLATE_PHRASES = (
     "uses cookies",
 )
 
-_SYMBOL = literal(r"[#*$%&|<>]")
+_NO_SYMBOLS = literal("[^#*$%&|<>]+")
+_MENU_BAR = "|"
+_OTHER_MENU_SEPARATORS = ("•", "·", "›", " > ", " » ", " / ")
+_DOUBLED_MARKS = ("!!", "??")
 _SENTENCE_END = literal(r"""[.!?…]["'”’»)\]]*+(?:\s|$)|[。！？।؟]|:\s*+$""")
-_EXCLAMATION_RUN = literal(r"[!?]{2,}")
-_MENU_SEPARATOR = literal(r"[|•·›]| [>»/](?= )")
+_POSITION = f"int(it & {2**32 - 1})"
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class QualityRules:
     max_repeat_percent: int = 50
     max_lost_percent: int = 30
     max_symbols_per_word: float = 0.5
-    max_exclamation_runs_per_word: float = 0.2
+    max_doubled_marks_per_word: float = 0.2
     max_menu_separators_per_word: float = 0.15
     max_boilerplate_words: int = 30
     boilerplate_phrases: tuple[str, ...] = BOILERPLATE_PHRASES
@@ -65,7 +68,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     """
     rows = wrapped(docs, "coalesce(text, '') AS text")
     rows = _with_computed(rows, lines=r"split(text, '\n')")
-    rows = _with_computed(rows, line_words=f"transform(lines, line -> regexp_extract_all(line, {WORD}, 0))")
+    rows = _with_computed(rows, line_words=f"transform(lines, line -> {_words_of_line('line')})")
     rows = _with_computed(
         rows,
         words="flatten(line_words)",
@@ -74,7 +77,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     measures = {
         "n_words": "bigint(size(words))",
         "word_chars": "bigint(length(concat_ws('', words)))",
-        "n_symbols": f"bigint(regexp_count(text, {_SYMBOL}))",
+        "n_symbols": _symbol_count("text"),
         "n_dup_lines": let(
             "worded",
             "filter(lines, (line, i) -> size(line_words[i]) > 0)",
@@ -110,26 +113,56 @@ def _first_fault(line: str, words: str, rules: QualityRules) -> str:
     """The name of the first rule that a line fails, or null. Blank lines fail none."""
     phrases = literal("|".join(re.escape(phrase.lower()) for phrase in rules.boilerplate_phrases) or "(?!)")
 
-    def exceeds(pattern: str, per_word: float) -> str:
-        return f"regexp_count({line}, {pattern}) > greatest(1, {literal(per_word)} * {words})"
+    def exceeds(count: str, per_word: float) -> str:
+        return f"{count} > greatest(1, {literal(per_word)} * {words})"
 
+    # In a line that ends in a full stop, these belong to a sentence.
+    other_separators = f"IF(endswith({line}, '.'), 0, {_occurrences(line, _OTHER_MENU_SEPARATORS)})"
+    separators = f"{_occurrences(line, [_MENU_BAR])} + {other_separators}"
     faults = {
-        "navigation": exceeds(_MENU_SEPARATOR, rules.max_menu_separators_per_word),
-        "symbols": exceeds(_SYMBOL, rules.max_symbols_per_word),
-        "exclamations": exceeds(_EXCLAMATION_RUN, rules.max_exclamation_runs_per_word),
+        "navigation": exceeds(separators, rules.max_menu_separators_per_word),
+        "symbols": exceeds(_symbol_count(line), rules.max_symbols_per_word),
+        "exclamations": exceeds(_occurrences(line, _DOUBLED_MARKS), rules.max_doubled_marks_per_word),
         "boilerplate": f"{words} <= {rules.max_boilerplate_words} AND lower({line}) RLIKE {phrases}",
-        "no_sentence": f"NOT {line} RLIKE {_SENTENCE_END}",
+        "no_sentence": f"NOT (endswith({line}, '.') OR {line} RLIKE {_SENTENCE_END})",
     }
     cases = " ".join(f"WHEN {condition} THEN {literal(name)}" for name, condition in faults.items())
     return f"CASE WHEN {words} = 0 THEN NULL {cases} END"
 
 
+def _words_of_line(line: str) -> str:
+    """Splitting at one plain character costs a fraction of matching every word."""
+    for space in "\t\v\f\r":
+        line = f"replace({line}, char({ord(space)}), ' ')"
+    return f"array_remove(split({line}, ' '), '')"
+
+
+def _symbol_count(text: str) -> str:
+    return f"bigint(length(regexp_replace({text}, {_NO_SYMBOLS}, '')))"
+
+
+def _occurrences(text: str, marks: Iterable[str]) -> str:
+    removed_bytes = {mark: f"octet_length({text}) - octet_length(replace({text}, {literal(mark)}))" for mark in marks}
+    return " + ".join(f"({removed}) DIV {len(mark.encode())}" for mark, removed in removed_bytes.items())
+
+
 def _repeated_words(words: str) -> str:
-    """Sorting brings equal windows together; each repeated one adds the words that the one before does not cover."""
-    window = f"named_struct('words', concat_ws(' ', {words}[i], {words}[i + 1], {words}[i + 2]), 'start', i)"
-    in_order = f"sort_array(transform(sequence(0, size({words}) - 3), i -> {window}))"
-    twinned = "filter(windows, (it, i) -> it.words = get(windows, i - 1).words OR it.words = get(windows, i + 1).words)"
-    starts = let("windows", in_order, f"sort_array({twinned}.start)")
+    """Sorting brings equal windows together; each repeated one adds the words that the one before does not cover.
+
+    Windows are first sorted as numbers, a hash above a position. Only those that share a hash are sorted as text.
+    """
+
+    def window(start: str) -> str:
+        return f"{words}[{start}], {words}[{start} + 1], {words}[{start} + 2]"
+
+    def with_twins(items: str, key: str) -> str:
+        own, before, after = (key.format(item) for item in ("it", "get(sorted, i - 1)", "get(sorted, i + 1)"))
+        return let("sorted", f"sort_array({items})", f"filter(sorted, (it, i) -> {own} = {before} OR {own} = {after})")
+
+    hashed = f"transform(sequence(0, size({words}) - 3), i -> shiftleft(bigint(hash({window('i')})), 32) | i)"
+    suspects = with_twins(hashed, "shiftright({}, 32)")
+    spelled = f"transform({suspects}, it -> struct(concat_ws(' ', {window(_POSITION)}) AS text, {_POSITION} AS start))"
+    starts = f"sort_array({with_twins(spelled, '{}.text')}.start)"
     covered = _total("transform(starts, (start, i) -> least(3, start - get(starts, i - 1)))")
     return f"IF(size({words}) < 4, 0L, {let('starts', starts, covered)})"
 
