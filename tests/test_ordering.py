@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.samples import at, table
 from tests.support import in_order, tuples
+from wardgate.operators import components
 from wardgate.operators.asof import join_as_of
 from wardgate.operators.batching import ascending_slices, assign_batches, first_rows
 from wardgate.operators.components import link_groups
@@ -87,7 +88,10 @@ def test_quantiles_are_exact_order_statistics(spark, dice):
     assert tuples(found) == in_order(expected)
 
 
-def test_groups_follow_long_chains_cycles_and_hubs(spark, dice):
+@pytest.mark.parametrize("edges_per_task", [30, components.EDGES_PER_TASK])
+def test_groups_follow_long_chains_cycles_and_hubs(spark, dice, monkeypatch, setting, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
     chain = [f"c{number:03}" for number in dice.sample(range(200), 200)]
     spokes = [("hub", f"s{number:02}") for number in range(50)]
     cycle = [("x", "x\0"), ("x\0", "é"), ("é", "x")]

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from wardgate.execution import materialize
 from wardgate.operators.rows import aggregate, join_lookup, where_parsed
 
-# A million edges, at the default size of an Arrow batch.
-_BATCHES_AT_ONCE = 100
+# The more edges a task shortcuts at once, the fewer passes are needed.
+EDGES_PER_TASK = 1_000_000
 
 
 def link_groups(links: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def link_groups(links: DataFrame) -> DataFrame:
 
     A group's id is its smallest node. Repeated links, links of a node to itself and to null are ignored.
     """
-    edges = materialize(_edges(links), "links")
+    edges = _edges(links)
     degrees = aggregate(edges.selectExpr("explode(array(node, parent)) AS node"), ["node"], link_count="count(*)")
     stars = _stars(edges)
     sizes = aggregate(stars, ["parent AS group_id"], group_size="count(*) + 1")
@@ -42,15 +42,16 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 def _edges(links: DataFrame) -> DataFrame:
     oriented = links.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS parent")
-    return where_parsed(oriented, "node != parent").distinct()
+    return materialize(where_parsed(oriented, "node != parent").distinct(), "links")
 
 
 def _stars(edges: DataFrame) -> DataFrame:
     while True:
-        edges = materialize(edges.mapInArrow(_shortcut_paths, edges.schema), "components")
+        stretches = edges.coalesce(edges.count() // EDGES_PER_TASK + 1)
+        edges = materialize(stretches.mapInArrow(_shortcut_paths, edges.schema), "components")
         if _are_stars(edges):
             return edges
-        edges = _small_star(materialize(_large_star(edges), "components"))
+        edges = materialize(_small_star(materialize(_large_star(edges), "components")), "components")
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -87,7 +88,8 @@ def smallest_reachable(node_count: int, pairs: np.ndarray) -> np.ndarray:
 
 
 def _shortcut_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+    for first in batches:
+        held = [first, *islice(batches, EDGES_PER_TASK // len(first))]
         nodes, parents = pa.Table.from_batches(held).columns
         names = pa.chunked_array(nodes.chunks + parents.chunks).unique().sort()
         pairs = np.column_stack([pc.index_in(ends, names).to_numpy() for ends in (nodes, parents)])
