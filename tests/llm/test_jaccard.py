@@ -56,7 +56,9 @@ def test_classes_equal_brute_force(spark, many_partitions, setting, similarity):
     assert tuples(classes) == [(n, len(shingles), smallest[n]) for n, shingles in sets.items()]
 
 
-def test_pairs_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_groups", [jaccard.TILE_GROUPS, 3])
+def test_pairs_equal_brute_force(spark, monkeypatch, tile_groups):
+    monkeypatch.setattr(jaccard, "TILE_GROUPS", tile_groups)
     sets = [shingle_set(text, 5) for text in tangled_texts()]
     representatives = [sets.index(shingles) if shingles else n for n, shingles in enumerate(sets)]
     expected = brute_force_links({n: sets[n] for n in sorted(set(representatives))}, 80)
@@ -84,6 +86,23 @@ def test_a_large_family_is_settled_without_comparing_all_its_pairs(spark, monkey
     assert sum(compared) < 20 * len(texts)
 
 
+def test_the_groups_on_a_common_shingle_are_spread_over_tiles(spark, monkeypatch):
+    tile_sizes, shingle_sizes, tile = [], [], jaccard._tiled
+
+    def tile_and_measure(postings):
+        sides = tile(postings)
+        shingle_sizes.extend(size for _, size in tuples(postings.groupBy("shingle").count()))
+        tile_sizes.extend(size for side in sides for *_, size in tuples(side.groupBy("shingle", "tile").count()))
+        return sides
+
+    monkeypatch.setattr(jaccard, "TILE_GROUPS", 10)
+    monkeypatch.setattr(jaccard, "_tiled", tile_and_measure)
+    texts = [f"{prose('template', 1000)} {prose(n, n)}" for n in range(1, 101)]
+    links, _ = similar_pairs(documents(spark, texts))
+    assert links.count() == 100 * 99 // 2
+    assert max(shingle_sizes) == 100 and max(tile_sizes) <= 25
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text, other = prose(0, 100), prose(1, 100)
     kept = [(2, text + " more", "a"), (5, other, None), (None, prose(2, 9), "c"), (7, None, "d"), (8, None, "d")]

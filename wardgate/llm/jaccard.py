@@ -26,6 +26,9 @@ from wardgate.llm.shingle_sets import PARITY_WORDS, shared_shingle_counts, shing
 from wardgate.operators.components import component_roots
 from wardgate.operators.rows import aggregate, join_lookup, where_parsed
 
+# The groups that share a prefix shingle meet in tiles of about this many a side.
+TILE_GROUPS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -161,8 +164,13 @@ def _pairs_across_classes(members: DataFrame, sets: DataFrame, similarity: Simil
     postings = materialize(_postings(members, "group_key", "class").drop("leader"), "postings")
     by_class = aggregate(postings, ["shingle", "class"], groups="count(*)", least_size="min(size)")
     contested = aggregate(
-        by_class, ["shingle"], classes="count(*)", main="max(struct(groups, class)).class", least_size="min(least_size)"
-    ).where("classes > 1")
+        by_class,
+        ["shingle"],
+        main="max(struct(groups, class)).class",
+        least_size="min(least_size)",
+        tile_rows=f"ceil(sum(groups) / {TILE_GROUPS})",
+        tile_columns=f"ceil((sum(groups) - max(groups)) / {TILE_GROUPS})",
+    ).where("tile_columns > 0")
     hopeful = join_lookup(postings, contested, ["shingle"]).where(similarity.reached("remaining", "size", "least_size"))
     hopeful = materialize(hopeful.join(_common_parities(members, sets), "group_key"), "contested")
     differences = " + ".join(
@@ -170,8 +178,9 @@ def _pairs_across_classes(members: DataFrame, sets: DataFrame, similarity: Simil
     )
     most_overlap = f"least(a.remaining, b.remaining, (a.size + b.size - ({differences})) DIV 2)"
     promising = similarity.reached(most_overlap, "a.size", "b.size")
-    meeting = f"a.shingle = b.shingle AND (a.class = a.main OR a.class < b.class) AND {promising}"
-    met = hopeful.alias("a").join(hopeful.where("class != main").alias("b"), F.expr(meeting))
+    meeting = f"a.shingle = b.shingle AND a.tile = b.tile AND (a.class = a.main OR a.class < b.class) AND {promising}"
+    all_groups, outsiders = _tiled(hopeful)
+    met = all_groups.alias("a").join(outsiders.alias("b"), F.expr(meeting))
     both = "a.group_key, b.group_key"
     group_pairs = met.selectExpr(f"least({both}) AS group_a", f"greatest({both}) AS group_b").distinct()
     sets_of_group = members.select("group_key", "set_key")
@@ -179,6 +188,19 @@ def _pairs_across_classes(members: DataFrame, sets: DataFrame, similarity: Simil
     return expanded.join(sets_of_group.toDF("group_b", "b"), "group_b").select("a", "b")
 
 
+def _tiled(postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every posting along one row of its shingle's tiles, and those outside the main class down one column.
+
+    Any two of them share exactly one `tile`, so a shingle of very many groups is joined by many tasks.
+    """
+    along_row = "transform(sequence(0, tile_columns - 1), i -> pmod(group_key, tile_rows) * tile_columns + i)"
+    down_column = "transform(sequence(0, tile_rows - 1), i -> i * tile_columns + pmod(group_key, tile_columns))"
+    return (
+        postings.selectExpr("*", f"explode({along_row}) AS tile"),
+        postings.where("class != main").selectExpr("*", f"explode({down_column}) AS tile"),
+    )
+
+
 def _common_parities(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Per group, the bits that are `odd` in all its members' bitmaps, and those that are `even` in all."""
     words = [f"parities[{word}]" for word in range(PARITY_WORDS)]
