@@ -7,6 +7,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_cla
 from tests.support import failing, records
 from wardgate import storage
 from wardgate.errors import ConfigurationError, MissingInputError
+from wardgate.llm import training_order
 from wardgate.llm.packing import SequenceFormat, pack_sequences
 from wardgate.llm.queries import VOCABULARY_FILE, packed_pieces, training_shards
 from wardgate.llm.tokens import Vocabulary
@@ -72,6 +73,24 @@ def test_a_stopped_run_is_unreadable_until_it_is_repeated(spark, sequences, out)
         write_training_shards(sequences, LAYOUT, out, "other key")
 
 
+def test_cores_may_be_lost_between_counting_and_writing(spark, setting, monkeypatch, out):
+    documents(spark, [prose(n, n) for n in range(80)]).repartition(8).write.parquet(f"{out}/documents")
+    sequences = pack_sequences(spark.read.parquet(f"{out}/documents"), Vocabulary.load(VOCABULARY_FILE), LAYOUT)
+    count = training_order._first_positions
+
+    def count_and_lose_cores(packed):
+        firsts = count(packed)
+        setting("spark.sql.leafNodeDefaultParallelism", "4")
+        return firsts
+
+    setting("spark.sql.leafNodeDefaultParallelism", "8")
+    write_training_shards(sequences, LAYOUT, f"{out}/calm", "key")
+    monkeypatch.setattr(training_order, "_first_positions", count_and_lose_cores)
+    write_training_shards(sequences, LAYOUT, f"{out}/disturbed", "key")
+    assert shard_bytes(f"{out}/disturbed") == shard_bytes(f"{out}/calm")
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
 def test_no_documents_give_no_shards(spark, out):
     sequences = pack_sequences(table(spark, []), Vocabulary.load(VOCABULARY_FILE), LAYOUT)
     assert write_training_shards(sequences, LAYOUT, out, "key").shard_count == 0

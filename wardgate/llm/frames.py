@@ -15,6 +15,8 @@ WORD = literal(r"[^\x20\x09-\x0D]+")
 DOCUMENT_KEY = "xxhash64(doc_id, text)"
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+_SCAN_PARALLELISM = "spark.sql.leafNodeDefaultParallelism"
 
 
 def word_count(text: str) -> str:
@@ -41,10 +43,29 @@ def workspace(spark: SparkSession) -> Iterator[None]:
 
     Otherwise shuffle files stay until their plans happen to be garbage collected, and the steps' needs add up.
     """
-    previous = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    with _setting(spark, _FREE_SHUFFLES, "true"), short_lived_scratch(spark):
+        yield
+
+
+@contextmanager
+def fixed_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every job in the block split a stored table into the same tasks.
+
+    Otherwise Spark sizes the splits by the cores that it has at the moment, which change as executors come and go.
+    """
+    configured = spark.conf.get(_MIN_SPLITS, None) or spark.conf.get(_SCAN_PARALLELISM, None)
+    with _setting(spark, _MIN_SPLITS, configured or str(spark.sparkContext.defaultParallelism)):
+        yield
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    previous = spark.conf.get(name, None)
+    spark.conf.set(name, value)
     try:
-        with short_lived_scratch(spark):
-            yield
+        yield
     finally:
-        spark.conf.set(_FREE_SHUFFLES, previous)
+        if previous is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, previous)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wardgate import storage
 from wardgate.errors import ConfigurationError, MissingInputError, WardgateError
 from wardgate.functions.sql import literals
+from wardgate.llm.frames import fixed_splits
 from wardgate.llm.packing import PIECES_TYPE, SEQUENCE_BITS, SequenceFormat
 from wardgate.operators.rows import aggregate
 
@@ -87,24 +88,20 @@ def write_training_shards(
     """Write the result of `pack_sequences` to a `folder` that Spark and PyArrow both reach from every executor.
 
     The sequences are computed twice, to count and to write them, so that no third copy needs disk; store them
-    first to trade the other way. The job fails if the two counts differ. A shard appears only when it is whole, and
-    a repeated task writes the same bytes. A run that stopped can be repeated; a finished folder is refused.
-    Without sequences there are no shards.
+    first to trade the other way. Both passes split their input alike, even if executors come or go between them,
+    and the job fails if the two counts differ. A shard appears only when it is whole, and a repeated task writes the
+    same bytes. A run that stopped can be repeated; a finished folder is refused. Without sequences there are no shards.
     """
     spark = sequences.sparkSession
     folder = storage.qualified(spark, folder)
     if storage.exists(spark, f"{folder}/manifest.json"):
         raise ConfigurationError(f"{folder} already holds finished shards")
-    firsts = _first_positions(sequences)
-    manifest = Manifest(firsts[-1], sequences_per_shard, layout.capacity, layout.id_bytes, layout.end_id, order_key)
-    first = f"from_json('{firsts}', 'array<bigint>')[int(shiftright(sequence_id, {SEQUENCE_BITS}))]"
-    slot = permuted(f"{first} + sequence_id % {2**SEQUENCE_BITS}", manifest.sequence_count, order_key)
-    slotted = sequences.selectExpr(f"{slot} AS slot", "sequence_id", "pieces", "ids")
-    by_shard = slotted.repartitionById(max(1, manifest.shard_count), F.expr(f"int(slot DIV {sequences_per_shard})"))
-    index = by_shard.sortWithinPartitions("slot").mapInArrow(
-        lambda batches: _write_shard(batches, folder, manifest), _INDEX_SCHEMA
-    )
-    index.write.mode("overwrite").parquet(f"{folder}/index")
+    with fixed_splits(spark):
+        firsts = _first_positions(sequences)
+        manifest = Manifest(firsts[-1], sequences_per_shard, layout.capacity, layout.id_bytes, layout.end_id, order_key)
+        by_shard = _in_training_order(sequences, firsts, manifest)
+        index = by_shard.mapInArrow(lambda batches: _write_shard(batches, folder, manifest), _INDEX_SCHEMA)
+        index.write.mode("overwrite").parquet(f"{folder}/index")
     if read_index(spark, folder).count() != manifest.sequence_count:
         raise WardgateError("The sequences changed between counting and writing; store them first")
     storage.replace_document(spark, f"{folder}/manifest.json", asdict(manifest))
@@ -148,6 +145,15 @@ def _first_positions(sequences: DataFrame) -> list[int]:
     return list(accumulate((counts.get(task, 0) for task in range(max(counts, default=0) + 1)), initial=0))
 
 
+def _in_training_order(sequences: DataFrame, firsts: list[int], manifest: Manifest) -> DataFrame:
+    """The sequences with their `slot`, in one sorted partition per shard."""
+    first = f"from_json('{firsts}', 'array<bigint>')[int(shiftright(sequence_id, {SEQUENCE_BITS}))]"
+    slot = permuted(f"{first} + sequence_id % {2**SEQUENCE_BITS}", manifest.sequence_count, manifest.order_key)
+    slotted = sequences.selectExpr(f"{slot} AS slot", "sequence_id", "pieces", "ids")
+    shard = F.expr(f"int(slot DIV {manifest.sequences_per_shard})")
+    return slotted.repartitionById(max(1, manifest.shard_count), shard).sortWithinPartitions("slot")
+
+
 def _shard_file(folder: str, shard: int) -> tuple[FileSystem, str]:
     uri = quote(folder, safe=":/@").replace("s3a://", "s3://", 1)
     return FileSystem.from_uri(f"{uri}/shard-{shard:08d}.bin")
