@@ -62,6 +62,17 @@ def test_caps_cascade_and_only_the_seed_changes_the_draw(spark, many_partitions)
     assert by_id(plan_mix(docs, weights, seed=1)) != planned
 
 
+def test_a_long_document_at_the_limit_gives_way_to_short_ones(spark, many_partitions):
+    sources, sizes = "abcdefgh", [5000] * 10 + [10] * 200
+    rows = [(n, f"{source} " * size, source) for source in sources for n, size in enumerate(sizes)]
+    docs = with_clashing_columns(table(spark, rows + rows[::7]), "filler", "gap", "limit_draw")
+    planned = plan_mix(docs, cyclic_weights(docs, (1.0,)), budget=1500 * len(sources))
+    taken = Counter()
+    for source, size, copies in tuples(planned.select("source", "size", "copies")):
+        taken[source] += size * copies
+    assert all(abs(taken[source] - 1500) <= 10 for source in sources)
+
+
 def test_the_mix_repeats_whole_rows_and_leaves_out_unweighted_sources(spark):
     rows = [(1, "a b", "up"), (1, "a b", "up"), (None, "c d", "up"), (2, "e f g h i j", "unlisted"), (3, "k", "zero")]
     docs = with_clashing_columns(table(spark, rows), "copies", "target", "draw", "place")

@@ -2,7 +2,8 @@
 
 Sources share a budget of words by weight. One that would need more than `max_epochs` passes is held there, and
 the others share what it cannot give. A target of 2.4 times a source takes every document twice, and a third time
-those that come first in a seeded order, up to four tenths of the source's words.
+those that come first in a seeded order, up to four tenths of the source's words. A long document at that limit
+gives way to the next ones that fit.
 
 The plan is a table of one row per source, so there may be any number of sources.
 """
@@ -42,15 +43,16 @@ def plan_mix(
         raise ConfigurationError("A mix needs at least one epoch and a budget that is not negative")
     measured = wrapped(docs, "source", f"{word_count('text')} AS size", f"xxhash64({seed}L, doc_id, text) AS draw")
     with workspace(docs.sparkSession):
-        draws = materialize(aggregate(measured, ["source", "draw"], size="sum(size)"), "draws")
+        draws = materialize(aggregate(measured, ["source", "draw"], size="sum(size)", row_size="max(size)"), "draws")
         targets = _targets(draws, weights, budget, max_epochs)
-        plan = materialize(_join_by_source(targets, _last_extra_draws(draws, targets)), "mix", lasting=True)
+        plan = materialize(_join_by_source(targets, _partial_epochs(draws, targets)), "mix", lasting=True)
+    fills_gap = "draw BETWEEN filler.first_draw AND filler.last_draw AND size <= filler.max_size"
     return unwrapped(
         _join_by_source(measured, plan),
         size="size",
         source_size="source_size",
         target="target",
-        copies="epochs + IF(draw <= last_extra_draw, 1, 0)",
+        copies=f"epochs + IF(draw < limit_draw OR {fills_gap}, 1, 0)",
     )
 
 
@@ -101,8 +103,31 @@ def _water_level(sources: DataFrame, cap: str, budget: float | None) -> float:
         level = raised
 
 
-def _last_extra_draws(draws: DataFrame, targets: DataFrame) -> DataFrame:
-    """Per source, the draw at which the running size comes nearest to what whole epochs leave of the target."""
-    running = OrderedRows.of(draws, ["source"], ["draw"]).with_running(before=Running("sum", "size")).rows
-    extra = _join_by_source(running, targets).where("before + size / 2 < target - epochs * source_size")
-    return aggregate(extra, ["source"], last_extra_draw="max(draw)")
+def _partial_epochs(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source, the draws that make up what whole epochs leave of the target.
+
+    Those below `limit_draw` fit. The gap after them has a `filler`: the draw at the limit, or else, if they come
+    nearer, the next draws that are no larger than the gap.
+    """
+    gaps = _join_by_source(_in_turn(draws), targets).selectExpr("*", "target - epochs * source_size - before AS gap")
+    at_limit = gaps.where("gap > 0 AND gap <= size")
+    limits = materialize(at_limit.selectExpr("source", "gap", "draw AS limit_draw", "size AS limit_size"), "limits")
+    smaller = _in_turn(_join_by_source(draws, limits).where("draw > limit_draw AND row_size <= gap"))
+    stand_ins = aggregate(
+        smaller.where("before + size / 2 < gap"),
+        ["source"],
+        filled="sum(size)",
+        stand_ins=_filler("min(draw)", "max(draw)", "max(row_size)"),
+    )
+    limit_is_nearer = "limit_size - gap <= abs(gap - coalesce(filled, 0))"
+    filler = f"IF({limit_is_nearer}, {_filler('limit_draw', 'limit_draw', 'limit_size')}, stand_ins) AS filler"
+    return _join_by_source(limits, stand_ins).selectExpr("source", "limit_draw", filler)
+
+
+def _in_turn(draws: DataFrame) -> DataFrame:
+    """Each draw with the size of its source's draws `before` it."""
+    return OrderedRows.of(draws, ["source"], ["draw"]).with_running(before=Running("sum", "size")).rows
+
+
+def _filler(first_draw: str, last_draw: str, max_size: str) -> str:
+    return f"struct({first_draw} AS first_draw, {last_draw} AS last_draw, {max_size} AS max_size)"
