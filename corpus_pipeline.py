@@ -6,7 +6,7 @@ Each stage takes all that the one before kept. All but the last return the colum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgate.execution import materialize, short_lived_scratch, spread
+from wardgate.execution import materialize, short_lived_scratch
 from wardgate.llm.frames import WORD, unwrapped, wrapped
 from wardgate.llm.jaccard import drop_near_duplicates
 from wardgate.llm.mixing import cyclic_weights, mix_sources
@@ -21,7 +21,7 @@ from wardgate.sources.tables import read_table
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove junk lines, and the documents that are short, repetitive or mostly junk."""
-    return _recounted(keep_clean(spread(docs)))
+    return _recounted(keep_clean(docs))
 
 
 def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

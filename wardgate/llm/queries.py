@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardgate.execution import materialize, scratch_folder, spread
+from wardgate.execution import materialize, scratch_folder
 from wardgate.llm.embeddings import near_duplicate_vectors
 from wardgate.llm.jaccard import near_duplicate_classes
 from wardgate.llm.licenses import scan_licenses
@@ -61,7 +61,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's measures, the lines that cleaning removes, and whether it is kept."""
-    return assess_quality(spread(read_table(spark, sf_dir, "documents"))).select(
+    return assess_quality(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         "n_words",
         "word_chars",
