@@ -1,3 +1,7 @@
+from collections import Counter
+
+import pytest
+
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, table, with_clashing_columns, words_of
 from tests.support import assert_same_rows
 from wardgate.llm.queries import texts_without_repeats
@@ -20,10 +24,27 @@ def test_later_lines_go_whatever_their_case_and_spacing(spark):
         f"{prose(1, 20)}\nmiddle\n{prose(1, 20)}",
         f"{prose(2, 19)}\n{prose(2, 19)}",
     ]
-    expected = [texts[0], "Éclair\n  Short and common.", "End", "", f"{prose(1, 20)}\nmiddle\n", texts[5]]
+    expected = [texts[0], "Éclair\n  Short and common.", "End", "", f"{prose(1, 20)}\nmiddle\n", f"{prose(2, 19)}\n"]
     assert cleaned(spark, texts) == expected
 
 
+def test_short_headers_and_footers_go(spark):
+    header, footer = prose("header", 9), prose("footer", 4)
+    texts = [f"{header}\n{prose(n, 12)}\n{footer}" for n in range(2)]
+    assert cleaned(spark, texts) == [texts[0], f"{prose(1, 12)}\n"]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "1000"])
+def test_the_shortest_lines_go_once_they_are_common_in_the_whole_corpus(spark, setting, many_partitions, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    lines = ["Menu"] * 25 + ["Back to top"] * 10 + ["So it is."] * 9
+    rows = [(n, f"{line}\n{prose(n, 8)}", "web") for n, line in enumerate(lines)]
+    expected = [(n, text if n in (0, 25) or n >= 35 else prose(n, 8), "web") for n, text, _ in rows]
+    # A repeated row is the same document, and does not bring its line to ten.
+    result = remove_repeats(table(spark, rows[-1:] + rows)).drop("removed_spans")
+    assert_same_rows(result, table(spark, expected[-1:] + expected))
+
+
 def test_spans_point_into_the_original_bytes(spark):
     text = f"Ünïcödé 😀\n{LINE}\nbetween\n{LINE}"
     spans = by_id(remove_repeats(documents(spark, [LINE, text])))[1]["removed_spans"]
@@ -55,7 +76,7 @@ def test_the_rank_decides_which_occurrence_stays(spark):
 def test_odd_and_very_long_texts(spark):
     long = prose(0, 100_000)
     results = cleaned(spark, [*ODD_TEXTS, *ODD_TEXTS, long, f"{long}\nnew", "echo " * 5000])
-    assert results[:-1] == [*ODD_TEXTS, *ODD_TEXTS, long, "new"]
+    assert results[:-1] == [*ODD_TEXTS, *ODD_TEXTS[:4], "", "", *ODD_TEXTS[6:], long, "new"]
     assert results[-1].split() == ["echo"]
 
 
@@ -70,7 +91,16 @@ def test_repeated_rows_null_ids_other_columns_and_empty_tables(spark):
 def test_in_the_corpus_all_long_repeats_are_cut_and_nothing_new_is(spark, medium_data):
     results = by_id(texts_without_repeats(spark, medium_data))
     seen = {20: set(), 50: set()}
-    for doc_id, row in sorted(by_id(spark.read.parquet(f"{medium_data}/documents.parquet")).items()):
+    docs = by_id(spark.read.parquet(f"{medium_data}/documents.parquet"))
+    lines = {n: [tuple(words_of(line)) for line in row["text"].lower().split("\n")] for n, row in docs.items()}
+    counts, seen_lines = Counter(line for each in lines.values() for line in each), set()
+    for doc_id, row in sorted(docs.items()):
+        in_repeated_lines, start = set(), 0
+        for line in lines[doc_id]:
+            if line in seen_lines and (len(line) > 3 or counts[line] >= 10):
+                in_repeated_lines.update(range(start, start + len(line)))
+            seen_lines.add(line)
+            start += len(line)
         words, repeated = words_of(row["text"].lower()), {20: set(), 50: set()}
         for width, windows in seen.items():
             for start in range(len(words) - width + 1):
@@ -82,6 +112,6 @@ def test_in_the_corpus_all_long_repeats_are_cut_and_nothing_new_is(spark, medium
         content, removed = row["text"].encode(), set()
         for span in results[doc_id]["removed_spans"]:
             removed.update(range(len(content[: span["start"]].split()), len(content[: span["end"]].split())))
-        assert repeated[50] <= removed <= repeated[20]
+        assert repeated[50] | in_repeated_lines <= removed <= repeated[20] | in_repeated_lines
         assert words_of(results[doc_id]["text"].lower()) == [word for n, word in enumerate(words) if n not in removed]
     assert sum(row["has_repeats"] for row in results.values()) > 50

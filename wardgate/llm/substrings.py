@@ -25,7 +25,7 @@ from wardgate.llm.frames import unwrapped, workspace, wrapped
 from wardgate.llm.words import Words, span_hashes
 from wardgate.operators.rows import aggregate
 
-_UNIT_SCHEMA = "digest bigint, rank bigint, document_key bigint, start int, end int, seen_nearby boolean"
+_UNIT_SCHEMA = "digest bigint, rank bigint, document_key bigint, start int, end int, words int, seen_nearby boolean"
 _TEXT_BYTES_NEARBY = 32 * 2**20
 _LAST_RANK = 2**63 - 1
 
@@ -34,21 +34,23 @@ _LAST_RANK = 2**63 - 1
 class Units:
     """Which parts of a text are compared. Letter case and the kind and amount of white space never matter.
 
-    A line or paragraph is a unit if it has `min_words`; shorter ones, such as headings and notices, repeat for good
-    reasons. Passage units have `window_words`. A repeated passage of `passage_words` or more is sure to go, but for
-    at most the difference of the two at either end.
+    Every line or paragraph that has a word is a unit. One of at most `chance_words` may repeat by chance, so it counts
+    as repeated once the corpus has it `common_count` times; any other when the corpus has it twice. Passage units have
+    `window_words`. A repeated passage of `passage_words` or more is sure to go, but for at most the difference of the
+    two at either end.
     """
 
     kind: Literal["line", "paragraph"] = "line"
-    min_words: int = 20
+    chance_words: int = 3
     window_words: int = 40
     passage_words: int = 50
+    common_count: int = 10
 
     def __post_init__(self) -> None:
-        if self.kind not in ("line", "paragraph") or self.min_words < 1:
+        if self.kind not in ("line", "paragraph") or self.chance_words < 0 or self.common_count < 2:
             raise ConfigurationError(f"Unsupported {self}")
-        if not 0 < self.window_words <= self.passage_words:
-            raise ConfigurationError("A window must have words, and no more than a passage")
+        if not self.chance_words < self.window_words <= self.passage_words:
+            raise ConfigurationError("A window must have more words than repeat by chance, and no more than a passage")
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
@@ -63,7 +65,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     ranked = [f"coalesce(bigint({rank}), {_LAST_RANK}) AS rank", f"xxhash64({rank}, doc_id, text) AS document_key"]
     with workspace(docs.sparkSession):
         found = docs.selectExpr(*ranked, "text").mapInArrow(lambda batches: _find_units(batches, units), _UNIT_SCHEMA)
-        spans = materialize(_merged_spans(_later_occurrences(found)), "repeats", lasting=True)
+        spans = materialize(_merged_spans(_later_occurrences(found, units)), "repeats", lasting=True)
     # The spans grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
     joined = wrapped(docs, ranked[1]).join(spans.hint("shuffle_hash"), "document_key", "left")
     return unwrapped(
@@ -74,25 +76,27 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
 
 
 def _find_units(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
-    """All units, with `seen_nearby` on those that occur earlier among the texts at hand."""
+    """All units, with `seen_nearby` on those that are already repeats by their earlier occurrences at hand."""
     for batch in text_slices(batches, _TEXT_BYTES_NEARBY):
         found = pa.concat_batches([_units_of(part, units) for part in text_slices([batch])])
         in_order = found.sort_by([(name, "ascending") for name in ("digest", "rank", "document_key", "start")])
         new_digest, new_document, new_start = (
             run_starts(in_order[name].to_numpy()) for name in ("digest", "document_key", "start")
         )
-        marked = in_order.append_column("seen_nearby", pa.array(~new_digest))
-        yield marked.filter(new_digest | new_document | new_start).sort_by("document_key")
+        is_distinct = new_digest | new_document | new_start
+        distinct, numbers = in_order.filter(is_distinct), np.arange(is_distinct.sum())
+        earlier = numbers - np.maximum.accumulate(numbers * new_digest[is_distinct])
+        needed = np.where(distinct["words"].to_numpy() > units.chance_words, 2, units.common_count)
+        yield distinct.append_column("seen_nearby", pa.array(earlier >= needed)).sort_by("document_key")
 
 
 def _units_of(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     words = Words.of(batch["text"])
     hashes = Words.of(_lower_case(batch["text"])).hashes()
     blocks = _paragraph_bounds(words) if units.kind == "paragraph" else words.split_at(b"\n")
-    long_enough = np.flatnonzero(np.diff(blocks) >= units.min_words)
     windows = _winnowed_windows(words, hashes, units)
-    firsts = np.concatenate([blocks[long_enough], windows])
-    ends = np.concatenate([blocks[long_enough + 1], windows + units.window_words])
+    firsts = np.concatenate([blocks[:-1], windows])
+    ends = np.concatenate([blocks[1:], windows + units.window_words])
     row = owners_of(words.bounds)[firsts]
     return pa.record_batch(
         {
@@ -101,6 +105,7 @@ def _units_of(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
             "document_key": batch["document_key"].take(row),
             "start": (words.starts[firsts] - words.text_starts[row]).astype(np.int32),
             "end": (words.ends[ends - 1] - words.text_starts[row]).astype(np.int32),
+            "words": (ends - firsts).astype(np.int32),
         }
     )
 
@@ -139,11 +144,15 @@ def _winnowed_windows(words: Words, hashes: np.ndarray, units: Units) -> np.ndar
     return firsts[picked]
 
 
-def _later_occurrences(found: DataFrame) -> DataFrame:
-    """Units seen nearby are settled and are salted, so a digest's group has at most one row per batch of texts."""
-    group = "digest, IF(seen_nearby, hash(document_key, start), NULL)"
-    place = f"rank() OVER (PARTITION BY {group} ORDER BY rank, document_key, start) AS place"
-    return found.selectExpr("*", place).where("seen_nearby OR place > 1").select("document_key", "start", "end")
+def _later_occurrences(found: DataFrame, units: Units) -> DataFrame:
+    """Units seen nearby are settled and are salted, so a digest's group has only a few rows per batch of texts."""
+    salted = found.selectExpr("*", "IF(seen_nearby, hash(document_key, start), NULL) AS salt")
+    group = "PARTITION BY digest, salt"
+    placed = salted.selectExpr("*", f"dense_rank() OVER ({group} ORDER BY rank, document_key, start) AS place")
+    counted = placed.selectExpr("*", f"max(place) OVER ({group}) AS occurrences")
+    needed = f"IF(words > {units.chance_words}, 2, {units.common_count})"
+    repeated = counted.where(f"seen_nearby OR occurrences >= {needed}")
+    return repeated.where("seen_nearby OR place > 1").select("document_key", "start", "end")
 
 
 def _merged_spans(repeats: DataFrame) -> DataFrame:
