@@ -51,15 +51,23 @@ def test_spans_point_into_the_original_bytes(spark):
     assert [text.encode()[span["start"] : span["end"]].decode() for span in spans] == [LINE, LINE]
 
 
-def test_a_passage_inside_a_line_goes_but_for_a_bounded_rim(spark, many_partitions):
+def test_a_passage_inside_a_line_goes_from_its_first_word_to_its_last(spark, many_partitions):
     passages = [prose(f"passage {n}", 50 + 3 * n, sentence_words=1000) for n in range(12)]
     parts = [(prose(n, 1 + n % 31), passages[n % 12], prose(-n - 1, 1 + n % 17)) for n in range(240)]
     results = cleaned(spark, [" ".join(each) for each in parts])
     assert results[:12] == [" ".join(each) for each in parts[:12]]
-    for (before, passage, after), result in zip(parts[12:], results[12:], strict=True):
-        words = passage.split()
-        rims = (words[:head] + words[len(words) - tail :] for head in range(11) for tail in range(11))
-        assert result in {" ".join([before, *rim, after]) for rim in rims}
+    assert results[12:] == [f"{before} {after}" for before, _, after in parts[12:]]
+
+
+def test_a_passage_goes_as_far_as_any_earlier_text_has_it(spark):
+    head, core, tail = prose("head", 7), prose("core", 50), prose("tail", 7)
+    texts = [core, f"a {head} {core} {tail} b", f"c {head} {core} {tail} d"]
+    assert cleaned(spark, texts) == [core, f"a {head} {tail} b", "c d"]
+
+
+def test_copies_leave_no_stub(spark):
+    texts = [f"Part {n}\n{prose(n, n)}\nEnd {n}" for n in range(1, 80)]
+    assert cleaned(spark, texts * 2) == texts + [""] * len(texts)
 
 
 def test_paragraphs_match_however_their_lines_are_broken(spark):
@@ -106,8 +114,7 @@ def test_in_the_corpus_all_long_repeats_are_cut_and_nothing_new_is(spark, medium
             for start in range(len(words) - width + 1):
                 window = hash(tuple(words[start : start + width]))
                 if window in windows:
-                    rim = 10 if width == 50 else 0
-                    repeated[width].update(range(start + rim, start + width - rim))
+                    repeated[width].update(range(start, start + width))
                 windows.add(window)
         content, removed = row["text"].encode(), set()
         for span in results[doc_id]["removed_spans"]:

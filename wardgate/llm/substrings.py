@@ -6,10 +6,12 @@ and the others are cut out, with their offsets in the original text on record.
 Units are lines or paragraphs. These alone would miss a passage that is pasted into the middle of a line, so there
 are also passage units: the windows of words that winnowing picks (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 The choice depends on nearby words only, so all copies of a passage get the same units, wherever they stand.
+They show where a passage repeats, but not how far, so a second pass compares every window around the repeated ones.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 import numpy as np
@@ -27,6 +29,8 @@ from wardgate.operators.rows import aggregate
 
 _UNIT_SCHEMA = "digest bigint, rank bigint, document_key bigint, start int, end int, words int, seen_nearby boolean"
 _TEXT_BYTES_NEARBY = 32 * 2**20
+# Less where every word may begin a window.
+_TEXT_BYTES_AROUND_HITS = 4 * 2**20
 _LAST_RANK = 2**63 - 1
 
 
@@ -34,10 +38,10 @@ _LAST_RANK = 2**63 - 1
 class Units:
     """Which parts of a text are compared. Letter case and the kind and amount of white space never matter.
 
-    Every line or paragraph that has a word is a unit. One of at most `chance_words` may repeat by chance, so it counts
-    as repeated once the corpus has it `common_count` times; any other when the corpus has it twice. Passage units have
-    `window_words`. A repeated passage of `passage_words` or more is sure to go, but for at most the difference of the
-    two at either end.
+    Every line or paragraph that has a word is a unit, and so is a whole text that is shorter than a passage. A unit of
+    at most `chance_words` may repeat by chance, so it counts as repeated once the corpus has it `common_count` times;
+    any other when the corpus has it twice. Passage units have `window_words`. A repeated passage of `passage_words`
+    or more is sure to go, from its first word to its last.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -60,12 +64,17 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     are ordered by a hash; rows equal in rank, id and text are one document and get the same result. A span has a
     `start` and an `end`, in UTF-8 bytes of the original text from 0; spans are in order and do not touch. The white
     space after a span goes with it, unless it ends a line that keeps words. Null and empty texts stay as they are.
-    The documents are read twice, so store a computed table first.
+    The documents are read three times, so store a computed table first.
     """
     ranked = [f"coalesce(bigint({rank}), {_LAST_RANK}) AS rank", f"xxhash64({rank}, doc_id, text) AS document_key"]
     with workspace(docs.sparkSession):
-        found = docs.selectExpr(*ranked, "text").mapInArrow(lambda batches: _find_units(batches, units), _UNIT_SCHEMA)
-        spans = materialize(_merged_spans(_later_occurrences(found, units)), "repeats", lasting=True)
+        texts = docs.selectExpr(*ranked, "text")
+        repeated = materialize(_repeated_units(texts, _units_of, _TEXT_BYTES_NEARBY, units), "units")
+        hits = _merged_spans(repeated.where(f"words = {units.window_words}"))
+        with_hits = materialize(texts.join(hits.hint("shuffle_hash"), "document_key"), "hits")
+        around_hits = _repeated_units(with_hits, _windows_around_hits, _TEXT_BYTES_AROUND_HITS, units)
+        later = repeated.unionByName(around_hits).where("is_later")
+        spans = materialize(_merged_spans(later), "repeats", lasting=True)
     # The spans grow with the corpus, so they are never broadcast; hashing them spares the texts a sort.
     joined = wrapped(docs, ranked[1]).join(spans.hint("shuffle_hash"), "document_key", "left")
     return unwrapped(
@@ -75,10 +84,12 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     )
 
 
-def _find_units(batches: Iterator[pa.RecordBatch], units: Units) -> Iterator[pa.RecordBatch]:
+def _find_units(
+    batches: Iterator[pa.RecordBatch], divide: Callable[..., pa.RecordBatch], text_bytes: int, units: Units
+) -> Iterator[pa.RecordBatch]:
     """All units, with `seen_nearby` on those that are already repeats by their earlier occurrences at hand."""
-    for batch in text_slices(batches, _TEXT_BYTES_NEARBY):
-        found = pa.concat_batches([_units_of(part, units) for part in text_slices([batch])])
+    for batch in text_slices(batches, text_bytes):
+        found = pa.concat_batches([divide(part, units) for part in text_slices([batch])])
         in_order = found.sort_by([(name, "ascending") for name in ("digest", "rank", "document_key", "start")])
         new_digest, new_document, new_start = (
             run_starts(in_order[name].to_numpy()) for name in ("digest", "document_key", "start")
@@ -95,8 +106,33 @@ def _units_of(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
     hashes = Words.of(_lower_case(batch["text"])).hashes()
     blocks = _paragraph_bounds(words) if units.kind == "paragraph" else words.split_at(b"\n")
     windows = _winnowed_windows(words, hashes, units)
-    firsts = np.concatenate([blocks[:-1], windows])
-    ends = np.concatenate([blocks[1:], windows + units.window_words])
+    short = np.flatnonzero((words.counts > 0) & (words.counts < units.passage_words))
+    firsts = np.concatenate([blocks[:-1], words.bounds[short], windows])
+    ends = np.concatenate([blocks[1:], words.bounds[short + 1], windows + units.window_words])
+    return _unit_rows(batch, words, hashes, firsts, ends)
+
+
+def _windows_around_hits(batch: pa.RecordBatch, units: Units) -> pa.RecordBatch:
+    """Every window that can share a passage with one of the repeated windows, which lie in the `spans`.
+
+    All copies of a passage hold the same winnowed window, so these cover each copy, the earliest included.
+    """
+    words = Words.of(batch["text"])
+    hashes = Words.of(_lower_case(batch["text"])).hashes()
+    width, slack = units.window_words, units.passage_words - units.window_words
+    spans, row = batch["spans"].flatten(), pc.list_parent_indices(batch["spans"]).to_numpy()
+    low, high = (
+        np.searchsorted(words.starts, words.text_starts[row] + spans.field(name).to_numpy())
+        for name in ("start", "end")
+    )
+    low, high = np.maximum(low - slack, words.bounds[row]), np.minimum(high + slack, words.bounds[row + 1])
+    firsts = ranges(low, high - low - width + 1)
+    return _unit_rows(batch, words, hashes, firsts, firsts + width)
+
+
+def _unit_rows(
+    batch: pa.RecordBatch, words: Words, hashes: np.ndarray, firsts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
     row = owners_of(words.bounds)[firsts]
     return pa.record_batch(
         {
@@ -144,15 +180,21 @@ def _winnowed_windows(words: Words, hashes: np.ndarray, units: Units) -> np.ndar
     return firsts[picked]
 
 
-def _later_occurrences(found: DataFrame, units: Units) -> DataFrame:
-    """Units seen nearby are settled and are salted, so a digest's group has only a few rows per batch of texts."""
+def _repeated_units(
+    texts: DataFrame, divide: Callable[..., pa.RecordBatch], text_bytes: int, units: Units
+) -> DataFrame:
+    """All occurrences of the repeated units among those that `divide` makes; each but the earliest `is_later`.
+
+    Units seen nearby are settled and are salted, so a digest's group has only a few rows per batch of texts.
+    """
+    found = texts.mapInArrow(partial(_find_units, divide=divide, text_bytes=text_bytes, units=units), _UNIT_SCHEMA)
     salted = found.selectExpr("*", "IF(seen_nearby, hash(document_key, start), NULL) AS salt")
     group = "PARTITION BY digest, salt"
     placed = salted.selectExpr("*", f"dense_rank() OVER ({group} ORDER BY rank, document_key, start) AS place")
     counted = placed.selectExpr("*", f"max(place) OVER ({group}) AS occurrences")
     needed = f"IF(words > {units.chance_words}, 2, {units.common_count})"
     repeated = counted.where(f"seen_nearby OR occurrences >= {needed}")
-    return repeated.where("seen_nearby OR place > 1").select("document_key", "start", "end")
+    return repeated.selectExpr("document_key", "start", "end", "words", "seen_nearby OR place > 1 AS is_later")
 
 
 def _merged_spans(repeats: DataFrame) -> DataFrame:
