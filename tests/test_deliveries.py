@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from tests.samples import lab, raw, table
 from tests.support import assert_same_rows, duckdb_over, in_order, records, tuples
+from wardgate.functions.csv_text import csv_pieces
 from wardgate.functions.parsing import MISSING_TOKENS
 from wardgate.jobs.deliveries import UpsertTable, unpack_files
 from wardgate.jobs.delivery_load import DeliveryLoad
@@ -19,9 +20,9 @@ from wardgate.plans.check_sql import standalone
 from wardgate.plans.deliveries import queries
 from wardgate.plans.hospital import CATALOG, LABS
 from wardgate.plans.streams.queries import stream_lab_files
-from wardgate.sources.deliveries import delivered_records, header_findings
+from wardgate.sources.deliveries import delivered_records, header_findings, read_deliveries
 from wardgate.sources.folders import JobFolders
-from wardgate.streaming.feeds import delivery_feed
+from wardgate.streaming.feeds import Replay, delivery_feed
 from wardgate.streaming.file_intake import FileIntake
 
 COLUMNS = LABS.contract.columns
@@ -82,6 +83,37 @@ def test_long_fields_survive_and_malformed_records_are_set_aside(spark, out):
     assert tuples(malformed) == [("f", 2, "one,too many")]
 
 
+@given(st.lists(csv_files(), min_size=15, max_size=15))
+def test_pieces_hold_the_header_and_whole_records(contents):
+    for content in [*contents, 'unit,test_name\n5",a\r\n\r\n"b""\n\n",c"\n"d\n","\ne"\nf']:
+        header, rows = parse(content)
+        pieces = csv_pieces(content.removeprefix("\ufeff").encode().split(b"\n"), 1)
+        expected = [(number, (header, [row])) for number, row in enumerate(rows)] or [(0, (header, []))]
+        assert [(before, parse(piece.decode())) for before, piece in pieces] == expected
+
+
+def test_a_large_file_is_read_in_pieces_and_counts_as_one(spark, setting, tmp_path, out):
+    setting("spark.sql.files.maxPartitionBytes", "1m")
+    rows = [["lab_result_id", "result_comment"], *([n, f'a "b",\r\n\n{"é" * 2000}'] for n in range(1200))]
+    content = content_of(rows[:600], "\r\n", start="\ufeff\n") + content_of(rows[600:]) + "one,too,many"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "large.csv").write_bytes(content.encode())
+    (landing / "small.csv").write_text(file_of(lab("a")))
+    files = read_deliveries(spark, str(landing))
+    assert files.where("length(content) > 100000").isEmpty()
+    found = delivered_records(files, LABS.contract).where("endswith(file_name, 'large.csv')")
+    assert [
+        (row["record_no"], None if row["malformed"] else {name: row[name] for name in COLUMNS})
+        for row in sorted(records(found), key=lambda row: row["record_no"])
+    ] == list(enumerate(parse(content)[1], 1))
+    assert header_findings(files, LABS.contract).count() == len(COLUMNS) - 2
+    assert DeliveryLoad(spark, CATALOG.job("job_load_lab_files"), out).run(files)["refused_files"] == 1
+    intake = FileIntake(spark, LABS, JobFolders(out, "labs"))
+    Replay(delivery_feed(spark, str(landing)), min_slices=2).run_with_restart(intake.drain)
+    assert [row[1:3] for row in tuples(intake.ledger.read())] == [(1201, 1), (1, 0)]
+
+
 def test_header_findings(spark):
     renamed = content_of([[name for name in COLUMNS if name != "unit"] + ["Unit", "Unit"]])
     files = deliveries(spark, sound=file_of(), lean=file_of(without="normal_range"), odd=renamed, empty="")

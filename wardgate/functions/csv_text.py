@@ -5,10 +5,14 @@ doubled quotes, and a backslash is an ordinary character. All quantifiers are po
 needs no stack however long a field is.
 """
 
+import re
+from collections.abc import Iterable, Iterator
+
 from wardgate.functions.sql import literal
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\A\x{{FEFF}}|\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_ENDS_IN_QUOTES = re.compile(rb'(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+')
 
 
 def csv_records(content: str) -> str:
@@ -27,3 +31,31 @@ def csv_fields(record: str) -> str:
 def csv_header(content: str) -> str:
     """The names in a file's first record; none for an empty file."""
     return f"coalesce({csv_fields(f'regexp_substr({content}, {literal(_RECORD)})')}, array())"
+
+
+def csv_pieces(lines: Iterable[bytes], size: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a file, given as its lines without their LF, between records into pieces of about `size` bytes.
+
+    Each piece begins with the header, and comes after the number of records in the pieces before it.
+    """
+    records = _whole_records(lines)
+    header, held, before = next(records, b""), bytearray(), 0
+    for number, record in enumerate(records):
+        if len(held) >= size:
+            yield before, header + held
+            held, before = bytearray(), number
+        held += record
+    yield before, header + held
+
+
+def _whole_records(lines: Iterable[bytes]) -> Iterator[bytes]:
+    held = []
+    for line in lines:
+        if held or line not in (b"", b"\r"):
+            goes_on = _ENDS_IN_QUOTES.fullmatch(b'"' + line if held else line)
+            held.append(line + b"\n")
+            if not goes_on:
+                yield b"".join(held)
+                held = []
+    if held:
+        yield b"".join(held)

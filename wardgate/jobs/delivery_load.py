@@ -15,7 +15,7 @@ from wardgate.operators.delivery_checks import MALFORMED_SCHEMA, ORIGIN_COLUMNS,
 from wardgate.operators.envelopes import wrap, wrapped_schema
 from wardgate.operators.validation import ERROR_REPORT_SCHEMA, IS_ACCEPTED, IS_FAILED, Validated, validate
 from wardgate.sources.archive import ENVELOPE_FIELDS
-from wardgate.sources.deliveries import delivered_headers, delivered_records, undeclared_names
+from wardgate.sources.deliveries import delivered_headers, delivered_records, one_per_file, undeclared_names
 from wardgate.sources.folders import JobFolders
 from wardgate.sources.formats import CSV, TEXT
 from wardgate.sources.telemetry import staleness
@@ -42,7 +42,8 @@ class DeliveryLoad:
         started_at = datetime.now(UTC)
         ingested_at, contract, folders = ingested_at or started_at, self.job.source.contract, self.folders
         headers = delivered_headers(files, contract)
-        loadable, refused = headers.where("size(missing_columns) = 0"), headers.where("size(missing_columns) > 0")
+        loadable = headers.where("size(missing_columns) = 0")
+        refused = one_per_file(headers).where("size(missing_columns) > 0")
         records = delivered_records(loadable.select(*files.columns), contract, with_undeclared=True)
         carried = [*ORIGIN_COLUMNS, "malformed", "record_text", "undeclared"]
         with validate(records, contract, carried).cached() as checked:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wardgate.catalog import Contract
 from wardgate.operators.rows import aggregate
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, Validated, validate
-from wardgate.sources.deliveries import delivered_headers, delivered_records
+from wardgate.sources.deliveries import delivered_headers, delivered_records, one_per_file
 from wardgate.sources.schemas import failed_schema
 
 ORIGIN_COLUMNS = ("file_name", "record_no")
@@ -52,7 +52,8 @@ class CheckedDelivery:
             "accepted_records": f"count_if(NOT malformed AND {IS_ACCEPTED})",
             "quarantined_records": f"count_if(NOT malformed AND {IS_FAILED})",
         }
-        headers = delivered_headers(self.files, self.verdicts.contract).selectExpr("file_name", "missing_columns")
+        files = one_per_file(self.files)
+        headers = delivered_headers(files, self.verdicts.contract).selectExpr("file_name", "missing_columns")
         held = headers.join(aggregate(self.verdicts.rows, ["file_name"], **counts), "file_name", "left")
         return held.selectExpr("file_name", *(f"coalesce({name}, 0) AS {name}" for name in counts), "missing_columns")
 

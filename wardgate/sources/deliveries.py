@@ -2,20 +2,33 @@
 
 A delivery table has one row per file, with its `file_name` and its whole `content`. Spark's CSV reader
 maps the fields of all files by position; here each file's fields are mapped by its own header.
+
+A large file from a folder has many rows instead, so that no cell grows with it. Each of these pieces holds the
+header and some whole records, and `records_before` says how many records the file has before them.
 """
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Contract
-from wardgate.functions.csv_text import csv_fields, csv_header, csv_records
+from wardgate.execution import materialize
+from wardgate.functions.csv_text import csv_fields, csv_header, csv_pieces, csv_records
 from wardgate.functions.parsing import as_read
 from wardgate.functions.sql import aliased, literal, literals
 from wardgate.session import use_utc
-from wardgate.sources.formats import FileFormat
+from wardgate.sources.formats import TEXT
 
-WHOLE_CSV_FILES = FileFormat("text", {"wholetext": "true", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"})
-DELIVERY_COLUMNS = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS received_at", "content")
+_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_ORIGIN = ("_metadata.file_path AS file_name", "_metadata.file_modification_time AS received_at")
+_PIECE_SCHEMA = "file_name string, received_at bigint, content binary, records_before int"
+_WHOLE_FILE_BYTES = 4 * 2**20
+# Spark reads thousands of stored rows at once, so a piece is small.
+_PIECE_BYTES = 16 * 2**10
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
@@ -23,7 +36,45 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
     use_utc(spark)
     if storage.existing(spark, path).endswith(".parquet"):
         return spark.read.parquet(path)
-    return WHOLE_CSV_FILES.read(spark, path, "content string").selectExpr(*DELIVERY_COLUMNS)
+    return read_csv_deliveries(spark, path)
+
+
+def read_csv_deliveries(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A delivery table of the `.csv` files at some paths. The large ones are cut into pieces, which are stored."""
+    is_small = f"_metadata.file_size <= {_WHOLE_FILE_BYTES}"
+    whole = TEXT.read(spark, paths, "content string", wholetext="true", **_CSV_FILES).where(is_small)
+    small = whole.selectExpr(*_ORIGIN, "content", "0 AS records_before")
+    lines = TEXT.read(spark, paths, "line string", **_CSV_FILES).where(f"NOT ({is_small})")
+    return small if lines.isEmpty() else small.unionByName(materialize(_pieces(lines), "deliveries"))
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Whether a line ends a record depends on all lines before it, so one task streams through each file."""
+    placed = lines.selectExpr(
+        *_ORIGIN, "line", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place"
+    )
+    in_order = placed.repartition("file_name").sortWithinPartitions("file_name", "block", "place")
+    plain = in_order.selectExpr("file_name", "unix_micros(received_at)", "binary(line)")
+    return plain.mapInArrow(_cut, _PIECE_SCHEMA).repartition("file_name", "records_before").selectExpr(
+        "file_name", "timestamp_micros(received_at) AS received_at", "string(content) AS content", "records_before"
+    )
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    for (file_name, received_at), lines in groupby(rows, itemgetter(0, 1)):
+        origin = {"file_name": [file_name], "received_at": [received_at]}
+        for before, content in csv_pieces(map(itemgetter(2), lines), _PIECE_BYTES):
+            yield pa.record_batch({**origin, "content": [content], "records_before": pa.array([before], pa.int32())})
+
+
+def one_per_file(files: DataFrame) -> DataFrame:
+    """The files, with only the first piece of those that are in pieces."""
+    return files.where(f"{_records_before(files)} = 0")
+
+
+def _records_before(files: DataFrame) -> str:
+    return "records_before" if "records_before" in files.columns else "0"
 
 
 def delivered_headers(files: DataFrame, contract: Contract) -> DataFrame:
@@ -49,6 +100,7 @@ def delivered_records(files: DataFrame, contract: Contract, with_undeclared: boo
     layouts = delivered_headers(files, contract).selectExpr(
         "file_name",
         "content",
+        f"{_records_before(files)} AS records_before",
         "missing_columns",
         "size(header) AS width",
         f"array({places}) AS places",
@@ -57,6 +109,7 @@ def delivered_records(files: DataFrame, contract: Contract, with_undeclared: boo
     records = layouts.selectExpr(
         "file_name",
         "missing_columns",
+        "records_before",
         "width",
         "places",
         "map_from_entries(others) AS other_places",
@@ -68,7 +121,7 @@ def delivered_records(files: DataFrame, contract: Contract, with_undeclared: boo
         values["undeclared"] = f"transform_values(other_places, (name, place) -> {as_read('get(fields, place)')})"
     return split.selectExpr(
         "file_name",
-        "record_no",
+        "records_before + record_no AS record_no",
         "missing_columns",
         "size(fields) > width AS malformed",
         "IF(size(fields) > width, record_text, NULL) AS record_text",
@@ -88,6 +141,6 @@ def header_findings(files: DataFrame, contract: Contract) -> DataFrame:
         f"transform({names}, name -> named_struct('column_name', name, 'finding', '{finding}'))"
         for finding, names in names_by_finding.items()
     )
-    return delivered_headers(files, contract).selectExpr(
+    return delivered_headers(one_per_file(files), contract).selectExpr(
         "file_name", f"inline(concat({findings}))", "size(missing_columns) > 0 AS fails_strict"
     )

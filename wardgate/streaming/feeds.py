@@ -17,7 +17,7 @@ from wardgate.execution import scratch_folder
 from wardgate.operators.rows import union_all
 from wardgate.session import use_utc
 from wardgate.sources.csv_tables import CsvTable
-from wardgate.sources.deliveries import DELIVERY_COLUMNS, WHOLE_CSV_FILES
+from wardgate.sources.deliveries import read_csv_deliveries
 from wardgate.sources.formats import JSON_DOCUMENTS, PARQUET
 from wardgate.sources.tables import Extract, as_extract, table_format
 
@@ -32,13 +32,17 @@ _LOTS = 2**20
 
 @dataclass(frozen=True)
 class Feed:
-    """Files that keep arriving at `path`, and how to `read` some of them."""
+    """Files that keep arriving at `path`, and how to `read` some of them.
+
+    Rows that are equal in the columns `kept_together` reach a job in one micro-batch.
+    """
 
     spark: SparkSession
     path: str
     read: Callable[[Sequence[str]], Extract]
     file_names: str = "*"
     batch_bytes: int = 32 * 2**30
+    kept_together: str = "*"
 
     def notices(self, scenario: Scenario) -> DataFrame:
         """A steady stream takes files of up to `batch_bytes` per micro-batch; a burst takes all that wait."""
@@ -77,15 +81,14 @@ def parquet_feed(spark: SparkSession, path: str) -> Feed:
 
 
 def delivery_feed(spark: SparkSession, path: str) -> Feed:
-    """A `.parquet` delivery table, or the CSV files that land in a folder, one delivery row for each."""
+    """A `.parquet` delivery table, or the CSV files that land in a folder, read as one."""
 
     def read(files: Sequence[str]) -> Extract:
-        contents = WHOLE_CSV_FILES.read(spark, list(map(storage.exact_pattern, files)), "content string")
-        return Extract(contents.selectExpr(*DELIVERY_COLUMNS))
+        return Extract(read_csv_deliveries(spark, list(map(storage.exact_pattern, files))))
 
     if path.endswith(".parquet"):
         return parquet_feed(spark, path)
-    return Feed(spark, storage.existing(spark, path), read, "*.csv")
+    return Feed(spark, storage.existing(spark, path), read, "*.csv", kept_together="file_name")
 
 
 def _parquet(spark: SparkSession, files: Sequence[str]) -> DataFrame:
@@ -123,9 +126,10 @@ class Replay:
     def land(self, slices: slice = slice(None), condition: str = "TRUE") -> None:
         """Let some of the slices arrive, or of all only the rows that meet a condition."""
         parts_of_slice = defaultdict(list)
+        lot = f"pmod(xxhash64({self._feed.kept_together}), {_LOTS})"
         for number, path, lots in self._parts():
             if number in range(self._slice_count)[slices]:
-                share = "TRUE" if len(lots) == _LOTS else f"pmod(xxhash64(*), {_LOTS}) BETWEEN {lots[0]} AND {lots[-1]}"
+                share = "TRUE" if len(lots) == _LOTS else f"{lot} BETWEEN {lots[0]} AND {lots[-1]}"
                 part = {"path": path, "condition": f"({condition}) AND {share}"}
                 parts_of_slice[number].append({**part, "is_first": path not in self._announced})
                 self._announced.add(path)
