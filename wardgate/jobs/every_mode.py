@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardgate.catalog import Job, JobKind, Source
 from wardgate.errors import MissingColumnError
-from wardgate.execution import concurrently
+from wardgate.execution import concurrently, short_lived_scratch
 from wardgate.jobs.initial_load import InitialLoad
 from wardgate.jobs.timestamp_capture import TimestampCapture
 from wardgate.streaming.feeds import Replay
@@ -50,7 +50,8 @@ def _load(raw: DataFrame, job: Job, output_root: str) -> _Outputs:
 
 def _stream(raw: DataFrame, job: Job, output_root: str) -> _Outputs:
     ingestion = StreamIngestion(raw.sparkSession, job, output_root)
-    Replay.of(raw).run_with_restart(ingestion.run)
+    with short_lived_scratch(raw.sparkSession):
+        Replay.of(raw).run_with_restart(ingestion.run)
     return ingestion.envelopes.read(), ingestion.quarantine.read(), ingestion.error_report.read()
 
 

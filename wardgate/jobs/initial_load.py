@@ -22,7 +22,7 @@ from wardgate.operators.validation import (
 )
 from wardgate.sources.csv_tables import MALFORMED_RECORD_SCHEMA
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import CSV, JSON_LINES
+from wardgate.sources.formats import CSV, ENVELOPE_LINES
 from wardgate.sources.schemas import failed_schema
 from wardgate.sources.tables import Extract, read_extract
 from wardgate.sources.telemetry import RunMetrics, job_identity, staleness, write_telemetry
@@ -63,7 +63,7 @@ class InitialLoad:
 
     def envelopes(self) -> DataFrame:
         schema = wrapped_schema(self.job.source)
-        return JSON_LINES.read(self.spark, self.folders.accepted, schema, recursiveFileLookup="true")
+        return ENVELOPE_LINES.read(self.spark, self.folders.accepted, schema, recursiveFileLookup="true")
 
     def quarantined(self) -> DataFrame:
         return CSV.read_if_present(self.spark, self.folders.quarantine, failed_schema(self.job.source.contract))
@@ -96,7 +96,7 @@ class InitialLoad:
             **staleness("_source_time", ingested_at),
         )
         envelopes = wrap(replace(validated, rows=rows).accepted(), source, "SNAPSHOT", ingested_at)
-        JSON_LINES.write(envelopes, self.folders.accepted, "overwrite")
+        ENVELOPE_LINES.write(envelopes, self.folders.accepted, "overwrite")
         return figures.get
 
     def _write_failures(self, validated: Validated) -> None:

@@ -13,7 +13,7 @@ from wardgate.operators.validation import IS_ACCEPTED, validate
 from wardgate.sources.archive import envelope_schema
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import CSV, JSON_LINES
+from wardgate.sources.formats import CSV, ENVELOPE_LINES
 from wardgate.sources.schemas import cleaned_schema, failed_schema, text_schema
 
 
@@ -30,7 +30,7 @@ class Quarantine:
             first_errors string, remaining_errors string, outcome string"""
         self._outcomes = BatchOutput(spark, self._folders.of("reprocessing"), outcome_schema)
         released_schema = envelope_schema(f"struct<{cleaned_schema(contract)}>")
-        self._released = BatchOutput(spark, f"{self._folders.accepted}/released", released_schema, JSON_LINES)
+        self._released = BatchOutput(spark, f"{self._folders.accepted}/released", released_schema, ENVELOPE_LINES)
 
     def export(self, raw: DataFrame) -> None:
         """Replace the quarantine by the failed rows of an extract, without loading the others."""

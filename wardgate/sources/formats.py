@@ -1,7 +1,8 @@
 """File formats, with the options under which any text survives a write and a read."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -10,6 +11,9 @@ from wardgate import storage
 from wardgate.execution import empty_table
 from wardgate.functions.times import ISO_PATTERN
 
+# A gzip file is read by one task, so none may grow with its table.
+MAX_ROWS_PER_GZIP_FILE = 250_000
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -19,6 +23,11 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)
 
+    def gzipped(self) -> Self:
+        """This text format in gzip files. Readers go by the files' names, and take plain ones beside them."""
+        options = {"compression": "gzip", "maxRecordsPerFile": str(MAX_ROWS_PER_GZIP_FILE)}
+        return replace(self, write_options={**self.write_options, **options})
+
     def write(
         self, rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = (), **options: str
     ) -> None:
@@ -54,6 +63,8 @@ CSV = FileFormat(
     },
 )
 JSON_LINES = FileFormat("json", write_options={"ignoreNullFields": "false", "timestampFormat": ISO_PATTERN})
+# Envelopes repeat their field names and origin on every line; as plain text they take many times their input.
+ENVELOPE_LINES = JSON_LINES.gzipped()
 JSON_DOCUMENTS = FileFormat("json", read_options={"multiLine": "true", "recursiveFileLookup": "true"})
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text", read_options={"lineSep": "\n"})

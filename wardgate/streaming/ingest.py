@@ -17,7 +17,7 @@ from wardgate.operators.envelopes import wrap, wrapped_schema
 from wardgate.operators.validation import IS_ACCEPTED, IS_FAILED, Validated
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import JSON_DOCUMENTS, JSON_LINES
+from wardgate.sources.formats import ENVELOPE_LINES, JSON_DOCUMENTS
 from wardgate.sources.tables import Extract
 from wardgate.sources.telemetry import RunMetrics, job_identity, staleness, write_telemetry
 from wardgate.streaming.base import ValidatingStreamJob
@@ -47,7 +47,7 @@ class StreamIngestion(ValidatingStreamJob):
         self.scenario = look_up("scenario", scenario, {choice.value: choice for choice in Scenario})
         self.job = replace(job, job_id=f"{job.job_id}_{self.scenario}")
         super().__init__(spark, job.source, JobFolders(output_root, self.job.job_id))
-        self.envelopes = BatchOutput(spark, self.folders.accepted, wrapped_schema(job.source), JSON_LINES)
+        self.envelopes = BatchOutput(spark, self.folders.accepted, wrapped_schema(job.source), ENVELOPE_LINES)
         self._ingested_at = ingested_at
         self._undeclared_columns: set[str] = set()
 
