@@ -4,12 +4,18 @@ import gzip
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.samples import reading
+from tests.support import assert_same_rows
+from wardgate.catalog import LogicalType
 from wardgate.functions.sql import aliased, literal
+from wardgate.jobs.capture_scenarios import capture_for
 from wardgate.jobs.every_mode import ingest_in_every_mode
-from wardgate.plans.hospital import READINGS
+from wardgate.operators import slot_lookup, value_pools
+from wardgate.operators.profiling import value_counts
+from wardgate.plans.hospital import CATALOG, READINGS
 from wardgate.sources import formats
 from wardgate.sources.batches import BatchOutput
 
@@ -54,3 +60,40 @@ def test_gzip_files_are_bounded_and_are_read_beside_plain_ones(spark, out):
     output.append(2, spark.range(most + 1, numPartitions=1))
     assert sorted(len(unzipped_lines([file])) for file in parts(f"{out}/batch_id=2")) == [1, most]
     assert output.read().where("id IS NOT NULL").count() == most + 4
+
+
+def test_change_events_are_stored_with_zstd(spark, readings, out):
+    capture = capture_for(spark, CATALOG.job("job_timestamp_cdc_vitals"), out)
+    assert capture.run(readings).events_emitted == capture.events().count() == ROWS
+    codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in parts(capture.folders.events)}
+    assert codecs == {"ZSTD"}
+
+
+@pytest.mark.parametrize("row_count", [3, 5000])
+def test_large_pools_give_the_same_draws_without_a_join_for_each(spark, monkeypatch, row_count):
+    real = spark.range(1000).selectExpr(
+        "IF(id < 700, 'hot', concat('é', id)) AS `a.text`",
+        "string(timestamp_micros(1234567891 * (id - 500))) AS time",
+        "IF(id % 3 = 0, NULL, string(id / 8)) AS value",
+        "string(NULL) AS empty",
+    )
+    kinds = LogicalType.STR, LogicalType.DATETIME, LogicalType.FLOAT, LogicalType.DATETIME
+    types = {("t", name): kind for name, kind in zip(real.columns, kinds, strict=True)}
+    monkeypatch.setattr(value_pools, "ROWS_PER_BUCKET", 100)
+    pools = {name: pool for (_, name), pool in value_pools.value_pools(value_counts({"t": real}), types, 1000).items()}
+
+    def drawn():
+        rows = value_pools.draw_table(spark, pools, row_count, 7)
+        return rows.select("_row", "`a.text`", "time", "value", "empty")
+
+    broadcast = drawn()
+    monkeypatch.setattr(value_pools, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(slot_lookup, "TASK_BYTES", 8000)
+    joined = drawn()
+    monkeypatch.setattr(slot_lookup, "MIN_PARCEL_ROWS", 0)
+    looked_up = drawn()
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in (joined, looked_up)]
+    assert [plan.count("SortMergeJoin") for plan in plans] == [3, 0]
+    assert looked_up.dtypes == joined.dtypes == broadcast.dtypes
+    assert_same_rows(joined, broadcast)
+    assert_same_rows(looked_up, broadcast)

@@ -31,7 +31,7 @@ from wardgate.sources.archive import read_archive
 from wardgate.sources.change_logs import trigger_entries, wal_entries
 from wardgate.sources.deliveries import read_deliveries
 from wardgate.sources.folders import JobFolders, telemetry_folder
-from wardgate.sources.formats import CSV, JSON_LINES, PARQUET
+from wardgate.sources.formats import CSV, EVENT_PARQUET, JSON_LINES, PARQUET
 from wardgate.sources.tables import read_extract, read_source, read_sources, read_table
 from wardgate.sources.telemetry import read_telemetry
 from wardgate.streaming.deduplication import FirstArrivals
@@ -41,6 +41,7 @@ from wardgate.streaming.ingest import run_scenarios
 from wardgate.streaming.monitoring import HourlyQuality, MonitoringSessions, StayEnrichment
 
 FORMATS = {"parquet": PARQUET, "json": JSON_LINES, "csv": CSV}
+EVENT_FORMATS = {"parquet": EVENT_PARQUET, "json": JSON_LINES}
 LIVE_VIEWS = {"first_arrivals": FirstArrivals, "hourly_quality": HourlyQuality, "sessions": MonitoringSessions}
 
 
@@ -220,11 +221,12 @@ def upsert_files(site: Site, args: Namespace) -> Any:
 @command(
     _JOB,
     argument("--reset", action="store_true", help="read all input again"),
-    argument("--event-format", choices=["parquet", "json"], default="parquet"),
+    argument("--event-format", choices=EVENT_FORMATS, default="parquet"),
 )
 def capture(site: Site, args: Namespace) -> Any:
     """Turn what is new since the job's checkpoint into change events."""
-    job = capture_for(site.spark, site.catalog.job(args.job), site.output_root, event_format=FORMATS[args.event_format])
+    event_format = EVENT_FORMATS[args.event_format]
+    job = capture_for(site.spark, site.catalog.job(args.job), site.output_root, event_format=event_format)
     if args.reset:
         job.reset()
     return asdict(job.run_on(site.data_dir))

@@ -23,6 +23,9 @@ MAX_CONCURRENT_ACTIONS = 8
 # Validating and wrapping this much input takes longer than starting a task for it.
 _MIN_TASK_BYTES = 256 * 2**10
 
+# Version 2 of Parquet stores numbers and texts by their differences from the row before.
+_DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _shared_folder_lock = threading.Lock()
 _short_lived_folders: ContextVar[list[str] | None] = ContextVar("short_lived_folders", default=None)
 
@@ -70,15 +73,15 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
             storage.remove_temporary_folder(spark, folder)
 
 
-def materialize(rows: DataFrame, label: str, lasting: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, label: str, lasting: bool = False, dense: bool = False) -> DataFrame:
     """Compute `rows` once into a scratch table and read that instead.
 
     This cuts the lineage, so the result survives the loss of executors unchanged, and it gives the
-    planner a measured size on which to choose a join.
+    planner a measured size on which to choose a join. A `dense` table trades some computing for less space.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label, lasting)}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**(_DENSE_PARQUET if dense else {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -19,7 +19,7 @@ from wardgate.sources.change_logs import NO_OFFSET
 from wardgate.sources.checkpoints import Checkpoint
 from wardgate.sources.error_reports import MissingColumnReport
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import CSV, JSON_DOCUMENTS, PARQUET, FileFormat
+from wardgate.sources.formats import CSV, EVENT_PARQUET, JSON_DOCUMENTS, FileFormat
 from wardgate.sources.tables import Extract
 from wardgate.sources.telemetry import RunMetrics, job_identity, write_telemetry
 
@@ -98,7 +98,7 @@ class Capture(ABC):
         job: Job,
         output_root: str,
         name: str | None = None,
-        event_format: FileFormat = PARQUET,
+        event_format: FileFormat = EVENT_PARQUET,
     ) -> None:
         """`name` keeps the outputs of several instances of one job apart; it defaults to the job's id."""
         self.spark = spark

@@ -16,7 +16,7 @@ from wardgate.jobs.log_capture import TriggerCapture, WalCapture
 from wardgate.jobs.timestamp_capture import TimestampCapture
 from wardgate.operators.batching import ascending_slices
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import PARQUET, FileFormat
+from wardgate.sources.formats import EVENT_PARQUET, FileFormat
 
 STRATEGIES = {
     JobKind.TIMESTAMP_CDC: TimestampCapture,
@@ -32,7 +32,7 @@ _COUNTS = ("rows_read", "inserts", "updates", "deletes", "events_emitted", "quar
 
 
 def capture_for(
-    spark: SparkSession, job: Job, output_root: str, name: str | None = None, event_format: FileFormat = PARQUET
+    spark: SparkSession, job: Job, output_root: str, name: str | None = None, event_format: FileFormat = EVENT_PARQUET
 ) -> Capture:
     """The capture strategy that a job's kind calls for."""
     return look_up("capture strategy", job.kind, STRATEGIES)(spark, job, output_root, name, event_format)

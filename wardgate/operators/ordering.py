@@ -34,7 +34,7 @@ def _range_partitioned(rows: DataFrame, order: Sequence[Column | str]) -> DataFr
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Add column `name`, which counts from `start` without gaps in the given order."""
     in_order = _range_partitioned(rows, order).sortWithinPartitions(*order)
-    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()), "numbering")
+    placed = materialize(in_order.withColumn(name, F.monotonically_increasing_id()), "numbering", dense=True)
     block = f"int(shiftright({quoted(name)}, {_ROW_BITS}))"
     sizes = dict(aggregate(placed, [block], size="count(*)").collect()) if _has_blocks(placed) else {}
     firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)

@@ -14,7 +14,7 @@ from wardgate.execution import cached, summarize
 from wardgate.functions.draws import random_below, random_normal, random_uniform
 from wardgate.functions.sql import aliased, literal, named_struct, quoted
 from wardgate.operators.profiling import key_shapes, main_shapes, value_counts
-from wardgate.operators.value_pools import ColumnId, ValuePool, value_pools
+from wardgate.operators.value_pools import ColumnId, ValuePool, draw_table, value_pools
 
 DEFAULT_SEED = 42
 DEFAULT_MULTIPLIER = 2
@@ -30,8 +30,6 @@ TIME_NAME_HINTS = ("time", "timestamp", "datetime", "date", "_at")
 INSERT_SHARE = 0.6
 UPDATE_SHARE = 0.3
 
-_ROWS_PER_TASK = 2_000_000
-
 
 @dataclass(frozen=True)
 class KeyShape:
@@ -85,12 +83,8 @@ def learn_pools(counts: DataFrame, blueprints: Sequence[Blueprint]) -> dict[Colu
 
 def synthesize(spark: SparkSession, blueprint: Blueprint, pools: Mapping[ColumnId, ValuePool], seed: int) -> DataFrame:
     """A synthetic table. Its rows depend only on the real value counts and the seed."""
-    tasks = max(spark.sparkContext.defaultParallelism, blueprint.row_count // _ROWS_PER_TASK)
-    rows = spark.range(1, blueprint.row_count + 1, numPartitions=tasks).toDF("_row")
     drawn = {name: pools[blueprint.source_id, name] for name in blueprint.types if name != blueprint.key}
-    # Pools that must be shuffled come first, while the rows are still narrow.
-    for name in sorted(drawn, key=lambda name: drawn[name].is_small):
-        rows = drawn[name].draw(rows, name, seed, "_row")
+    rows = draw_table(spark, drawn, blueprint.row_count, seed)
     return rows.selectExpr(*aliased({name: _finished(name, blueprint, seed) for name in blueprint.types}))
 
 

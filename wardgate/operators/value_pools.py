@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wardgate.catalog import LogicalType
@@ -24,6 +24,7 @@ from wardgate.functions.parsing import as_number, as_time
 from wardgate.functions.sql import literal, literals, quoted
 from wardgate.operators.profiling import COLUMN
 from wardgate.operators.rows import aggregate, where_parsed
+from wardgate.operators.slot_lookup import Lookup, SlotLookup
 
 ColumnId = tuple[str, str]
 
@@ -37,17 +38,27 @@ MAX_STRETCHES_PER_ROW = 100_000
 ROWS_PER_BUCKET = 50_000
 _MAX_BUCKETS = 2**14
 
+_ROWS_PER_TASK = 2_000_000
+
 _HOLDERS = {LogicalType.DATETIME: "time", LogicalType.INT: "number", LogicalType.FLOAT: "number"}
 
 
 @dataclass(frozen=True)
 class ValuePool:
-    """The values of one column: those in column `holder` of the laid-out table that `size` describes."""
+    """The values of one column: those in column `holder` of the laid-out table that `size` describes.
+
+    Times are held as microseconds, which are stored more tightly.
+    """
 
     laid_out: DataFrame
     holder: str
     size: Row | None
 
+    @property
+    def longest_text(self) -> int:
+        """In bytes; 0 for a pool of times or numbers."""
+        return 0 if self.size is None else self.size.longest
+
     @property
     def is_small(self) -> bool:
         """Whether the guide table, which lists at most twice as many rows as there are values, is broadcast."""
@@ -55,27 +66,62 @@ class ValuePool:
 
     def draw(self, rows: DataFrame, name: str, seed: int, identity: str) -> DataFrame:
         """Add a column with one independent draw for each row, null if the pool is empty."""
+        return self.typed(self._with_held_value(rows, name, seed, identity), name)
+
+    def lookup(self, name: str, seed: int) -> Lookup:
+        """The same draws for rows that are numbered in `_row`, of the values as they are held."""
+        slots = self.size.slots
+        entry_bytes = 16 + self.size.text_bytes // slots
+        return Lookup(self._spans("value"), slots, entry_bytes, random_below(slots, seed, name, "_row"))
+
+    def typed(self, drawn: DataFrame, name: str) -> DataFrame:
+        """Give a column of values as they are held its proper type."""
+        return drawn.withColumn(name, F.expr(f"timestamp_micros({quoted(name)})")) if self.holder == "time" else drawn
+
+    def _with_held_value(self, rows: DataFrame, name: str, seed: int, identity: str) -> DataFrame:
+        """Slots and stretches are worked out in the join's condition, so neither side carries them in a shuffle."""
         if self.size is None:
             return rows.withColumn(name, F.lit(None).cast(self.laid_out.schema[self.holder].dataType))
         width = -(-self.size.slots // self.size.entries)
         guide = self._guide(quoted(name), width).hint("broadcast" if self.is_small else "merge")
-        slots = rows.selectExpr("*", f"{random_below(self.size.slots, seed, name, identity)} AS _slot")
-        covers = F.expr(f"_slot DIV {width} = _stretch AND _slot >= _first AND _slot <= _last")
-        return slots.join(guide, covers).drop("_slot", "_stretch", "_part", "_first", "_last")
+        slot = random_below(self.size.slots, seed, name, identity)
+        covers = f"{slot} DIV {width} = _first DIV {width} + _step AND {slot} >= _first AND {slot} < _first + _weight"
+        return rows.join(guide, F.expr(covers)).drop("_first", "_weight", "_part", "_step")
 
-    def _guide(self, name: str, width: int) -> DataFrame:
+    def _spans(self, name: str) -> DataFrame:
         slots = self.size.slots_by_bucket
         starts = accumulate((slots.get(bucket, 0) for bucket in range(max(slots))), initial=0)
         start = f"array({literals(starts)})[bucket] + place"
-        spans = self.laid_out.where(f"pool_no = {self.size.pool_no}").selectExpr(
-            f"{self.holder} AS {name}", f"{start} AS _first", f"{start} + weight - 1 AS _last"
+        return self.laid_out.where(f"pool_no = {self.size.pool_no}").selectExpr(
+            f"{self.holder} AS {name}", f"{start} AS _first", "weight AS _weight"
         )
-        first, last = f"_first DIV {width}", f"_last DIV {width}"
+
+    def _guide(self, name: str, width: int) -> DataFrame:
+        """Every value once for each stretch that it covers; `_step` counts these from 0."""
+        spans = self._spans(name)
+        first, last = "0L", f"(_first + _weight - 1) DIV {width} - _first DIV {width}"
         if self.size.heaviest // width > MAX_STRETCHES_PER_ROW:
             parts = spans.selectExpr("*", f"explode(sequence({first}, {last}, {MAX_STRETCHES_PER_ROW})) AS _part")
             spans = parts.repartition(self.size.entries // MAX_STRETCHES_PER_ROW + 1, "_part")
             first, last = "_part", f"least(_part + {MAX_STRETCHES_PER_ROW - 1}, {last})"
-        return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS _stretch")
+        return spans.selectExpr("*", f"explode(sequence({first}, {last})) AS _step")
+
+
+def draw_table(spark: SparkSession, pools: Mapping[str, ValuePool], row_count: int, seed: int) -> DataFrame:
+    """Rows that are numbered from 1 in `_row`, with a column of draws from each of the named pools."""
+    large = {name: pool for name, pool in pools.items() if not pool.is_small}
+    together = SlotLookup(spark, row_count, {name: pool.lookup(name, seed) for name, pool in large.items()})
+    if together.beats_joins:
+        rows, joined = together.rows(), [name for name in pools if name not in large]
+        for name, pool in large.items():
+            rows = pool.typed(rows, name)
+    else:
+        tasks = max(spark.sparkContext.defaultParallelism, row_count // _ROWS_PER_TASK)
+        rows, joined = spark.range(1, row_count + 1, numPartitions=tasks).toDF("_row"), list(pools)
+    # Pools that must be shuffled come first, while the rows are still narrow, and of those the longest values last.
+    for name in sorted(joined, key=lambda name: (pools[name].is_small, pools[name].longest_text)):
+        rows = pools[name].draw(rows, name, seed, "_row")
+    return rows
 
 
 def value_pools(counts: DataFrame, types: Mapping[ColumnId, LogicalType], row_count: int) -> dict[ColumnId, ValuePool]:
@@ -85,9 +131,12 @@ def value_pools(counts: DataFrame, types: Mapping[ColumnId, LogicalType], row_co
     """
     holders = {column: _HOLDERS.get(logical_type, "text") for column, logical_type in types.items()}
     buckets = min(row_count // ROWS_PER_BUCKET + 1, _MAX_BUCKETS)
-    values = _drawable(counts, holders).selectExpr("*", f"pmod(hash(time, number, text), {buckets}) AS bucket")
+    bucket = F.expr(f"pmod(hash(time, number, text), {buckets})")
+    # The window needs no further shuffle, and the bucket does not travel with the values.
+    values = _drawable(counts, holders).repartition("pool_no", bucket).withColumn("bucket", bucket)
     so_far = "PARTITION BY pool_no, bucket ORDER BY time, number, text ROWS UNBOUNDED PRECEDING"
-    laid_out = materialize(values.selectExpr("*", f"sum(weight) OVER ({so_far}) - weight AS place"), "value-pools")
+    placed = values.selectExpr("*", f"sum(weight) OVER ({so_far}) - weight AS place")
+    laid_out = materialize(placed, "value-pools", dense=True)
     sizes = {size.pool_no: size for size in _sizes(laid_out).collect()}
     return {
         column: ValuePool(laid_out, holder, sizes.get(pool_no))
@@ -102,7 +151,7 @@ def _drawable(counts: DataFrame, holders: Mapping[ColumnId, str]) -> DataFrame:
     ]
     schema = "source_id string, column_name string, pool_no int, holder string"
     pools = summary_table(counts.sparkSession, listed, schema)
-    parsed = {"time": as_time("value_text"), "number": as_number("value_text"), "text": "value_text"}
+    parsed = {"time": f"unix_micros({as_time('value_text')})", "number": as_number("value_text"), "text": "value_text"}
     values = counts.join(F.broadcast(pools), COLUMN).selectExpr(
         "pool_no",
         *(f"IF(holder = {literal(holder)}, {value}, NULL) AS {holder}" for holder, value in parsed.items()),
@@ -119,6 +168,7 @@ def _sizes(laid_out: DataFrame) -> DataFrame:
         slots="sum(weight)",
         heaviest="max(weight)",
         longest="coalesce(max(octet_length(text)), 0)",
+        text_bytes="coalesce(sum(weight * octet_length(text)), 0)",
     )
     return aggregate(
         buckets,
@@ -127,5 +177,6 @@ def _sizes(laid_out: DataFrame) -> DataFrame:
         slots="sum(slots)",
         heaviest="max(heaviest)",
         longest="max(longest)",
+        text_bytes="sum(text_bytes)",
         slots_by_bucket="map_from_entries(collect_list((bucket, slots)))",
     )

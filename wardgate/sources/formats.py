@@ -67,4 +67,5 @@ JSON_LINES = FileFormat("json", write_options={"ignoreNullFields": "false", "tim
 ENVELOPE_LINES = JSON_LINES.gzipped()
 JSON_DOCUMENTS = FileFormat("json", read_options={"multiLine": "true", "recursiveFileLookup": "true"})
 PARQUET = FileFormat("parquet")
+EVENT_PARQUET = FileFormat("parquet", write_options={"compression": "zstd"})
 TEXT = FileFormat("text", read_options={"lineSep": "\n"})
