@@ -6,14 +6,16 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.sql import functions as F
 
 from tests.samples import reading
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, records
 from wardgate.catalog import LogicalType
 from wardgate.functions.sql import aliased, literal
 from wardgate.jobs.capture_scenarios import capture_for
 from wardgate.jobs.every_mode import ingest_in_every_mode
-from wardgate.operators import slot_lookup, value_pools
+from wardgate.operators import detectability, slot_lookup, value_pools
 from wardgate.operators.profiling import value_counts
 from wardgate.plans.hospital import CATALOG, READINGS
 from wardgate.sources import formats
@@ -97,3 +99,19 @@ def test_large_pools_give_the_same_draws_without_a_join_for_each(spark, monkeypa
     assert looked_up.dtypes == joined.dtypes == broadcast.dtypes
     assert_same_rows(joined, broadcast)
     assert_same_rows(looked_up, broadcast)
+
+
+def test_a_training_task_holds_a_bounded_share_of_all_training_rows(spark, monkeypatch):
+    shares, fit = [], LogisticRegression.fit
+
+    def watched_fit(estimator, examples):
+        shares.append([count for _, count in examples.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(estimator, examples)
+
+    monkeypatch.setattr(LogisticRegression, "fit", watched_fit)
+    monkeypatch.setattr(detectability, "MAX_VALUES_PER_TASK", 1000)
+    real, other = (spark.range(2000).selectExpr("double(id) AS a", f"double(id * {n} % 2000) AS b") for n in (1, 37))
+    report = records(detectability.detectability(real, other, ["a", "b"], [], 1))
+    for view, counts in zip(report, shares, strict=True):
+        assert sum(counts) == view["train_rows"] == 4000 - view["test_rows"]
+        assert max(counts) * view["feature_count"] <= 1050

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardgate.execution import concurrently, empty_table, materialize, summarize, summary_table
+from wardgate.execution import cached, concurrently, empty_table, materialize, summarize, summary_table
 from wardgate.functions.draws import random_uniform
 from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.functions.times import seconds_between
@@ -34,6 +34,9 @@ TEST_SHARE = 0.25
 # Standard scores are clipped here, so that a few absurd values do not decide the fit.
 _MAX_SCORE = 4
 
+# One task of a training holds about this many feature values at most: 64 MB.
+MAX_VALUES_PER_TASK = 2**23
+
 
 def detectability(
     real: DataFrame, synthetic: DataFrame, numbers: Sequence[str], times: Sequence[str], seed: int
@@ -47,9 +50,9 @@ def detectability(
     split = summarize(rows, parts="size(collect_set((label, held_out)))", train_rows="count_if(NOT held_out)")
     if split["parts"] < 4:
         return empty_table(spark, REPORT_SCHEMA)
-    scored, views = _with_standard_scores(rows, [*numbers, *times]), _views(numbers, times)
-    trainings = [partial(_train_and_test, scored, features) for features in views.values()]
-    divergence, *results = concurrently(spark, [partial(_max_divergence, rows, numbers), *trainings])
+    scores, views = _standard_scores(rows, [*numbers, *times]), _views(numbers, times)
+    trainings = partial(_train_and_test_all, rows, split["train_rows"], scores, views)
+    divergence, results = concurrently(spark, [partial(_max_divergence, rows, numbers), trainings])
     shared = {"train_rows": split["train_rows"], "max_column_kl": divergence}
     report = [{"feature_view": view, **shared, **result} for view, result in zip(views, results, strict=True)]
     return summary_table(spark, report, REPORT_SCHEMA)
@@ -67,7 +70,7 @@ def _score(name: str) -> str:
     return f"{name} score"
 
 
-def _with_standard_scores(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def _standard_scores(rows: DataFrame, names: Sequence[str]) -> dict[str, str]:
     values = [f"double({quoted(name)})" for name in names]
     pairs = ", ".join(f"(avg({value}), stddev_pop({value}))" for value in values)
     moments = summarize(rows, moments=f"array({pairs})")["moments"]
@@ -75,7 +78,7 @@ def _with_standard_scores(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     for name, value, (mean, deviation) in zip(names, values, moments, strict=True):
         score = f"coalesce(({value} - {literal(mean or 0.0)}) / {literal(deviation or 1.0)}, 0D)"
         scores[_score(name)] = f"greatest(least({score}, {_MAX_SCORE}), -{_MAX_SCORE})"
-    return rows.selectExpr("*", *aliased(scores))
+    return scores
 
 
 def _views(numbers: Sequence[str], times: Sequence[str]) -> dict[str, dict[str, str]]:
@@ -95,12 +98,25 @@ def _max_divergence(rows: DataFrame, numbers: Sequence[str]) -> float | None:
     return summarize(divergences(sides, ["column_name"]), greatest="max(kl_divergence)")["greatest"]
 
 
-def _train_and_test(rows: DataFrame, features: Mapping[str, str]) -> dict[str, Any]:
-    vector = array_to_vector(F.expr(f"array({', '.join(features.values())})"))
-    examples = rows.select("label", "held_out", vector.alias("features"))
-    model = LogisticRegression(regParam=0.001, tol=1e-3).fit(examples.where("NOT held_out"))
+def _train_and_test_all(
+    rows: DataFrame, train_rows: int, scores: Mapping[str, str], views: Mapping[str, Mapping[str, str]]
+) -> list[dict[str, Any]]:
+    """Features take several times the space of the stored rows, so the files' splits are too coarse for them.
+
+    The views take turns, since a training keeps all its features cached until it ends.
+    """
+    values = train_rows * max(map(len, views.values()))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-values // MAX_VALUES_PER_TASK))
+    with cached(rows.where("NOT held_out").drop("held_out").repartition(tasks)) as shared_out:
+        train, test = (part.selectExpr("*", *aliased(scores)) for part in (shared_out, rows.where("held_out")))
+        return [_train_and_test(train, test, features) for features in views.values()]
+
+
+def _train_and_test(train: DataFrame, test: DataFrame, features: Mapping[str, str]) -> dict[str, Any]:
+    vector = array_to_vector(F.expr(f"array({', '.join(features.values())})")).alias("features")
+    model = LogisticRegression(regParam=0.001, tol=1e-3).fit(train.select("label", vector))
     _, strongest = max(zip(abs(model.coefficients.toArray()), features, strict=True))
-    scores = materialize(examples.where("held_out").select("label", probability(model).alias("score")), "scores")
+    scores = materialize(test.select("label", vector).select("label", probability(model).alias("score")), "scores")
     return {
         "feature_count": len(features),
         "strongest_feature": strongest,
