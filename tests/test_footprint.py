@@ -15,6 +15,7 @@ from wardgate.catalog import LogicalType
 from wardgate.functions.sql import aliased, literal
 from wardgate.jobs.capture_scenarios import capture_for
 from wardgate.jobs.every_mode import ingest_in_every_mode
+from wardgate.jobs.profiling import profile_and_synthesize
 from wardgate.operators import detectability, slot_lookup, value_pools
 from wardgate.operators.profiling import value_counts
 from wardgate.plans.hospital import CATALOG, READINGS
@@ -115,3 +116,14 @@ def test_a_training_task_holds_a_bounded_share_of_all_training_rows(spark, monke
     for view, counts in zip(report, shares, strict=True):
         assert sum(counts) == view["train_rows"] == 4000 - view["test_rows"]
         assert max(counts) * view["feature_count"] <= 1050
+
+
+def test_a_twin_is_stored_once_as_compact_csv(spark, readings, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("numbers-*"))
+    report = profile_and_synthesize(spark, [(READINGS, readings)], out)
+    assert {entry["synthetic_rows"] for entry in report} == {2 * ROWS}
+    files, header = parts(f"{out}/synthetic"), ",".join(readings.columns).encode()
+    lines = [line for line in unzipped_lines(files) if line != header]
+    assert len(lines) == 2 * ROWS and sum(file.stat().st_size for file in files) < sum(map(len, lines)) / 3
+    assert set(shared.glob("numbers-*")) == before

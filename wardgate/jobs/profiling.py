@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from wardgate import storage
 from wardgate.catalog import Contract, Source
-from wardgate.execution import concurrently, materialize
+from wardgate.execution import cached, concurrently, materialize
 from wardgate.functions.parsing import as_number
 from wardgate.functions.sql import aliased, literal, quoted
 from wardgate.operators.distributions import MIN_SAMPLE, counted_numbers, divergences
@@ -41,9 +41,9 @@ _ROW_COUNTER = "_rows"
 
 
 def write_synthetic(rows: DataFrame, source_id: str, output_root: str) -> DataFrame:
-    """Write a synthetic table as CSV and return it as read back. Its parent folder is a data folder."""
+    """Write a synthetic table as gzip CSV and return it as read back. Its parent folder is a data folder."""
     path = f"{JobFolders(output_root, source_id).of('synthetic')}.csv"
-    CSV.write(rows, path, "overwrite")
+    CSV.gzipped().write(rows, path, "overwrite")
     return CSV.read(rows.sparkSession, path, rows.schema)
 
 
@@ -59,7 +59,7 @@ def profile_and_synthesize(
     Returns the report's entries, one for each column.
     """
     tables = {source.source_id: with_missing_as_null(raw) for source, raw in extracts}
-    counts = materialize(value_counts(tables), "value-counts")
+    counts = materialize(value_counts(tables), "value-counts", dense=True)
     keys = [(source.source_id, source.key) for source, _ in extracts]
     profile_table, shapes = concurrently(
         spark,
@@ -163,10 +163,10 @@ def _compare(
     )
     real = counted_numbers(_of_columns(real_counts, comparable))
     sides = [real.selectExpr("*", "TRUE AS is_base"), written.selectExpr("*", "FALSE AS is_base")]
-    numbers = materialize(union_all(sides), "numbers")
-    sizes = dict(numbers.where(f"column_name = '{_ROW_COUNTER}'").groupBy("source_id").count().collect())
-    numbers = numbers.where("number IS NOT NULL")
-    scores = {(row.source_id, row.column_name): row.kl_divergence for row in divergences(numbers, COLUMN).collect()}
+    with cached(union_all(sides)) as numbers:
+        sizes = dict(numbers.where(f"column_name = '{_ROW_COUNTER}'").groupBy("source_id").count().collect())
+        compared = divergences(numbers.where("number IS NOT NULL"), COLUMN).collect()
+    scores = {(row.source_id, row.column_name): row.kl_divergence for row in compared}
     return [
         {
             "source_id": profile.source_id,
