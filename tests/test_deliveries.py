@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -164,6 +165,16 @@ def test_landed_files_are_taken_in_once(spark, tmp_path, out):
     assert tuples(intake.missing_column_report().select("column_name")) == [("patient_id",)]
 
 
+def test_envelopes_of_delivered_files_are_compressed(spark, out):
+    files = deliveries(spark, sound=file_of(lab("a"), lab("b")))
+    intake = FileIntake(spark, LABS, JobFolders(out, "labs"))
+    intake.process(files, 0)
+    load = DeliveryLoad(spark, CATALOG.job("job_load_lab_files"), out)
+    load.run(files)
+    assert intake.envelopes.read().count() == load.envelopes().count() == 2
+    assert {file.suffix for file in Path(out, "accepted").rglob("part-*")} == {".gz"}
+
+
 @pytest.fixture(scope="module")
 def parsed(medium_data):
     files = pq.read_table(f"{medium_data}/lab_csv_files.parquet").to_pylist()

@@ -21,6 +21,8 @@ from wardgate.operators.profiling import value_counts
 from wardgate.plans.hospital import CATALOG, READINGS
 from wardgate.sources import formats
 from wardgate.sources.batches import BatchOutput
+from wardgate.streaming.feeds import Replay
+from wardgate.streaming.ingest import run_scenarios
 
 ROWS = 4000
 
@@ -127,3 +129,11 @@ def test_a_twin_is_stored_once_as_compact_csv(spark, readings, out):
     lines = [line for line in unzipped_lines(files) if line != header]
     assert len(lines) == 2 * ROWS and sum(file.stat().st_size for file in files) < sum(map(len, lines)) / 3
     assert set(shared.glob("numbers-*")) == before
+
+
+def test_each_stream_scenario_stores_all_its_envelopes_compactly(spark, readings, out):
+    replay = Replay.of(readings)
+    replay.land()
+    (steady, _), (burst, _) = run_scenarios(spark, CATALOG.job("job_stream_vitals"), replay, out)
+    for job in (steady, burst):
+        assert_compact_envelopes(job.folders.accepted, ROWS)

@@ -50,7 +50,7 @@ class DeliveryLoad:
             delivery = CheckedDelivery(loadable, checked)
             verdicts = delivery.records()
             outputs = [
-                (TEXT, self._envelope_lines(verdicts, ingested_at), folders.accepted),
+                (TEXT.gzipped(), self._envelope_lines(verdicts, ingested_at), folders.accepted),
                 (CSV, verdicts.failed(), folders.quarantine),
                 (CSV, delivery.malformed(), folders.set_aside),
                 (CSV, refused.select("file_name"), folders.rejected),

@@ -11,7 +11,7 @@ from wardgate.operators.delivery_checks import LEDGER_SCHEMA, MALFORMED_SCHEMA,
 from wardgate.operators.envelopes import wrap, wrapped_schema
 from wardgate.sources.batches import BatchOutput
 from wardgate.sources.folders import JobFolders
-from wardgate.sources.formats import CSV, JSON_LINES
+from wardgate.sources.formats import CSV, ENVELOPE_LINES
 from wardgate.streaming.base import StreamJob
 
 
@@ -20,7 +20,8 @@ class FileIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, source: Source, folders: JobFolders) -> None:
         super().__init__(spark, source, folders)
-        self.envelopes = BatchOutput(spark, folders.accepted, f"{wrapped_schema(source)}, file_name string", JSON_LINES)
+        envelope_schema = f"{wrapped_schema(source)}, file_name string"
+        self.envelopes = BatchOutput(spark, folders.accepted, envelope_schema, ENVELOPE_LINES)
         self.quarantine = BatchOutput(spark, folders.quarantine, failed_record_schema(source.contract), CSV)
         self.malformed = BatchOutput(spark, folders.set_aside, MALFORMED_SCHEMA, CSV)
         self.ledger = BatchOutput(spark, folders.table, LEDGER_SCHEMA)
